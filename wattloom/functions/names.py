@@ -1,0 +1,6 @@
+"""Column names inside SQL expressions."""
+
+
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, safe for hyphens, dots and spaces."""
+    return "`" + name.replace("`", "``") + "`"
