@@ -1,0 +1,54 @@
+"""The streaming jobs by name, each connected to the tables that it reads."""
+
+from datetime import date
+
+from pyspark.sql.streaming import StreamingQuery
+
+from wattloom.channels import DEFAULT_TIME_ZONE
+from wattloom.sources.tables import DataFolder
+from wattloom.streaming import meters, weather
+from wattloom.streaming.forecast_errors import ForecastErrors
+from wattloom.streaming.staging import StreamingStage
+
+_METER_TABLES = {
+    "hourly-power": meters.HourlyPower,
+    "closed-hours": meters.ClosedHours,
+    "latest-samples": meters.LatestSamples,
+    "rolling-demand": meters.RollingDemand,
+    "appliance-switches": meters.ApplianceSwitches,
+    "meter-sessions": meters.MeterSessions,
+}
+_WEATHER_TABLES = {
+    "clean-weather": (weather.WeatherFromPages, "weather_pages"),
+    "weather-coverage": (weather.WeatherCoverage, "weather_raw"),
+}
+STREAM_NAMES = ("stage-readings", *_METER_TABLES, *_WEATHER_TABLES, "power-with-weather", "forecast-errors")
+
+
+def start_stream(
+    name: str,
+    data: DataFolder,
+    output: str,
+    interval: str | None = None,
+    time_zone: str = DEFAULT_TIME_ZONE,
+    since: date | None = None,
+) -> list[StreamingQuery]:
+    """Start or resume one of ``STREAM_NAMES`` under ``output``. Only ``forecast-errors`` needs ``since``."""
+    spark = data.spark
+    if name in _METER_TABLES:
+        return [_METER_TABLES[name](spark, output, time_zone).start(data.stream("meter_samples"), interval)]
+    if name in _WEATHER_TABLES:
+        table, source = _WEATHER_TABLES[name]
+        return [table(spark, output).start(data.stream(source), interval)]
+    if name == "stage-readings":
+        return StreamingStage(spark, output, time_zone).start(data.stream("meter_samples"), interval)
+    if name == "power-with-weather":
+        joined = weather.PowerWithWeather(spark, output, data.table("houses"), time_zone)
+        return [joined.start(data.stream("meter_samples"), data.stream("weather_raw"), interval)]
+    if name != "forecast-errors":
+        raise ValueError(f"There is no stream named {name!r}.")
+    if since is None:
+        raise ValueError("forecast-errors needs the date from which to score.")
+    errors = ForecastErrors(spark, output, since)
+    errors.fix_forecast(data.hours("ap_total"))
+    return [errors.start(data.stream("hourly_archive"), interval)]
