@@ -137,9 +137,9 @@ def fill_nearest_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[st
     """
     return (
         _nearest_same_hour(hours, columns, keys)
-        .let(first_that_day="first({value}, true) OVER {whole_day}")
-        .let(carried="last(if({first_that_day} IS NULL, {nearest}, {value}), true) OVER {earlier_that_day}")
-        .table("last(coalesce({carried}, {first_that_day}), true) OVER {later}")
+        .let(known_that_day="count({value}) OVER {whole_day}")
+        .let(carried="last(if({known_that_day} > 0, {value}, {nearest}), true) OVER {earlier_that_day}")
+        .table("last({carried}, true) OVER {later}")
     )
 
 
