@@ -1,14 +1,19 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for interrupting jobs."""
 
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wattloom.schemas import INPUT_TABLES
+from wattloom.storage.commit_log import CommitLog
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -43,6 +48,29 @@ def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     assert_rows(actual, expected)
 
 
+class Stopped(Exception):
+    """Stands for the loss of a job's process."""
+
+
+@contextmanager
+def stop_before_commit(number: int = 1) -> Iterator[None]:
+    """Stop the job in the block just before its n-th commit, when that step's data is already written."""
+    commit, calls = CommitLog.commit, itertools.count(1)
+
+    def failing(log: CommitLog, batch: str, state: dict) -> None:
+        if next(calls) == number:
+            raise Stopped("stopped on purpose")
+        commit(log, batch, state)
+
+    with mock.patch.object(CommitLog, "commit", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files that Spark wrote under a folder. Every write gives new names."""
+    return set(folder.rglob("part-*"))
+
+
 def _ordered(tuples: Iterable[tuple]) -> list[tuple]:
     def key(value: object) -> tuple:
         if isinstance(value, float):

@@ -84,7 +84,8 @@ def _cells_to_visit(home: pd.DataFrame, pivots: np.ndarray, count: int, reach: f
         if len(known) < count:
             return np.arange(len(pivots))
         # The left side is the distance to the border with each cell, times twice the pivots' spacing.
-        return np.flatnonzero(to_pivots**2 - to_pivots[own] ** 2 <= 2 * spacing * reach * known[count - 1])
+        squares = to_pivots**2
+        return np.flatnonzero(squares - squares[own] <= 2 * spacing * reach * known[count - 1])
 
     seekers = home.loc[home["copy"] == 1, ["curve"]]
     return seekers.assign(cells=seekers.curve.map(cells))

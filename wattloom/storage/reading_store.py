@@ -48,8 +48,9 @@ def replace_all_units(readings: DataFrame, path: str) -> None:
 
 
 def read_units(spark: SparkSession, path: str) -> DataFrame:
-    """All staged readings, of either layout."""
-    return _with_keys(read_parquet(spark, STAGED_READINGS, path))
+    """All staged readings, of either layout; none before the first load."""
+    paths = [path] if files.exists(spark, path) else []
+    return _with_keys(read_parquet(spark, STAGED_READINGS, *paths))
 
 
 def read_checked_units(spark: SparkSession, path: str) -> DataFrame:
