@@ -1,12 +1,14 @@
 """The typical shapes of a day's consumption, found by k-means over the days of all houses."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.concurrency import run_together
 from wattloom.functions.times import HOURS_PER_DAY
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.storage.workspace import materialize
@@ -51,8 +53,10 @@ def cluster_days(hours: DataFrame, output: str, clusters: int = 4) -> DataFrame:
 
 
 def _best_grouping(shapes: DataFrame, clusters: int) -> KMeansModel:
-    fits = (
-        KMeans(k=clusters, initMode=start, seed=seed, maxIter=100, tol=1e-5).fit(shapes)
-        for seed, start in enumerate(_STARTS)
-    )
-    return min(fits, key=lambda fit: (-sum(size > 0 for size in fit.summary.clusterSizes), fit.summary.trainingCost))
+    """Of several starts, the one that fills the most clusters and then fits most closely."""
+
+    def merit(model: KMeansModel) -> tuple[int, float]:
+        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
+
+    starts = (KMeans(k=clusters, initMode=mode, seed=seed, maxIter=100, tol=1e-5) for seed, mode in enumerate(_STARTS))
+    return max(run_together(shapes.sparkSession, *(partial(start.fit, shapes) for start in starts)), key=merit)

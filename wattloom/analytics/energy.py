@@ -2,14 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.channels import ON_THRESHOLD_W, TOTAL
-from wattloom.functions.times import HOUR, MILLISECOND, add_hours, hour_start, millis_between, month_key
+from wattloom.functions.times import EPOCH, HOUR, MILLISECOND, add_hours, millis_between, month_key, wall_clock
 from wattloom.operators.readings import SERIES, whole_house, with_known_power
 from wattloom.operators.resample import period_start
-from wattloom.operators.sequences import consecutive_pairs
 from wattloom.operators.tables import first_row, top_rows
 from wattloom.operators.weather_joins import only_with_station, with_station
 
@@ -36,24 +35,28 @@ def daily_energy(readings: DataFrame, threshold: float = ON_THRESHOLD_W) -> Data
 def time_weighted_energy(readings: DataFrame, max_hold: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Hourly energy with each power held until the next instant, so that bursts and repeats add no bias.
 
-    A power holds for ``max_hold`` at most, and a series' last one not at all.
+    A power holds for ``max_hold`` at most, and a series' last one not at all. Instants are ordered only
+    within their clock hour. How long each hour's last one holds is then settled on the hourly rows.
     """
-    instants = with_known_power(readings).groupBy(*SERIES, "ts").agg(F.avg("active_power").alias("power"))
-    since, start, end, hour = F.col("previous_ts"), F.col("start"), F.col("end"), F.col("hour")
-    held = F.least(millis_between(since, F.col("ts")), F.lit(max_hold // MILLISECOND))
-
-    # A span's start and end are milliseconds after the start of its first hour.
-    pieces = (
-        consecutive_pairs(instants, SERIES, "power")
-        .withColumn("first_hour", hour_start(since))
-        .withColumn("start", millis_between(F.col("first_hour"), since))
-        .withColumn("end", start + held)
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.floor((end - 1) / _HOUR_MS))))
-        .withColumn("ms", F.least(end, (hour + 1) * _HOUR_MS) - F.greatest(start, hour * _HOUR_MS))
-    )
-    return pieces.groupBy(*SERIES, add_hours(F.col("first_hour"), hour).alias("ts")).agg(
-        F.sum("ms").alias("covered_ms"),
-        (F.sum(F.col("previous_value") * F.col("ms")) / _HOUR_MS).alias("watt_hours"),
+    hold = F.lit(max_hold // MILLISECOND)
+    hour, last, next_first = F.col("hour"), F.col("last_ms"), F.col("next_first_ms")
+    end = F.least(F.coalesce(next_first, last), last + hold)
+    reached = F.col("reached_hour")
+    tail_ms = F.least(end, (reached + 1) * _HOUR_MS) - F.greatest(last, reached * _HOUR_MS)
+
+    def own(column: str) -> Column:
+        return F.zeroifnull(F.when(reached == hour, F.col(column)))
+
+    return (
+        _integrate_within_hours(readings, hold)
+        .withColumn("next_first_ms", F.lead("first_ms").over(Window.partitionBy(*SERIES).orderBy(hour)))
+        .withColumn("reached_hour", F.explode(F.sequence(hour, F.floor(end / _HOUR_MS))))
+        .groupBy(*SERIES, add_hours(wall_clock(EPOCH), reached).alias("ts"))
+        .agg(
+            F.sum(own("held_ms") + tail_ms).alias("covered_ms"),
+            (F.sum(own("watt_ms") + F.col("last_power") * tail_ms) / _HOUR_MS).alias("watt_hours"),
+        )
+        .where("covered_ms > 0")
     )
 
 
@@ -119,3 +122,24 @@ def station_peak_load(hours: DataFrame, houses: DataFrame) -> DataFrame:
     )
     peaks = first_row(combined, day, [F.desc("peak_w"), "peak_ts"]).join(own_peaks, day)
     return peaks.withColumn("coincidence", F.try_divide("peak_w", "own_peaks_w"))
+
+
+def _integrate_within_hours(readings: DataFrame, hold: Column) -> DataFrame:
+    """Per series and hour, what all but its last instant hold. Times are counted from 1970."""
+    ms, power = F.col("ms"), F.col("power")
+    next_ms = F.lead(ms).over(Window.partitionBy(*SERIES, "hour").orderBy(ms))
+    return (
+        with_known_power(readings)
+        .groupBy(*SERIES, millis_between(wall_clock(EPOCH), F.col("ts")).alias("ms"))
+        .agg(F.avg("active_power").alias("power"))
+        .withColumn("hour", F.floor(ms / _HOUR_MS))
+        .withColumn("held_ms", F.least(F.coalesce(next_ms, ms) - ms, hold))
+        .groupBy(*SERIES, "hour")
+        .agg(
+            F.sum("held_ms").alias("held_ms"),
+            F.sum(power * F.col("held_ms")).alias("watt_ms"),
+            F.min(ms).alias("first_ms"),
+            F.max(ms).alias("last_ms"),
+            F.max_by(power, ms).alias("last_power"),
+        )
+    )

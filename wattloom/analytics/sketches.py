@@ -1,6 +1,6 @@
 """Summaries of all raw samples whose size does not depend on the number of samples."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.channels import ON_THRESHOLD_W
@@ -57,12 +57,9 @@ def frequent_power_levels(
     """
     level = F.try_multiply(F.floor(F.col("active_power") / step_w), F.lit(step_w))
     counts = _switched_on(readings, threshold).groupBy("appliance", level.alias("level_w")).count()
-    return counts.select(
-        "appliance",
-        "level_w",
-        F.sum("count").over(Window.partitionBy("appliance")).alias("on_readings"),
-        F.col("count").alias("estimated_readings"),
-    ).where(F.col("estimated_readings") * 100 >= F.col("on_readings") * min_percent)
+    totals = counts.groupBy("appliance").agg(F.sum("count").alias("on_readings"))
+    frequent = counts.join(totals, "appliance").where(F.col("count") * 100 >= F.col("on_readings") * min_percent)
+    return frequent.select("appliance", "level_w", "on_readings", F.col("count").alias("estimated_readings"))
 
 
 def _switched_on(readings: DataFrame, threshold: float) -> DataFrame:

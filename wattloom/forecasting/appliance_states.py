@@ -47,7 +47,7 @@ def fit_appliance_model(hours: DataFrame, path: str, threshold: float = ON_THRES
     # One blank example of each state keeps the fit defined where the history shows only one, or none.
     blanks = hours.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS is_on", *(f"0 AS {name}" for name in _FEATURES))
     with cached(training.unionByName(blanks)) as rows:
-        regression = LogisticRegression(labelCol="is_on", regParam=1e-4, tol=1e-4).fit(assemble.transform(rows))
+        regression = LogisticRegression(labelCol="is_on", regParam=1e-4, maxIter=25).fit(assemble.transform(rows))
     PipelineModel([prepare, assemble, regression]).write().overwrite().save(f"{path}/classifier")
 
 

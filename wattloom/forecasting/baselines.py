@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import HOURS_PER_DAY, wall_clock
-from wattloom.operators.features import HOURS_PER_WEEK, lagged, with_hour_number
+from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, wall_clock
+from wattloom.operators.features import lagged, with_hour_number
 from wattloom.schemas import DOUBLE, INT, TEXT, struct
 
 HOUR_MEANS = struct(house=TEXT, hour=INT, hour_mean=DOUBLE)

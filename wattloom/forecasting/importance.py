@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.channels import APPLIANCES
@@ -40,21 +40,21 @@ def rank_features(model: LoadModel, hours: DataFrame, since: date) -> DataFrame:
     """
     scored = model.predict(hours, since).join(model.profiles.select("house", "slot_w"), "house")
 
-    def mae(prediction: Column) -> Column:
-        return F.avg(F.abs(prediction - known_load()))
+    def mae(withheld: Column | int) -> Column:
+        return F.avg(F.abs(F.col("predicted") - withheld - known_load()))
 
     trials = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(group).alias("feature_group"),
-            mae(F.col("predicted") - watts).alias("mae_without_w"),
-        )
+        F.struct(mae(watts).alias("mae_without_w"), F.lit(name).alias("feature"), F.lit(group).alias("feature_group"))
         for (group, name), watts in _contributions(model).items()
     )
-    errors = scored.agg(F.array(*trials).alias("trials"), mae(F.col("predicted")).alias("mae_w"))
-    rows = errors.select(F.inline("trials"), "mae_w").withColumn("mae_increase_w", F.expr("mae_without_w - mae_w"))
-    ranking = Window.partitionBy("mae_w").orderBy(F.desc("mae_increase_w"), "feature")
-    return rows.select(F.row_number().over(ranking).alias("feature_rank"), "*")
+    errors = scored.agg(F.sort_array(F.array(*trials), asc=False).alias("trials"), mae(0).alias("mae_w"))
+    return errors.select("mae_w", F.posexplode("trials").alias("position", "trial")).selectExpr(
+        "position + 1 AS feature_rank",
+        "trial.feature",
+        "trial.feature_group",
+        "trial.mae_without_w - mae_w AS mae_increase_w",
+        "mae_w",
+    )
 
 
 def _contributions(model: LoadModel) -> dict[tuple[str, str], Column]:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wattloom.analytics.load_patterns import degrees_of_cold
 from wattloom.forecasting.profiles import clipped, known_load, load_profiles, save_profiles, slot, usual_load
-from wattloom.functions.times import wall_clock
-from wattloom.operators.features import HOURS_PER_WEEK, with_hour_number
+from wattloom.functions.times import HOURS_PER_WEEK, wall_clock
+from wattloom.operators.features import with_hour_number
 from wattloom.storage.workspace import cached
 
 INPUT_COLUMNS = ("ap_total", "temp_int")

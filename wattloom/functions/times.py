@@ -13,6 +13,8 @@ MILLISECOND = timedelta(milliseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 HOURS_PER_DAY = 24
+HOURS_PER_WEEK = 7 * HOURS_PER_DAY
+EPOCH = date(1970, 1, 1)
 
 # Epoch milliseconds of 0001-01-02 and 9999-12-31, between which every zone can show the time.
 _EPOCH_MS_RANGE = (-62_135_510_400_000, 253_402_214_400_000)
@@ -38,7 +40,7 @@ def local_time(epoch_ms: Column, time_zone: str) -> Column:
     ``convert_timezone`` says the same more briefly, but it looks the zone up again for every row.
     """
     shifted = F.from_utc_timestamp(F.timestamp_millis(epoch_ms), time_zone)
-    return F.timestamp_add("MILLISECOND", F.unix_millis(shifted), wall_clock(date(1970, 1, 1)))
+    return F.timestamp_add("MILLISECOND", F.unix_millis(shifted), wall_clock(EPOCH))
 
 
 def midnight(moment: Column) -> Column:
@@ -88,7 +90,8 @@ def is_weekend(moment: Column) -> Column:
 
 def parse_date_key(date_key: Column) -> Column:
     """An eight-digit ``yyyyMMdd`` key as a date; null for anything else."""
-    return F.when(date_key.rlike(_DATE_KEY), F.try_to_date(date_key, "yyyyMMdd"))
+    iso_date = F.concat_ws("-", date_key.substr(1, 4), date_key.substr(5, 2), date_key.substr(7, 2))
+    return F.when(date_key.rlike(_DATE_KEY), iso_date.try_cast("date"))
 
 
 def format_date_key(day: Column) -> Column:

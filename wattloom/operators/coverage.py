@@ -25,7 +25,8 @@ def day_class(observations: Column) -> Column:
 
 def observed_times(observations: DataFrame) -> DataFrame:
     """The number of ``observations`` at each distinct time of a station."""
-    return observations.groupBy("station", "ts").agg(F.count("*").alias("observations"))
+    # A join would add this filter to one side only, and the two sides could then not share one scan.
+    return observations.where("station IS NOT NULL").groupBy("station", "ts").agg(F.count("*").alias("observations"))
 
 
 def count_per_day(observations: DataFrame) -> DataFrame:

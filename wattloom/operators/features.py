@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.channels import APPLIANCES, ON_THRESHOLD_W, TOTAL, Channel
-from wattloom.functions.times import HOURS_PER_DAY, hour_number
-
-HOURS_PER_WEEK = 7 * HOURS_PER_DAY
+from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number
 
 
 def with_calendar(hours: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.names import quoted
+from wattloom.functions.columns import quoted
 
 HOUSE = ("house",)
 

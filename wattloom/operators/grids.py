@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.names import quoted
+from wattloom.functions.columns import quoted
 from wattloom.functions.times import add_hours, hour_number
 
 _STEPS_PER_ARRAY = 10_000

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.names import quoted
+from wattloom.functions.columns import quoted
 from wattloom.functions.times import HOURS_PER_DAY
 from wattloom.operators.fill import FILL_RULES, FillRule
 

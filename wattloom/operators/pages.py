@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import evaluated_once
 from wattloom.functions.markup import after_table_tag, is_header_row, row_cells, table_rows, until_table_end
 from wattloom.operators.tables import all_present, first_row, use_all_cores
 from wattloom.schemas import PAGE_HEADERS
@@ -36,8 +37,8 @@ def parse_pages(pages: DataFrame, table_class: str = TABLE_CLASS) -> DataFrame:
         .withColumn("_lines", table_rows(content))
         .withColumn("headers", row_cells(F.coalesce(F.get(F.filter(lines, is_header_row), 0), F.lit(""))))
         .withColumn("rows", F.transform(F.filter(lines, lambda line: ~is_header_row(line)), row_cells))
-        # Filters do not pass a generator. Without one, each later filter would parse the page again.
-        .select(*PAGE_COLUMNS, F.inline(F.array(F.struct(headers, rows, problem.alias("problem")))))
+        .withColumn("_table", evaluated_once(F.struct(headers, rows, problem.alias("problem"))))
+        .select(*PAGE_COLUMNS, "_table.*")
     )
 
 

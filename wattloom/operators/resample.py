@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.channels import CHANNELS, TOTAL, Channel
-from wattloom.functions.names import quoted
+from wattloom.functions.columns import quoted
 from wattloom.functions.times import local_time
 from wattloom.operators.grids import densify_hours
 from wattloom.operators.readings import SERIES

@@ -39,11 +39,6 @@ def link_across_days(linked: DataFrame, keys: Sequence[str], value: str) -> Data
     return linked.where(~opens_day).unionByName(openers).drop("date", "closes_day")
 
 
-def consecutive_pairs(instants: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every instant but a series' first, with ``previous_ts`` and ``previous_value``, however distant."""
-    return link_across_days(link_within_days(instants, keys, value), keys, value)
-
-
 def hourly_spans(timed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and clock hour ``ts``: the ``start_ts`` and ``end_ts`` of its rows, and their number.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wattloom.functions.names import quoted
+from wattloom.functions.columns import quoted
 
 # Cell texts that stand for a missing value.
 MISSING_MARKERS = (

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import evaluated_once
 from wattloom.functions.numbers import joined_digits, signed_decimal, signed_integer, unsigned_decimal
 from wattloom.functions.times import HOURS_PER_DAY, observation_time, parse_date_key
 from wattloom.operators.tables import first_row, top_rows
@@ -19,7 +20,7 @@ STATION_HOUR = ("station", "date", "hour")
 
 def with_observation_time(raw: DataFrame) -> DataFrame:
     """Add ``ts`` and its ``date``, ``hour`` and ``minute``, all null where day key or clock is invalid."""
-    timed = raw.withColumn("ts", _time())
+    timed = raw.withColumn("ts", evaluated_once(_time()))
     return timed.withColumns({"date": F.to_date("ts"), "hour": F.hour("ts"), "minute": F.minute("ts")})
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import evaluated_once
 from wattloom.functions.numbers import strict_decimal, strict_integer
 from wattloom.functions.times import parse_iso_time
 from wattloom.schemas import DOUBLE, INT, TEXT, TIME, WEATHER_RECORD, struct
@@ -17,8 +18,7 @@ def record_fields(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a header, each split into its text ``fields``."""
     text = F.col("line_text")
     records = lines.where((text != "") & ~text.startswith(_HEADER_START))
-    # Filters do not pass a generator. Without one, each test of a field would split the line again.
-    return records.withColumn("fields", F.explode(F.array(F.from_csv(text, _FIELDS.simpleString(), _DIALECT))))
+    return records.withColumn("fields", evaluated_once(F.from_csv(text, _FIELDS.simpleString(), _DIALECT)))
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:

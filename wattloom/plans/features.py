@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W
+from wattloom.concurrency import run_together
 from wattloom.operators.coverage import gap_report
 from wattloom.operators.feature_table import RULES, feature_table, finish_features
 from wattloom.operators.readings import rejected_samples, to_readings
@@ -49,15 +50,22 @@ def build_features(
     """
     rules = RULES[settings.rules]
     samples, raw_weather = data.samples(settings.houses), data.table("weather_raw")
-    _quarantine_samples(samples, output)
-    quarantine_observations(raw_weather, output)
-    readings = to_readings(samples, settings.time_zone)
-    if stage:
-        reading_store.replace_all_units(readings, f"{output}/readings")
-        readings = reading_store.read_units(data.spark, f"{output}/readings")
-    weather = rules.clean_weather(raw_weather)
-    features = feature_table(readings, weather, data.table("houses"), rules, settings.threshold)
-    return save_csv(features, f"{output}/features.csv")
+
+    def write_features() -> DataFrame:
+        readings = to_readings(samples, settings.time_zone)
+        if stage:
+            reading_store.replace_all_units(readings, f"{output}/readings")
+            readings = reading_store.read_units(data.spark, f"{output}/readings")
+        weather = rules.clean_weather(raw_weather)
+        features = feature_table(readings, weather, data.table("houses"), rules, settings.threshold)
+        return save_csv(features, f"{output}/features.csv")
+
+    def quarantine() -> None:
+        _quarantine_samples(samples, output)
+        quarantine_observations(raw_weather, output)
+
+    saved, _ = run_together(data.spark, write_features, quarantine)
+    return saved
 
 
 def refresh_features(saved: DataFrame, rules: str = "classic", threshold: float = ON_THRESHOLD_W) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
+from wattloom.concurrency import run_together
 from wattloom.forecasting.appliance_states import fit_appliance_model, predict_appliances
 from wattloom.forecasting.importance import CANDIDATE_FEATURES, rank_features
 from wattloom.forecasting.intervals import with_intervals
 from wattloom.forecasting.load_model import BOTH_SIDES, DAY_AHEAD, INPUT_COLUMNS, LoadModel
 from wattloom.forecasting.profiles import predict_hours, save_profiles
-from wattloom.functions.times import wall_clock
+from wattloom.functions.times import HOURS_PER_WEEK, wall_clock
 from wattloom.operators.feature_table import CORRECTED, power_and_weather
-from wattloom.operators.features import HOURS_PER_WEEK, with_calendar
+from wattloom.operators.features import with_calendar
 from wattloom.operators.missing import hide_days
 from wattloom.operators.readings import to_readings
 from wattloom.operators.tables import union_by_name
@@ -54,11 +56,13 @@ def rolling_backtest(hours: DataFrame, origins: Sequence[date], output: str) ->
     The ``baseline`` repeats the load of 24 hours earlier. Both methods' errors are saved per origin.
     """
     hours = materialize(hours, "backtest-hours")
-    weeks = []
-    for origin in origins:
+
+    def week_from(origin: date) -> DataFrame:
         model = LoadModel.fit(_before(hours, origin), DAY_AHEAD, f"{output}/models/{origin}", _PENALTIES)
         week = model.predict(_before(hours, origin + timedelta(weeks=1)), origin)
-        weeks.append(_beside_actual(week, "predicted").withColumn("origin", F.lit(origin)))
+        return _beside_actual(week, "predicted").withColumn("origin", F.lit(origin))
+
+    weeks = run_together(hours.sparkSession, *(partial(week_from, origin) for origin in origins))
     day_before = hours.selectExpr("house", "ts + INTERVAL 24 HOURS AS ts", "ap_total AS baseline")
     rows = union_by_name(*weeks).join(day_before, ["house", "ts"], "left")
     saved = save_parquet(

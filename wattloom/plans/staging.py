@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattloom.channels import DEFAULT_TIME_ZONE
+from wattloom.concurrency import run_together
 from wattloom.functions.times import wall_clock
 from wattloom.operators.readings import rejected_samples, to_readings
 from wattloom.operators.tables import union_by_name
@@ -38,8 +39,11 @@ class StagingArea:
 
     def stage(self, samples: DataFrame) -> None:
         """Replace the units that the samples belong to, and quarantine those that are no readings."""
-        reading_store.replace_units(to_readings(samples, self._time_zone), self._path)
-        self._rejected.put(rejected_samples(samples))
+        run_together(
+            self._spark,
+            lambda: reading_store.replace_units(to_readings(samples, self._time_zone), self._path),
+            lambda: self._rejected.put(rejected_samples(samples)),
+        )
 
     def stage_arrivals(self, samples: DataFrame, until: datetime | None = None) -> None:
         """Restage the units with samples that arrived since the last such load and before ``until``.

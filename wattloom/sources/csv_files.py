@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from wattloom.functions.names import quoted
+from wattloom.functions.columns import quoted
 
 _DIALECT = {
     "header": True,
