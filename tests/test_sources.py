@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, at, frame, sample
+from tests.builders import arrow_table, at, frame, sample, table_markup
 from tests.support import assert_rows
+from wattloom.queries import weather
 from wattloom.queries.meters import list_partitions, scan_meter_tree
 from wattloom.queries.streams import stream_hourly_power
 from wattloom.schemas import METER_FILE, SchemaError
@@ -96,3 +97,27 @@ def test_a_checked_table_names_what_is_wrong(spark, tmp_path):
         DataFolder(spark, str(tmp_path)).checked_table("houses")
     with pytest.raises(FileNotFoundError, match="weather_raw.parquet, weather_raw.csv"):
         DataFolder(spark, str(tmp_path)).table("weather_raw")
+
+
+def test_fetched_pages_are_read_from_their_files(spark, tmp_path):
+    (tmp_path / "page_tree/S 1").mkdir(parents=True)
+    for name, temperature in (("20240311.html", "40 °F"), ("20240311.2.html", "41 °F")):
+        (tmp_path / "page_tree/S 1" / name).write_text(table_markup([["1:00 AM", temperature]]), encoding="utf-8")
+    found = weather.pages_to_observations(spark, str(tmp_path))
+    expected = [("S 1", "20240311", "40 °F"), ("S 1", "20240311", "41 °F")]
+    assert_rows(found.dropDuplicates(["page_id"]).select("station", "date_key", "temperature"), expected)
+
+
+def test_saved_weather_is_read_from_its_files(spark, tmp_path):
+    (tmp_path / "saved_weather").mkdir()
+    lines = b",Datetime,hour\r\n0,cut off\r\n1,2024-03-11 01:00:00,1,41,41,65,Fair,NW,7,0,30.12\r\n"
+    (tmp_path / "saved_weather/S1.csv").write_bytes(lines)
+    found = weather.load_weather_csv(spark, str(tmp_path)).select("station", "line_no", "ts", "pressure_float")
+    assert_rows(found, [("S1", 2, at(hours=1), 30.12)])
+
+
+def test_raw_weather_of_a_single_site_may_keep_its_page_headers(spark, tmp_path):
+    header = ",Time,Temperature,Dew Point,Humidity,Wind,Wind Speed,Wind Gust,Pressure,Precip.,Condition,date"
+    (tmp_path / "site.csv").write_text(f"{header}\n3,1:00 AM,41 F,9 F,65 %,NW,7 mph,0 mph,30.1 in,0 in,Fair,20240311\n")
+    cleaned = weather.clean_weather(spark, f"{tmp_path}/site.csv")
+    assert_rows(cleaned, [("00", 3, at(hours=1), 1, 41, 41, 65, "Fair", "NW", 7, 0, 30.1)])

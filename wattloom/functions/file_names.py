@@ -1,4 +1,4 @@
-"""The parts of a meter file's name, such as ``02_washing-machine.parquet.gzip``.
+"""The parts of a file's path, and of a meter file's name such as ``02_washing-machine.parquet.gzip``.
 
 These run once per raw sample, so they use plain string search and no regular expressions.
 """
@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from wattloom.channels import RENAMED_CHANNELS
 
 
+def path_segment(uri: Column, position: int) -> Column:
+    """One folder or file name of an address, counted from the end, with its percent-encoding undone."""
+    name = F.substring_index(F.substring_index(uri, "/", position), "/", 1)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
 def channel_number(file_name: Column) -> Column:
     """The text before the first underscore."""
     return F.substring_index(file_name, "_", 1)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
+from wattloom.functions.file_names import path_segment
 from wattloom.functions.times import local_time
 from wattloom.schemas import METER_FILE, METER_SAMPLES
 from wattloom.sources.parquet_files import read_parquet
@@ -54,9 +55,9 @@ def _as_samples(rows: DataFrame, root: str, time_zone: str) -> DataFrame:
     uri = F.col("_metadata.file_path")
     depth = F.size(F.split(_below(rows.sparkSession, root, uri), "/"))
     return rows.where(depth == 3).select(
-        _segment(uri, -3).alias("house"),
-        _segment(uri, -2).alias("date_key"),
-        _segment(uri, -1).alias("file_name"),
+        path_segment(uri, -3).alias("house"),
+        path_segment(uri, -2).alias("date_key"),
+        path_segment(uri, -1).alias("file_name"),
         F.col("timestamp").alias("timestamp_ms"),
         "active_power",
         "reactive_power",
@@ -68,10 +69,3 @@ def _below(spark: SparkSession, root: str, uri: Column) -> Column:
     """A file's address without its scheme, its host and the folders down to ``root``."""
     root_depth = files.absolute_path(spark, root).rstrip("/").count("/")
     return F.regexp_extract(uri, f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{root_depth}}}/(.*)", 1)
-
-
-def _segment(uri: Column, position: int) -> Column:
-    """One folder or file name, counted from the end, with its percent-encoding undone."""
-    name = F.substring_index(F.substring_index(uri, "/", position), "/", 1)
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)

@@ -1,13 +1,19 @@
 """The input tables of a data folder, always read with their declared schemas.
 
-A table ``NAME`` is ``NAME.parquet`` or a headed ``NAME.csv``, each a file or a folder of files. A raw
-``meter_tree`` folder can stand in for both ``meter_samples`` and ``meter_files``. Where a job reads
-only one table, the path of that table will do in place of the data folder.
+A table ``NAME`` is ``NAME.parquet`` or a headed ``NAME.csv``, each a file or a folder of files. Some can
+also be given as the raw files that they describe:
+
+- ``meter_tree/<house>/<yyyyMMdd>/*.parquet.gzip`` for ``meter_samples`` and ``meter_files``,
+- ``page_tree/<station>/<yyyyMMdd>.html`` for ``weather_pages``,
+- ``saved_weather/<station>.csv`` for ``weather_csv``.
+
+Where a job reads only one table, the path of that table will do in place of the data folder.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.channels import CHANNELS, DEFAULT_TIME_ZONE
 from wattloom.operators.tables import distinct_hours
@@ -15,21 +21,26 @@ from wattloom.schemas import HOURLY_FEATURES, INPUT_TABLES, PAGE_HEADERS, requir
 from wattloom.sources.csv_files import ROW_NUMBER, read_csv
 from wattloom.sources.meter_tree import list_meter_tree, read_meter_tree, stream_meter_tree
 from wattloom.sources.parquet_files import read_parquet
+from wattloom.sources.weather_files import read_page_tree, read_weather_lines
 from wattloom.storage import files
 
-_TREE = "meter_tree"
-_TREE_READERS = {"meter_samples": read_meter_tree, "meter_files": list_meter_tree}
+# The house or station of a CSV file that covers one site and has no column for it.
+SINGLE_SITE = "00"
+
+_METER_TREE, _PAGE_TREE, _SAVED_WEATHER = "meter_tree", "page_tree", "saved_weather"
+_RAW_FOLDERS = {
+    "meter_samples": _METER_TREE,
+    "meter_files": _METER_TREE,
+    "weather_pages": _PAGE_TREE,
+    "weather_csv": _SAVED_WEATHER,
+}
 
 # Other headers under which CSV files may hold a table's columns.
 _CSV_ALIASES = {
     "weather_raw": {ROW_NUMBER: "seq", "date": "date_key", **PAGE_HEADERS},
     "hourly_archive": {
         "Datetime": "ts",
-        **{
-            f"{prefix}_{channel.appliance}": f"{prefix}_{channel.suffix}"
-            for channel in CHANNELS
-            for prefix in ("ap", "rp", "i")
-        },
+        **{f"{kind}_{c.appliance}": f"{kind}_{c.suffix}" for c in CHANNELS for kind in ("ap", "rp", "i")},
     },
 }
 
@@ -37,19 +48,19 @@ _CSV_ALIASES = {
 class DataFolder:
     """Finds and reads the input tables under ``root``.
 
-    ``time_zone`` is the clock on which the modification times of a meter tree are shown.
+    ``time_zone`` is the clock on which the modification times of raw files are shown.
     """
 
     def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._time_zone = time_zone
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table."""
-        path, schema = self._locate(name), INPUT_TABLES[name]
+        path = self._locate(name)
         if path.endswith(".parquet"):
-            return read_parquet(self.spark, schema, path)
+            return read_parquet(self.spark, INPUT_TABLES[name], path)
         return self.checked_table(name)
 
     def checked_table(self, name: str) -> DataFrame:
@@ -59,22 +70,26 @@ class DataFolder:
         return stored.select(*schema.names)
 
     def as_stored(self, name: str, keep_others: bool = True) -> DataFrame:
-        """A table with whichever columns its files have."""
+        """A table with whichever columns its files have. ``keep_others`` is that of ``read_csv``."""
         path = self._locate(name)
-        if path.endswith(_TREE):
-            return _TREE_READERS[name](self.spark, path, self._time_zone)
+        if path.endswith(_METER_TREE):
+            read = list_meter_tree if name == "meter_files" else read_meter_tree
+            return read(self.spark, path, self._time_zone)
+        if path.endswith(_PAGE_TREE):
+            return read_page_tree(self.spark, path, self._time_zone)
+        if path.endswith(_SAVED_WEATHER):
+            return read_weather_lines(self.spark, path)
         if path.endswith(".csv"):
-            known = HOURLY_FEATURES if name == "hourly_archive" else INPUT_TABLES[name]
-            return read_csv(self.spark, path, known, _CSV_ALIASES.get(name), keep_others)
+            return self._read_csv(name, path, keep_others)
         return self.spark.read.parquet(path)
 
     def samples(self, houses: Sequence[str] | None = None) -> DataFrame:
         """The meter samples of all houses, or of those named."""
         path = self._locate("meter_samples")
-        if path.endswith(_TREE):
+        if path.endswith(_METER_TREE):
             return read_meter_tree(self.spark, path, self._time_zone, houses)
         samples = self.table("meter_samples")
-        return samples if houses is None else samples.where(samples.house.isin(*houses))
+        return samples if houses is None else samples.where(F.col("house").isin(list(houses)))
 
     def hours(self, *columns: str) -> DataFrame:
         """The hourly archive with one row per house and hour, and the given columns or else all."""
@@ -83,20 +98,27 @@ class DataFolder:
 
     def stream(self, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
         """A Parquet table or meter tree as a stream that takes in each file once."""
-        path = self._locate(name)
-        if path.endswith(_TREE):
-            return stream_meter_tree(self.spark, path, self._time_zone, maxFilesPerTrigger=max_files_per_batch)
+        path, options = self._locate(name), {"maxFilesPerTrigger": max_files_per_batch}
+        if path.endswith(_METER_TREE):
+            return stream_meter_tree(self.spark, path, self._time_zone, **options)
         if not path.endswith(".parquet"):
             raise ValueError(f"Only Parquet tables and meter trees can be streamed, not {path}")
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
         # Spark streams a single file only if it is named by a pattern.
         pattern = f"{path.removesuffix('parquet')}{{parquet}}"
-        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+        return self.spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(pattern)
+
+    def _read_csv(self, name: str, path: str, keep_others: bool) -> DataFrame:
+        known = HOURLY_FEATURES if name == "hourly_archive" else INPUT_TABLES[name]
+        table = read_csv(self.spark, path, known, _CSV_ALIASES.get(name), keep_others)
+        site = known.names[0]
+        if name in _CSV_ALIASES and site not in table.columns:
+            return table.select(F.lit(SINGLE_SITE).alias(site), "*")
+        return table
 
     def _locate(self, name: str) -> str:
-        if self.root.endswith((".parquet", ".csv", _TREE)):
+        if self.root.endswith((".parquet", ".csv", *_RAW_FOLDERS.values())):
             return self.root
-        forms = [f"{name}.parquet", f"{name}.csv", *([_TREE] if name in _TREE_READERS else [])]
+        forms = [form for form in (f"{name}.parquet", f"{name}.csv", _RAW_FOLDERS.get(name)) if form]
         for form in forms:
             if files.exists(self.spark, f"{self.root}/{form}"):
                 return f"{self.root}/{form}"
