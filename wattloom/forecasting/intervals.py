@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.forecasting.profiles import SLOTS, known_load
+from wattloom.forecasting.profiles import SLOTS, clipped, known_load
+from wattloom.storage.workspace import materialize
 
 _QUANTILES = {"low": 0.1, "predicted": 0.5, "high": 0.9}
 
@@ -14,14 +15,24 @@ _COMMON_WEIGHT_HOURS = 300
 def with_intervals(forecast: DataFrame, fitted: DataFrame) -> DataFrame:
     """Turn ``predicted`` into a median, between a 10 percent quantile ``low`` and a 90 percent one ``high``.
 
-    ``fitted`` holds the same model's predictions for its training rows. A profile fits those more closely
-    than new rows, the more so the fewer they are, and the errors are widened to make up for that.
+    ``fitted`` holds the same model's predictions for its training rows. A house with few of them leans on
+    the quantiles of the average house.
     """
-    hours = F.col("known_hours")
-    error = (known_load() - F.col("predicted")) / F.col("scale_w") * (1 + 2 * SLOTS / (hours + SLOTS))
-    quantiles = F.percentile_approx(error, list(_QUANTILES.values()))
-    common = fitted.agg(quantiles).first()[0] or [0.0] * len(_QUANTILES)
+    spreads = materialize(_error_quantiles(fitted), "error-quantiles")
+    hours, own = F.col("hours"), [F.col("quantiles")[number] for number in range(len(_QUANTILES))]
+    common = spreads.agg(*(F.sum(hours * quantile) / F.sum(hours) for quantile in own)).first()
     own_share = hours / (hours + _COMMON_WEIGHT_HOURS)
-    offsets = (own_share * F.col("own")[number] + (1 - own_share) * value for number, value in enumerate(common))
-    bounds = {name: F.col("predicted") + F.col("scale_w") * offset for name, offset in zip(_QUANTILES, offsets)}
-    return forecast.join(fitted.groupBy("house").agg(quantiles.alias("own")), "house").withColumns(bounds).drop("own")
+    bounds = {
+        name: F.col("predicted") + F.col("scale_w") * (own_share * of_house + (1 - own_share) * of_all)
+        for name, of_house, of_all in zip(_QUANTILES, own, common)
+    }
+    return forecast.join(spreads, "house").withColumns(bounds).drop("hours", "quantiles")
+
+
+def _error_quantiles(fitted: DataFrame) -> DataFrame:
+    """A profile fits its own rows more closely than new ones, the more so the fewer they are. This widens for it."""
+    widening = 1 + 2 * SLOTS / (F.col("known_hours") + SLOTS)
+    error = clipped((known_load() - F.col("predicted")) / F.col("scale_w") * widening, 10.0)
+    return fitted.groupBy("house").agg(
+        F.count(error).alias("hours"), F.percentile(error, list(_QUANTILES.values())).alias("quantiles")
+    )

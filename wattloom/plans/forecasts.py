@@ -45,8 +45,7 @@ def forecast_with_intervals(hours: DataFrame, split: date, output: str) -> DataF
     """The day-ahead forecast with a range that is meant to hold the true load four times in five."""
     training = _before(hours, split)
     model = LoadModel.fit(training, DAY_AHEAD, f"{output}/model")
-    fitted = model.transform(training).select("house", "ap_total", "predicted", "scale_w", "known_hours")
-    ranged = with_intervals(model.predict(hours, split), materialize(fitted, "fitted-loads"))
+    ranged = with_intervals(model.predict(hours, split), model.transform(training))
     return _beside_actual(ranged, "low", "predicted", "high")
 
 

@@ -22,29 +22,20 @@ def replace_units(readings: DataFrame, path: str) -> None:
 
     A unit too large for one task is split over several files of its folder.
     """
-    (
-        _by_unit(readings)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*UNIT)
-        .parquet(path)
-    )
+    units = readings.select(*STAGED_READINGS.names).hint("rebalance", *UNIT)
+    units.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*UNIT).parquet(path)
 
 
 def replace_all_units(readings: DataFrame, path: str) -> None:
-    """Replace a whole store, with each house's unit as one run of rows in its ``date_key=`` folder.
+    """Replace a whole store, with one ``date_key=`` folder per day and in it one run of rows per house.
 
     Units that are only ever replaced together need no folders of their own. The number of files then
     follows the volume of data and not the number of houses, and Parquet statistics still find a house.
+    A day too large for one task is split over several files.
     """
-    (
-        _by_unit(readings)
-        .sortWithinPartitions("date_key", "house")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("date_key")
-        .parquet(path)
-    )
+    days = readings.select(*STAGED_READINGS.names).hint("rebalance", "date_key")
+    units = days.sortWithinPartitions("date_key", "house")
+    units.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date_key").parquet(path)
 
 
 def read_units(spark: SparkSession, path: str) -> DataFrame:
@@ -73,10 +64,6 @@ def read_house(spark: SparkSession, path: str, house: str) -> DataFrame:
     return _with_keys(reader.parquet(files.escape_glob(folder)))
 
 
-def _by_unit(readings: DataFrame) -> DataFrame:
-    return readings.select(*STAGED_READINGS.names).hint("rebalance", *UNIT)
-
-
 def _with_keys(stored: DataFrame) -> DataFrame:
     """Spark reads an empty folder value as null; the keys of a unit never are."""
     return stored.fillna("", list(UNIT)).select(*STAGED_READINGS.names)
