@@ -37,7 +37,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """A generated data folder with enough rows to judge a model on."""
+    """A generated data folder with enough rows to test a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -5,7 +5,7 @@ import pytest
 from tests.builders import add_file, at, page, sample, table_markup
 from tests.support import assert_rows, data_files
 from wattloom.cli import main
-from wattloom.streaming.jobs import STREAM_NAMES
+from wattloom.streaming.catalog import JOB_NAMES
 
 
 @pytest.fixture
@@ -60,6 +60,13 @@ def test_one_hour_is_predicted_from_the_saved_models(spark, awkward_dir, run, ca
         main(["predict-hour", "--input", str(output), "--house", "unknown", "--hour", "2024-03-09T18:00"])
 
 
+def test_a_stored_table_can_be_exported_as_plain_parquet(spark, tmp_path, run):
+    add_file(tmp_path, "meter_samples", [sample(at(), 10)])
+    for batch in ("first", "first", "second"):
+        run("merge-hourly-power", tmp_path, "--batch", batch, "--export", str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/snapshot.parquet").select("readings", "active_power"), [(2, 10.0)])
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -72,7 +79,7 @@ def test_one_hour_is_predicted_from_the_saved_models(spark, awkward_dir, run, ca
         "export-houses",
         "forecast-from-raw --split 2024-04-04",
         "query --name daily_energy",
-        *(f"stream --stream {name} --since 2024-03-04" for name in STREAM_NAMES),
+        *(f"stream --job {name} --since 2024-03-04" for name in JOB_NAMES),
     ],
 )
 def test_the_other_commands_write_their_output(awkward_dir, run, command):

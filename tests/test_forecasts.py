@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must not see what would be unknown at the time."""
+"""Models are scored on held-out rows, and must not see what would be unknown at the time."""
 
 import numpy as np
 import pandas as pd
@@ -104,7 +104,8 @@ def test_appliance_states_beat_base_rates_without_seeing_the_appliances(spark, s
     hours = DataFolder(spark, sample_dir).hours()
     result = jobs.detect_appliances(hours, SPLIT, str(tmp_path))
     found = local(result)
-    base_rate = found.appliance.map({name: (training[f"ap_{name}"].dropna() > 15).mean() for name in set(found.appliance)})
+    on_shares = {name: (training[f"ap_{name}"].dropna() > 15).mean() for name in set(found.appliance)}
+    base_rate = found.appliance.map(on_shares)
     assert found.probability.between(0, 1).all()
     assert ((found.probability - found.is_on) ** 2).mean() < 0.9 * ((base_rate - found.is_on) ** 2).mean()
 
@@ -140,7 +141,9 @@ def test_the_learned_fill_never_sees_hidden_values(awkward, tmp_path):
     assert_rows(one, other)
 
 
-@pytest.mark.parametrize("load", ["0", "if(ts = '2024-03-03 22:00', 5, NULL)", "if(hour(ts) = 2, 'Infinity', ap_total)"])
+@pytest.mark.parametrize(
+    "load", ["0", "if(ts = '2024-03-03 22:00', 5, NULL)", "if(hour(ts) = 2, 'Infinity', ap_total)"]
+)
 def test_degenerate_histories_still_give_finite_ranges(awkward, tmp_path, load):
     hours = awkward.hours(*INPUT_COLUMNS).withColumn("ap_total", F.expr(f"double({load})"))
     found = local(jobs.forecast_with_intervals(hours, SPLIT, str(tmp_path)))

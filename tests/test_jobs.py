@@ -147,7 +147,8 @@ def test_a_page_replaces_its_day_wholly_and_an_older_one_never(spark, tmp_path):
 
     for fetched in (fetch(5, "new"), fetch(5, "new"), fetch(4, "older"), fetch(6, "N/A")):
         store.merge_pages(fetched)
-    assert_rows(store.read().select("temperature", "page_id", "action"), [("new", 5, "replaced"), ("41 F", None, "kept")])
+    stored = store.read().select("temperature", "page_id", "action")
+    assert_rows(stored, [("new", 5, "replaced"), ("41 F", None, "kept")])
 
 
 def test_malformed_lines_are_quarantined_with_their_reason(spark, awkward, tmp_path):

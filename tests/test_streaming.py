@@ -11,6 +11,7 @@ from wattloom.queries import streams_sql
 from wattloom.sources.tables import DataFolder
 from wattloom.streaming import meters, weather
 from wattloom.streaming.forecast_errors import ForecastErrors
+from wattloom.streaming.power_with_weather import PowerWithWeather
 from wattloom.streaming.staging import StreamingStage
 
 TABLES = awkward_tables()
@@ -43,8 +44,8 @@ def test_shuffled_batches_with_a_stop_between(spark, awkward_dir, tmp_path, deli
     deliver(source, TABLES[source][::2])
     stream = deliver(source, TABLES[source][1::2])
     with stop_before_commit(2):
-        table(spark, f"{tmp_path}/job").catch_up(stream)
-    assert_matches_sql(table(spark, f"{tmp_path}/job").catch_up(stream).toArrow(), statement, awkward_dir)
+        table(spark, f"{tmp_path}/job").run(stream)
+    assert_matches_sql(table(spark, f"{tmp_path}/job").run(stream).toArrow(), statement, awkward_dir)
 
 
 def test_a_batch_replayed_after_its_commit_adds_nothing(spark, awkward, tmp_path):
@@ -59,19 +60,19 @@ def test_a_batch_replayed_after_its_commit_adds_nothing(spark, awkward, tmp_path
 def test_staging_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path, deliver):
     samples = TABLES["meter_samples"]
     for part in (samples[::2], samples[1::2], []):
-        summary = StreamingStage(spark, f"{tmp_path}/job").catch_up(deliver("meter_samples", part)).toArrow()
+        summary = StreamingStage(spark, f"{tmp_path}/job").run(deliver("meter_samples", part)).toArrow()
     assert_matches_sql(summary, streams_sql.STREAM_STAGE_READINGS, awkward_dir)
     assert spark.read.parquet(f"{tmp_path}/job/rejected").count() == len(samples) - sum(summary["readings"].to_pylist())
 
 
 def test_power_and_weather_meet_whichever_comes_first(spark, awkward, tmp_path, deliver):
     samples, raw = TABLES["meter_samples"], TABLES["weather_raw"]
-    joined = weather.PowerWithWeather(spark, f"{tmp_path}/job", awkward.table("houses"))
-    joined.catch_up(deliver("meter_samples", []), deliver("weather_raw", raw[::2]))
+    joined = PowerWithWeather(spark, f"{tmp_path}/job", awkward.table("houses"))
+    joined.run(deliver("meter_samples", []), deliver("weather_raw", raw[::2]))
     streams = deliver("meter_samples", samples), deliver("weather_raw", [])
     with stop_before_commit(3):
-        joined.catch_up(*streams)
-    result = joined.catch_up(streams[0], deliver("weather_raw", raw[1::2]))
+        joined.run(*streams)
+    result = joined.run(streams[0], deliver("weather_raw", raw[1::2]))
     assert_matches_sql(result.toArrow(), streams_sql.STREAM_POWER_WITH_WEATHER, awkward.root)
 
 
@@ -80,22 +81,22 @@ def test_redelivered_hours_are_scored_once_against_the_first_forecast(spark, awk
     for part, known in ((hours[::2], history), (hours, history.limit(0))):
         errors = ForecastErrors(spark, f"{tmp_path}/job", date(2024, 3, 4))
         errors.fix_forecast(known)
-        result = errors.catch_up(deliver("hourly_archive", part))
+        result = errors.run(deliver("hourly_archive", part))
     assert_matches_sql(result.toArrow(), streams_sql.STREAM_FORECAST_ERRORS, awkward.root)
 
 
 def test_a_late_reading_undoes_a_reported_switch(spark, tmp_path, deliver):
     switches = meters.ApplianceSwitches(spark, f"{tmp_path}/job")
-    first = switches.catch_up(deliver("meter_samples", [sample(at(), 0, "01_TV"), sample(at(4), 90, "01_TV")]))
+    first = switches.run(deliver("meter_samples", [sample(at(), 0, "01_TV"), sample(at(4), 90, "01_TV")]))
     assert_rows(first.select("ts", "previous_ts"), [(at(4), at())])
-    second = switches.catch_up(deliver("meter_samples", [sample(at(2), 90, "01_TV")]))
+    second = switches.run(deliver("meter_samples", [sample(at(2), 90, "01_TV")]))
     assert_rows(second.select("ts", "previous_ts"), [(at(2), at())])
 
 
 def test_a_newer_page_without_any_valid_time_still_empties_its_day(spark, tmp_path, deliver):
     table = weather.WeatherFromPages(spark, f"{tmp_path}/job")
     timed, untimed = table_markup([["1:00 AM", "41 F"]]), table_markup([["noon", "41 F"]])
-    assert table.catch_up(deliver("weather_pages", [page(1, timed), page(9, None)])).count() == 1
-    assert table.catch_up(deliver("weather_pages", [page(3, untimed)])).isEmpty()
-    assert table.catch_up(deliver("weather_pages", [page(2, timed)])).isEmpty()
+    assert table.run(deliver("weather_pages", [page(1, timed), page(9, None)])).count() == 1
+    assert table.run(deliver("weather_pages", [page(3, untimed)])).isEmpty()
+    assert table.run(deliver("weather_pages", [page(2, timed)])).isEmpty()
     assert_rows(spark.read.parquet(f"{tmp_path}/job/failed_pages").select("page_id", "reason"), [(9, "no html")])

@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W
@@ -22,8 +23,7 @@ from wattloom.session import get_session
 from wattloom.sources.csv_files import save_csv
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
-from wattloom.streaming.jobs import STREAM_NAMES, start_stream
-from wattloom.streaming.running_table import await_all
+from wattloom.streaming.catalog import JOB_NAMES, prepare_job
 
 # A command's parameters after ``data`` are its options. Those without a default here are required.
 _OPTIONS = {
@@ -38,11 +38,12 @@ _OPTIONS = {
     "horizon": {"default": "day-ahead", "choices": [*HORIZONS, "week"], "help": "how far ahead to predict"},
     "interval": {"default": None, "help": "keep polling, e.g. '5 minutes' (default: stop when caught up)"},
     "since": {"default": None, "type": date.fromisoformat, "help": "first date that forecast-errors scores"},
+    "export": {"default": None, "help": "folder for a plain Parquet snapshot of the resulting table"},
     "split": {"type": date.fromisoformat, "help": "learn before this date and predict from it on"},
     "batch": {"help": "name of this batch of samples; a name is merged only once"},
     "house": {"help": "id of the house"},
     "hour": {"type": datetime.fromisoformat, "help": "start of the hour, e.g. 2024-03-04T18:00"},
-    "stream": {"choices": STREAM_NAMES, "help": "the table to keep current"},
+    "job": {"choices": JOB_NAMES, "help": "the table to keep current"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -57,9 +58,11 @@ def stage_arrivals(data: DataFolder, output: str, time_zone: str, until: datetim
     StagingArea(data.spark, output, time_zone).stage_arrivals(data.samples(), until)
 
 
-def merge_hourly_power(data: DataFolder, output: str, batch: str, time_zone: str) -> None:
+def merge_hourly_power(data: DataFolder, output: str, batch: str, time_zone: str, export: str | None) -> None:
     """Merge a batch of samples into the stored hourly power."""
-    HourlyPowerStore(data.spark, output, time_zone).merge(batch, data.samples())
+    store = HourlyPowerStore(data.spark, output, time_zone)
+    store.merge(batch, data.samples())
+    _export(store.read(), export)
 
 
 def fetch_manifest(data: DataFolder, output: str, url_template: str) -> None:
@@ -72,11 +75,12 @@ def pages_to_observations(data: DataFolder, output: str, table_class: str) -> No
     weather.write_observations(data.table("weather_pages"), output, table_class)
 
 
-def merge_pages(data: DataFolder, output: str, table_class: str) -> None:
+def merge_pages(data: DataFolder, output: str, table_class: str, export: str | None) -> None:
     """Merge fetched pages into the stored raw observations, which start as weather_raw."""
     store = weather.ObservationStore(data.spark, output)
     store.seed(data.table("weather_raw"))
     store.merge_pages(data.table("weather_pages"), table_class)
+    _export(store.read(), export)
 
 
 def clean_weather(data: DataFolder, output: str, rules: str) -> None:
@@ -99,11 +103,12 @@ def full_rebuild(
 
 
 def update_features(
-    data: DataFolder, output: str, batch: str, rules: str, time_zone: str, threshold: float
+    data: DataFolder, output: str, batch: str, rules: str, time_zone: str, threshold: float, export: str | None
 ) -> None:
     """Merge a batch of samples into a stored feature table."""
     store = FeatureStore(data.spark, output, FeatureSettings(rules, time_zone, threshold))
     store.update(batch, data.samples(), data.table("weather_raw"), data.table("houses"))
+    _export(store.read(), export)
 
 
 def refresh_features(data: DataFolder, output: str, rules: str, threshold: float) -> None:
@@ -147,10 +152,17 @@ def predict_hour(data: DataFolder, house: str, hour: datetime) -> None:
 
 
 def stream(
-    data: DataFolder, output: str, stream: str, interval: str | None, time_zone: str, since: date | None
+    data: DataFolder,
+    output: str,
+    job: str,
+    interval: str | None,
+    time_zone: str,
+    since: date | None,
+    export: str | None,
 ) -> None:
     """Start or resume a streaming job."""
-    await_all(start_stream(stream, data, output, interval, time_zone, since))
+    prepared = prepare_job(job, data, output, time_zone, since)
+    _export(prepared.run(*map(data.stream, prepared.sources), interval=interval), export)
 
 
 def query(data: DataFolder, output: str, name: str) -> None:
@@ -158,6 +170,11 @@ def query(data: DataFolder, output: str, name: str) -> None:
     save_parquet(QUERIES[name](data.spark, data.root), f"{output}/{name}.parquet")
 
 
+def _export(table: DataFrame, path: str | None) -> None:
+    if path:
+        save_parquet(table, f"{path}/snapshot.parquet")
+
+
 _COMMANDS: Sequence[Callable[..., None]] = (
     stage_readings,
     stage_arrivals,

@@ -17,7 +17,7 @@ from wattloom.forecasting.profiles import clipped, known_load, load_profiles, sa
 from wattloom.operators.features import on_flag
 from wattloom.schemas import ACTIVE_COLUMNS, INT, LONG, TEXT, struct
 from wattloom.sources.parquet_files import read_parquet, save_parquet
-from wattloom.storage.workspace import cached
+from wattloom.storage.workspace import materialize
 
 INPUT_COLUMNS = (*ACTIVE_COLUMNS, "temp_int")
 
@@ -45,9 +45,10 @@ def fit_appliance_model(hours: DataFrame, path: str, threshold: float = ON_THRES
     training = prepare.transform(_with_rates(examples, habits, leave_out_own=True)).select("is_on", *_FEATURES)
 
     # One blank example of each state keeps the fit defined where the history shows only one, or none.
-    blanks = hours.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS is_on", *(f"0 AS {name}" for name in _FEATURES))
-    with cached(training.unionByName(blanks)) as rows:
-        regression = LogisticRegression(labelCol="is_on", regParam=1e-4, maxIter=25).fit(assemble.transform(rows))
+    states = hours.sparkSession.range(2, numPartitions=1)
+    blanks = states.selectExpr("id AS is_on", *(f"0 AS {name}" for name in _FEATURES))
+    rows = assemble.transform(materialize(training, "appliance-examples").unionByName(blanks))
+    regression = LogisticRegression(labelCol="is_on", regParam=1e-4, maxIter=25).fit(rows)
     PipelineModel([prepare, assemble, regression]).write().overwrite().save(f"{path}/classifier")
 
 

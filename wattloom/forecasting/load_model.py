@@ -21,7 +21,7 @@ from wattloom.analytics.load_patterns import degrees_of_cold
 from wattloom.forecasting.profiles import clipped, known_load, load_profiles, save_profiles, slot, usual_load
 from wattloom.functions.times import HOURS_PER_WEEK, wall_clock
 from wattloom.operators.features import with_hour_number
-from wattloom.storage.workspace import cached
+from wattloom.storage.workspace import materialize
 
 INPUT_COLUMNS = ("ap_total", "temp_int")
 
@@ -94,8 +94,8 @@ class LoadModel:
         prepare = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
         assemble = VectorAssembler(inputCols=list(features), outputCol="features")
         prepared = prepare.transform(_against_profiles(hours, profiles)).dropna(subset="deviation")
-        with cached(prepared.select("hour_number", "deviation", *features)) as examples:
-            regression = _regress(examples, assemble, _best_penalty(examples, assemble, penalties))
+        examples = materialize(prepared.select("hour_number", "deviation", *features), "load-examples")
+        regression = _regress(examples, assemble, _best_penalty(examples, assemble, penalties))
         return cls(profiles, PipelineModel([prepare, assemble, regression]))
 
     @classmethod
@@ -143,7 +143,7 @@ def _against_profiles(hours: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _regress(examples: DataFrame, assemble: VectorAssembler, penalty: float) -> LinearRegressionModel:
     """One all-zero example is added, so that a model without history is defined and corrects nothing."""
-    neutral = examples.sparkSession.range(0, 1, 1, 1).select(*(F.lit(0).alias(name) for name in examples.columns))
+    neutral = examples.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0 AS {name}" for name in examples.columns))
     regression = LinearRegression(labelCol="deviation", regParam=penalty)
     return regression.fit(assemble.transform(examples.unionByName(neutral)))
 

@@ -97,4 +97,5 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     A large table already has enough splits and is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores / 2 else frame
+    is_narrow = not frame.isStreaming and frame.rdd.getNumPartitions() < cores / 2
+    return frame.repartition(cores) if is_narrow else frame

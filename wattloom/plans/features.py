@@ -108,16 +108,22 @@ class FullRebuild:
     def weather(self) -> None:
         """Stage 2: raw observations to clean weather and the list of hours to fetch again."""
         raw = self._checked_csv("weather_raw", WEATHER_RAW)
-        write_clean_weather(raw, self._output, RULES[self._settings.rules])
-        save_csv(gap_report(to_observations(raw)), f"{self._output}/weather_gaps.csv")
+        run_together(
+            self._spark,
+            lambda: write_clean_weather(raw, self._output, RULES[self._settings.rules]),
+            lambda: save_csv(gap_report(to_observations(raw)), f"{self._output}/weather_gaps.csv"),
+        )
 
     def readings(self) -> None:
         """Stage 3: meter samples to staged readings."""
         self._data.checked_table("meter_samples")
         samples = self._data.samples(self._settings.houses)
-        _quarantine_samples(samples, self._output)
         readings = to_readings(samples, self._settings.time_zone)
-        reading_store.replace_all_units(readings, f"{self._output}/readings")
+        run_together(
+            self._spark,
+            lambda: reading_store.replace_all_units(readings, f"{self._output}/readings"),
+            lambda: _quarantine_samples(samples, self._output),
+        )
 
     def features(self) -> None:
         """Stage 4: staged readings and clean weather to the feature table."""

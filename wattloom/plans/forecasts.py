@@ -1,4 +1,4 @@
-"""Forecasting jobs. Each fits on the rows before a split date and is judged on the rows from it on."""
+"""Forecasting jobs. Each fits on the rows before a split date and predicts the rows from it on."""
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta

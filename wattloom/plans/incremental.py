@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattloom.channels import DEFAULT_TIME_ZONE
 from wattloom.functions.times import week_start
@@ -10,10 +9,10 @@ from wattloom.operators.feature_table import RULES, feature_table
 from wattloom.operators.readings import SERIES, to_readings
 from wattloom.operators.resample import HOURLY_SUMS, add_up, hourly_sums, sums_to_means
 from wattloom.plans.features import FeatureSettings
-from wattloom.schemas import DOUBLE, HOURLY_FEATURES, TEXT, struct
+from wattloom.schemas import DOUBLE, HOURLY_FEATURES, TEXT, struct, types_of
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.storage.partitioned_table import PartitionedTable
-from wattloom.storage.workspace import cached
+from wattloom.storage.workspace import materialize
 
 # Numbers closer than this count as equal, since a mean depends on the order of its terms.
 TOLERANCE = 1e-6
@@ -38,9 +37,9 @@ class HourlyPowerStore:
         A week is merged once, so it should be offered only after it has ended.
         """
         readings = to_readings(samples, self._time_zone).withColumn("week", week_start(F.col("arrived_at")))
-        with cached(hourly_sums(readings, ["week", *SERIES])) as sums:
-            for week in sorted(row.week for row in sums.select("week").distinct().collect()):
-                self._table.merge(f"week-{week}", sums.where(F.col("week") == week).drop("week"), add_up)
+        sums = materialize(hourly_sums(readings, ["week", *SERIES]), "weekly-sums", partition_by=["week"])
+        for week in sorted(row.week for row in sums.select("week").distinct().collect()):
+            self._table.merge(f"week-{week}", sums.where(F.col("week") == week).drop("week"), add_up)
 
     def batches(self) -> list[str]:
         """The names of the merged batches, oldest first."""
@@ -59,7 +58,7 @@ class FeatureStore:
     No other house is computed or written.
     """
 
-    _SCHEMA = StructType([*HOURLY_FEATURES, *struct(action=TEXT, batch=TEXT)])
+    _SCHEMA = struct(**types_of(HOURLY_FEATURES), action=TEXT, batch=TEXT)
 
     def __init__(self, spark: SparkSession, root: str, settings: FeatureSettings = FeatureSettings()):
         self._power = HourlyPowerStore(spark, f"{root}/power", settings.time_zone)

@@ -7,20 +7,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from wattloom.channels import DEFAULT_TIME_ZONE
 from wattloom.concurrency import run_together
 from wattloom.functions.times import wall_clock
 from wattloom.operators.readings import rejected_samples, to_readings
 from wattloom.operators.tables import union_by_name
-from wattloom.schemas import METER_SAMPLES, TEXT
+from wattloom.schemas import METER_SAMPLES, TEXT, struct, types_of
 from wattloom.storage import reading_store
 from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.storage.reading_store import UNIT
 
-_REJECTED_SAMPLES = StructType([*METER_SAMPLES, StructField("reason", TEXT)])
+_REJECTED_SAMPLES = struct(**types_of(METER_SAMPLES), reason=TEXT)
 
 
 class StagingArea:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.concurrency import run_together
 from wattloom.operators import listing, pages, weather_lines
 from wattloom.operators.feature_table import CLASSIC, Rules
 from wattloom.operators.pages import STATION_DAY, TABLE_CLASS
@@ -18,8 +19,12 @@ def write_fetch_manifest(
     meter_files: DataFrame, houses: DataFrame, output: str, url_template: str = listing.URL_TEMPLATE
 ) -> DataFrame:
     """Save the pages for an outside fetcher, and report the day folders that lead to none."""
-    save_csv(listing.unfetchable_folders(meter_files, houses), f"{output}/skipped_folders.csv")
-    return save_csv(listing.fetch_manifest(meter_files, houses, url_template), f"{output}/fetch_manifest.csv")
+    saved, _ = run_together(
+        meter_files.sparkSession,
+        lambda: save_csv(listing.fetch_manifest(meter_files, houses, url_template), f"{output}/fetch_manifest.csv"),
+        lambda: save_csv(listing.unfetchable_folders(meter_files, houses), f"{output}/skipped_folders.csv"),
+    )
+    return saved
 
 
 def write_observations(
@@ -36,8 +41,12 @@ def write_observations(
 
 def write_clean_weather(raw: DataFrame, output: str, rules: Rules = CLASSIC) -> DataFrame:
     """Save the clean weather, and quarantine the raw rows without a valid time."""
-    quarantine_observations(raw, output)
-    return save_csv(rules.clean_weather(raw), f"{output}/clean_weather.csv")
+    saved, _ = run_together(
+        raw.sparkSession,
+        lambda: save_csv(rules.clean_weather(raw), f"{output}/clean_weather.csv"),
+        lambda: quarantine_observations(raw, output),
+    )
+    return saved
 
 
 def quarantine_observations(raw: DataFrame, output: str) -> DataFrame:

@@ -14,56 +14,56 @@ from wattloom.streaming.staging import StreamingStage
 
 def stream_stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every arriving sample exactly once, and summarise the store."""
-    return StreamingStage(spark, new_folder(spark, "stream")).catch_up(_samples(spark, data_dir))
+    return StreamingStage(spark, new_folder(spark, "stream")).run(_samples(spark, data_dir))
 
 
 def stream_hourly_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mean power and on/off state of every channel."""
-    return meters.HourlyPower(spark, new_folder(spark, "stream")).catch_up(_samples(spark, data_dir))
+    return meters.HourlyPower(spark, new_folder(spark, "stream")).run(_samples(spark, data_dir))
 
 
 def stream_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's consumption as closed 48 hours after its end, with later samples diverted."""
-    return meters.ClosedHours(spark, new_folder(spark, "stream")).catch_up(_samples(spark, data_dir))
+    return meters.ClosedHours(spark, new_folder(spark, "stream")).run(_samples(spark, data_dir))
 
 
 def stream_latest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current value per channel and instant, from a stream that repeats and corrects samples."""
-    return meters.LatestSamples(spark, new_folder(spark, "stream")).catch_up(_samples(spark, data_dir))
+    return meters.LatestSamples(spark, new_folder(spark, "stream")).run(_samples(spark, data_dir))
 
 
 def stream_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each house's demand over an hour, moving on every quarter-hour."""
-    return meters.RollingDemand(spark, new_folder(spark, "stream")).catch_up(_samples(spark, data_dir))
+    return meters.RollingDemand(spark, new_folder(spark, "stream")).run(_samples(spark, data_dir))
 
 
 def stream_appliance_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each appliance switched on or off."""
-    return meters.ApplianceSwitches(spark, new_folder(spark, "stream")).catch_up(_samples(spark, data_dir))
+    return meters.ApplianceSwitches(spark, new_folder(spark, "stream")).run(_samples(spark, data_dir))
 
 
 def stream_meter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each house was sending samples."""
-    return meters.MeterSessions(spark, new_folder(spark, "stream")).catch_up(_samples(spark, data_dir))
+    return meters.MeterSessions(spark, new_folder(spark, "stream")).run(_samples(spark, data_dir))
 
 
 def stream_clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected weather from a stream of pages, with newer fetches replacing older ones."""
     pages = DataFolder(spark, data_dir).stream("weather_pages")
-    return weather.WeatherFromPages(spark, new_folder(spark, "stream")).catch_up(pages)
+    return weather.WeatherFromPages(spark, new_folder(spark, "stream")).run(pages)
 
 
 def stream_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily coverage of each weather station."""
     raw = DataFolder(spark, data_dir).stream("weather_raw")
-    return weather.WeatherCoverage(spark, new_folder(spark, "stream")).catch_up(raw)
+    return weather.WeatherCoverage(spark, new_folder(spark, "stream")).run(raw)
 
 
 def stream_power_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of consumption joined with a stream of weather, by station and hour."""
     data = DataFolder(spark, data_dir)
     joined = weather.PowerWithWeather(spark, new_folder(spark, "stream"), data.table("houses"))
-    return joined.catch_up(data.stream("meter_samples"), data.stream("weather_raw"))
+    return joined.run(data.stream("meter_samples"), data.stream("weather_raw"))
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, split: date = SPLIT) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, split: date = SPL
     data = DataFolder(spark, data_dir)
     errors = ForecastErrors(spark, new_folder(spark, "stream"), split)
     errors.fix_forecast(data.hours("ap_total"))
-    return errors.catch_up(data.stream("hourly_archive"))
+    return errors.run(data.stream("hourly_archive"))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,8 @@ APPLIANCE_SHARES = f"""
     parts AS (
         SELECT house, whole, appliance AS component, v FROM joined WHERE v IS NOT NULL
         UNION ALL
-        SELECT house, whole, 'unmetered', ap_total - coalesce(sum(v), 0) FROM joined GROUP BY house, whole, ts, ap_total)
+        SELECT house, whole, 'unmetered', ap_total - coalesce(sum(v), 0)
+        FROM joined GROUP BY house, whole, ts, ap_total)
     SELECT house, component, count(*) AS known_hours, sum(v) / 1000 AS kwh,
            if(component = 'unmetered', NULL, coalesce(sum(v) FILTER (v <= 15), 0) / 1000) AS standby_kwh,
            sum(v) / nullif(whole, 0) AS share

@@ -31,6 +31,11 @@ def struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def types_of(schema: StructType) -> dict[str, DataType]:
+    """A schema's types by column name, in its order."""
+    return {field.name: field.dataType for field in schema}
+
+
 def require_schema(found: StructType, declared: StructType, table: str) -> None:
     """Raise ``SchemaError`` unless ``found`` has every declared column with its declared type."""
     types = {field.name: field.dataType.simpleString() for field in found}
@@ -103,16 +108,12 @@ WEATHER_PAGES = struct(page_id=LONG, station=TEXT, date_key=TEXT, fetched_at=TIM
 WEATHER_RAW = struct(station=TEXT, seq=LONG, date_key=TEXT, **dict.fromkeys(RAW_CELLS, TEXT))
 WEATHER_LINES = struct(station=TEXT, line_no=LONG, line_text=TEXT)
 WEATHER_RECORD = struct(ts=TIME, hour=INT, **_WEATHER)
-CLEAN_WEATHER = StructType([*struct(station=TEXT, seq=LONG), *WEATHER_RECORD])
+CLEAN_WEATHER = struct(station=TEXT, seq=LONG, **types_of(WEATHER_RECORD))
 
 HOURLY_ARCHIVE = struct(house=TEXT, ts=TIME, **dict.fromkeys(POWER_COLUMNS, DOUBLE), **_WEATHER)
-HOURLY_PATCHES = struct(
-    patch_id=LONG, house=TEXT, ts=TIME, column_name=TEXT, new_value=DOUBLE, issued_at=TIME
-)
-DERIVED_FEATURES = struct(
-    date=DATE, month=INT, day=INT, hour=INT, **{channel.flag: INT for channel in APPLIANCES}
-)
-HOURLY_FEATURES = StructType([*HOURLY_ARCHIVE, *DERIVED_FEATURES])
+HOURLY_PATCHES = struct(patch_id=LONG, house=TEXT, ts=TIME, column_name=TEXT, new_value=DOUBLE, issued_at=TIME)
+DERIVED_FEATURES = struct(date=DATE, month=INT, day=INT, hour=INT, **{channel.flag: INT for channel in APPLIANCES})
+HOURLY_FEATURES = struct(**types_of(HOURLY_ARCHIVE), **types_of(DERIVED_FEATURES))
 
 INPUT_TABLES = {
     "meter_samples": METER_SAMPLES,

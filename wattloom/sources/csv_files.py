@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from wattloom.functions.columns import quoted
+from wattloom.schemas import types_of
 
 _DIALECT = {
     "header": True,
@@ -61,9 +62,9 @@ def read_csv(
         return frame.toDF(*((aliases or {}).get(name, name) for name in frame.columns)).drop(ROW_NUMBER)
 
     text = read(infer=False)
-    types = {field.name: field.dataType for field in schema}
+    types = types_of(schema)
     if keep_others and not types.keys() >= set(text.columns):
-        types = {field.name: field.dataType for field in read(infer=True).schema} | types
+        types = types_of(read(infer=True).schema) | types
     return text.selectExpr(*(_typed(quoted(name), types[name]) for name in text.columns if name in types))
 
 

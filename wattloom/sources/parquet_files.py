@@ -1,5 +1,7 @@
 """Parquet tables read with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,7 +13,7 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths)
 
 
-def save_parquet(frame: DataFrame, path: str) -> DataFrame:
+def save_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a table and return its saved rows."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return read_parquet(frame.sparkSession, frame.schema, path)

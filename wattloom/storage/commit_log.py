@@ -2,51 +2,58 @@
 
 import json
 import uuid
-from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from wattloom.storage import files
 
+# A commit names this many of the newest batches, so its size stays bounded under an endless stream.
+REMEMBERED_BATCHES = 10_000
+
 
 class CommitLog:
-    """A numbered list of finished batches under ``root``, each with the state it left.
+    """Numbered commits under ``root``, of which the newest tells what is finished and what state it left.
 
     A job writes its data first and commits last. A commit appears whole or not at all, so what a
-    stopped attempt wrote is never read. One job at a time may write to a log.
+    stopped attempt wrote is never read. One job at a time may write to a log, and any number may read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._folder = f"{root}/commits"
+        self._count = len(files.list_names(spark, f"{root}/commits"))
 
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._entries()]
+        return self._newest()["batches"]
 
     def state(self) -> dict:
         """The state that the newest batch left; empty before the first."""
-        entries = self._entries()
-        return json.loads(files.read_text(self._spark, f"{self._folder}/{entries[-1]}")) if entries else {}
+        return self._newest()["state"]
 
     def commit(self, batch: str, state: dict) -> None:
         """Record a batch as finished."""
-        name = f"{len(self._entries()):010d}-{quote(batch, safe='')}.json"
-        files.publish_text(self._spark, f"{self._folder}/{name}", json.dumps(state))
+        record = {"batches": [*self.batches(), batch][-REMEMBERED_BATCHES:], "state": state}
+        files.publish_text(self._spark, self._commit_path(self._count), json.dumps(record))
 
     def new_data_name(self) -> str:
         """A name for the data of one attempt at a batch."""
         return uuid.uuid4().hex
 
+    def data_names(self) -> list[str]:
+        """The names of all data written under this log, committed or not."""
+        return files.list_names(self._spark, f"{self._root}/data")
+
     def data_path(self, name: str) -> str:
         """Where the data of that name lies."""
         return f"{self._root}/data/{name}"
 
-    def data_paths_except(self, names: set[str]) -> list[str]:
-        """The paths of all data written under this log but for the names given."""
-        written = files.list_names(self._spark, f"{self._root}/data")
-        return [self.data_path(name) for name in written if name not in names]
+    def _commit_path(self, number: int) -> str:
+        return f"{self._root}/commits/{number:010d}.json"
 
-    def _entries(self) -> list[str]:
-        return files.list_names(self._spark, self._folder)
+    def _newest(self) -> dict:
+        while files.exists(self._spark, self._commit_path(self._count)):
+            self._count += 1
+        if not self._count:
+            return {"batches": [], "state": {}}
+        return json.loads(files.read_text(self._spark, self._commit_path(self._count - 1)))

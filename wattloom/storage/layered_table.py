@@ -57,7 +57,8 @@ class LayeredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders with no current rows, which a retention job may remove while nothing is writing."""
-        return self._log.data_paths_except(set(self._layers()))
+        layers = self._layers()
+        return [self._log.data_path(name) for name in self._log.data_names() if name not in layers]
 
     def _layers(self) -> list[str]:
         return self._log.state().get("layers", [])

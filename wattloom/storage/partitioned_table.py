@@ -35,7 +35,7 @@ class PartitionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
         paths = [
-            f"{self._log.data_path(name)}/{_PARTITION}={partition}"
+            self._folder(name, partition)
             for partition, name in self._current().items()
             if partitions is None or partition in partitions
         ]
@@ -65,16 +65,23 @@ class PartitionedTable:
         if batch in self.batches():
             return
         name = self._log.new_data_name()
-        path = self._log.data_path(name)
         placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
-        changed = [folder.partition("=")[2] for folder in files.list_names(self._spark, path)]
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._log.data_path(name))
+        changed = self._partitions_in(name)
         current = self._current() | dict.fromkeys(changed, name)
         self._log.commit(batch, {"partitions": current, "changed": changed})
 
     def unused_folders(self) -> list[str]:
         """Folders with no current rows, which a retention job may remove while nothing is writing."""
-        return self._log.data_paths_except(set(self._current().values()))
+        current = self._current()
+        written = ((name, partition) for name in self._log.data_names() for partition in self._partitions_in(name))
+        return [self._folder(name, partition) for name, partition in written if current.get(partition) != name]
 
     def _current(self) -> dict[str, str]:
         return self._log.state().get("partitions", {})
+
+    def _folder(self, name: str, partition: str) -> str:
+        return f"{self._log.data_path(name)}/{_PARTITION}={partition}"
+
+    def _partitions_in(self, name: str) -> list[str]:
+        return [folder.partition("=")[2] for folder in files.list_names(self._spark, self._log.data_path(name))]

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared folder."""
-    return save_parquet(frame, new_folder(frame.sparkSession, purpose))
+    return save_parquet(frame, new_folder(frame.sparkSession, purpose), partition_by)
 
 
 @contextmanager

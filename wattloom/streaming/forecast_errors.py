@@ -20,6 +20,7 @@ class ForecastErrors(RunningTable):
     The scored hours are stored and not their sums, so a row that is delivered again does not count twice.
     """
 
+    sources = ("hourly_archive",)
     schema = struct(house=TEXT, ts=TIME, actual=DOUBLE, predicted=DOUBLE)
 
     def __init__(self, spark: SparkSession, root: str, since: date):

@@ -24,7 +24,9 @@ from wattloom.streaming.running_table import RunningTable
 
 
 class MeterTable(RunningTable):
-    """A running table whose stream holds ``meter_samples`` rows."""
+    """A running table whose stream holds meter samples."""
+
+    sources = ("meter_samples",)
 
     def __init__(
         self,

@@ -1,72 +1,42 @@
-"""The pattern that the streaming tables share.
+"""A stored table as the state of a stream.
 
 Meter files come in up to weeks late and none may be dropped, so no watermark could ever evict a key
-from Spark's state store. The state is a stored table instead. Each micro-batch is reduced to mergeable
-rows, and these are merged into the few partitions that they touch. The table commits under the
-micro-batch's id, so a batch that Spark replays after a stop is taken in exactly once.
+from Spark's state store. Each micro-batch is therefore reduced to mergeable rows, and these are merged
+into the few partitions of a stored table that they touch. The table commits under the micro-batch's id,
+so a batch that Spark replays after a stop is taken in exactly once.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattloom.operators.tables import union_by_name
 from wattloom.storage.partitioned_table import PartitionedTable
+from wattloom.streaming.job import StreamingJob
 
 
-def stream_writer(stream: DataFrame, progress: str, interval: str | None) -> DataStreamWriter:
-    """A writer that saves its progress. It polls at ``interval``, or without one stops when caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
-
-
-def for_each_batch(
-    stream: DataFrame, take: Callable[[DataFrame, int], None], root: str, interval: str | None
-) -> StreamingQuery:
-    """Start handing micro-batches and their ids to ``take``, from where the last run under ``root`` ended."""
-    return stream_writer(stream, f"{root}/progress", interval).foreachBatch(take).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others too."""
-    try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
-class RunningTable(ABC):
+class RunningTable(StreamingJob):
     """A stored table that a stream keeps current, whatever the order and batching of its rows."""
 
     schema: StructType
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root)
         self.stored = PartitionedTable(spark, f"{root}/table", self.schema, self.partition())
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` such as ``5 minutes`` the query keeps running."""
-        return for_each_batch(stream, self.take, self.root, interval)
+    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        return [self.writer(union_by_name(*streams), "table", interval).foreachBatch(self.take).start()]
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in all that has arrived, then stop and return the table."""
-        await_all([self.start(stream)])
-        return self.read()
+    def read(self) -> DataFrame:
+        return self.present(self.stored.read())
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch."""
         self.stored.merge(str(batch_id), self.reduce(batch), self.combine)
 
-    def read(self) -> DataFrame:
-        """The result for everything taken in so far."""
-        return self.present(self.stored.read())
-
     def partition(self) -> Column:
         """What the stored rows are partitioned by."""
         return F.to_date("ts")

@@ -6,41 +6,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.channels import DEFAULT_TIME_ZONE
 from wattloom.operators.readings import rejected_samples, to_readings
+from wattloom.operators.tables import union_by_name
 from wattloom.schemas import STAGED_READINGS
 from wattloom.storage.reading_store import UNIT, read_units
-from wattloom.streaming.running_table import await_all, stream_writer
+from wattloom.streaming.job import StreamingJob
 
 
-class StreamingStage:
+class StreamingStage(StreamingJob):
     """Appends ``readings`` by house and day, and quarantines the other samples under ``rejected``.
 
     Spark's file sink logs the files of each finished batch and readers see only those, so every sample
     is stored exactly once, across any stop.
     """
 
+    sources = ("meter_samples",)
+
     def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
-        self._spark = spark
-        self._root = root
+        super().__init__(spark, root)
         self._time_zone = time_zone
 
-    def start(self, samples: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start or resume both outputs. With an ``interval`` such as ``5 minutes`` they keep running."""
+    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        samples = union_by_name(*streams)
         readings = to_readings(samples, self._time_zone).select(*STAGED_READINGS.names).hint("rebalance", *UNIT)
-        stored = stream_writer(readings, f"{self._root}/progress/readings", interval).partitionBy(*UNIT)
-        rejected = stream_writer(rejected_samples(samples), f"{self._root}/progress/rejected", interval)
-        return [
-            stored.start(f"{self._root}/readings", format="parquet"),
-            rejected.start(f"{self._root}/rejected", format="parquet"),
-        ]
-
-    def catch_up(self, samples: DataFrame) -> DataFrame:
-        """Take in all that has arrived, then stop and return the summary of the store."""
-        await_all(self.start(samples))
-        return self.read()
+        writers = {
+            "readings": self.writer(readings, "readings", interval).partitionBy(*UNIT),
+            "rejected": self.writer(rejected_samples(samples), "rejected", interval),
+        }
+        return [writer.start(f"{self.root}/{name}", format="parquet") for name, writer in writers.items()]
 
     def read(self) -> DataFrame:
         """What is stored for each house, day and appliance."""
-        readings = read_units(self._spark, f"{self._root}/readings")
+        readings = read_units(self.spark, f"{self.root}/readings")
         return readings.groupBy(*UNIT, "appliance").agg(
             F.count("*").alias("readings"),
             F.min("ts").alias("first_ts"),

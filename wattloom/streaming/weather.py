@@ -1,18 +1,13 @@
 """Tables kept current from streams of weather pages and raw observations."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from wattloom.channels import DEFAULT_TIME_ZONE
 from wattloom.functions.times import parse_date_key
 from wattloom.operators import pages
 from wattloom.operators.coverage import daily_coverage, day_class, uncovered_hours
 from wattloom.operators.pages import STATION_DAY
-from wattloom.operators.readings import whole_house
-from wattloom.operators.resample import sums_to_means
-from wattloom.operators.tables import first_row, union_by_name
+from wattloom.operators.tables import first_row
 from wattloom.operators.weather import (
     clean_weather_corrected,
     first_per_hour,
@@ -20,12 +15,9 @@ from wattloom.operators.weather import (
     with_measures,
     with_observation_time,
 )
-from wattloom.operators.weather_joins import join_weather, weather_by_hour
-from wattloom.schemas import CLEAN_WEATHER, DATE, DOUBLE, INT, LONG, TEXT, TIME, WEATHER_RECORD, struct
-from wattloom.storage.partitioned_table import PartitionedTable
+from wattloom.schemas import CLEAN_WEATHER, DATE, INT, LONG, TEXT, TIME, WEATHER_RECORD, struct, types_of
 from wattloom.storage.workspace import cached
-from wattloom.streaming.meters import HourlyPower
-from wattloom.streaming.running_table import RunningTable, await_all, for_each_batch
+from wattloom.streaming.running_table import RunningTable
 
 
 class WeatherFromPages(RunningTable):
@@ -35,7 +27,8 @@ class WeatherFromPages(RunningTable):
     valid time one is stored but not shown, so that a page with no other rows still holds its day.
     """
 
-    schema = StructType([*struct(station=TEXT, date_key=TEXT, fetched_at=TIME, page_id=LONG, seq=LONG), *WEATHER_RECORD])
+    sources = ("weather_pages",)
+    schema = struct(station=TEXT, date_key=TEXT, fetched_at=TIME, page_id=LONG, seq=LONG, **types_of(WEATHER_RECORD))
     table_class = pages.TABLE_CLASS
 
     def partition(self) -> Column:
@@ -62,6 +55,7 @@ class WeatherFromPages(RunningTable):
 class WeatherCoverage(RunningTable):
     """Each station's daily number of observations, and the hours that still have none."""
 
+    sources = ("weather_raw",)
     schema = struct(station=TEXT, date=DATE, observations=LONG, hour_bits=INT)
 
     def partition(self) -> Column:
@@ -76,13 +70,14 @@ class WeatherCoverage(RunningTable):
         )
 
     def present(self, rows: DataFrame) -> DataFrame:
-        described = {"day_class": day_class(F.col("observations")), "missing_hours": uncovered_hours(F.col("hour_bits"))}
-        return rows.withColumns(described).drop("hour_bits")
+        classed = rows.withColumn("day_class", day_class(F.col("observations")))
+        return classed.withColumn("missing_hours", uncovered_hours(F.col("hour_bits"))).drop("hour_bits")
 
 
 class HourlyWeather(RunningTable):
     """Corrected clean weather from a stream of raw observations."""
 
+    sources = ("weather_raw",)
     schema = CLEAN_WEATHER
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -90,50 +85,3 @@ class HourlyWeather(RunningTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return first_per_hour(rows.withColumn("date", F.to_date("ts")))
-
-
-class WholeHousePower(HourlyPower):
-    """``HourlyPower`` of the whole-house meters alone."""
-
-    def readings(self, batch: DataFrame) -> DataFrame:
-        return whole_house(super().readings(batch))
-
-
-class PowerWithWeather:
-    """Each house's hourly consumption with its station's weather of that hour, whichever arrives first.
-
-    Both streams run as one query. A batch is merged into each side's own table, and the dates that
-    changed on either side are joined anew.
-    """
-
-    _WEATHER = {"observed_at": TIME, "temp_int": INT, "humidity_int": INT, "condition_cat": TEXT}
-
-    def __init__(self, spark: SparkSession, root: str, houses: DataFrame, time_zone: str = DEFAULT_TIME_ZONE):
-        schema = struct(house=TEXT, ts=TIME, ap_total=DOUBLE, station=TEXT, **self._WEATHER)
-        self._root = root
-        self._houses = houses
-        self._power = WholeHousePower(spark, f"{root}/power", time_zone)
-        self._weather = HourlyWeather(spark, f"{root}/weather")
-        self._joined = PartitionedTable(spark, f"{root}/table", schema, F.to_date("ts"))
-
-    def start(self, samples: DataFrame, raw_weather: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` such as ``5 minutes`` the query keeps running."""
-        return for_each_batch(union_by_name(samples, raw_weather), self.take, self._root, interval)
-
-    def catch_up(self, samples: DataFrame, raw_weather: DataFrame) -> DataFrame:
-        """Take in all that has arrived, then stop and return the table."""
-        await_all([self.start(samples, raw_weather)])
-        return self.read()
-
-    def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch, in which samples have a house and observations a station."""
-        self._power.take(batch.dropna(subset="house"), batch_id)
-        self._weather.take(batch.dropna(subset="station"), batch_id)
-        dates = {*self._power.stored.last_changed(), *self._weather.stored.last_changed()}
-        power = sums_to_means(self._power.stored.read(dates)).selectExpr("house", "ts", "active_power AS ap_total")
-        weather = weather_by_hour(self._weather.stored.read(dates))
-        self._joined.replace(str(batch_id), join_weather(power, self._houses, weather, list(self._WEATHER)))
-
-    def read(self) -> DataFrame:
-        """The result for everything taken in so far."""
-        return self._joined.read()
