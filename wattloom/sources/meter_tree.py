@@ -5,13 +5,12 @@ Spark lists the folders in parallel and skips hidden files such as ``.DS_Store``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
-from wattloom.functions.file_names import path_segment
-from wattloom.functions.times import local_time
 from wattloom.schemas import METER_FILE, METER_SAMPLES
+from wattloom.sources.file_origin import file_name, modified_at, path_below
 from wattloom.sources.parquet_files import read_parquet
 from wattloom.storage import files
 
@@ -45,27 +44,21 @@ def list_meter_tree(spark: SparkSession, root: str, time_zone: str = DEFAULT_TIM
     """The tree's visible, non-empty files as a ``meter_files`` table. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return listing.select(
-        _below(spark, root, F.col("path")).alias("file_path"),
+        path_below(spark, root).alias("file_path"),
         F.col("length").alias("size_bytes"),
-        local_time(F.unix_millis("modificationTime"), time_zone).alias("modified_at"),
+        modified_at(time_zone).alias("modified_at"),
     )
 
 
 def _as_samples(rows: DataFrame, root: str, time_zone: str) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    depth = F.size(F.split(_below(rows.sparkSession, root, uri), "/"))
-    return rows.where(depth == 3).select(
-        path_segment(uri, -3).alias("house"),
-        path_segment(uri, -2).alias("date_key"),
-        path_segment(uri, -1).alias("file_name"),
+    path = path_below(rows.sparkSession, root)
+    day_folder = F.substring_index(path, "/", 2)
+    return rows.where(path == F.concat(day_folder, F.lit("/"), file_name())).select(
+        F.substring_index(day_folder, "/", 1).alias("house"),
+        F.substring_index(day_folder, "/", -1).alias("date_key"),
+        file_name().alias("file_name"),
         F.col("timestamp").alias("timestamp_ms"),
         "active_power",
         "reactive_power",
-        local_time(F.unix_millis("_metadata.file_modification_time"), time_zone).alias("arrived_at"),
+        modified_at(time_zone).alias("arrived_at"),
     )
-
-
-def _below(spark: SparkSession, root: str, uri: Column) -> Column:
-    """A file's address without its scheme, its host and the folders down to ``root``."""
-    root_depth = files.absolute_path(spark, root).rstrip("/").count("/")
-    return F.regexp_extract(uri, f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{root_depth}}}/(.*)", 1)

@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
-from wattloom.functions.file_names import path_segment
-from wattloom.functions.times import local_time
+from wattloom.sources.file_origin import file_name, modified_at, path_below
 
 
 def read_page_tree(spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """The files ``<root>/<station>/<yyyyMMdd>[.anything].html`` as a ``weather_pages`` table.
 
-    A page was fetched when its file was last modified, and its id is a hash of station and file name.
+    A page was fetched when its file was last modified, and its id is a hash of its path.
     """
-    uri = F.col("_metadata.file_path")
-    station, file_name = path_segment(uri, -2), path_segment(uri, -1)
+    path = path_below(spark, root)
     return spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.html").select(
-        F.xxhash64(station, file_name).alias("page_id"),
-        station.alias("station"),
-        F.substring_index(file_name, ".", 1).alias("date_key"),
-        local_time(F.unix_millis("_metadata.file_modification_time"), time_zone).alias("fetched_at"),
+        F.xxhash64(path).alias("page_id"),
+        F.substring_index(path, "/", 1).alias("station"),
+        F.substring_index(file_name(), ".", 1).alias("date_key"),
+        modified_at(time_zone).alias("fetched_at"),
         F.col("value").alias("html"),
     )
 
@@ -29,7 +27,7 @@ def read_weather_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Each is read whole to number its lines. A station's weather takes about half a megabyte a year.
     """
-    station = F.regexp_replace(path_segment(F.col("_metadata.file_path"), -1), r"\.csv$", "")
+    station = F.regexp_replace(file_name(), r"\.csv$", "")
     texts = spark.read.text(root, wholetext=True, pathGlobFilter="*.csv").select(station.alias("station"), "value")
     lines = texts.select("station", F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line_text"))
     return lines.withColumn("line_no", F.col("line_no").cast("long"))

@@ -12,10 +12,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def address(spark: SparkSession, path: str) -> str:
+    """A path in full and percent-encoded, as it appears in the column ``_metadata.file_path``."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    _, canonical = _resolve(spark, file_system.makeQualified(location).toString())
+    return canonical.toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
