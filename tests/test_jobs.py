@@ -32,6 +32,18 @@ def test_staging_again_replaces_only_the_units_given(spark, tmp_path):
         assert_rows(stored.select("house", "active_power"), [("00", 1.0), ("0", 2.0)])
 
 
+def test_a_failed_staging_run_keeps_the_stored_units(spark, tmp_path):
+    samples = frame(spark, "meter_samples", [sample(at(day), day) for day in range(3)])
+    area = StagingArea(spark, str(tmp_path))
+    area.stage(samples.where("active_power < 2"))
+    failing = F.when(F.col("active_power") == 2, F.raise_error("lost executor")).otherwise(-1.0)
+    with pytest.raises(Exception, match="lost executor"):
+        area.stage(samples.repartition(3).withColumn("active_power", failing))
+    assert_rows(area.readings().select("active_power"), [(0.0,), (1.0,)])
+    area.stage(samples)
+    assert_rows(area.readings().select("active_power"), [(0.0,), (1.0,), (2.0,)])
+
+
 def test_a_house_is_loaded_from_its_own_files_alone(spark, tmp_path):
     names = ["00", "0", "", "a/b=%41 [*]", "집"]
     area = StagingArea(spark, str(tmp_path))

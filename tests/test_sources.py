@@ -91,6 +91,14 @@ def test_a_csv_value_that_does_not_fit_its_type_is_an_error(spark, tmp_path):
         DataFolder(spark, str(tmp_path)).as_stored("hourly_archive").collect()
 
 
+def test_csv_files_with_differing_headers_are_an_error(spark, tmp_path):
+    (tmp_path / "houses.csv").mkdir()
+    (tmp_path / "houses.csv/a.csv").write_text("house,station\n00,S1\n")
+    (tmp_path / "houses.csv/b.csv").write_text("station,house\nS1,01\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        DataFolder(spark, str(tmp_path)).table("houses").collect()
+
+
 def test_a_checked_table_names_what_is_wrong(spark, tmp_path):
     pq.write_table(pa.table({"house": [7]}), tmp_path / "houses.parquet")
     with pytest.raises(SchemaError, match="house should be string but is bigint; station .* is missing"):

@@ -1,6 +1,5 @@
 """The jobs that build the hourly feature table."""
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -14,15 +13,7 @@ from wattloom.operators.readings import rejected_samples, to_readings
 from wattloom.operators.tables import distinct_hours
 from wattloom.operators.weather import to_observations
 from wattloom.plans.weather import quarantine_observations, write_clean_weather, write_observations
-from wattloom.schemas import (
-    CLEAN_WEATHER,
-    HOURLY_FEATURES,
-    TEXT,
-    TIME,
-    WEATHER_RAW,
-    require_schema,
-    struct,
-)
+from wattloom.schemas import CLEAN_WEATHER, HOURLY_FEATURES, TEXT, TIME, WEATHER_RAW, require_schema, struct
 from wattloom.sources.csv_files import read_csv, read_saved_csv, save_csv
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
@@ -94,18 +85,23 @@ class FullRebuild:
         settings = asdict(self._settings)
         if self._log.state() not in ({}, settings):
             raise ValueError(f"{self._output} was begun with other settings: {self._log.state()}")
-        stages: list[Callable[[], None]] = [self.observations, self.weather, self.readings, self.features]
-        for stage in stages:
-            if stage.__name__ not in self._log.batches():
-                stage()
-                self._log.commit(stage.__name__, settings)
+        stages = {
+            "observations": self._write_observations,
+            "weather": self._write_weather,
+            "readings": self._write_readings,
+            "features": self._write_features,
+        }
+        for name, write in stages.items():
+            if name not in self._log.batches():
+                write()
+                self._log.commit(name, settings)
         return read_saved_csv(self._spark, f"{self._output}/features.csv", HOURLY_FEATURES)
 
-    def observations(self) -> None:
+    def _write_observations(self) -> None:
         """Stage 1: each day's current page to raw observations."""
         write_observations(self._data.checked_table("weather_pages"), self._output, current_only=True)
 
-    def weather(self) -> None:
+    def _write_weather(self) -> None:
         """Stage 2: raw observations to clean weather and the list of hours to fetch again."""
         raw = self._checked_csv("weather_raw", WEATHER_RAW)
         run_together(
@@ -114,7 +110,7 @@ class FullRebuild:
             lambda: save_csv(gap_report(to_observations(raw)), f"{self._output}/weather_gaps.csv"),
         )
 
-    def readings(self) -> None:
+    def _write_readings(self) -> None:
         """Stage 3: meter samples to staged readings."""
         self._data.checked_table("meter_samples")
         samples = self._data.samples(self._settings.houses)
@@ -125,7 +121,7 @@ class FullRebuild:
             lambda: _quarantine_samples(samples, self._output),
         )
 
-    def features(self) -> None:
+    def _write_features(self) -> None:
         """Stage 4: staged readings and clean weather to the feature table."""
         features = feature_table(
             reading_store.read_checked_units(self._spark, f"{self._output}/readings"),

@@ -9,6 +9,7 @@ from wattloom.sources.tables import DataFolder
 from wattloom.storage.workspace import new_folder
 from wattloom.streaming import meters, weather
 from wattloom.streaming.forecast_errors import ForecastErrors
+from wattloom.streaming.power_with_weather import PowerWithWeather
 from wattloom.streaming.staging import StreamingStage
 
 
@@ -62,7 +63,7 @@ def stream_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_power_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of consumption joined with a stream of weather, by station and hour."""
     data = DataFolder(spark, data_dir)
-    joined = weather.PowerWithWeather(spark, new_folder(spark, "stream"), data.table("houses"))
+    joined = PowerWithWeather(spark, new_folder(spark, "stream"), data.table("houses"))
     return joined.run(data.stream("meter_samples"), data.stream("weather_raw"))
 
 

@@ -1,15 +1,17 @@
 """Headed UTF-8 CSV files that keep every value on the way out and back.
 
 Null is an empty field and empty text is ``""``. White space, quotes and line breaks in text survive.
+Because a field may hold a line break, each file is read by one task; a large table should be a folder
+of files, as the writers here make it.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from wattloom.functions.columns import quoted
-from wattloom.schemas import types_of
+from wattloom.schemas import TEXT, struct, types_of
 
 _DIALECT = {
     "header": True,
@@ -39,8 +41,8 @@ def save_csv(frame: DataFrame, path: str) -> DataFrame:
 
 
 def read_saved_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Files known to hold exactly the columns of ``schema``, in its order."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **_READ_OPTIONS).csv(path)
+    """Files that hold exactly the columns of ``schema``, in its order. Any other header is an error."""
+    return spark.read.schema(schema).options(mode="FAILFAST", enforceSchema=False, **_READ_OPTIONS).csv(path)
 
 
 def read_csv(
@@ -50,26 +52,27 @@ def read_csv(
     aliases: Mapping[str, str] | None = None,
     keep_others: bool = False,
 ) -> DataFrame:
-    """Files with any choice and order of columns, matched to ``schema`` by their headers.
+    """Files with one common header, which may have any choice and order of the columns of ``schema``.
 
-    ``aliases`` renames headers first, and an unnamed row number is dropped. Declared columns get
-    their declared types, and a value that does not fit is an error. Other columns are dropped unless
+    ``aliases`` renames headers first, and an unnamed row number is dropped. Declared columns get their
+    declared types, and a value that does not fit is an error. Other columns are dropped unless
     ``keep_others`` is set. Their types are then inferred, which takes one more pass over the files.
     """
-
-    def read(infer: bool) -> DataFrame:
-        frame = spark.read.options(inferSchema=infer, **_READ_OPTIONS).csv(path)
-        return frame.toDF(*((aliases or {}).get(name, name) for name in frame.columns)).drop(ROW_NUMBER)
-
-    text = read(infer=False)
+    headers = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    names = [(aliases or {}).get(header, header) for header in headers]
     types = types_of(schema)
-    if keep_others and not types.keys() >= set(text.columns):
-        types = types_of(read(infer=True).schema) | types
-    return text.selectExpr(*(_typed(quoted(name), types[name]) for name in text.columns if name in types))
+    if keep_others and not set(names) <= {*types, ROW_NUMBER}:
+        inferred = spark.read.options(inferSchema=True, **_READ_OPTIONS).csv(path)
+        types = types_of(inferred.toDF(*names).drop(ROW_NUMBER).schema) | types
+
+    # Spark can compare each file's header with the first only if every column has a name.
+    reader = spark.read.options(enforceSchema=ROW_NUMBER in headers, **_READ_OPTIONS)
+    text = reader.schema(struct(**dict.fromkeys(headers, TEXT))).csv(path).toDF(*names)
+    return text.selectExpr(*(_typed(quoted(name), types[name]) for name in names if name in types))
 
 
 def _typed(column: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
+    if kind == TEXT:
         return column
     text = f"regexp_replace({column}, '[.]0$', '')" if isinstance(kind, IntegralType) else column
     value = f"try_cast({text} AS {kind.simpleString()})"
