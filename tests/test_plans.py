@@ -5,6 +5,7 @@ import re
 import pytest
 
 from wattloom.operators.fill import FILL_RULES
+from wattloom.operators.readings import rejected_samples
 from wattloom.queries.catalog import QUERIES
 from wattloom.schemas import NUMERIC_COLUMNS
 
@@ -59,6 +60,12 @@ def test_a_scan_reads_only_the_columns_needed(spark, awkward_dir, plan_of):
     assert "IsNotNull(timestamp_ms)" in plan
 
 
+def test_the_quarantine_pushes_both_faults_to_the_scan(awkward, plan_of):
+    untimed, unnamed = re.findall("PushedFilters: .*", plan_of(rejected_samples(awkward.samples())))
+    assert "IsNull(timestamp_ms)" in untimed
+    assert "Not(StringContains(file_name,_))" in unnamed
+
+
 @pytest.mark.parametrize("rule", FILL_RULES)
 def test_more_columns_need_no_more_passes(awkward, plan_of, rule):
     one, many = (steps(plan_of(FILL_RULES[rule](awkward.hours(), names))) for names in (["ap_tv"], NUMERIC_COLUMNS))

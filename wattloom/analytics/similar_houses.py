@@ -26,7 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Every task gets the pivots, which this bounds at 3 MB.
 MAX_PIVOTS = 16_384
 
-_MATCHES = "curve array<double>, neighbour string, distance double"
+# Keeps rounding from shutting out the very house that set a radius.
+_SLACK = 1 + 1e-9
+
+_PLACED = "house string, curve array<double>, copy int, cell int"
+_VISITS = "seeker string, curve array<double>, radius double, cells array<int>"
+_MATCHES = "seeker string, neighbour string, distance double"
 
 
 def similar_houses(hours: DataFrame, neighbours: int = 5, reach: float = 0.5) -> DataFrame:
@@ -62,11 +67,12 @@ def _nearest_houses(curves: DataFrame, count: int, reach: float) -> DataFrame:
     def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         return _search_cell(visitors, residents, count)
 
-    placed = materialize(members.mapInPandas(place, "house string, curve array<double>, copy int, cell int"), "cells")
-    visits = placed.groupBy("cell").applyInPandas(plan_visits, "curve array<double>, cells array<int>")
-    visitors = visits.select("curve", F.explode("cells").alias("cell"))
+    placed = materialize(members.mapInPandas(place, _PLACED), "curve-cells")
+    visits = placed.groupBy("cell").applyInPandas(plan_visits, _VISITS)
+    visitors = visits.select("seeker", "curve", "radius", F.explode("cells").alias("cell"))
     found = visitors.groupBy("cell").cogroup(placed.groupBy("cell")).applyInPandas(search, _MATCHES)
-    return top_rows(found, ["curve"], ["distance", "neighbour"], count, "rank").drop("rank")
+    nearest = top_rows(found, ["seeker"], ["distance", "neighbour"], count, "rank")
+    return nearest.join(curves.toDF("seeker", "curve"), "seeker").select("curve", "neighbour", "distance")
 
 
 def _distances(points: np.ndarray, curve: np.ndarray) -> np.ndarray:
@@ -75,27 +81,29 @@ def _distances(points: np.ndarray, curve: np.ndarray) -> np.ndarray:
 
 
 def _cells_to_visit(home: pd.DataFrame, pivots: np.ndarray, count: int, reach: float) -> pd.DataFrame:
+    """For each distinct curve of a cell: a ``radius`` known to hold ``count`` houses, and the cells it reaches."""
     residents, own = np.stack(home.curve), home.cell.iloc[0]
     spacing = _distances(pivots, pivots[own])
-
-    def cells(curve: np.ndarray) -> np.ndarray:
-        to_pivots = _distances(pivots, curve)
-        known = np.sort(np.concatenate([_distances(residents, curve), np.delete(to_pivots, own)]))
-        if len(known) < count:
-            return np.arange(len(pivots))
-        # The left side is the distance to the border with each cell, times twice the pivots' spacing.
+    visits = []
+    for seeker in home[home["copy"] == 1].itertuples():
+        to_pivots = _distances(pivots, seeker.curve)
+        known = np.sort(np.concatenate([_distances(residents, seeker.curve), np.delete(to_pivots, own)]))
+        radius = known[count - 1] if len(known) >= count else np.inf
         squares = to_pivots**2
-        return np.flatnonzero(squares - squares[own] <= 2 * spacing * reach * known[count - 1])
-
-    seekers = home.loc[home["copy"] == 1, ["curve"]]
-    return seekers.assign(cells=seekers.curve.map(cells))
+        to_borders = np.divide(squares - squares[own], 2 * spacing, out=np.zeros(len(pivots)), where=spacing > 0)
+        reached = (to_borders <= reach * radius) | (to_pivots <= radius)
+        visits.append((seeker.house, seeker.curve, radius, np.flatnonzero(reached)))
+    return pd.DataFrame(visits, columns=["seeker", "curve", "radius", "cells"])
 
 
 def _search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
+    """For each visitor, the nearest residents within its radius."""
     residents = residents.sort_values("house")
     points, houses = np.stack(residents.curve), residents.house.to_numpy()
     matches = []
-    for curve in visitors.curve:
-        distances = _distances(points, curve)
-        matches += [(curve, houses[i], distances[i]) for i in np.argsort(distances, kind="stable")[:count]]
-    return pd.DataFrame(matches, columns=["curve", "neighbour", "distance"])
+    for visitor in visitors.itertuples():
+        distances = _distances(points, visitor.curve)
+        near = np.flatnonzero(distances <= visitor.radius * _SLACK)
+        nearest = near[np.argsort(distances[near], kind="stable")[:count]]
+        matches += [(visitor.seeker, houses[i], distances[i]) for i in nearest]
+    return pd.DataFrame(matches, columns=["seeker", "neighbour", "distance"])

@@ -32,6 +32,7 @@ _OPTIONS = {
     "threshold": {"default": ON_THRESHOLD_W, "type": float, "help": "watts above which an appliance is on"},
     "houses": {"default": None, "nargs": "+", "help": "only these houses (default: all)"},
     "rules": {"default": "classic", "choices": RULES, "help": "how weather is cleaned and gaps are filled"},
+    "stage": {"default": True, "action": argparse.BooleanOptionalAction, "help": "also keep the staged readings"},
     "url_template": {"default": URL_TEMPLATE, "help": "page address with {station} and {date}"},
     "table_class": {"default": TABLE_CLASS, "help": "class of the observation table"},
     "until": {"default": None, "type": datetime.fromisoformat, "help": "load arrivals before this time"},
@@ -89,10 +90,16 @@ def clean_weather(data: DataFolder, output: str, rules: str) -> None:
 
 
 def hourly_features(
-    data: DataFolder, output: str, rules: str, time_zone: str, threshold: float, houses: list[str] | None
+    data: DataFolder,
+    output: str,
+    rules: str,
+    time_zone: str,
+    threshold: float,
+    houses: list[str] | None,
+    stage: bool,
 ) -> None:
     """Build the gap-filled hourly feature table from meter samples and raw weather."""
-    features.build_features(data, output, FeatureSettings(rules, time_zone, threshold, houses))
+    features.build_features(data, output, FeatureSettings(rules, time_zone, threshold, houses), stage)
 
 
 def full_rebuild(

@@ -18,9 +18,9 @@ def channel_number(file_name: Column) -> Column:
 
 def names_appliance(file_name: Column) -> Column:
     """Whether the name has an underscore and a later dot to enclose an appliance."""
-    # The usual ending settles it without cutting the name up.
-    has_later_dot = file_name.endswith(".gzip") | _after_underscore(file_name).contains(".")
-    return file_name.contains("_") & has_later_dot
+    # The usual ending settles it without cutting the name up, and in a form that Parquet can filter by.
+    is_usual = file_name.contains("_") & file_name.endswith(".gzip")
+    return is_usual | ((F.instr(file_name, "_") > 0) & _after_underscore(file_name).contains("."))
 
 
 def appliance_name(file_name: Column, renamed: Mapping[str, str] = RENAMED_CHANNELS) -> Column:

@@ -36,9 +36,13 @@ def to_readings(
 
 
 def rejected_samples(samples: DataFrame) -> DataFrame:
-    """The samples that ``to_readings`` leaves out, each with the ``reason``."""
-    reason = F.when(_has_time(), "no appliance in file name").otherwise("no valid time")
-    return samples.where(~(_has_time() & _has_appliance())).withColumn("reason", reason)
+    """The samples that ``to_readings`` leaves out, each with the ``reason``.
+
+    Each fault has its own filter, by which the scan can skip the files and row groups that are free of it.
+    """
+    untimed = samples.where(~_has_time()).withColumn("reason", F.lit("no valid time"))
+    unnamed = samples.where(_has_time() & ~_has_appliance()).withColumn("reason", F.lit("no appliance in file name"))
+    return untimed.unionByName(unnamed)
 
 
 def of_appliance(readings: DataFrame, appliance: str) -> DataFrame:
