@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, stop_before_commit
+from tests.support import assert_rows, data_files, stop_before_commit
 from wattloom.operators.resample import add_up
 from wattloom.schemas import LONG, TEXT, struct
 from wattloom.storage import files
@@ -44,8 +45,8 @@ def test_a_stopped_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
     table.merge("second", amounts(spark, ("a", 2)), summed)
     assert_rows(table.read(), [("a", 3)])
-    assert len(table.unused_folders()) == 2
-    assert not any(folder in path for folder in table.unused_folders() for path in table.read().inputFiles())
+    in_use = {Path(urlparse(path).path).parent for path in table.read().inputFiles()}
+    assert set(map(Path, table.unused_folders())) == {path.parent for path in data_files(tmp_path)} - in_use
 
 
 def test_the_newest_layer_supplies_all_rows_of_its_keys(spark, tmp_path):

@@ -7,6 +7,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression costs more than planning a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build generates more classes than the default of 100, and would compile some twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

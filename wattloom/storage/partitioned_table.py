@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts by rewriting only the partitions that they touch."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from wattloom.sources.parquet_files import read_parquet
 from wattloom.storage import files
 from wattloom.storage.commit_log import CommitLog
-from wattloom.storage.workspace import cached
 
 _PARTITION = "partition"
 
@@ -17,7 +16,7 @@ _PARTITION = "partition"
 class PartitionedTable:
     """Rows grouped by a ``partition`` expression and changed in named, atomic batches.
 
-    The commit log names the current folder of every partition, so the expression should follow the
+    Each commit maps every partition to the data that holds it, so the expression should follow the
     calendar and not the number of houses: a date, perhaps with a hash bucket. Its values may hold
     letters, digits and hyphens. A batch whose name is already committed is ignored.
     """
@@ -34,12 +33,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
-        paths = [
-            self._folder(name, partition)
-            for partition, name in self._current().items()
-            if partitions is None or partition in partitions
-        ]
-        return read_parquet(self._spark, self._schema, *paths)
+        return read_parquet(self._spark, self._schema, *self._folders(self._current(), partitions))
 
     def last_changed(self) -> list[str]:
         """The partitions that the newest batch wrote."""
@@ -48,40 +42,47 @@ class PartitionedTable:
     def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``changes``, which must themselves be combined already.
 
-        ``combine`` gets the stored rows of the touched partitions together with the changes, and
-        returns the rows to store.
+        New partitions are taken as they are. For those that exist, ``combine`` gets the stored rows
+        together with the changes and returns the rows to store, at least one per partition.
         """
         if batch in self.batches():
             return
-        if not self._current():
-            self.replace(batch, changes)
-            return
-        with cached(changes):
-            touched = {row[0] for row in changes.select(self._partition).distinct().collect()}
-            self.replace(batch, combine(self.read(touched).unionByName(changes)))
+        current, written = self._current(), self._write(changes)
+        shared = current.keys() & written.keys()
+        if shared:
+            folders = [*self._folders(current, shared), *self._folders(written, shared)]
+            written |= self._write(combine(read_parquet(self._spark, self._schema, *folders)))
+        self._commit(batch, written)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
-        if batch in self.batches():
-            return
-        name = self._log.new_data_name()
-        placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._log.data_path(name))
-        changed = self._partitions_in(name)
-        current = self._current() | dict.fromkeys(changed, name)
-        self._log.commit(batch, {"partitions": current, "changed": changed})
+        if batch not in self.batches():
+            self._commit(batch, self._write(rows))
 
     def unused_folders(self) -> list[str]:
         """Folders with no current rows, which a retention job may remove while nothing is writing."""
-        current = self._current()
-        written = ((name, partition) for name in self._log.data_names() for partition in self._partitions_in(name))
-        return [self._folder(name, partition) for name, partition in written if current.get(partition) != name]
+        written = {folder for name in self._log.data_names() for folder in self._folders(self._held_by(name))}
+        return sorted(written.difference(self._folders(self._current())))
 
     def _current(self) -> dict[str, str]:
         return self._log.state().get("partitions", {})
 
-    def _folder(self, name: str, partition: str) -> str:
-        return f"{self._log.data_path(name)}/{_PARTITION}={partition}"
+    def _commit(self, batch: str, written: dict[str, str]) -> None:
+        self._log.commit(batch, {"partitions": self._current() | written, "changed": list(written)})
 
-    def _partitions_in(self, name: str) -> list[str]:
-        return [folder.partition("=")[2] for folder in files.list_names(self._spark, self._log.data_path(name))]
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        name = self._log.new_data_name()
+        placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._log.data_path(name))
+        return self._held_by(name)
+
+    def _held_by(self, name: str) -> dict[str, str]:
+        folders = files.list_names(self._spark, self._log.data_path(name))
+        return {folder.removeprefix(f"{_PARTITION}="): name for folder in folders}
+
+    def _folders(self, data_names: Mapping[str, str], partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            f"{self._log.data_path(name)}/{_PARTITION}={partition}"
+            for partition, name in data_names.items()
+            if partitions is None or partition in partitions
+        ]
