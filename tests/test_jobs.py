@@ -84,8 +84,9 @@ def test_weekly_merges_resume_after_a_stop(spark, awkward, tmp_path):
     assert_matches_sql(store.read().toArrow(), meters_sql.UPSERT_HOURLY_POWER, awkward.root)
 
 
-def test_the_main_job_stages_or_quarantines_every_row(spark, awkward, tmp_path):
-    build_features(awkward, str(tmp_path))
+def test_the_main_job_saves_in_time_order_and_stages_or_quarantines_every_row(spark, awkward, tmp_path):
+    hours = build_features(awkward, str(tmp_path)).where("house = '00'").toArrow()["ts"].to_pylist()
+    assert hours == sorted(hours)
     rejected = spark.read.parquet(f"{tmp_path}/rejected_samples.parquet")
     assert read_units(spark, f"{tmp_path}/readings").count() + rejected.count() == awkward.samples().count()
     assert_rows(read_house(spark, f"{tmp_path}/readings", "07").select("house").distinct(), [("07",)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W
 from wattloom.forecasting.load_model import HORIZONS, INPUT_COLUMNS
-from wattloom.forecasting.profiles import load_profiles, predict_hours
+from wattloom.forecasting.profiles import predict_hours, read_profiles
 from wattloom.operators.feature_table import RULES
 from wattloom.operators.listing import URL_TEMPLATE
 from wattloom.operators.pages import TABLE_CLASS
@@ -20,7 +20,6 @@ from wattloom.plans.incremental import FeatureStore, HourlyPowerStore
 from wattloom.plans.staging import StagingArea
 from wattloom.queries.catalog import QUERIES
 from wattloom.session import get_session
-from wattloom.sources.csv_files import save_csv
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
 from wattloom.streaming.catalog import JOB_NAMES, prepare_job
@@ -121,7 +120,7 @@ def update_features(
 def refresh_features(data: DataFolder, output: str, rules: str, threshold: float) -> None:
     """Fill saved hourly rows again and compute their calendar columns and flags anew."""
     refreshed = features.refresh_features(data.as_stored("hourly_archive"), rules, threshold)
-    save_csv(refreshed, f"{output}/refreshed_features.csv")
+    features.save_features(refreshed, f"{output}/refreshed_features.csv")
 
 
 def patch_history(data: DataFolder, output: str) -> None:
@@ -151,7 +150,7 @@ def forecast_from_raw(data: DataFolder, output: str, split: date, time_zone: str
 
 def predict_hour(data: DataFolder, house: str, hour: datetime) -> None:
     """Print a house's expected watts in one hour. The input is the output folder of a forecast."""
-    profile = load_profiles(data.spark, f"{data.root}/model").where(F.col("house") == house)
+    profile = read_profiles(data.spark, f"{data.root}/model").where(F.col("house") == house)
     prediction = predict_hours(profile, hour, 1).first()
     if prediction is None:
         raise SystemExit(f"No model is saved for house {house!r}.")

@@ -6,14 +6,15 @@ that hour, against how far the house's load now lies above its profile.
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics.appliances import appliance_hours
 from wattloom.channels import APPLIANCES, ON_THRESHOLD_W
-from wattloom.forecasting.profiles import clipped, known_load, load_profiles, save_profiles, slot, usual_load
+from wattloom.forecasting.preparation import feature_stages
+from wattloom.forecasting.profiles import known_load, read_profiles, save_profiles, slot, usual_load
+from wattloom.functions.columns import clipped
 from wattloom.operators.features import on_flag
 from wattloom.schemas import ACTIVE_COLUMNS, INT, LONG, TEXT, struct
 from wattloom.sources.parquet_files import read_parquet, save_parquet
@@ -27,42 +28,34 @@ _HABITS = struct(appliance=TEXT, house=TEXT, hour=INT, known_hours=LONG, on_hour
 _LEVELS = {"common": ["appliance"], "house": ["appliance", "house"], "hour": ["appliance", "house", "hour"]}
 _PRIOR_HOURS = 8
 
+# An hourly excess beyond this is a spike, which tells no more about any one appliance.
+_MAX_EXCESS_KW = 0.4
+
 _FEATURES = {
-    **{f"{level}_odds": f"ln({level}_rate / (1 - {level}_rate))" for level in _LEVELS},
-    **{f"excess_{c.suffix}": f"if(appliance = '{c.suffix}', coalesce(excess_kw, 0), 0)" for c in APPLIANCES},
+    **{f"{level}_odds": f"ln(({level}_rate + 1e-4) / (1 - {level}_rate + 1e-4))" for level in _LEVELS},
+    **{f"excess_{c.suffix}": f"if(appliance = '{c.suffix}', excess_kw, 0)" for c in APPLIANCES},
 }
 
 
 def fit_appliance_model(hours: DataFrame, path: str, threshold: float = ON_THRESHOLD_W) -> None:
     """Fit on all of ``hours``, and save profiles, habits, feature preparation and regression under ``path``."""
-    prepare = SQLTransformer(
-        statement=f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in _FEATURES.items())} FROM __THIS__"
-    )
-    assemble = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     examples = _examples(hours, save_profiles(hours, path), threshold)
     counts = examples.groupBy(*_LEVELS["hour"]).agg(F.count("*").alias("known_hours"), F.sum("is_on").alias("on_hours"))
     habits = save_parquet(counts, f"{path}/habits.parquet")
-    training = prepare.transform(_with_rates(examples, habits, leave_out_own=True)).select("is_on", *_FEATURES)
-
-    # One blank example of each state keeps the fit defined where the history shows only one, or none.
-    states = hours.sparkSession.range(2, numPartitions=1)
-    blanks = states.selectExpr("id AS is_on", *(f"0 AS {name}" for name in _FEATURES))
-    rows = assemble.transform(materialize(training, "appliance-examples").unionByName(blanks))
-    regression = LogisticRegression(labelCol="is_on", regParam=1e-4, maxIter=25).fit(rows)
-    PipelineModel([prepare, assemble, regression]).write().overwrite().save(f"{path}/classifier")
+    _fit_classifier(_with_rates(examples, habits, leave_out_own=True)).write().overwrite().save(f"{path}/classifier")
 
 
 def predict_appliances(hours: DataFrame, path: str, threshold: float = ON_THRESHOLD_W) -> DataFrame:
     """By the model under ``path``, the ``probability`` that each metered appliance is on, beside its true state."""
     spark = hours.sparkSession
-    examples = _examples(hours, load_profiles(spark, path), threshold)
+    examples = _examples(hours, read_profiles(spark, path), threshold)
     rated = _with_rates(examples, read_parquet(spark, _HABITS, f"{path}/habits.parquet"), leave_out_own=False)
     scored = PipelineModel.load(f"{path}/classifier").transform(rated)
     return scored.select("house", "ts", "appliance", "is_on", vector_to_array("probability")[1].alias("probability"))
 
 
 def _examples(hours: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    excess_kw = clipped((known_load() - usual_load(slot(F.col("ts")))) / 1000, 0.4)
+    excess_kw = clipped((known_load() - usual_load(slot(F.col("ts")))) / 1000, _MAX_EXCESS_KW)
     compared = hours.dropna(subset="ap_total").join(profiles, "house", "left").withColumn("excess_kw", excess_kw)
     examples = appliance_hours(compared.withColumn("hour", F.hour("ts")), "hour", "excess_kw")
     return examples.withColumn("is_on", on_flag(F.col("power"), threshold)).drop("power")
@@ -70,12 +63,27 @@ def _examples(hours: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
 
 def _with_rates(examples: DataFrame, habits: DataFrame, leave_out_own: bool) -> DataFrame:
     """Add each level's smoothed on-rate. A training example must be left out of the rates that describe it."""
-    own_hours, own_on = (1, F.col("is_on")) if leave_out_own else (0, 0)
-    prior = F.lit(0.5)
+    known_hours, on_hours, prior = F.zeroifnull("known_hours"), F.zeroifnull("on_hours"), F.lit(0.5)
+    if leave_out_own:
+        known_hours, on_hours = known_hours - 1, on_hours - F.col("is_on")
     for level, keys in _LEVELS.items():
-        counts = habits.groupBy(*keys).agg(F.sum("known_hours").alias("hours"), F.sum("on_hours").alias("on"))
-        rate = (F.zeroifnull("on") - own_on + _PRIOR_HOURS * prior) / (F.zeroifnull("hours") - own_hours + _PRIOR_HOURS)
-        joined = examples.join(counts, keys, "inner" if level == "common" else "left")
-        examples = joined.withColumn(f"{level}_rate", 0.5 + clipped(rate - 0.5, 0.4999)).drop("hours", "on")
+        counts = habits.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("known_hours", "on_hours")))
+        if level == "common":
+            # At most one row for each of the six appliances. One that was never seen cannot be rated.
+            joined = examples.join(F.broadcast(counts), keys)
+        else:
+            joined = examples.join(counts, keys, "left")
+        rate = (on_hours + _PRIOR_HOURS * prior) / (known_hours + _PRIOR_HOURS)
+        examples = joined.withColumn(f"{level}_rate", rate).drop("known_hours", "on_hours")
         prior = F.col(f"{level}_rate")
     return examples
+
+
+def _fit_classifier(rated: DataFrame) -> PipelineModel:
+    """One blank example of each state keeps the fit defined where the history shows only one, or none."""
+    prepare, assemble = feature_stages(_FEATURES)
+    examples = materialize(prepare.transform(rated).select("is_on", *_FEATURES), "appliance-examples")
+    states = rated.sparkSession.range(2, numPartitions=1)
+    blanks = states.selectExpr("id AS is_on", *(f"0 AS {name}" for name in _FEATURES))
+    regression = LogisticRegression(labelCol="is_on", regParam=1e-4, maxIter=25)
+    return PipelineModel([prepare, assemble, regression.fit(assemble.transform(examples.unionByName(blanks)))])

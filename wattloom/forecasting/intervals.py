@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.forecasting.profiles import SLOTS, clipped, known_load
+from wattloom.forecasting.profiles import SLOTS, known_load
 from wattloom.storage.workspace import materialize
 
 _QUANTILES = {"low": 0.1, "predicted": 0.5, "high": 0.9}
@@ -32,7 +32,7 @@ def with_intervals(forecast: DataFrame, fitted: DataFrame) -> DataFrame:
 def _error_quantiles(fitted: DataFrame) -> DataFrame:
     """A profile fits its own rows more closely than new ones, the more so the fewer they are. This widens for it."""
     widening = 1 + 2 * SLOTS / (F.col("known_hours") + SLOTS)
-    error = clipped((known_load() - F.col("predicted")) / F.col("scale_w") * widening, 10.0)
+    error = (known_load() - F.col("predicted")) / F.col("scale_w") * widening
     return fitted.groupBy("house").agg(
         F.count(error).alias("hours"), F.percentile(error, list(_QUANTILES.values())).alias("quantiles")
     )

@@ -12,13 +12,15 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.analytics.load_patterns import degrees_of_cold
-from wattloom.forecasting.profiles import clipped, known_load, load_profiles, save_profiles, slot, usual_load
+from wattloom.forecasting.preparation import feature_stages
+from wattloom.forecasting.profiles import known_load, read_profiles, save_profiles, slot, usual_load
+from wattloom.functions.columns import clipped
 from wattloom.functions.times import HOURS_PER_WEEK, wall_clock
 from wattloom.operators.features import with_hour_number
 from wattloom.storage.workspace import materialize
@@ -29,10 +31,10 @@ INPUT_COLUMNS = ("ap_total", "temp_int")
 _MAX_DEVIATION = 0.4
 
 
-def _over_hours(column: str, first: int, last: int) -> str:
-    """A column's mean from ``first`` to ``last`` hours after the row, with missing hours as 0."""
-    frame = f"PARTITION BY house ORDER BY hour_number RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
-    return f"sum({column}) OVER ({frame}) / {last - first + 1}"
+def _mean_of_hours(column: str, hours: int, after: bool = False) -> str:
+    """A column's mean over so many hours before the row, or after it, with missing hours as 0."""
+    span = f"1 FOLLOWING AND {hours} FOLLOWING" if after else f"{hours} PRECEDING AND 1 PRECEDING"
+    return f"sum({column}) OVER (PARTITION BY house ORDER BY hour_number RANGE BETWEEN {span}) / {hours}"
 
 
 def earlier_days(days: int) -> str:
@@ -57,18 +59,18 @@ DAY_AHEAD = _WEATHER | {
 
 # Only values of earlier hours, the weather included.
 NEXT_HOUR = {
-    "hour_before": _over_hours("deviation", -1, -1),
-    "three_hours_before": _over_hours("deviation", -3, -1),
-    "twelve_hours_before": _over_hours("deviation", -12, -1),
-    "cold_hour_before": _over_hours("cold_effect", -1, -1),
+    "hour_before": _mean_of_hours("deviation", 1),
+    "three_hours_before": _mean_of_hours("deviation", 3),
+    "twelve_hours_before": _mean_of_hours("deviation", 12),
+    "cold_hour_before": _mean_of_hours("cold_effect", 1),
 }
 
 # The hours on both sides, for filling gaps.
 BOTH_SIDES = _WEATHER | {
-    "hour_before": _over_hours("deviation", -1, -1),
-    "hour_after": _over_hours("deviation", 1, 1),
-    "six_hours_before": _over_hours("deviation", -6, -1),
-    "six_hours_after": _over_hours("deviation", 1, 6),
+    "hour_before": _mean_of_hours("deviation", 1),
+    "hour_after": _mean_of_hours("deviation", 1, after=True),
+    "six_hours_before": _mean_of_hours("deviation", 6),
+    "six_hours_after": _mean_of_hours("deviation", 6, after=True),
 }
 
 HORIZONS = {"day-ahead": DAY_AHEAD, "next-hour": NEXT_HOUR}
@@ -90,9 +92,7 @@ class LoadModel:
         Of several ridge ``penalties``, the one that best predicts the last week from the rest is used.
         """
         profiles = save_profiles(hours, path)
-        selected = ", ".join(f"coalesce({formula}, 0) AS {name}" for name, formula in features.items())
-        prepare = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
-        assemble = VectorAssembler(inputCols=list(features), outputCol="features")
+        prepare, assemble = feature_stages(features)
         prepared = prepare.transform(_against_profiles(hours, profiles)).dropna(subset="deviation")
         examples = materialize(prepared.select("hour_number", "deviation", *features), "load-examples")
         regression = _regress(examples, assemble, _best_penalty(examples, assemble, penalties))
@@ -101,7 +101,7 @@ class LoadModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LoadModel":
         """A model that was fitted and saved under ``path``."""
-        return cls(load_profiles(spark, path), PipelineModel.load(f"{path}/correction"))
+        return cls(read_profiles(spark, path), PipelineModel.load(f"{path}/correction"))
 
     def save(self, path: str) -> None:
         """Save the feature preparation and the regression beside the profiles."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from wattloom.analytics.load_patterns import degrees_of_cold
+from wattloom.functions.columns import clipped
 from wattloom.functions.times import HOURS_PER_DAY, add_hours, is_weekend, wall_clock
 from wattloom.schemas import DOUBLE, INT, LONG, TEXT, struct
 from wattloom.sources.parquet_files import read_parquet, save_parquet
@@ -38,11 +39,6 @@ def known_load() -> Column:
     return F.when(F.abs("ap_total") < float("inf"), F.col("ap_total"))
 
 
-def clipped(value: Column, limit: Column | float) -> Column:
-    """A value held between ``-limit`` and ``limit``. Null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
-
-
 def slot(ts: Column) -> Column:
     """The profile slot of a time."""
     return F.hour(ts) + HOURS_PER_DAY * is_weekend(ts).cast("int")
@@ -55,25 +51,12 @@ def usual_load(of_slot: Column) -> Column:
 
 def fit_profiles(hours: DataFrame) -> DataFrame:
     """One profile for each house that has a load, from ``ap_total`` and ``temp_int``."""
-    slots = _slot_statistics(hours)
-    own, hour = F.col("slot"), F.col("slot") % HOURS_PER_DAY
-    related = [own - hour + F.pmod(hour + step, HOURS_PER_DAY) for step in (-1, 1)]
-    related.append((own + HOURS_PER_DAY) % SLOTS)
-    is_own = F.col("target") == own
-    weight = F.when(is_own, F.col("days")).otherwise(_RELATED_SLOT_WEIGHT)
-    smoothed = (
-        slots.withColumn("target", F.explode(F.array(own, *related)))
-        .groupBy("house", "target")
-        .agg(
-            (F.sum(weight * F.col("median_w")) / F.sum(weight)).alias("usual_w"),
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("days", "cold", "covariation", "variation")),
-        )
-    )
-    return smoothed.groupBy("house").agg(
+    slots = _smoothed(_slot_statistics(hours).repartition("house"))
+    return slots.groupBy("house").agg(
         F.sum("days").alias("known_hours"),
         F.avg("usual_w").alias("level_w"),
-        F.map_from_entries(F.collect_list(F.struct("target", "usual_w"))).alias("slot_w"),
-        F.map_from_entries(F.collect_list(F.struct("target", "cold"))).alias("slot_cold"),
+        F.map_from_entries(F.collect_list(F.struct("slot", "usual_w"))).alias("slot_w"),
+        F.map_from_entries(F.collect_list(F.struct("slot", "cold"))).alias("slot_cold"),
         (F.sum("covariation") / (F.sum("variation") + _RESPONSE_DAMPING)).alias("watts_per_degree"),
     )
 
@@ -83,7 +66,7 @@ def save_profiles(hours: DataFrame, path: str) -> DataFrame:
     return save_parquet(fit_profiles(hours), f"{path}/profiles.parquet")
 
 
-def load_profiles(spark: SparkSession, path: str) -> DataFrame:
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """The profiles saved under a model's folder."""
     return read_parquet(spark, PROFILES, f"{path}/profiles.parquet")
 
@@ -115,5 +98,22 @@ def _slot_statistics(hours: DataFrame) -> DataFrame:
             (F.var_pop("cold") * F.count("cold")).alias("variation"),
             F.avg("cold").alias("cold"),
         )
-        .repartition("house")
+    )
+
+
+def _smoothed(slots: DataFrame) -> DataFrame:
+    """Blend each median into ``usual_w`` with those of the adjacent hours and of the other kind of day."""
+    source, hour = F.col("source"), F.col("source") % HOURS_PER_DAY
+    adjacent_hours = (source - hour + F.pmod(hour + step, HOURS_PER_DAY) for step in (-1, 1))
+    other_kind_of_day = (source + HOURS_PER_DAY) % SLOTS
+    is_own = F.col("slot") == source
+    weight = F.when(is_own, F.col("days")).otherwise(_RELATED_SLOT_WEIGHT)
+    return (
+        slots.withColumnRenamed("slot", "source")
+        .withColumn("slot", F.explode(F.array(source, *adjacent_hours, other_kind_of_day)))
+        .groupBy("house", "slot")
+        .agg(
+            (F.sum(weight * F.col("median_w")) / F.sum(weight)).alias("usual_w"),
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("days", "cold", "covariation", "variation")),
+        )
     )

@@ -10,7 +10,7 @@ so the plan does not deepen with their number. A series holds at most 8,784 rows
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import quoted
@@ -24,14 +24,14 @@ FillRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _WINDOWS = {
-    "earlier": f"ORDER BY _day, _hour {_SO_FAR}",
-    "later": f"ORDER BY _day DESC, _hour DESC {_SO_FAR}",
-    "whole_series": f"ORDER BY _day DESC, _hour DESC {_ALL}",
-    "earlier_that_day": f", _day ORDER BY _hour {_SO_FAR}",
-    "whole_day": f", _day ORDER BY _hour {_ALL}",
-    "same_hour": ", _hour ORDER BY _day",
-    "same_hour_earlier": f", _hour ORDER BY _day {_SO_FAR}",
-    "same_hour_later": f", _hour ORDER BY _day DESC {_SO_FAR}",
+    "earlier": "PARTITION BY {series} ORDER BY _day, _hour " + _SO_FAR,
+    "later": "PARTITION BY {series} ORDER BY _day DESC, _hour DESC " + _SO_FAR,
+    "whole_series": "PARTITION BY {series} ORDER BY _day DESC, _hour DESC " + _ALL,
+    "earlier_that_day": "PARTITION BY {series}, _day ORDER BY _hour " + _SO_FAR,
+    "whole_day": "PARTITION BY {series}, _day ORDER BY _hour " + _ALL,
+    "same_hour": "PARTITION BY {series}, _hour ORDER BY _day",
+    "same_hour_earlier": "PARTITION BY {series}, _hour ORDER BY _day " + _SO_FAR,
+    "same_hour_later": "PARTITION BY {series}, _hour ORDER BY _day DESC " + _SO_FAR,
 }
 
 
@@ -50,7 +50,7 @@ class _Formulas:
     @classmethod
     def over(cls, hours: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> "_Formulas":
         series = ", ".join(map(quoted, keys))
-        windows = {name: f"(PARTITION BY {series} {rest})" for name, rest in _WINDOWS.items()}
+        windows = {name: f"({window.format(series=series)})" for name, window in _WINDOWS.items()}
         frame = hours.repartition(*keys).selectExpr("*", "unix_date(date(ts)) AS _day", "hour(ts) AS _hour")
         return cls(frame, keys, hours.columns, {name: {"value": quoted(name), **windows} for name in columns})
 
@@ -88,12 +88,14 @@ class _Formulas:
 
 def forward_fill(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Carry the last known value forward, but never past midnight."""
-    return _Formulas.over(hours, columns, keys).table("last({value}, true) OVER {earlier_that_day}")
+    day = Window.partitionBy(*keys, F.to_date("ts")).orderBy("ts")
+    return hours.withColumns({name: F.last(quoted(name), ignorenulls=True).over(day) for name in columns})
 
 
 def backward_fill(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Carry the next known value backward, however far away it is."""
-    return _Formulas.over(hours, columns, keys).table("last({value}, true) OVER {later}")
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("ts"))
+    return hours.withColumns({name: F.last(quoted(name), ignorenulls=True).over(latest_first) for name in columns})
 
 
 def fill_adjacent_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:

@@ -49,7 +49,7 @@ def build_features(
             readings = reading_store.read_units(data.spark, f"{output}/readings")
         weather = rules.clean_weather(raw_weather)
         features = feature_table(readings, weather, data.table("houses"), rules, settings.threshold)
-        return save_csv(features, f"{output}/features.csv")
+        return save_features(features, f"{output}/features.csv")
 
     def quarantine() -> None:
         _quarantine_samples(samples, output)
@@ -65,6 +65,11 @@ def refresh_features(saved: DataFrame, rules: str = "classic", threshold: float
     return finish_features(distinct_hours(saved), RULES[rules].fill, threshold)
 
 
+def save_features(features: DataFrame, path: str) -> DataFrame:
+    """Overwrite a headed CSV table in which each house's rows stand together, in time order."""
+    return save_csv(features.sortWithinPartitions("house", "ts"), path)
+
+
 class FullRebuild:
     """Every stage from stored pages and meter samples to hourly features.
 
@@ -130,7 +135,7 @@ class FullRebuild:
             RULES[self._settings.rules],
             self._settings.threshold,
         )
-        save_csv(features, f"{self._output}/features.csv")
+        save_features(features, f"{self._output}/features.csv")
 
     def _checked_csv(self, name: str, schema: StructType) -> DataFrame:
         table = read_csv(self._spark, f"{self._output}/{name}.csv", schema)
