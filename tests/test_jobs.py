@@ -31,6 +31,9 @@ def test_staging_again_replaces_only_the_units_given(spark, tmp_path):
     for stored in (area.readings(), area.rejected()):
         assert_rows(stored.select("house", "active_power"), [("00", 1.0), ("0", 2.0)])
 
+    area.stage(frame(spark, "meter_samples", unit("0", 3)[:1]))
+    assert_rows(area.summary().select("house", "readings", "rejected"), [("00", 1, 1), ("0", 1, 0)])
+
 
 def test_a_failed_staging_run_keeps_the_stored_units(spark, tmp_path):
     samples = frame(spark, "meter_samples", [sample(at(day), day) for day in range(3)])

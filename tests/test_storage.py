@@ -58,9 +58,12 @@ def test_the_newest_layer_supplies_all_rows_of_its_keys(spark, tmp_path):
     table.put(amounts(spark, ("c", 3)), "late")
     expected = [("a", 1), ("a", 1), ("b", 3), ("c", 4)]
     assert_rows(table.read(), expected)
-    table.compact()
-    assert_rows(table.read(), expected)
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+
+    table.max_layers = 3
+    table.put(amounts(spark, ("d", 5)))
+    assert_rows(table.read(), [*expected, ("d", 5)])
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert len(table.unused_folders()) == 3
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):

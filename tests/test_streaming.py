@@ -51,7 +51,7 @@ def test_shuffled_batches_with_a_stop_between(spark, awkward_dir, tmp_path, deli
 def test_a_batch_replayed_after_its_commit_adds_nothing(spark, awkward, tmp_path):
     table = meters.ClosedHours(spark, str(tmp_path))
     for _ in range(2):
-        table.take(awkward.samples(), 0)
+        table.take(table.prepare(awkward.samples()), 0)
     result = table.read().toArrow()
     assert_matches_sql(result, streams_sql.STREAM_LATE_SAMPLES, awkward.root)
     assert spark.read.parquet(f"{tmp_path}/late").count() == sum(result["late"].to_pylist()) > 0
@@ -100,3 +100,10 @@ def test_a_newer_page_without_any_valid_time_still_empties_its_day(spark, tmp_pa
     assert table.run(deliver("weather_pages", [page(3, untimed)])).isEmpty()
     assert table.run(deliver("weather_pages", [page(2, timed)])).isEmpty()
     assert_rows(spark.read.parquet(f"{tmp_path}/job/failed_pages").select("page_id", "reason"), [(9, "no html")])
+
+
+def test_a_stream_does_not_resume_on_another_clock(spark, tmp_path, deliver):
+    stream = deliver("meter_samples", [sample(at())])
+    meters.HourlyPower(spark, f"{tmp_path}/job").run(stream)
+    with pytest.raises(ValueError, match="other settings"):
+        meters.HourlyPower(spark, f"{tmp_path}/job", "UTC").run(stream)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -222,5 +223,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logger = logging.getLogger("wattloom")
+    logger.setLevel(logging.INFO)
+    logger.info("Starting %s with %s", command.__name__, options)
     spark = get_session(f"wattloom {command.__name__}")
     command(DataFolder(spark, options.pop("input"), options.get("time_zone", DEFAULT_TIME_ZONE)), **options)
+    logger.info("Finished %s", command.__name__)

@@ -11,6 +11,7 @@ from wattloom.functions.times import is_epoch_time, local_time
 from wattloom.operators.tables import nan_to_null
 
 SERIES = ("house", "appliance")
+POWERS = ("active_power", "reactive_power")
 
 
 def with_local_time(samples: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:

@@ -13,7 +13,7 @@ from wattloom.channels import CHANNELS, TOTAL, Channel
 from wattloom.functions.columns import quoted
 from wattloom.functions.times import local_time
 from wattloom.operators.grids import densify_hours
-from wattloom.operators.readings import SERIES
+from wattloom.operators.readings import POWERS, SERIES
 from wattloom.schemas import DOUBLE, LONG, TEXT, TIME, struct
 
 HOURLY_SUMS = struct(
@@ -63,11 +63,7 @@ def sums_to_means(sums: DataFrame) -> DataFrame:
     )
 
 
-def resample_hourly(
-    readings: DataFrame,
-    keys: Sequence[str] = SERIES,
-    measures: Sequence[str] = ("active_power", "reactive_power"),
-) -> DataFrame:
+def resample_hourly(readings: DataFrame, keys: Sequence[str] = SERIES, measures: Sequence[str] = POWERS) -> DataFrame:
     """The number of readings and their means for every hour from a series' first reading to its last."""
     means = (F.avg(name).alias(name) for name in measures)
     hours = readings.groupBy(*keys, period_start()).agg(F.count("*").alias("readings"), *means)
@@ -99,7 +95,7 @@ def align_channels(
     means = (
         F.expr(f"avg({measure}) FILTER (WHERE _channel = {number}) AS {quoted(name)}")
         for number, channel in enumerate(channels)
-        for measure, name in (("active_power", channel.active), ("reactive_power", channel.reactive))
+        for measure, name in zip(POWERS, (channel.active, channel.reactive))
     )
     hours = (
         readings.withColumn("_channel", position)

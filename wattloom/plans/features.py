@@ -1,5 +1,6 @@
 """The jobs that build the hourly feature table."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
 from wattloom.storage import reading_store
 from wattloom.storage.commit_log import CommitLog
+from wattloom.storage.settings import pin_settings
+
+_LOGGER = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -87,9 +91,7 @@ class FullRebuild:
 
     def run(self) -> DataFrame:
         """Run the stages that are not finished yet, and return the saved features."""
-        settings = asdict(self._settings)
-        if self._log.state() not in ({}, settings):
-            raise ValueError(f"{self._output} was begun with other settings: {self._log.state()}")
+        pin_settings(self._spark, self._output, **asdict(self._settings))
         stages = {
             "observations": self._write_observations,
             "weather": self._write_weather,
@@ -97,9 +99,12 @@ class FullRebuild:
             "features": self._write_features,
         }
         for name, write in stages.items():
-            if name not in self._log.batches():
-                write()
-                self._log.commit(name, settings)
+            if name in self._log.batches():
+                _LOGGER.info("Skipping the finished stage %s", name)
+                continue
+            _LOGGER.info("Starting the stage %s", name)
+            write()
+            self._log.commit(name, {})
         return read_saved_csv(self._spark, f"{self._output}/features.csv", HOURLY_FEATURES)
 
     def _write_observations(self) -> None:

@@ -1,5 +1,7 @@
 """Stored hourly tables that take in late samples without reading the earlier ones again."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wattloom.plans.features import FeatureSettings
 from wattloom.schemas import DOUBLE, HOURLY_FEATURES, TEXT, struct, types_of
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.storage.partitioned_table import PartitionedTable
+from wattloom.storage.settings import pin_settings
 from wattloom.storage.workspace import materialize
 
 # Numbers closer than this count as equal, since a mean depends on the order of its terms.
@@ -25,18 +28,19 @@ class HourlyPowerStore:
 
     def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
         self._table = PartitionedTable(spark, root, HOURLY_SUMS, F.to_date("ts"))
+        self._root = root
         self._time_zone = time_zone
 
     def merge(self, batch: str, samples: DataFrame) -> None:
         """Insert a batch's new hours and add to its known ones. A batch of that name counts only once."""
-        self._table.merge(batch, hourly_sums(to_readings(samples, self._time_zone)), add_up)
+        self._table.merge(batch, hourly_sums(self._readings(samples)), add_up)
 
     def merge_weeks(self, samples: DataFrame) -> None:
         """Merge one batch per calendar week of arrival, oldest first, from a single scan of the samples.
 
         A week is merged once, so it should be offered only after it has ended.
         """
-        readings = to_readings(samples, self._time_zone).withColumn("week", week_start(F.col("arrived_at")))
+        readings = self._readings(samples).withColumn("week", week_start(F.col("arrived_at")))
         sums = materialize(hourly_sums(readings, ["week", *SERIES]), "weekly-sums", partition_by=["week"])
         for week in sorted(row.week for row in sums.select("week").distinct().collect()):
             self._table.merge(f"week-{week}", sums.where(F.col("week") == week).drop("week"), add_up)
@@ -49,6 +53,11 @@ class HourlyPowerStore:
         """Every channel and hour with readings: their number, their means and the batches that had any."""
         return sums_to_means(self._table.read())
 
+    def _readings(self, samples: DataFrame) -> DataFrame:
+        """The samples' readings, on the clock that all earlier batches used."""
+        pin_settings(samples.sparkSession, self._root, time_zone=self._time_zone)
+        return to_readings(samples, self._time_zone)
+
 
 class FeatureStore:
     """A stored feature table that stays equal to a build over all samples so far.
@@ -63,10 +72,14 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, root: str, settings: FeatureSettings = FeatureSettings()):
         self._power = HourlyPowerStore(spark, f"{root}/power", settings.time_zone)
         self._features = LayeredTable(spark, f"{root}/features", self._SCHEMA, _ROW)
+        self._root = root
         self._settings = settings
 
     def update(self, batch: str, samples: DataFrame, raw_weather: DataFrame, houses: DataFrame) -> None:
         """Take in a batch of new samples. Repeating it, also after a stop, counts it once."""
+        pin_settings(samples.sparkSession, self._root, **asdict(self._settings))
+        if self._settings.houses is not None:
+            samples = samples.where(F.col("house").isin(self._settings.houses))
         self._power.merge(batch, samples)
         rules = RULES[self._settings.rules]
         touched = samples.select("house").distinct()

@@ -18,6 +18,7 @@ from wattloom.storage import reading_store
 from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.storage.reading_store import UNIT
+from wattloom.storage.settings import pin_settings
 
 _REJECTED_SAMPLES = struct(**types_of(METER_SAMPLES), reason=TEXT)
 
@@ -31,6 +32,7 @@ class StagingArea:
 
     def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
         self._spark = spark
+        self._root = root
         self._time_zone = time_zone
         self._path = f"{root}/readings"
         self._rejected = LayeredTable(spark, f"{root}/rejected", _REJECTED_SAMPLES, UNIT)
@@ -38,10 +40,13 @@ class StagingArea:
 
     def stage(self, samples: DataFrame) -> None:
         """Replace the units that the samples belong to, and quarantine those that are no readings."""
+        pin_settings(self._spark, self._root, time_zone=self._time_zone)
+        # A row without a reason stands for each unit, so that a mended unit's old rejects are replaced too.
+        rejected = union_by_name(rejected_samples(samples), samples.select(*UNIT).distinct())
         run_together(
             self._spark,
             lambda: reading_store.replace_units(to_readings(samples, self._time_zone), self._path),
-            lambda: self._rejected.put(rejected_samples(samples)),
+            lambda: self._rejected.put(rejected),
         )
 
     def stage_arrivals(self, samples: DataFrame, until: datetime | None = None) -> None:
@@ -78,7 +83,7 @@ class StagingArea:
 
     def rejected(self) -> DataFrame:
         """The quarantined samples, each with its ``reason``."""
-        return self._rejected.read()
+        return self._rejected.read().where("reason IS NOT NULL")
 
     def summary(self) -> DataFrame:
         """One row per unit, counted from what is stored."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.analytics import meter_health
 from wattloom.channels import DEFAULT_TIME_ZONE
 from wattloom.operators import listing, resample
-from wattloom.operators.readings import of_appliance, to_readings, whole_house, with_appliance, with_local_time
+from wattloom.operators.readings import POWERS, of_appliance, to_readings, whole_house, with_appliance, with_local_time
 from wattloom.plans.incremental import HourlyPowerStore
 from wattloom.plans.staging import StagingArea
 from wattloom.sources.tables import DataFolder
@@ -17,12 +17,10 @@ from wattloom.storage.workspace import new_folder
 # The incremental queries take samples that arrived from this time on as their second, late load.
 LATE_FROM = datetime(2024, 4, 5)
 
-_POWERS = ("active_power", "reactive_power")
-
 
 def scan_meter_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings as one long table, tagged with house, appliance and local time."""
-    return _readings(spark, data_dir).select("house", "date_key", "channel", "appliance", "ts", *_POWERS)
+    return _readings(spark, data_dir).select("house", "date_key", "channel", "appliance", "ts", *POWERS)
 
 
 def channel_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +43,7 @@ def epoch_to_local_time(spark: SparkSession, data_dir: str, time_zone: str = DEF
 
 def filter_appliance(spark: SparkSession, data_dir: str, appliance: str = "TV") -> DataFrame:
     """The readings of one appliance in all houses. Case matters."""
-    return of_appliance(_readings(spark, data_dir), appliance).select("house", "appliance", "ts", *_POWERS)
+    return of_appliance(_readings(spark, data_dir), appliance).select("house", "appliance", "ts", *POWERS)
 
 
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def load_house(spark: SparkSession, data_dir: str, house: str = "00") -> DataFra
     """Stage the readings of all houses, then read back those of one."""
     area = StagingArea(spark, new_folder(spark, "staging"))
     area.stage(DataFolder(spark, data_dir).samples())
-    return area.house(house).select("house", "date_key", "appliance", "ts", *_POWERS)
+    return area.house(house).select("house", "date_key", "appliance", "ts", *POWERS)
 
 
 def restage_late_uploads(spark: SparkSession, data_dir: str, late_from: datetime = LATE_FROM) -> DataFrame:

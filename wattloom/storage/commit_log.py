@@ -1,12 +1,15 @@
 """The record of finished work that makes a job safe to stop and start again."""
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
 from wattloom.storage import files
 
+_LOGGER = logging.getLogger(__name__)
+
 # A commit names this many of the newest batches, so its size stays bounded under an endless stream.
 REMEMBERED_BATCHES = 10_000
 
@@ -35,6 +38,7 @@ class CommitLog:
         """Record a batch as finished."""
         record = {"batches": [*self.batches(), batch][-REMEMBERED_BATCHES:], "state": state}
         files.publish_text(self._spark, self._commit_path(self._count), json.dumps(record))
+        _LOGGER.info("Committed %s to %s", batch, self._root)
 
     def new_data_name(self) -> str:
         """A name for the data of one attempt at a batch."""

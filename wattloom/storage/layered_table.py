@@ -15,9 +15,11 @@ class LayeredTable:
     """A stack of atomically written layers, in which the newest layer holding a key supplies all its rows.
 
     It suits large tables with few, scattered changes. Reading costs one join against the keys of the
-    upper layers, until ``compact`` folds them into one.
+    upper layers. They are folded into one whenever there are ``max_layers``.
     """
 
+    max_layers = 16
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
         self._spark = spark
         self._schema = schema
@@ -48,8 +50,11 @@ class LayeredTable:
 
     def put(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``. A named batch is taken in only once."""
-        if batch not in self.batches():
-            self._stack(rows, batch, beneath=self._layers())
+        if batch in self.batches():
+            return
+        if len(self._layers()) >= self.max_layers:
+            self.compact()
+        self._stack(rows, batch, beneath=self._layers())
 
     def compact(self) -> None:
         """Rewrite the current rows as a single layer."""

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.analytics.energy import kwh
 from wattloom.forecasting.baselines import HOUR_MEANS, hour_means
 from wattloom.functions.times import wall_clock
-from wattloom.operators.tables import distinct_hours
+from wattloom.operators.tables import nan_to_null
 from wattloom.schemas import DOUBLE, TEXT, TIME, struct
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.streaming.running_table import RunningTable
@@ -24,7 +24,7 @@ class ForecastErrors(RunningTable):
     schema = struct(house=TEXT, ts=TIME, actual=DOUBLE, predicted=DOUBLE)
 
     def __init__(self, spark: SparkSession, root: str, since: date):
-        super().__init__(spark, root)
+        super().__init__(spark, root, since=since)
         self._since = since
         self._forecast = LayeredTable(spark, f"{root}/forecast", HOUR_MEANS, ["house", "hour"])
 
@@ -32,12 +32,14 @@ class ForecastErrors(RunningTable):
         """Save each house's means by hour of day before ``since``. Once saved, they stay across restarts."""
         self._forecast.put(hour_means(hours, self._since), batch="forecast")
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         if not self._forecast.batches():
             raise RuntimeError("Call fix_forecast before the stream starts.")
-        hours = distinct_hours(batch.select("house", "ts", F.col("ap_total").alias("actual")))
-        due = hours.where((F.col("ts") >= wall_clock(self._since)) & F.col("actual").isNotNull())
-        scored = due.withColumn("hour", F.hour("ts")).join(self._forecast.read(), ["house", "hour"])
+        hours = nan_to_null(stream.select("house", "ts", F.col("ap_total").alias("actual")))
+        return hours.where((F.col("ts") >= wall_clock(self._since)) & F.col("actual").isNotNull())
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        scored = batch.distinct().withColumn("hour", F.hour("ts")).join(self._forecast.read(), ["house", "hour"])
         return scored.select("house", "ts", "actual", F.col("hour_mean").alias("predicted"))
 
     def combine(self, rows: DataFrame) -> DataFrame:

@@ -6,15 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattloom.storage.settings import pin_settings
+
 
 class StreamingJob(ABC):
-    """Reads the streams of its ``sources`` and keeps its results and its progress under ``root``."""
+    """Reads the streams of its ``sources`` and keeps its results and its progress under ``root``.
+
+    It can be resumed only with the ``settings`` that it was first started with.
+    """
 
     sources: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **settings: object):
         self.spark = spark
         self.root = root
+        self._settings = settings
 
     @abstractmethod
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
@@ -31,6 +37,7 @@ class StreamingJob(ABC):
 
     def writer(self, stream: DataFrame, name: str, interval: str | None) -> DataStreamWriter:
         """A writer that goes on from where the job's last query of that name ended."""
+        pin_settings(self.spark, self.root, job=type(self).__name__, **self._settings)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**trigger)
 

@@ -1,7 +1,5 @@
 """Tables kept current from a stream of meter samples."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W, TOTAL
 from wattloom.functions.times import HOUR, hour_start
 from wattloom.operators.features import on_flag
 from wattloom.operators.readings import (
+    POWERS,
     SERIES,
     single_appliances,
     to_readings,
@@ -19,7 +18,7 @@ from wattloom.operators.readings import (
 from wattloom.operators.resample import HOURLY_SUMS, add_up, hourly_sums, period_start, sums_to_means
 from wattloom.operators.sequences import hourly_spans, link_across_days, link_within_days, merge_spans
 from wattloom.operators.tables import first_row
-from wattloom.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, struct
+from wattloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STAGED_READINGS, TEXT, TIME, struct
 from wattloom.streaming.running_table import RunningTable
 
 
@@ -29,20 +28,12 @@ class MeterTable(RunningTable):
     sources = ("meter_samples",)
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        time_zone: str = DEFAULT_TIME_ZONE,
-        threshold: float = ON_THRESHOLD_W,
+        self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, threshold: float = ON_THRESHOLD_W
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, time_zone=time_zone, threshold=threshold)
         self.time_zone = time_zone
         self.threshold = threshold
 
-    def readings(self, batch: DataFrame) -> DataFrame:
-        """The readings among a batch's samples."""
-        return to_readings(batch, self.time_zone)
-
 
 class InstantTable(MeterTable):
     """A table with a row per sample. Its days are split by house, so a late file rewrites only a part."""
@@ -50,7 +41,8 @@ class InstantTable(MeterTable):
     house_buckets = 8
 
     def partition(self) -> Column:
-        return F.concat_ws("-", F.to_date("ts"), F.pmod(F.xxhash64("house"), F.lit(self.house_buckets)))
+        bucket = F.pmod(F.xxhash64("house"), F.lit(self.house_buckets))
+        return F.concat_ws("-", F.to_date("ts"), bucket)
 
 
 class HourlyPower(MeterTable):
@@ -58,8 +50,11 @@ class HourlyPower(MeterTable):
 
     schema = HOURLY_SUMS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return to_readings(stream, self.time_zone).select(*SERIES, "ts", *POWERS)
+
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return hourly_sums(self.readings(batch))
+        return hourly_sums(batch)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return add_up(rows)
@@ -79,14 +74,19 @@ class ClosedHours(MeterTable):
     schema = struct(house=TEXT, ts=TIME, timely=LONG, late=LONG, power_sum=DOUBLE, power_count=LONG)
     grace = 48 * HOUR
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        closes_at = hour_start(F.col("ts")) + F.lit(HOUR + self.grace)
+        readings = whole_house(to_readings(stream, self.time_zone))
+        return readings.select(*STAGED_READINGS.names, (F.col("arrived_at") > closes_at).alias("is_late"))
+
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_aside(self._judged(batch).where("is_late").drop("is_late"), "late", batch_id)
+        self.set_aside(batch.where("is_late").drop("is_late"), "late", batch_id)
         super().take(batch, batch_id)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         is_late = F.col("is_late")
         timely_power = F.when(~is_late, F.col("active_power"))
-        return self._judged(batch).groupBy("house", period_start()).agg(
+        return batch.groupBy("house", period_start()).agg(
             F.count_if(~is_late).alias("timely"),
             F.count_if(is_late).alias("late"),
             F.sum(timely_power).alias("power_sum"),
@@ -100,10 +100,6 @@ class ClosedHours(MeterTable):
         mean = F.try_divide("power_sum", "power_count")
         return rows.select("house", "ts", "timely", "late", mean.alias("active_power"))
 
-    def _judged(self, batch: DataFrame) -> DataFrame:
-        closes_at = hour_start(F.col("ts")) + F.lit(HOUR + self.grace)
-        return whole_house(self.readings(batch)).withColumn("is_late", F.col("arrived_at") > closes_at)
-
 
 class RollingDemand(MeterTable):
     """Each house's demand over an hour, moving on every quarter-hour.
@@ -114,16 +110,12 @@ class RollingDemand(MeterTable):
     schema = struct(house=TEXT, ts=TIME, readings=LONG, power_sum=DOUBLE, peak_w=DOUBLE)
     length, step = "1 hour", "15 minutes"
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        readings = with_known_power(whole_house(self.readings(batch)))
-        return readings.groupBy("house", period_start(self.step)).agg(
-            F.count("*").alias("readings"),
-            F.sum("active_power").alias("power_sum"),
-            F.max("active_power").alias("peak_w"),
-        )
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        loads = with_known_power(whole_house(to_readings(stream, self.time_zone)))
+        return loads.selectExpr("house", "ts", "1 AS readings", "active_power AS power_sum", "active_power AS peak_w")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("house", "ts").agg(
+        return rows.groupBy("house", period_start(self.step)).agg(
             F.sum("readings").alias("readings"),
             F.sum("power_sum").alias("power_sum"),
             F.max("peak_w").alias("peak_w"),
@@ -138,16 +130,18 @@ class RollingDemand(MeterTable):
 
 
 class MeterSessions(MeterTable):
-    """The periods in which a house sent samples with no gap over ``max_gap``, which is at least an hour.
+    """The periods in which a house sent samples with no gap of more than an hour.
 
     The span of each clock hour is stored, so a late row that bridges two sessions simply joins them.
     """
 
     schema = struct(house=TEXT, ts=TIME, start_ts=TIME, end_ts=TIME, samples=LONG)
-    max_gap = timedelta(minutes=60)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_local_time(stream, self.time_zone).select("house", "ts")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return hourly_spans(with_local_time(batch, self.time_zone), ["house"])
+        return hourly_spans(batch, ["house"])
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("house", "ts").agg(
@@ -155,22 +149,19 @@ class MeterSessions(MeterTable):
         )
 
     def present(self, rows: DataFrame) -> DataFrame:
-        return merge_spans(rows, ["house"], self.max_gap, [F.sum("samples").alias("samples")])
+        return merge_spans(rows, ["house"], HOUR, [F.sum("samples").alias("samples")])
 
 
 class LatestSamples(InstantTable):
     """One value per channel and instant: the last to arrive, then the one with the highest powers."""
 
-    schema = struct(
-        house=TEXT, appliance=TEXT, ts=TIME, active_power=DOUBLE, reactive_power=DOUBLE, arrived_at=TIME
-    )
+    schema = struct(house=TEXT, appliance=TEXT, ts=TIME, active_power=DOUBLE, reactive_power=DOUBLE, arrived_at=TIME)
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return self.combine(self.readings(batch).select(*self.schema.names))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return to_readings(stream, self.time_zone).select(*self.schema.names)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        preference = [F.desc_nulls_last(name) for name in ("arrived_at", "active_power", "reactive_power")]
-        return first_row(rows, [*SERIES, "ts"], preference)
+        return first_row(rows, [*SERIES, "ts"], [F.desc_nulls_last(name) for name in ("arrived_at", *POWERS)])
 
 
 class ApplianceSwitches(InstantTable):
@@ -184,13 +175,13 @@ class ApplianceSwitches(InstantTable):
         house=TEXT, appliance=TEXT, ts=TIME, is_on=INT, previous_ts=TIME, previous_value=INT, closes_day=BOOLEAN
     )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        readings = with_known_power(single_appliances(self.readings(batch)))
-        return self.combine(readings.withColumn("is_on", on_flag(F.col("active_power"), self.threshold)))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        readings = with_known_power(single_appliances(to_readings(stream, self.time_zone)))
+        return readings.select(*SERIES, "ts", on_flag(F.col("active_power"), self.threshold).alias("is_on"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         instants = rows.groupBy(*SERIES, "ts").agg(F.max("is_on").alias("is_on"))
-        return link_within_days(instants, SERIES, "is_on").select(*self.schema.names)
+        return link_within_days(instants, SERIES, "is_on")
 
     def present(self, rows: DataFrame) -> DataFrame:
         pairs = link_across_days(rows, SERIES, "is_on")

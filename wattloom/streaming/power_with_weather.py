@@ -19,11 +19,6 @@ _WEATHER = {"observed_at": TIME, "temp_int": INT, "humidity_int": INT, "conditio
 _JOINED = struct(house=TEXT, ts=TIME, ap_total=DOUBLE, station=TEXT, **_WEATHER)
 
 
-class _WholeHousePower(HourlyPower):
-    def readings(self, batch: DataFrame) -> DataFrame:
-        return whole_house(super().readings(batch))
-
-
 class PowerWithWeather(StreamingJob):
     """Each house's hourly consumption with its station's weather of that hour, whichever arrives first.
 
@@ -34,14 +29,16 @@ class PowerWithWeather(StreamingJob):
     sources = ("meter_samples", "weather_raw")
 
     def __init__(self, spark: SparkSession, root: str, houses: DataFrame, time_zone: str = DEFAULT_TIME_ZONE):
-        super().__init__(spark, root)
+        super().__init__(spark, root, time_zone=time_zone)
         self._houses = houses
-        self._power = _WholeHousePower(spark, f"{root}/power", time_zone)
+        self._power = HourlyPower(spark, f"{root}/power", time_zone)
         self._weather = HourlyWeather(spark, f"{root}/weather")
         self._joined = PartitionedTable(spark, f"{root}/table", _JOINED, F.to_date("ts"))
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        return [self.writer(union_by_name(*streams), "table", interval).foreachBatch(self.take).start()]
+        samples, raw_weather = streams
+        both = union_by_name(whole_house(self._power.prepare(samples)), self._weather.prepare(raw_weather))
+        return [self.writer(both, "table", interval).foreachBatch(self.take).start()]
 
     def read(self) -> DataFrame:
         return self._joined.read()

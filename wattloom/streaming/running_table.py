@@ -23,12 +23,13 @@ class RunningTable(StreamingJob):
 
     schema: StructType
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, **settings: object):
+        super().__init__(spark, root, **settings)
         self.stored = PartitionedTable(spark, f"{root}/table", self.schema, self.partition())
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        return [self.writer(union_by_name(*streams), "table", interval).foreachBatch(self.take).start()]
+        prepared = self.prepare(union_by_name(*streams))
+        return [self.writer(prepared, "table", interval).foreachBatch(self.take).start()]
 
     def read(self) -> DataFrame:
         return self.present(self.stored.read())
@@ -42,8 +43,12 @@ class RunningTable(StreamingJob):
         return F.to_date("ts")
 
     @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that the table needs. Unlike work on a batch, this is pushed into the scan."""
+
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """The rows that the table would hold if this batch were all there is."""
+        """The rows that the table would hold if this batch of prepared rows were all there is."""
+        return self.combine(batch)
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:

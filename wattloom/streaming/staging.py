@@ -22,7 +22,7 @@ class StreamingStage(StreamingJob):
     sources = ("meter_samples",)
 
     def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
-        super().__init__(spark, root)
+        super().__init__(spark, root, time_zone=time_zone)
         self._time_zone = time_zone
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:

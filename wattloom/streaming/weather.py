@@ -8,13 +8,7 @@ from wattloom.operators import pages
 from wattloom.operators.coverage import daily_coverage, day_class, uncovered_hours
 from wattloom.operators.pages import STATION_DAY
 from wattloom.operators.tables import first_row
-from wattloom.operators.weather import (
-    clean_weather_corrected,
-    first_per_hour,
-    to_observations,
-    with_measures,
-    with_observation_time,
-)
+from wattloom.operators.weather import first_per_hour, to_observations, with_measures, with_observation_time
 from wattloom.schemas import CLEAN_WEATHER, DATE, INT, LONG, TEXT, TIME, WEATHER_RECORD, struct, types_of
 from wattloom.storage.workspace import cached
 from wattloom.streaming.running_table import RunningTable
@@ -34,6 +28,9 @@ class WeatherFromPages(RunningTable):
     def partition(self) -> Column:
         return parse_date_key(F.col("date_key"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*pages.PAGE_COLUMNS, "html")
+
     def take(self, batch: DataFrame, batch_id: int) -> None:
         with cached(pages.parse_pages(batch, self.table_class)) as parsed:
             self.set_aside(pages.failed_pages(parsed), "failed_pages", batch_id)
@@ -61,8 +58,11 @@ class WeatherCoverage(RunningTable):
     def partition(self) -> Column:
         return F.col("date")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return to_observations(stream).select("station", "date", "ts")
+
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return daily_coverage(to_observations(batch))
+        return daily_coverage(batch)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("station", "date").agg(
@@ -80,8 +80,8 @@ class HourlyWeather(RunningTable):
     sources = ("weather_raw",)
     schema = CLEAN_WEATHER
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return clean_weather_corrected(batch)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_measures(to_observations(stream)).select(*self.schema.names)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return first_per_hour(rows.withColumn("date", F.to_date("ts")))
