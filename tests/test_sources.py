@@ -1,4 +1,4 @@
-"""Meter trees and CSV files."""
+"""Meter trees, page files and CSV files. The stray and broken files are made up for the tests."""
 
 from datetime import datetime
 from pathlib import Path
@@ -99,6 +99,11 @@ def test_csv_files_with_differing_headers_are_an_error(spark, tmp_path):
         DataFolder(spark, str(tmp_path)).table("houses").collect()
 
 
+def test_a_single_table_is_not_mistaken_for_another(spark, awkward_dir):
+    with pytest.raises(SchemaError, match="weather_raw"):
+        DataFolder(spark, f"{awkward_dir}/meter_samples.parquet").table("weather_raw")
+
+
 def test_a_checked_table_names_what_is_wrong(spark, tmp_path):
     pq.write_table(pa.table({"house": [7]}), tmp_path / "houses.parquet")
     with pytest.raises(SchemaError, match="house should be string but is bigint; station .* is missing"):
@@ -126,6 +131,10 @@ def test_saved_weather_is_read_from_its_files(spark, tmp_path):
 
 def test_raw_weather_of_a_single_site_may_keep_its_page_headers(spark, tmp_path):
     header = ",Time,Temperature,Dew Point,Humidity,Wind,Wind Speed,Wind Gust,Pressure,Precip.,Condition,date"
-    (tmp_path / "site.csv").write_text(f"{header}\n3,1:00 AM,41 F,9 F,65 %,NW,7 mph,0 mph,30.1 in,0 in,Fair,20240311\n")
+    record = "3,1:00 AM,41 F,9 F,65 %,NW,7 mph,0 mph,30.1 in,0 in,Fair,20240311"
+    (tmp_path / "site.csv").write_text(f"{header}\n{record}\n")
     cleaned = weather.clean_weather(spark, f"{tmp_path}/site.csv")
     assert_rows(cleaned, [("00", 3, at(hours=1), 1, 41, 41, 65, "Fair", "NW", 7, 0, 30.1)])
+
+    (tmp_path / "numbered.csv").write_text(f"{header},seq\n{record},8\n")
+    assert_rows(DataFolder(spark, f"{tmp_path}/numbered.csv").table("weather_raw").select("seq"), [(8,)])

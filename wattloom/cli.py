@@ -228,5 +228,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.setLevel(logging.INFO)
     logger.info("Starting %s with %s", command.__name__, options)
     spark = get_session(f"wattloom {command.__name__}")
-    command(DataFolder(spark, options.pop("input"), options.get("time_zone", DEFAULT_TIME_ZONE)), **options)
+    data = DataFolder(spark, options.pop("input"), options.get("time_zone", DEFAULT_TIME_ZONE), strict=True)
+    command(data, **options)
     logger.info("Finished %s", command.__name__)

@@ -53,6 +53,7 @@ class StagingArea:
         """Restage the units with samples that arrived since the last such load and before ``until``.
 
         ``samples`` must still hold the earlier samples of those units. By default all arrivals are taken.
+        While files are still being uploaded, choose an ``until`` before the oldest upload began.
         """
         arrived_at = F.col("arrived_at")
         since = self.loaded_until()

@@ -54,12 +54,13 @@ def read_csv(
 ) -> DataFrame:
     """Files with one common header, which may have any choice and order of the columns of ``schema``.
 
-    ``aliases`` renames headers first, and an unnamed row number is dropped. Declared columns get their
+    ``aliases`` gives other headers for them, and an unnamed row number is dropped. They get their
     declared types, and a value that does not fit is an error. Other columns are dropped unless
     ``keep_others`` is set. Their types are then inferred, which takes one more pass over the files.
     """
     headers = spark.read.options(**_READ_OPTIONS).csv(path).columns
-    names = [(aliases or {}).get(header, header) for header in headers]
+    renames = {alias: name for alias, name in (aliases or {}).items() if name not in headers}
+    names = [renames.get(header, header) for header in headers]
     types = types_of(schema)
     if keep_others and not set(names) <= {*types, ROW_NUMBER}:
         inferred = spark.read.options(inferSchema=True, **_READ_OPTIONS).csv(path)

@@ -1,6 +1,7 @@
 """The raw meter tree: gzip Parquet files at ``<root>/<house>/<yyyyMMdd>/<NN>_<name>.parquet.gzip``.
 
-Spark lists the folders in parallel and skips hidden files such as ``.DS_Store`` by itself.
+Spark lists the folders in parallel. It skips names that start with a dot or an underscore, and so every
+``.DS_Store``.
 """
 
 from collections.abc import Sequence

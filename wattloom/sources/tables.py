@@ -48,20 +48,22 @@ _CSV_ALIASES = {
 class DataFolder:
     """Finds and reads the input tables under ``root``.
 
-    ``time_zone`` is the clock on which the modification times of raw files are shown.
+    ``time_zone`` is the clock on which the modification times of raw files are shown. A ``strict`` folder
+    checks every table as ``checked_table`` does, and so does one whose ``root`` is a single table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
+    def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, strict: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._time_zone = time_zone
+        self._strict = strict
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table."""
         path = self._locate(name)
-        if path.endswith(".parquet"):
-            return read_parquet(self.spark, INPUT_TABLES[name], path)
-        return self.checked_table(name)
+        if self._strict or path == self.root or not path.endswith(".parquet"):
+            return self.checked_table(name)
+        return read_parquet(self.spark, INPUT_TABLES[name], path)
 
     def checked_table(self, name: str) -> DataFrame:
         """Like ``table``, but fails at once on a missing column, which Parquet would read as null."""
