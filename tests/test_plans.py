@@ -54,6 +54,12 @@ def test_copies_collapse_before_the_first_shuffle(spark, awkward_dir, plan_of, n
     assert found[found.index("Exchange") - 1] in ("HashAggregate", "WindowGroupLimit")
 
 
+@pytest.mark.parametrize("name", ["appliance_runs", "frozen_meters", "time_weighted_energy"])
+def test_the_samples_of_a_hot_meter_are_ordered_in_slices_of_time(spark, awkward_dir, plan_of, name):
+    first_window = re.search(r"windowspecdefinition\((.*?) ASC", plan_of(QUERIES[name](spark, awkward_dir)))[1]
+    assert re.search(r"(date|hour)#", first_window)
+
+
 def test_a_scan_reads_only_the_columns_needed(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["meter_outages"](spark, awkward_dir))
     assert "ReadSchema: struct<house:string,file_name:string,timestamp_ms:bigint>" in plan

@@ -4,8 +4,10 @@ import importlib
 
 import pytest
 
+from tests.builders import add_file
 from tests.support import assert_matches_sql
 from wattloom.queries.catalog import QUERIES
+from wattloom.schemas import INPUT_TABLES
 
 STATEMENTS = {
     name: statement
@@ -35,3 +37,10 @@ def test_on_edge_cases(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", MAIN_JOBS)
 def test_on_generated_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir).toArrow(), STATEMENTS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", [*MAIN_JOBS, "full_rebuild", "stream_hourly_power", "forecast_day_ahead"])
+def test_on_empty_tables(spark, tmp_path, name):
+    for table in INPUT_TABLES:
+        add_file(tmp_path, table, [])
+    assert QUERIES[name](spark, str(tmp_path)).isEmpty()
