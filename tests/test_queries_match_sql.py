@@ -1,6 +1,7 @@
 """Every query with an exact result against its independently written SQL statement."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -27,9 +28,17 @@ MAIN_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def edge_results(request, spark, awkward_dir) -> dict[str, Future]:
+    """The selected queries' results. On such small tables a query mostly waits, so several run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if "edge_results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, awkward_dir).toArrow(), QUERIES[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_edge_cases(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir).toArrow()
+def test_on_edge_cases(edge_results, awkward_dir, name):
+    result = edge_results[name].result()
     assert result.num_rows > 0
     assert_matches_sql(result, STATEMENTS[name], awkward_dir)
 

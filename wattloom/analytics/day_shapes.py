@@ -49,7 +49,9 @@ def cluster_days(hours: DataFrame, output: str, clusters: int = 4) -> DataFrame:
     centres = save_parquet(numbered, f"{output}/centres.parquet")
     squares = F.zip_with("shape", "centre", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return grouped.join(centres, "prediction").select("house", "date", "cluster", distance.alias("distance"))
+    # There is one centre per cluster, however many days there are.
+    placed = grouped.join(F.broadcast(centres), "prediction")
+    return placed.select("house", "date", "cluster", distance.alias("distance"))
 
 
 def _best_grouping(shapes: DataFrame, clusters: int) -> KMeansModel:

@@ -13,6 +13,7 @@ from wattloom.operators.sequences import find_runs, hourly_spans, merge_spans
 from wattloom.operators.weather_joins import only_with_station
 
 # Each catalogued channel is a pair of feature columns, so a longer catalogue is a mistake.
+# The check against this bound is also what makes the catalogue safe to broadcast.
 MAX_CATALOGUED_CHANNELS = 1_000
 
 
@@ -40,7 +41,7 @@ def channel_inventory(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     status = F.when(F.col("ap_column").isNull(), "ignored").when(F.col("readings") > 0, "used").otherwise("absent")
-    return channels.join(catalog, "appliance", "left").select(
+    return channels.join(F.broadcast(catalog), "appliance", "left").select(
         *SERIES, status.alias("status"), "ap_column", "readings", "file_names", "first_ts", "last_ts"
     )
 

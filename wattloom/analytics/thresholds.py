@@ -34,6 +34,7 @@ def _midpoint(on_w: Column, off_w: Column, threshold: Column) -> Column:
 
 
 def _split(levels: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each series' count and mean power on either side of its threshold."""
     power, count = F.col("active_power"), F.col("count")
     is_on = power > F.col("threshold_w")
 
@@ -53,6 +54,8 @@ def _split(levels: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def _iterate_in_rows(levels: DataFrame, start: float, iterations: int) -> DataFrame:
+    """Pack each series into one row and fold the iterations over it, resting once the threshold repeats."""
+
     def mean(side: Column) -> Column:
         total = F.aggregate(side, F.lit(0.0), lambda so_far, level: so_far + level["active_power"] * level["count"])
         return F.try_divide(total, F.aggregate(side, F.lit(0.0), lambda so_far, level: so_far + level["count"]))
@@ -71,6 +74,7 @@ def _iterate_in_rows(levels: DataFrame, start: float, iterations: int) -> DataFr
 
 
 def _iterate_across_rows(levels: DataFrame, series: DataFrame, start: float, iterations: int) -> DataFrame:
+    """One distributed aggregation per iteration, until no threshold moves."""
     thresholds = series.select(*_KEYS, F.lit(float(start)).alias("threshold_w"))
     if thresholds.isEmpty():
         return thresholds.limit(0)

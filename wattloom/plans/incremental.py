@@ -64,7 +64,7 @@ class FeatureStore:
 
     A late sample can change filled values on any day of its house. So the houses of a batch are
     recomputed from their stored hourly power, and the rows that differ are committed together.
-    No other house is computed or written.
+    No other house is computed or written, so newer weather reaches a house with its next samples.
     """
 
     _SCHEMA = struct(**types_of(HOURLY_FEATURES), action=TEXT, batch=TEXT)

@@ -1,4 +1,4 @@
-"""The weather jobs, from the pages to fetch to the clean table. Each returns the rows that it saved."""
+"""The weather jobs, from the pages to fetch to the clean table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
