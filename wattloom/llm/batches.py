@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,7 +44,7 @@ def derive_columns(
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType | str,
 ) -> DataFrame:

@@ -4,9 +4,11 @@
 joins their ids. Ids are binary columns of little-endian unsigned 32-bit numbers, as training loaders map them.
 """
 
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain
 from math import ceil
 
 import numpy as np
@@ -18,13 +20,16 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wattloom.llm.batches import Columns, derive_columns, expand_ranges, map_groups, offsets_of
+from wattloom.llm.chunk_memory import ChunkMemory
 from wattloom.llm.columns import reads_only
 from wattloom.llm.scratch import keep
-from wattloom.llm.text_chunks import binary_array, gather_ids, pack_ids, split_chunks, utf8_of, word_ends
-from wattloom.llm.vocabularies import SharedVocabulary, WordMemory
+from wattloom.llm.text_chunks import binary_array, chunk_edges, is_space, utf8_of
+from wattloom.llm.vocabularies import SharedVocabulary
 
 SEQUENCE_TOKENS = 1024
 
+_CHUNKS_PER_CALL = 64
+
 
 class OpenBins:
     """At most ``limit`` open sequences. Bit ``n`` of one integer is set while any has exactly ``n`` tokens free."""
@@ -70,7 +75,7 @@ class OpenBins:
 
 @reads_only("text")
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Encode each ``text`` with a ``tokenizers`` file, add ``end_id``, and cut what exceeds ``capacity``.
+    """Encode each ``text`` with a byte-level ``tokenizers`` file, add ``end_id``, and cut what exceeds ``capacity``.
 
     All pieces but a document's first are full. Returns one row per piece, with ``piece`` (from 0), ``start``
     (the document's ids before it), ``length`` and ``ids`` in place of the text.
@@ -95,26 +100,32 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
 
 @reads_only("doc_id", "piece", "length")
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024, stream_pieces: int = 100_000
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    open_bins: int = 2048,
+    stream_pieces: int = 100_000,
+    wave_pieces: int = 8192,
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there. Sequences have no gaps.
 
-    A hash of id, piece and length deals the pieces into streams of about ``stream_pieces`` and orders them.
-    No source or group of copies can crowd a stream, and a task that is run again packs alike. A task holds
-    only its ``open_bins`` and never a stream. Other columns travel with the pieces, so drop those not needed.
+    A hash of id, piece and length deals the pieces into streams of about ``stream_pieces``, so no source or
+    group of copies can crowd one, and a task that is run again packs alike. A stream arrives in waves of about
+    ``wave_pieces``, the longest of each first. A task places every piece for good as it comes, and holds only
+    its ``open_bins``. Other columns travel with the pieces, so drop those that are not needed.
 
     Tied and repeated rows each get a place, also without an id. A ``length`` that is null or not between 1
     and ``capacity`` has none: both columns are null. An empty table gives an empty one.
     """
-    if min(capacity, open_bins, stream_pieces) < 1:
-        raise ValueError("capacity, open_bins and stream_pieces must be positive.")
+    if min(capacity, open_bins, stream_pieces, wave_pieces) < 1:
+        raise ValueError("All sizes must be positive.")
     stored, names = keep(pieces, "pieces"), pieces.columns
-    streams = max(ceil(stored.count() / stream_pieces), 1)
-    arrival = F.xxhash64("doc_id", "piece", "length")
-    dealt = stored.withColumns({"arrival": arrival, "stream": F.pmod(arrival, F.lit(streams))})
+    total = max(stored.count(), 1)
+    streams = ceil(total / stream_pieces)
+    wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(streams * ceil(total / streams / wave_pieces)))
+    dealt = stored.withColumns({"wave": wave, "stream": wave % streams})
     schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id long, offset long")])
     pack = partial(_pack_stream, names=names, streams=streams, capacity=capacity, open_bins=open_bins)
-    return map_groups(dealt, ["stream"], ["arrival", "length"], pack, schema)
+    return map_groups(dealt, ["stream"], ["wave", F.desc("length"), "doc_id", "piece"], pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -141,33 +152,44 @@ def _pack_stream(
 
 
 class _Encoder:
-    """A tokenizer that is asked about each distinct word once, where that cannot change its answer."""
+    """A byte-level tokenizer that is asked about each word only once, since it never merges across a word's end."""
 
     def __init__(self, content: bytes):
         self._tokenizer = tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._splits_at_word_ends = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(
-                token.rstrip or token.content.split() != [token.content]
-                for token in tokenizer.get_added_tokens_decoder().values()
-            )
-        )
-        self._memory = WordMemory(self._encode_chunks)
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+        is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        spans_words = any(t.lstrip or t.rstrip or re.search(r"[\s.,]", t.content) for t in added.values())
+        if not is_plain or spans_words or tokenizer.normalizer is not None:
+            raise ValueError("Only a byte-level tokenizer that takes texts as they are can be used.")
+        spelled = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        spelled |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.array([spelled.get(number, 0) for number in range(max(spelled) + 1)])
+        self._memory = ChunkMemory(self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
         data, offsets = utf8_of(texts)
-        cuts = word_ends(data) if self._splits_at_word_ends else offsets
-        distinct, indices, first_chunks = split_chunks(data, offsets, cuts)
-        ids, chunk_offsets = gather_ids(self._memory(distinct), indices)
+        edges, first_chunks = chunk_edges(offsets, _word_ends(data))
+        ids, chunk_offsets = self._memory(data, edges[:-1], edges[1:])
         return ids, chunk_offsets[first_chunks]
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        texts = (chunk.decode(errors="replace") for chunk in chunks)
-        return [pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    def _encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Many chunks go into one call. Their ids are told apart again by the number of bytes that they spell."""
+        texts = [chunk.decode(errors="replace") for chunk in chunks]
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        encoded = (encode([some])[0].ids for some in batched(texts, _CHUNKS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        chunk_bytes = offsets_of([len(text.encode()) for text in texts])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_bytes)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where white space follows a character that is none, or a full stop or comma follows an ASCII letter."""
+    places = np.flatnonzero(is_space(data[1:]) & (data[:-1] > 0x20)) + 1
+    # White space beyond ASCII is two bytes from C2, or three bytes from E1 to E3.
+    two_back, three_back = data.take(places - 2, mode="clip"), data.take(places - 3, mode="clip")
+    before_space = places[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
+    lower, is_mark = data[:-1] | 0x20, (data[1:] == ord(".")) | (data[1:] == ord(","))
+    return np.append(before_space, np.flatnonzero(is_mark & (lower >= ord("a")) & (lower <= ord("z"))) + 1)

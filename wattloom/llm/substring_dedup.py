@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import Columns, derive_columns, expand_ranges, map_slices
-from wattloom.llm.columns import WHITE_SPACE, document_key, identified_texts, reads_only
+from wattloom.llm.columns import document_key, identified_texts, reads_only
 from wattloom.llm.groups import with_group_stats
 from wattloom.llm.recompression import top_symbols
 from wattloom.llm.scratch import Scratch, keep
+from wattloom.llm.text_chunks import is_space
 from wattloom.llm.word_hashes import name_windows, name_words
 
 _STRETCHES = "document struct<doc_id: long, variant: int>, symbol long, name long, start int, windows int"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
-_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 
 
 @reads_only("doc_id", "text")
@@ -115,7 +115,7 @@ def _cut_texts(texts: pa.Array, repeats: pa.Array, window: int) -> Columns:
 
 def _cut(text: bytes, repeats: pa.StructArray, window: int) -> tuple[bytes, int, int, list[tuple[int, int]]]:
     """Cut the words of the repeated windows, each with the white space after it."""
-    word_starts = _runs(_IN_WORD[np.frombuffer(text, np.uint8)])[:, 0]
+    word_starts = _runs(~is_space(np.frombuffer(text, np.uint8)))[:, 0]
     n_words = len(word_starts)
     starts, windows = (field.to_numpy() for field in repeats.flatten())
     opened, closed = (np.bincount(at, minlength=n_words + 1) for at in (starts, starts + windows + window - 1))

@@ -1,14 +1,8 @@
-"""Texts cut into chunks that tokenizers treat apart, so that each distinct chunk is encoded only once."""
-
-import struct
+"""The UTF-8 bytes of many texts as one array, and ways to cut it into words and chunks."""
 
 import numpy as np
 import pyarrow as pa
 
-from wattloom.llm.columns import WHITE_SPACE
-
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
-
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and each text's offset among them. A null text has no bytes."""
@@ -24,31 +18,24 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def word_ends(data: np.ndarray) -> np.ndarray:
-    """The places where ASCII white space follows a character that is certainly no white space of any kind."""
-    is_space = _IS_SPACE[data]
-    places = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20)) + 1
-    # White space beyond ASCII is two bytes from C2, or three bytes from E1 to E3.
-    two_back, three_back = data.take(places - 2, mode="clip"), data.take(places - 3, mode="clip")
-    return places[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def split_chunks(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Cut the texts at ``cuts``: the distinct chunks, all chunks as indices into those, and each text's offset."""
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[cuts] = is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
-    encoded = binary_array(data, edges).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, encoded.indices.to_numpy(), np.searchsorted(edges, offsets)
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end, and each text's offset among the words."""
+    in_word = ~is_space(data)
+    is_inner = np.zeros(len(data) + 1, bool)
+    is_inner[1:-1] = in_word[:-1] & in_word[1:]
+    is_inner[offsets] = False
+    starts, ends = np.flatnonzero(in_word & ~is_inner[:-1]), np.flatnonzero(in_word & ~is_inner[1:]) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
 
 
-def gather_ids(packed: list[bytes], indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all chunks end to end and each chunk's offset, from the distinct chunks' ``pack_ids``."""
-    data, offsets = utf8_of(pa.array(packed, pa.large_binary()).take(indices))
-    return data.view("<u4"), offsets // 4
-
-
-def pack_ids(ids: list[int]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+def chunk_edges(offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending edges of the chunks that ``cuts`` make of the texts, and each text's offset among the chunks."""
+    is_edge = np.zeros(offsets[-1] + 1, bool)
+    is_edge[cuts] = is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    return edges, np.searchsorted(edges, offsets)

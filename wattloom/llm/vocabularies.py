@@ -1,4 +1,4 @@
-"""Tokenizer files on their way to the executors, and a memory for what they make of single words."""
+"""Tokenizer files on their way to the executors."""
 
 import hashlib
 import os
@@ -8,8 +8,6 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 MAX_VOCABULARY_BYTES = 64 << 20
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 64
 
 # The last thing that this Python worker built from a vocabulary, for its next task.
 _built: dict[tuple[Callable, str], object] = {}
@@ -41,22 +39,3 @@ class SharedVocabulary[Built]:
             _built.clear()
             _built[key] = self._build(self._content.value)
         return _built[key]
-
-
-class WordMemory[Result]:
-    """Remembers the results of a function on words, within a bounded amount of memory."""
-
-    def __init__(self, compute: Callable[[list[bytes]], list[Result]]):
-        self._compute = compute
-        self._known: dict[bytes, Result] = {}
-
-    def __call__(self, words: list[bytes]) -> list[Result]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        results = list(map(self._known.get, words))
-        unknown = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(unknown, self._compute([words[place] for place in unknown])):
-            results[place] = result
-            if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = result
-        return results

@@ -2,29 +2,34 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
-from wattloom.llm.batches import offsets_of
+from wattloom.llm.text_chunks import find_words, utf8_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def split_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words, all words in order as indices into those, and each text's offset among all words."""
-    lists = pc.ascii_split_whitespace(texts.fill_null(""))
-    parts = lists.flatten().cast(pa.large_binary())
-    is_word = pc.binary_length(parts).to_numpy() > 0
-    encoded = parts.filter(is_word).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, encoded.indices.to_numpy(), offsets_of(is_word)[lists.offsets.to_numpy()]
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def name_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The names of all words of the texts, end to end, and each text's offset among them."""
-    distinct, indices, offsets = split_words(texts)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[indices], offsets
+    data, offsets = utf8_of(texts)
+    starts, ends, first_words = find_words(data, offsets)
+    return name_ranges(data, starts, ends), first_words
+
+
+def name_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A name for the bytes of each range. All are hashed together, eight bytes at a time; only long ones singly."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    lengths = ends - starts
+    names = name_pairs(lengths.astype(np.uint64), eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    longer = np.flatnonzero(lengths > 8)
+    for done in (8, 16, 24):
+        rest = lengths[longer] - done
+        names[longer] = name_pairs(names[longer], eights[starts[longer] + done] & _LOW_BYTES[np.minimum(rest, 8)])
+        longer = longer[rest > 8]
+    names[longer] = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts[longer], ends[longer])]
+    return names
 
 
 def name_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
