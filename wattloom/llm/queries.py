@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.llm.chat_formatting import rotate_perspectives
 from wattloom.llm.columns import words
+from wattloom.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup
 from wattloom.llm.jaccard_join import link_similar_documents
 from wattloom.llm.line_dedup import remove_repeated_lines
 from wattloom.llm.packing import cut_documents, pack_pieces
 from wattloom.llm.quality_rules import apply_quality_rules
+from wattloom.llm.sentence_pieces import decode_pieces, encode_n_best
 from wattloom.llm.substring_dedup import remove_repeated_passages
+from wattloom.llm.token_counts import count_tokens
+from wattloom.llm.top_k import quantize, search_top_k
 from wattloom.llm.vocabularies import tokenizer_file
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
@@ -20,6 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts, comments and other clutter around it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_content_model(label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return search_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, data_dir))
@@ -56,11 +75,30 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best segmentations of each document, each with a digest and whether it decodes to the text."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = encode_n_best(_texts(spark, data_dir).withColumn("text_hash", F.xxhash64("text")), model, n_best=3)
+    digests = {"n_pieces": F.array_size("ids").cast("long"), "ids_hash": F.xxhash64("ids")}
+    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
+    return decode_pieces(encoded.withColumns(digests), model).select("doc_id", "rank", "score", *digests, round_trip)
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of words, and of greedy word pieces."""
+    return count_tokens(_texts(spark, data_dir), tokenizer_file(BYTE_VOCABULARY))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occur earlier in the corpus."""
     return remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation once for every participant as the assistant, with the spans to learn from."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a similarity of 0.8 between five-word shingles."""
     return link_similar_documents(_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
