@@ -4,14 +4,15 @@ Values are drawn from short lists that sit on the rules' boundaries, so ties and
 """
 
 from collections.abc import Iterator
+from dataclasses import astuple
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
 from tests.builders import add_file, observation, page, sample, table_markup
-from wattloom.channels import CHANNELS, TOTAL
+from wattloom.channels import CHANNELS
 from wattloom.operators.pages import TABLE_CLASS
-from wattloom.schemas import HOURLY_ARCHIVE, INT, NUMERIC_COLUMNS, PAGE_HEADERS
+from wattloom.schemas import CHANNEL_CATALOG, HOURLY_ARCHIVE, INT, NUMERIC_COLUMNS, PAGE_HEADERS
 
 STATIONS = {"00": "S1", "0": "S1", "": "S1", "a=b %41[x]": "S2", "07": None, "idle": "S3"}
 
@@ -34,7 +35,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "meter_samples": samples,
         "meter_files": list(_listing(samples)),
         "houses": [{"house": house, "station": station} for house, station in STATIONS.items()],
-        "channel_catalog": [_catalogued(channel) for channel in CHANNELS],
+        "channel_catalog": [dict(zip(CHANNEL_CATALOG.names, astuple(channel))) for channel in CHANNELS],
         "weather_pages": list(_pages(random)),
         "weather_raw": list(_raw_weather(random)),
         "weather_csv": list(_weather_lines()),
@@ -52,11 +53,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         add_file(folder, name, records)
 
 
-def _catalogued(channel) -> dict:
-    flag = None if channel == TOTAL else channel.flag
-    return dict(appliance=channel.appliance, ap_column=channel.active, rp_column=channel.reactive, flag_column=flag)
-
-
 def _samples(random: Random) -> Iterator[dict]:
     for house in ("00", "0", "", "a=b %41[x]", "07", "unlisted"):
         for channel in _FILE_NAMES if house == "00" else ["01_TV"] if house == "07" else ["00_total"]:

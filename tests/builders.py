@@ -1,5 +1,6 @@
 """Builders of small input rows. All values are made up for the tests."""
 
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.operators.pages import TABLE_CLASS
-from wattloom.schemas import INPUT_TABLES
+from wattloom.schemas import INPUT_TABLES, METER_FILE
 
 MONDAY = datetime(2024, 3, 11)
 
@@ -70,3 +71,18 @@ def add_file(folder: Path, name: str, records: Iterable[Mapping]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, records), table / f"{len(list(table.iterdir()))}.parquet")
+
+
+def add_meter_file(tree: Path, row: Mapping) -> Path:
+    """Write one sample as the file that it names in a meter tree."""
+    path = tree / row["house"] / row["date_key"] / row["file_name"]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    table = arrow_table("meter_samples", [row]).select(["timestamp_ms", "active_power", "reactive_power"])
+    pq.write_table(table.rename_columns(METER_FILE.names), path, compression="gzip")
+    return path
+
+
+def backdate(path: Path, days: int) -> None:
+    """Make a file look as if it had been modified so many days earlier."""
+    moment = path.stat().st_mtime - timedelta(days=days).total_seconds()
+    os.utime(path, (moment, moment))

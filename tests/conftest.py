@@ -33,13 +33,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A generated data folder with fifteen houses."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """A generated data folder with enough rows to test a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _generated_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +53,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def awkward(spark: SparkSession, awkward_dir: str) -> DataFolder:
     return DataFolder(spark, awkward_dir)
+
+
+def _generated_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

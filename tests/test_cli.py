@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import add_file, at, page, sample, table_markup
+from tests.builders import add_file, add_meter_file, at, observation, page, sample, table_markup
 from tests.support import assert_rows, data_files
 from wattloom.cli import main
 from wattloom.streaming.catalog import JOB_NAMES
@@ -26,7 +26,7 @@ def csv_rows(spark, path, *columns):
 def test_staging_takes_a_time_zone(spark, tmp_path, run):
     add_file(tmp_path, "meter_samples", [sample(at(hours=9))])
     output = run("stage-readings", tmp_path, "--time-zone", "UTC")
-    assert_rows(spark.read.parquet(f"{output}/readings").select("ts"), [(at(),)])
+    assert_rows(spark.read.parquet(f"{output}/staged").select("ts"), [(at(),)])
 
 
 def test_the_manifest_takes_a_template_and_reports_skipped_folders(spark, awkward_dir, run):
@@ -51,6 +51,35 @@ def test_saved_features_of_chosen_houses_can_be_refreshed_with_another_threshold
     assert_rows(csv_rows(spark, refreshed, "house", "i_tv"), [("00", "0"), ("00", "1")])
 
 
+def test_saved_weather_of_either_layout_and_own_channels_reach_the_features(spark, tmp_path, run):
+    add_file(tmp_path / "raw", "weather_raw", [observation(at(), 0, temperature="-4 F")])
+    add_file(tmp_path, "houses", [{"house": "00", "station": "S1"}])
+    for row in (sample(at()), sample(at(), 20, "03_x")):
+        add_meter_file(tmp_path / "meter_tree", row)
+    cleaned = run("clean-weather", tmp_path / "raw", "--rules", "corrected") / "clean_weather.csv"
+    channels = "--channels", "total", "fridge_1:cold.w:cold var:cooling"
+    built = run("hourly-features", tmp_path, "--saved-weather", str(cleaned), *channels)
+    assert_rows(csv_rows(spark, built / "features.csv", "temp_int", "`cold.w`", "cooling"), [("-4", "20.0", "1")])
+
+    (tmp_path / "S1.csv").write_text(",Datetime,hour\n0,2024-03-11 00:00:00,0,-7,1,65,Fair,NW,7,0,30.1\n")
+    options = "--weather-files", f"{tmp_path}/S1.csv", "--stations", str(tmp_path)
+    built = run("features-from-files", tmp_path / "meter_tree", *options)
+    assert_rows(csv_rows(spark, built / "features.csv", "temp_int", "ap_total"), [("-7", "100.0")])
+
+
+def test_a_tree_at_any_path_is_listed_without_the_chosen_name(spark, tmp_path, run):
+    add_meter_file(tmp_path / "uploads", sample(at()))
+    add_meter_file(tmp_path / "uploads", sample(at(), date_key="old"))
+    listed = spark.read.parquet(f"{run('list-tree', tmp_path / 'uploads', '--skip', 'old')}/files.parquet")
+    assert_rows(listed.select("file_path", "status", "records"), [("00/20240311/00_total.parquet.gzip", "usable", 1)])
+
+
+def test_one_hour_is_not_predicted_by_a_model_that_needs_recent_hours(spark, tmp_path):
+    (tmp_path / "model/correction").mkdir(parents=True)
+    with pytest.raises(SystemExit, match="--horizon week"):
+        main(["predict-hour", "--input", str(tmp_path), "--house", "00", "--hour", "2024-03-09T18:00"])
+
+
 def test_one_hour_is_predicted_from_the_saved_models(spark, awkward_dir, run, capsys):
     output = run("forecast", awkward_dir, "--split", "2024-03-04", "--horizon", "week")
     saved = spark.read.parquet(f"{output}/predictions.parquet").where("house = '00' AND ts = '2024-03-09 18:00'")

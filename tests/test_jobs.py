@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, observation, page, sample, table_markup
+from tests.builders import add_file, add_meter_file, at, backdate, frame, observation, page, sample, table_markup
 from tests.support import assert_matches_sql, assert_rows, data_files, stop_before_commit
+from wattloom.channels import TOTAL, Channel
 from wattloom.plans import archive, weather
 from wattloom.plans.features import FeatureSettings, FullRebuild, build_features, refresh_features
 from wattloom.plans.incremental import FeatureStore, HourlyPowerStore
@@ -17,7 +18,7 @@ from wattloom.plans.staging import StagingArea
 from wattloom.queries import features_sql, meters_sql
 from wattloom.schemas import SchemaError
 from wattloom.sources.tables import DataFolder
-from wattloom.storage.reading_store import read_house, read_units
+from wattloom.storage.commit_log import CommitLog
 
 
 def test_staging_again_replaces_only_the_units_given(spark, tmp_path):
@@ -33,6 +34,8 @@ def test_staging_again_replaces_only_the_units_given(spark, tmp_path):
 
     area.stage(frame(spark, "meter_samples", unit("0", 3)[:1]))
     assert_rows(area.summary().select("house", "readings", "rejected"), [("00", 1, 1), ("0", 1, 0)])
+    area.stage(frame(spark, "meter_samples", unit("0", 4)[1:]))
+    assert_rows(area.summary().select("house", "readings", "rejected"), [("00", 1, 1), ("0", 0, 1)])
 
 
 def test_a_failed_staging_run_keeps_the_stored_units(spark, tmp_path):
@@ -65,7 +68,7 @@ def test_late_arrivals_leave_other_units_alone_and_survive_a_stop(spark, tmp_pat
     assert area.readings().isEmpty()
 
     area.stage_arrivals(samples, until=at(5))
-    kept = data_files(tmp_path / "readings/house=00/date_key=20240311")
+    kept = data_files(tmp_path / "staged/house=00/date_key=20240311")
     with stop_before_commit(2):
         area.stage_arrivals(samples)
     assert area.loaded_until() == at(5)
@@ -78,6 +81,36 @@ def test_late_arrivals_leave_other_units_alone_and_survive_a_stop(spark, tmp_pat
     assert_rows(area.changes_since(at(5)).drop("house"), changes)
 
 
+def test_a_file_that_appears_behind_the_arrival_mark_is_staged(spark, tmp_path):
+    first, behind = sample(at(), 1, arrived_at=at(5)), sample(at(), 2, "01_TV", arrived_at=at(2))
+    area = StagingArea(spark, str(tmp_path))
+    area.stage_arrivals(frame(spark, "meter_samples", [first]))
+    area.stage_arrivals(frame(spark, "meter_samples", [first, behind]), until=at(3))
+    assert_rows(area.readings().select("active_power"), [(1.0,), (2.0,)])
+
+
+def test_an_old_looking_file_in_a_tree_restages_only_its_unit(spark, tmp_path):
+    tree, area = tmp_path / "tree", StagingArea(spark, f"{tmp_path}/out")
+    for day in range(2):
+        add_meter_file(tree, sample(at(day), day))
+    area.stage_tree_arrivals(str(tree))
+    kept = data_files(tmp_path / "out/staged/house=00/date_key=20240311")
+    backdate(add_meter_file(tree, sample(at(1), 2, "01_TV")), days=60)
+    area.stage_tree_arrivals(str(tree))
+    assert kept and kept < data_files(tmp_path)
+    assert_rows(area.readings().select("active_power"), [(0.0,), (1.0,), (2.0,)])
+
+
+def test_a_week_that_grew_after_its_merge_is_refused(spark, tmp_path):
+    records = [sample(at()), sample(at(7)), sample(at(8))]
+    store = HourlyPowerStore(spark, str(tmp_path))
+    store.merge_weeks(frame(spark, "meter_samples", records[:2]), until=at(8).date())
+    store.merge_weeks(frame(spark, "meter_samples", records))
+    assert store.read().count() == 3
+    with pytest.raises(ValueError, match="merged with 2 readings and now has 3"):
+        store.merge_weeks(frame(spark, "meter_samples", [*records, sample(at(9))]))
+
+
 def test_weekly_merges_resume_after_a_stop(spark, awkward, tmp_path):
     store = HourlyPowerStore(spark, str(tmp_path))
     with stop_before_commit(3):
@@ -91,19 +124,56 @@ def test_the_main_job_saves_in_time_order_and_stages_or_quarantines_every_row(sp
     hours = build_features(awkward, str(tmp_path)).where("house = '00'").toArrow()["ts"].to_pylist()
     assert hours == sorted(hours)
     rejected = spark.read.parquet(f"{tmp_path}/rejected_samples.parquet")
-    assert read_units(spark, f"{tmp_path}/readings").count() + rejected.count() == awkward.samples().count()
-    assert_rows(read_house(spark, f"{tmp_path}/readings", "07").select("house").distinct(), [("07",)])
+    area = StagingArea(spark, str(tmp_path))
+    assert area.readings().count() + rejected.count() == awkward.samples().count()
+    assert_rows(area.house("07").select("house").distinct(), [("07",)])
     reasons = spark.read.parquet(f"{tmp_path}/rejected_observations.parquet").groupBy("reason").count()
     assert_rows(reasons, [("invalid clock", 10), ("invalid date", 4)])
 
 
-def test_a_rebuild_stopped_in_every_stage_redoes_only_that_stage(awkward, tmp_path):
-    finished = set()
-    for stage, output in enumerate([None, "weather_raw.csv", "weather_gaps.csv", "readings"]):
-        with stop_before_commit(2 if stage else 1):
+def test_the_main_job_for_one_house_leaves_the_other_staged_houses(spark, tmp_path):
+    for name, records in (("meter_samples", [sample(at(), 2)]), ("weather_raw", []), ("houses", [])):
+        add_file(tmp_path, name, records)
+    area = StagingArea(spark, f"{tmp_path}/out")
+    area.stage(frame(spark, "meter_samples", [sample(at(), 1), sample(at(), 1, house="01")]))
+    build_features(DataFolder(spark, str(tmp_path)), f"{tmp_path}/out", FeatureSettings(houses=["00"]))
+    assert_rows(area.readings().select("house", "active_power"), [("00", 2.0), ("01", 1.0)])
+
+
+@pytest.mark.parametrize(
+    "channels",
+    [[Channel.named("TV")], *([TOTAL, Channel("TV", "w", "var", name)] for name in ("W", "AP_total", "hour", "_day"))],
+)
+def test_a_channel_map_needs_total_and_names_of_its_own(channels):
+    with pytest.raises(SchemaError, match="channel map"):
+        FeatureSettings(channels=channels)
+
+
+def test_new_cells_extend_the_history_and_merging_them_again_changes_nothing(spark, tmp_path):
+    samples = [sample(at(), 5), sample(at(hours=1), 6)]
+    for name, records in (("meter_samples", samples), ("weather_raw", []), ("houses", [])):
+        add_file(tmp_path, name, records)
+    old = [{"house": "00", "ts": ts, "ap_total": 1.0, "ap_tv": 2.0} for ts in (at(-3), at(), at())]
+    data, extended = DataFolder(spark, str(tmp_path)), DataFolder(spark, f"{tmp_path}/a", strict=True)
+    merged = archive.extend_archive(frame(spark, "hourly_archive", old), data, extended.root)
+    expected = [(1.0, 2.0, "archived"), (5.0, 2.0, "both"), (6.0, None, "new")]
+    assert_rows(merged.select("ap_total", "ap_tv", "origin"), expected)
+
+    history = extended.table("hourly_archive")
+    assert_rows(archive.extend_archive(history, data, f"{tmp_path}/b").drop("origin"), history)
+    with pytest.raises(ValueError, match="overwritten"):
+        archive.extend_archive(history, data, extended.root)
+
+
+def test_a_rebuild_stopped_again_and_again_redoes_no_finished_stage(spark, awkward, tmp_path):
+    outputs, finished = {"observations": "weather_raw.csv", "weather": "weather_gaps.csv", "readings": "staged"}, set()
+    log = CommitLog(spark, f"{tmp_path}/progress")
+    for commits in (1, 2, 1, 2, 1):
+        with stop_before_commit(min(commits, 4 - len(log))):
             FullRebuild(awkward, str(tmp_path)).run()
-        if output:
-            finished |= data_files(tmp_path / output)
+        finished = finished.union(*(data_files(tmp_path / outputs[stage]) for stage in log.batches()))
+        if (tmp_path / "features.csv").exists():
+            break
     (tmp_path / "features.csv/part-half-written.csv").write_text("house,ts\n00,2024-")
 
     features = FullRebuild(awkward, str(tmp_path)).run()
@@ -135,8 +205,14 @@ def test_a_late_sample_updates_filled_values_of_its_own_house_only(spark, tmp_pa
         update("late", late)
     assert_rows(stored().drop("action"), [(0, 10.0), (1, 10.0), (2, 30.0)])
 
+    # Files of the other house's bucket are replaced by made-up garbage, so that reading them would fail.
+    houses_in = {path: pq.read_table(path)["house"].to_pylist() for path in data_files(tmp_path)}
+    others = {path: path.read_bytes() for path, houses in houses_in.items() if "01" in houses}
+    for path in others:
+        path.write_bytes(b"garbage")
     for _ in range(2):
         update("late", late)
+    assert sum(path.write_bytes(content) > 0 for path, content in others.items()) == 2
     assert_rows(stored(), [(0, 15.0, "updated"), (1, 15.0, "updated"), (2, 30.0, "unchanged"), (3, 40.0, "inserted")])
     written = spark.read.parquet(*map(str, data_files(tmp_path / "features") - first_files))
     assert written.where("house = '01'").isEmpty()

@@ -44,7 +44,7 @@ def test_an_hour_excludes_its_end_and_empty_hours_stay(spark):
 
 def test_any_channels_are_aligned_on_the_span_of_the_anchor(spark):
     samples = [sample(at(hours=hour), hour, "03_x") for hour in range(4)] + [sample(at(hours=1)), sample(at(hours=2))]
-    aligned = resample.align_channels(readings(spark, samples), [Channel("fridge_1"), TOTAL])
+    aligned = resample.align_channels(readings(spark, samples), [Channel.named("fridge_1"), TOTAL])
     assert_rows(aligned.select("ts", "ap_fridge_1"), [(at(hours=1), 1.0), (at(hours=2), 2.0)])
 
 

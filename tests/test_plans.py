@@ -5,7 +5,7 @@ import re
 import pytest
 
 from wattloom.operators.fill import FILL_RULES
-from wattloom.operators.readings import rejected_samples
+from wattloom.operators.readings import label_samples, rejected_samples
 from wattloom.queries.catalog import QUERIES
 from wattloom.schemas import NUMERIC_COLUMNS
 
@@ -81,3 +81,16 @@ def test_more_columns_need_no_more_passes(awkward, plan_of, rule):
 @pytest.mark.parametrize("name", ["extract_html_table", "pending_fetches", "backfill_weather_gaps"])
 def test_a_page_is_parsed_once(spark, awkward_dir, plan_of, name):
     assert plan_of(QUERIES[name](spark, awkward_dir)).count("script|style") == 1
+
+
+def test_the_readings_of_a_hot_meter_are_never_shuffled_by_house_alone(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["join_weather_asof"](spark, awkward_dir))
+    assert not re.search(r"hashpartitioning\(house#\d+, \d+\)", plan)
+
+
+def test_few_categories_are_broadcast_and_never_a_shuffle_key(spark, awkward_dir, plan_of):
+    assert steps(plan_of(QUERIES["one_hot_encode"](spark, awkward_dir))).count("BroadcastHashJoin") == 2
+
+
+def test_staging_labels_readings_and_rejects_in_one_scan(awkward, plan_of):
+    assert steps(plan_of(label_samples(awkward.samples()))).count("Scan") == 1

@@ -7,14 +7,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, at, frame, sample, table_markup
+from tests.builders import add_meter_file, arrow_table, at, backdate, frame, sample, table_markup
 from tests.support import assert_rows
+from wattloom.plans.ingest import scan_tree
 from wattloom.queries import weather
-from wattloom.queries.meters import list_partitions, scan_meter_tree
-from wattloom.queries.streams import stream_hourly_power
-from wattloom.schemas import METER_FILE, SchemaError
+from wattloom.queries.meters import list_partitions, reconcile_meter_files, scan_meter_tree
+from wattloom.schemas import SchemaError
 from wattloom.sources.csv_files import save_csv
+from wattloom.sources.meter_tree import list_meter_tree
 from wattloom.sources.tables import DataFolder
+from wattloom.streaming.meters import HourlyPower
 
 SAMPLES = [
     sample(at(ms=67)),
@@ -24,48 +26,71 @@ SAMPLES = [
     sample(at(), channel="recovered", house="07"),
 ]
 
-
-def write_meter_file(path: Path, row: dict) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    table = arrow_table("meter_samples", [row]).select(["timestamp_ms", "active_power", "reactive_power"])
-    pq.write_table(table.rename_columns(METER_FILE.names), path, compression="gzip")
+# Whole Parquet files that Spark's own listing hides, or whose names do not end as usual.
+ODDLY_NAMED = [
+    sample(at(), file_name="_TV.parquet.gzip"),
+    sample(at(), file_name=".01_TV.parquet.gzip", date_key="_20240311"),
+    sample(at(), file_name="01_TV.parquet.gzip.tmp"),
+]
+UNREAD = {
+    ".DS_Store": "skipped",
+    "00/20240311/.DS_Store": "skipped",
+    "00/20240311/notes.txt": "unreadable",
+    "00/20240311/07_microwave.parquet.gzip": "empty",
+    "00/old/20240311/00_total.parquet.gzip": "misplaced",
+}
 
 
 @pytest.fixture
 def tree_dir(tmp_path) -> str:
-    """A data folder whose meter tree holds ``SAMPLES`` among stray files."""
+    """A data folder whose meter tree holds ``SAMPLES`` and ``ODDLY_NAMED`` among the ``UNREAD`` files."""
     root = tmp_path / "my data" / "meter_tree"
-    for row in SAMPLES:
-        write_meter_file(root / row["house"] / row["date_key"] / row["file_name"], row)
-    write_meter_file(root / "00/old/20240311/00_total.parquet.gzip", SAMPLES[0])
-    for stray in (".DS_Store", "00/.DS_Store", "00/20240311/.DS_Store", "00/20240311/notes.txt"):
-        (root / stray).write_text("not Parquet")
-    (root / "00/20240311/07_microwave.parquet.gzip").touch()
+    for row in (*SAMPLES, *ODDLY_NAMED, sample(at(), date_key="old/20240311")):
+        add_meter_file(root, row)
+    for path, reason in UNREAD.items():
+        if reason != "misplaced":
+            (root / path).write_text("" if reason == "empty" else "not Parquet")
     return str(root.parent)
 
 
 def test_a_tree_reads_like_the_table_of_its_rows(spark, tree_dir, tmp_path):
-    pq.write_table(arrow_table("meter_samples", SAMPLES), tmp_path / "meter_samples.parquet")
-    assert_rows(scan_meter_tree(spark, tree_dir), scan_meter_tree(spark, str(tmp_path)))
-    assert scan_meter_tree(spark, tree_dir).count() == 4
+    pq.write_table(arrow_table("meter_samples", SAMPLES + ODDLY_NAMED), tmp_path / "meter_samples.parquet")
+    found = scan_meter_tree(spark, tree_dir).toArrow()
+    assert_rows(found, scan_meter_tree(spark, str(tmp_path)))
+    assert found.num_rows == 7
+
+
+def test_a_scan_accounts_for_every_file_and_matches_fields_by_name(spark, tree_dir, tmp_path):
+    day = Path(tree_dir, "meter_tree/00/20240311")
+    pq.write_table(pa.table({"volts": [1], "active_power": [5.0], "timestamp": [0]}), day / "08_heater.parquet")
+    pq.write_table(pa.table({"volts": [1, 2]}), day / "10_other.parquet")
+    readings = scan_tree(spark, f"{tree_dir}/meter_tree", str(tmp_path), "UTC").where("appliance = 'heater'")
+    assert_rows(readings.select("ts", "active_power", "reactive_power"), [(datetime(1970, 1, 1), 5.0, None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/unread_files.parquet").select("file_path", "reason"), UNREAD.items())
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_samples.parquet").select("reason")
+    assert_rows(rejected, [("no appliance in file name",), ("no valid time",), ("no valid time",)])
 
 
 def test_only_the_chosen_houses_folders_are_listed(spark, tree_dir):
-    samples = DataFolder(spark, tree_dir).samples(["07", "unknown"])
-    assert samples.count() == 3
-    assert all("/meter_tree/07/" in path for path in samples.inputFiles())
-    assert DataFolder(spark, tree_dir).samples(["unknown"]).isEmpty()
+    listed = list_meter_tree(spark, f"{tree_dir}/meter_tree", houses=["07", "07", "unknown"]).collect()
+    assert [row.file_path[:3] for row in listed] == ["07/"] * 3
+    assert DataFolder(spark, tree_dir).samples(["07", "unknown"]).count() == 3
 
 
-def test_a_tree_is_catalogued_with_its_names_unchanged(spark, tree_dir):
-    expected = [(row["house"], row["date_key"], row["file_name"]) for row in SAMPLES]
-    listed = list_partitions(spark, tree_dir).select("house", "date_key", "file_name")
-    assert_rows(listed, [*expected, ("00", "20240311", "notes.txt")])
+def test_a_tree_is_catalogued_with_its_empty_and_hidden_files(spark, tree_dir):
+    expected = [(row["house"], row["date_key"], row["file_name"]) for row in SAMPLES + ODDLY_NAMED]
+    strays = [("00", "20240311", name) for name in ("notes.txt", "07_microwave.parquet.gzip")]
+    assert_rows(list_partitions(spark, tree_dir).select("house", "date_key", "file_name"), expected + strays)
+    lost = reconcile_meter_files(spark, tree_dir).where("status = 'no_samples'").select("file_path", "size_bytes")
+    assert_rows(lost, [("00/20240311/07_microwave.parquet.gzip", 0)])
 
 
-def test_a_tree_can_be_streamed(spark, tree_dir):
-    series = ("house", "appliance")
-    assert_rows(stream_hourly_power(spark, tree_dir).select(*series), scan_meter_tree(spark, tree_dir).select(*series))
+def test_a_resumed_stream_of_a_tree_takes_a_file_that_looks_months_old(spark, tree_dir, tmp_path):
+    job, stream = HourlyPower(spark, f"{tmp_path}/job"), DataFolder(spark, tree_dir).stream("meter_samples")
+    job.run(stream)
+    backdate(add_meter_file(Path(tree_dir, "meter_tree"), sample(at(), file_name="08_heater.parquet")), days=60)
+    appliances = ["total", "TV (1)", "fridge_2", "a+b 100%황", "heater"]
+    assert_rows(job.run(stream).select("appliance", "readings"), [(name, 1) for name in appliances])
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -91,12 +116,33 @@ def test_a_csv_value_that_does_not_fit_its_type_is_an_error(spark, tmp_path):
         DataFolder(spark, str(tmp_path)).as_stored("hourly_archive").collect()
 
 
-def test_csv_files_with_differing_headers_are_an_error(spark, tmp_path):
-    (tmp_path / "houses.csv").mkdir()
-    (tmp_path / "houses.csv/a.csv").write_text("house,station\n00,S1\n")
-    (tmp_path / "houses.csv/b.csv").write_text("station,house\nS1,01\n")
+def archive_of(spark, folder: Path, **texts: str):
+    """The hourly archive of a data folder in which it is CSV files with the given names and texts."""
+    (folder / "hourly_archive.csv").mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / f"hourly_archive.csv/{name}.csv").write_text(text)
+    return DataFolder(spark, str(folder)).as_stored("hourly_archive")
+
+
+@pytest.mark.parametrize("first", ["number", "", '""'])
+def test_csv_files_with_differing_headers_are_an_error(spark, tmp_path, first):
+    one, swapped = f"{first},house,ap_total,ap_TV\n0,00,9,1\n", f"{first},house,ap_TV,ap_total\n0,01,1,9\n"
+    assert_rows(archive_of(spark, tmp_path, a=one, b=one).select("ap_total"), [(9.0,), (9.0,)])
     with pytest.raises(Exception, match="CSV header does not conform"):
-        DataFolder(spark, str(tmp_path)).table("houses").collect()
+        archive_of(spark, tmp_path, c=swapped).select("house").collect()
+
+
+@pytest.mark.parametrize("line", ["0,00", "0,00,9,1"])
+def test_a_ragged_csv_line_is_an_error(spark, tmp_path, line):
+    with pytest.raises(Exception, match="MALFORMED"):
+        archive_of(spark, tmp_path, a=f",house,ap_total\n{line}\n").select("house").collect()
+
+
+def test_single_site_files_are_told_apart_by_name_or_refused(spark, tmp_path):
+    text = ",ap_total\n0,9\n"
+    assert_rows(archive_of(spark, tmp_path, df_00=text, df_01=text), [("00", 9.0), ("01", 9.0)])
+    with pytest.raises(SchemaError, match="several files"):
+        archive_of(spark, tmp_path, nameless=text)
 
 
 def test_a_single_table_is_not_mistaken_for_another(spark, awkward_dir):

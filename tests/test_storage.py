@@ -11,6 +11,7 @@ from tests.support import assert_rows, data_files, stop_before_commit
 from wattloom.operators.resample import add_up
 from wattloom.schemas import LONG, TEXT, struct
 from wattloom.storage import files
+from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.storage.partitioned_table import PartitionedTable
 from wattloom.storage.workspace import shared_folder
@@ -26,29 +27,41 @@ def summed(rows):
     return add_up(rows, ["key"])
 
 
-def test_a_merge_rewrites_only_its_partitions_and_counts_once(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), SCHEMA, F.col("key"))
-    table.merge("first", amounts(spark, ("a", 1), ("b", 1), (None, 1)), summed)
-    untouched = table.read(["a"]).inputFiles()
+def test_a_merge_rewrites_no_stored_row_and_counts_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, F.col("key"), summed)
+    table.merge("first", amounts(spark, ("a", 1), ("b", 1), (None, 1)))
+    before = data_files(tmp_path)
     for _ in range(2):
-        table.merge("week 2/3", amounts(spark, ("b", 2), ("c", 2)), summed)
+        table.merge("week 2/3", amounts(spark, ("b", 2), ("c", 2)))
     assert_rows(table.read(), [(None, 1), ("a", 1), ("b", 3), ("c", 2)])
-    assert table.read(["a"]).inputFiles() == untouched
-    assert (table.batches(), table.last_changed()) == (["first", "week 2/3"], ["b", "c"])
+    assert_rows(spark.read.parquet(*map(str, data_files(tmp_path) - before)), [("b", 2), ("c", 2)])
+    assert (table.log.batches(), table.changed_by("week 2/3")) == (["first", "week 2/3"], ["b", "c"])
 
 
-def test_a_stopped_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), SCHEMA, F.col("key"))
-    table.merge("first", amounts(spark, ("a", 1)), summed)
+def test_a_stopped_merge_is_invisible_and_crowded_partitions_are_compacted(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, F.col("key"), summed)
+    table.max_parts = 1
+    table.merge("first", amounts(spark, ("a", 1)))
     with stop_before_commit():
-        table.merge("second", amounts(spark, ("a", 2)), summed)
+        table.merge("second", amounts(spark, ("a", 2)))
     assert_rows(table.read(), [("a", 1)])
-    table.merge("second", amounts(spark, ("a", 2)), summed)
+    table.merge("second", amounts(spark, ("a", 2)))
     assert_rows(table.read(), [("a", 3)])
     in_use = {Path(urlparse(path).path).parent for path in table.read().inputFiles()}
+    assert len(in_use) == 1
     assert set(map(Path, table.unused_folders())) == {path.parent for path in data_files(tmp_path)} - in_use
 
 
+def test_a_log_forgets_no_batch_and_its_commits_do_not_grow(spark, tmp_path):
+    names = [f"batch/{number:02d}" for number in range(30)]
+    for name in names:
+        CommitLog(spark, str(tmp_path)).commit(name, {"after": name})
+    log = CommitLog(spark, str(tmp_path))
+    assert [log.state_after(name) for name in names] == [{"after": name} for name in names]
+    assert "batch/30" not in log
+    assert len({path.stat().st_size for path in tmp_path.glob("commits/*.json")}) == 1
+
+
 def test_the_newest_layer_supplies_all_rows_of_its_keys(spark, tmp_path):
     table = LayeredTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert table.read().isEmpty()

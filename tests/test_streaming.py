@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
-from tests.builders import add_file, at, page, sample, table_markup
-from tests.support import assert_matches_sql, assert_rows, stop_before_commit
+from tests.builders import add_file, at, backdate, page, sample, table_markup
+from tests.support import assert_matches_sql, assert_rows, data_files, stop_before_commit
 from wattloom.queries import streams_sql
 from wattloom.sources.tables import DataFolder
 from wattloom.streaming import meters, weather
@@ -57,10 +58,16 @@ def test_a_batch_replayed_after_its_commit_adds_nothing(spark, awkward, tmp_path
     assert spark.read.parquet(f"{tmp_path}/late").count() == sum(result["late"].to_pylist()) > 0
 
 
-def test_staging_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path, deliver):
+def test_staging_stopped_inside_a_batch_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path, deliver):
     samples = TABLES["meter_samples"]
-    for part in (samples[::2], samples[1::2], []):
-        summary = StreamingStage(spark, f"{tmp_path}/job").run(deliver("meter_samples", part)).toArrow()
+    job = StreamingStage(spark, f"{tmp_path}/job")
+    stored = job.run(deliver("meter_samples", samples[::2])).toArrow()
+    failing = F.when(F.col("house") == "07", F.raise_error("lost executor")).otherwise(F.col("active_power"))
+    with pytest.raises(Exception, match="lost executor"):
+        job.run(deliver("meter_samples", samples[1::2]).withColumn("active_power", failing))
+    assert_rows(job.read(), stored)
+    for _ in range(2):
+        summary = job.run(deliver("meter_samples", [])).toArrow()
     assert_matches_sql(summary, streams_sql.STREAM_STAGE_READINGS, awkward_dir)
     assert spark.read.parquet(f"{tmp_path}/job/rejected").count() == len(samples) - sum(summary["readings"].to_pylist())
 
@@ -107,3 +114,12 @@ def test_a_stream_does_not_resume_on_another_clock(spark, tmp_path, deliver):
     meters.HourlyPower(spark, f"{tmp_path}/job").run(stream)
     with pytest.raises(ValueError, match="other settings"):
         meters.HourlyPower(spark, f"{tmp_path}/job", "UTC").run(stream)
+
+
+def test_a_resumed_stream_takes_a_file_that_looks_months_old(spark, tmp_path, deliver):
+    table = meters.HourlyPower(spark, f"{tmp_path}/job")
+    table.run(deliver("meter_samples", [sample(at(), 10), sample(at(), house="01")]))
+    before, stream = data_files(tmp_path / "job"), deliver("meter_samples", [sample(at(), 30)])
+    backdate(tmp_path / "input/meter_samples.parquet/1.parquet", days=60)
+    assert_rows(table.run(stream).select("house", "readings", "active_power"), [("00", 2, 20.0), ("01", 1, 100.0)])
+    assert spark.read.parquet(*map(str, data_files(tmp_path / "job") - before)).count() == 1

@@ -1,43 +1,42 @@
 """The metered channels and the feature columns that they map to."""
 
 from dataclasses import dataclass
+from typing import Self
 
 
 @dataclass(frozen=True)
 class Channel:
-    """One metered circuit, named as in its files."""
+    """A metered circuit as its files name it, and its columns: mean power in W and in var, and maybe a flag."""
 
     appliance: str
+    active: str
+    reactive: str
+    flag: str | None = None
+
+    @classmethod
+    def named(cls, appliance: str) -> Self:
+        """An appliance with the usual column names, such as ``ap_tv``, ``rp_tv`` and ``i_tv``."""
+        return cls(appliance, *(f"{kind}_{_suffix(appliance)}" for kind in ("ap", "rp", "i")))
 
     @property
     def suffix(self) -> str:
-        return self.appliance.lower().replace("-", "_")
+        """The appliance's name as the usual column names end in it."""
+        return _suffix(self.appliance)
 
-    @property
-    def active(self) -> str:
-        """Column of its mean active power, in W."""
-        return f"ap_{self.suffix}"
 
-    @property
-    def reactive(self) -> str:
-        """Column of its mean reactive power, in var."""
-        return f"rp_{self.suffix}"
-
-    @property
-    def flag(self) -> str:
-        """Column of its on/off flag."""
-        return f"i_{self.suffix}"
+def _suffix(appliance: str) -> str:
+    return appliance.lower().replace("-", "_")
 
 
-# The channels that reach the feature table: the whole house and six appliances.
-TOTAL = Channel("total")
+# The channels that reach the feature table unless a job is given others: the whole house and six appliances.
+TOTAL = Channel("total", "ap_total", "rp_total")
 APPLIANCES = (
-    Channel("TV"),
-    Channel("washing-machine"),
-    Channel("rice-cooker"),
-    Channel("water-purifier"),
-    Channel("microwave"),
-    Channel("kimchi-fridge"),
+    Channel.named("TV"),
+    Channel.named("washing-machine"),
+    Channel.named("rice-cooker"),
+    Channel.named("water-purifier"),
+    Channel.named("microwave"),
+    Channel.named("kimchi-fridge"),
 )
 CHANNELS = (TOTAL, *APPLIANCES)
 

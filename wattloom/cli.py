@@ -4,28 +4,41 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W
+from wattloom.channels import CHANNELS, DEFAULT_TIME_ZONE, ON_THRESHOLD_W, TOTAL, Channel
 from wattloom.forecasting.load_model import HORIZONS, INPUT_COLUMNS
 from wattloom.forecasting.profiles import predict_hours, read_profiles
 from wattloom.operators.feature_table import RULES
-from wattloom.operators.listing import URL_TEMPLATE
+from wattloom.operators.listing import SKIPPED_NAME, URL_TEMPLATE
 from wattloom.operators.pages import TABLE_CLASS
-from wattloom.plans import archive, features, forecasts, weather
+from wattloom.plans import archive, features, forecasts, ingest, weather
 from wattloom.plans.features import FeatureSettings
-from wattloom.plans.incremental import FeatureStore, HourlyPowerStore
+from wattloom.plans.incremental import HOUSE_BUCKETS, FeatureStore, HourlyPowerStore
 from wattloom.plans.staging import StagingArea
 from wattloom.queries.catalog import QUERIES
 from wattloom.session import get_session
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
+from wattloom.storage import files
 from wattloom.streaming.catalog import JOB_NAMES, prepare_job
 
+
+def channel(entry: str) -> Channel:
+    """``APPLIANCE`` with the usual column names, or ``APPLIANCE:ACTIVE:REACTIVE[:FLAG]`` with one's own."""
+    appliance, *columns = entry.split(":")
+    if columns:
+        return Channel(appliance, *columns)
+    return TOTAL if appliance == TOTAL.appliance else Channel.named(appliance)
+
+
 # A command's parameters after ``data`` are its options. Those without a default here are required.
+# The parameter ``settings`` stands for all fields of ``FeatureSettings``.
+_SETTINGS = [field.name for field in fields(FeatureSettings)]
 _OPTIONS = {
     "output": {"help": "folder for the job's outputs"},
     "time_zone": {"default": DEFAULT_TIME_ZONE, "help": "wall clock of the meter times"},
@@ -33,6 +46,10 @@ _OPTIONS = {
     "houses": {"default": None, "nargs": "+", "help": "only these houses (default: all)"},
     "rules": {"default": "classic", "choices": RULES, "help": "how weather is cleaned and gaps are filled"},
     "stage": {"default": True, "action": argparse.BooleanOptionalAction, "help": "also keep the staged readings"},
+    "channels": {"default": CHANNELS, "nargs": "+", "type": channel, "help": "APPLIANCE[:ACTIVE:REACTIVE[:FLAG]] each"},
+    "saved_weather": {"default": None, "help": "clean-weather CSV to use in place of cleaning weather_raw"},
+    "house_buckets": {"default": HOUSE_BUCKETS, "type": int, "help": "parts of the store; a batch reads only its own"},
+    "skip": {"default": SKIPPED_NAME, "help": "the one file or folder name to leave out"},
     "url_template": {"default": URL_TEMPLATE, "help": "page address with {station} and {date}"},
     "table_class": {"default": TABLE_CLASS, "help": "class of the observation table"},
     "until": {"default": None, "type": datetime.fromisoformat, "help": "load arrivals before this time"},
@@ -40,6 +57,9 @@ _OPTIONS = {
     "interval": {"default": None, "help": "keep polling, e.g. '5 minutes' (default: stop when caught up)"},
     "since": {"default": None, "type": date.fromisoformat, "help": "first date that forecast-errors scores"},
     "export": {"default": None, "help": "folder for a plain Parquet snapshot of the resulting table"},
+    "weather_files": {"help": "what clean-weather wrote, or a folder with one STATION.csv for each station"},
+    "stations": {"help": "the table houses, or a data folder that holds it"},
+    "history": {"help": "the table hourly_archive, or a data folder that holds it"},
     "split": {"type": date.fromisoformat, "help": "learn before this date and predict from it on"},
     "batch": {"help": "name of this batch of samples; a name is merged only once"},
     "house": {"help": "id of the house"},
@@ -49,14 +69,31 @@ _OPTIONS = {
 }
 
 
+def scan_tree(data: DataFolder, output: str, time_zone: str) -> None:
+    """Save the readings of the meter tree at the input path, and what could not be read."""
+    save_parquet(ingest.scan_tree(data.spark, data.root, output, time_zone), f"{output}/readings.parquet")
+
+
+def list_tree(data: DataFolder, output: str, skip: str) -> None:
+    """List every file of the meter tree at the input path as usable, empty, broken or misplaced."""
+    save_parquet(ingest.list_tree(data.spark, data.root, skip), f"{output}/files.parquet")
+
+
 def stage_readings(data: DataFolder, output: str, time_zone: str) -> None:
     """Stage meter samples as one replaceable unit per house and day."""
-    StagingArea(data.spark, output, time_zone).stage(data.samples())
+    tree = data.meter_tree()
+    StagingArea(data.spark, output, time_zone).stage(data.samples(), grouped=tree is not None)
+    if tree:
+        ingest.report_unread_files(data.spark, tree, output)
 
 
 def stage_arrivals(data: DataFolder, output: str, time_zone: str, until: datetime | None) -> None:
     """Restage only the units that files have arrived for since the last such load."""
-    StagingArea(data.spark, output, time_zone).stage_arrivals(data.samples(), until)
+    area = StagingArea(data.spark, output, time_zone)
+    if tree := data.meter_tree():
+        area.stage_tree_arrivals(tree, until)
+    else:
+        area.stage_arrivals(data.samples(), until)
 
 
 def merge_hourly_power(data: DataFolder, output: str, batch: str, time_zone: str, export: str | None) -> None:
@@ -90,30 +127,32 @@ def clean_weather(data: DataFolder, output: str, rules: str) -> None:
 
 
 def hourly_features(
-    data: DataFolder,
-    output: str,
-    rules: str,
-    time_zone: str,
-    threshold: float,
-    houses: list[str] | None,
-    stage: bool,
+    data: DataFolder, output: str, settings: FeatureSettings, stage: bool, saved_weather: str | None
 ) -> None:
-    """Build the gap-filled hourly feature table from meter samples and raw weather."""
-    features.build_features(data, output, FeatureSettings(rules, time_zone, threshold, houses), stage)
+    """Build the gap-filled hourly feature table from meter samples and weather."""
+    saved = weather.load_saved_weather(data.spark, saved_weather, output) if saved_weather else None
+    features.build_features(data, output, settings, stage, saved)
 
 
-def full_rebuild(
-    data: DataFolder, output: str, rules: str, time_zone: str, threshold: float, houses: list[str] | None
+def features_from_files(
+    data: DataFolder, output: str, weather_files: str, stations: str, settings: FeatureSettings
 ) -> None:
+    """Build the feature table from the meter tree at the input path and from saved clean weather."""
+    saved = weather.load_saved_weather(data.spark, weather_files, output)
+    houses = DataFolder(data.spark, stations, strict=True).table("houses")
+    features.features_from_files(data.root, saved, houses, output, settings)
+
+
+def full_rebuild(data: DataFolder, output: str, settings: FeatureSettings) -> None:
     """Run or resume every stage from stored pages and meter samples to hourly features."""
-    features.FullRebuild(data, output, FeatureSettings(rules, time_zone, threshold, houses)).run()
+    features.FullRebuild(data, output, settings).run()
 
 
 def update_features(
-    data: DataFolder, output: str, batch: str, rules: str, time_zone: str, threshold: float, export: str | None
+    data: DataFolder, output: str, batch: str, settings: FeatureSettings, house_buckets: int, export: str | None
 ) -> None:
     """Merge a batch of samples into a stored feature table."""
-    store = FeatureStore(data.spark, output, FeatureSettings(rules, time_zone, threshold))
+    store = FeatureStore(data.spark, output, settings, house_buckets)
     store.update(batch, data.samples(), data.table("weather_raw"), data.table("houses"))
     _export(store.read(), export)
 
@@ -124,6 +163,12 @@ def refresh_features(data: DataFolder, output: str, rules: str, threshold: float
     features.save_features(refreshed, f"{output}/refreshed_features.csv")
 
 
+def extend_archive(data: DataFolder, output: str, history: str, time_zone: str) -> None:
+    """Roll new meter samples and weather into a copy of the hourly history."""
+    hours = DataFolder(data.spark, history, strict=True).table("hourly_archive")
+    archive.extend_archive(hours, data, output, time_zone)
+
+
 def patch_history(data: DataFolder, output: str) -> None:
     """Overwrite single cells of the hourly archive with their repairs."""
     archive.write_patched_history(data.hours(), data.table("hourly_patches"), output)
@@ -150,7 +195,9 @@ def forecast_from_raw(data: DataFolder, output: str, split: date, time_zone: str
 
 
 def predict_hour(data: DataFolder, house: str, hour: datetime) -> None:
-    """Print a house's expected watts in one hour. The input is the output folder of a forecast."""
+    """Print a house's expected watts in one hour. The input is the output folder of a week forecast."""
+    if files.exists(data.spark, f"{data.root}/model/correction"):
+        raise SystemExit("This model needs a house's latest hours. Fit one with --horizon week.")
     profile = read_profiles(data.spark, f"{data.root}/model").where(F.col("house") == house)
     prediction = predict_hours(profile, hour, 1).first()
     if prediction is None:
@@ -183,6 +230,8 @@ def _export(table: DataFrame, path: str | None) -> None:
 
 
 _COMMANDS: Sequence[Callable[..., None]] = (
+    scan_tree,
+    list_tree,
     stage_readings,
     stage_arrivals,
     merge_hourly_power,
@@ -191,9 +240,11 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     merge_pages,
     clean_weather,
     hourly_features,
+    features_from_files,
     full_rebuild,
     update_features,
     refresh_features,
+    extend_archive,
     patch_history,
     export_houses,
     forecast,
@@ -213,9 +264,10 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)
         subcommand.add_argument("--input", required=True, help="data folder, or the job's only input table")
-        for option in list(inspect.signature(command).parameters)[1:]:
-            details = _OPTIONS[option]
-            subcommand.add_argument(f"--{option.replace('_', '-')}", required="default" not in details, **details)
+        for parameter in list(inspect.signature(command).parameters)[1:]:
+            for option in _SETTINGS if parameter == "settings" else [parameter]:
+                details = _OPTIONS[option]
+                subcommand.add_argument(f"--{option.replace('_', '-')}", required="default" not in details, **details)
     return parser
 
 
@@ -229,5 +281,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.info("Starting %s with %s", command.__name__, options)
     spark = get_session(f"wattloom {command.__name__}")
     data = DataFolder(spark, options.pop("input"), options.get("time_zone", DEFAULT_TIME_ZONE), strict=True)
+    if "settings" in inspect.signature(command).parameters:
+        options["settings"] = FeatureSettings(**{name: options.pop(name) for name in _SETTINGS})
     command(data, **options)
     logger.info("Finished %s", command.__name__)

@@ -5,6 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Categories are broadcast while their texts, with some overhead for each, stay within this size.
+_MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_PER_ROW = 64
+
 
 def learn_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each text column's distinct non-null values, with their ``position`` from 0 in code point order."""
@@ -18,13 +22,16 @@ def one_hot_encode(frame: DataFrame, categories: DataFrame, outputs: Mapping[str
 
     No category is dropped. A null or unknown value gives all zeros.
     """
-    sizes = categories.select(*(F.count_if(F.col("column_name") == name) for name in outputs)).first()
+    counts = (F.count_if(F.col("column_name") == name) for name in outputs)
+    total_bytes, *sizes = categories.select(F.sum(F.octet_length("category") + _BYTES_PER_ROW), *counts).first()
+    is_small = (total_bytes or 0) <= _MAX_BROADCAST_BYTES
     for (name, output), size in zip(outputs.items(), sizes):
         positions = categories.where(F.col("column_name") == name).select(
             F.col("category").alias(name), F.col("position").alias("_position")
         )
         vector = _indicators(F.col("_position"), size).alias(output)
-        frame = frame.join(positions, name, "left").select(*frame.columns, vector)
+        joined = frame.join(F.broadcast(positions) if is_small else positions, name, "left")
+        frame = joined.select(*frame.columns, vector)
     return frame
 
 

@@ -1,18 +1,19 @@
 """The hourly feature table: aligned power and weather, gaps filled, with calendar columns and flags."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from wattloom.channels import ON_THRESHOLD_W
+from wattloom.channels import CHANNELS, ON_THRESHOLD_W, Channel
 from wattloom.operators.features import with_calendar, with_on_flags
 from wattloom.operators.fill import FillRule, fill_adjacent_day, fill_nearest_day
 from wattloom.operators.resample import align_channels
-from wattloom.operators.tables import numeric_columns
+from wattloom.operators.tables import first_row, numeric_columns
 from wattloom.operators.weather import clean_weather, clean_weather_corrected
 from wattloom.operators.weather_joins import join_weather, weather_by_hour, weather_on_the_hour
-from wattloom.schemas import DERIVED_FEATURES
+from wattloom.schemas import CALENDAR
 
 
 @dataclass(frozen=True)
@@ -23,23 +24,36 @@ class Rules:
     hourly_weather: Callable[[DataFrame], DataFrame]
     fill: FillRule
 
+    def for_saved_weather(self) -> Self:
+        """The same rules for weather that others have cleaned. Of several rows for an hour, the first counts."""
+
+        def hourly_weather(weather: DataFrame) -> DataFrame:
+            return first_row(self.hourly_weather(weather), ["station", "ts"], ["seq"])
+
+        return replace(self, hourly_weather=hourly_weather)
+
 
 CLASSIC = Rules(clean_weather, weather_on_the_hour, fill_adjacent_day)
 CORRECTED = Rules(clean_weather_corrected, weather_by_hour, fill_nearest_day)
 RULES = {"classic": CLASSIC, "corrected": CORRECTED}
 
 
-def power_and_weather(readings: DataFrame, weather: DataFrame, houses: DataFrame, rules: Rules) -> DataFrame:
+def power_and_weather(
+    readings: DataFrame, weather: DataFrame, houses: DataFrame, rules: Rules, channels: Sequence[Channel] = CHANNELS
+) -> DataFrame:
     """Each house's aligned hourly power with its station's clean weather. Nothing is filled yet."""
-    return join_weather(align_channels(readings), houses, rules.hourly_weather(weather)).drop("station")
+    return join_weather(align_channels(readings, channels), houses, rules.hourly_weather(weather)).drop("station")
 
 
 def finish_features(
-    hours: DataFrame, fill: FillRule = fill_adjacent_day, threshold: float = ON_THRESHOLD_W
+    hours: DataFrame,
+    fill: FillRule = fill_adjacent_day,
+    threshold: float = ON_THRESHOLD_W,
+    channels: Sequence[Channel] = CHANNELS,
 ) -> DataFrame:
     """Fill whichever numeric columns the table has, then derive calendar columns and flags."""
-    measured = numeric_columns(hours, exclude=["house", *DERIVED_FEATURES.names])
-    return with_on_flags(with_calendar(fill(hours, measured)), threshold)
+    measured = numeric_columns(hours, exclude=["house", *CALENDAR.names, *(channel.flag for channel in channels)])
+    return with_on_flags(with_calendar(fill(hours, measured)), threshold, channels)
 
 
 def feature_table(
@@ -48,6 +62,8 @@ def feature_table(
     houses: DataFrame,
     rules: Rules = CLASSIC,
     threshold: float = ON_THRESHOLD_W,
+    channels: Sequence[Channel] = CHANNELS,
 ) -> DataFrame:
     """One row per house and hour of its whole-house meter's span, from readings and clean weather."""
-    return finish_features(power_and_weather(readings, weather, houses, rules), rules.fill, threshold)
+    hours = power_and_weather(readings, weather, houses, rules, channels)
+    return finish_features(hours, rules.fill, threshold, channels)

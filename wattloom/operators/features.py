@@ -24,8 +24,8 @@ def on_flag(power: Column, threshold: float = ON_THRESHOLD_W) -> Column:
 def with_on_flags(
     hours: DataFrame, threshold: float = ON_THRESHOLD_W, appliances: Sequence[Channel] = APPLIANCES
 ) -> DataFrame:
-    """Add, or compute anew, the flag of each appliance whose power the table has. ``total`` gets none."""
-    flagged = (c for c in appliances if c != TOTAL and c.active in hours.columns)
+    """Add, or compute anew, the flag of each appliance that has one and whose power is in the table."""
+    flagged = (c for c in appliances if c.flag and c.active in hours.columns)
     return hours.withColumns({c.flag: on_flag(F.col(c.active), threshold) for c in flagged})
 
 

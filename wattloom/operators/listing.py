@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.file_names import names_appliance
 from wattloom.functions.times import format_date_key, parse_date_key
 from wattloom.operators.weather_joins import only_with_station, with_station
 
 URL_TEMPLATE = "https://weather.example/history/daily/{station}/date/{date}"
-
-_FINDER_FILE = ".DS_Store"
+SKIPPED_NAME = ".DS_Store"
 
 
 def tree_files(listing: DataFrame) -> DataFrame:
     """The files that lie directly in a day folder, with their ``house``, ``date_key`` and ``file_name``."""
     segments = _segments()
-    return listing.where((F.size(segments) == 3) & ~F.array_contains(segments, _FINDER_FILE)).withColumns(
+    return listing.where((F.size(segments) == 3) & ~F.array_contains(segments, SKIPPED_NAME)).withColumns(
         {"house": F.get(segments, 0), "date_key": F.get(segments, 1), "file_name": F.get(segments, 2)}
     )
 
@@ -36,6 +36,39 @@ def catalogue(listing: DataFrame) -> DataFrame:
     )
 
 
+def without_name(listing: DataFrame, name: str = SKIPPED_NAME) -> DataFrame:
+    """The files of which no path segment is exactly that name."""
+    return listing.where(~F.array_contains(_segments(), name))
+
+
+def with_file_status(inspected: DataFrame) -> DataFrame:
+    """Add each file's ``depth`` and ``status``. Its ``records`` must be null unless it is a whole Parquet file."""
+    depth = F.size(_segments())
+    status = (
+        F.when(F.col("size_bytes") == 0, "empty")
+        .when(F.col("records").isNull(), "unreadable")
+        .when(depth != 3, "misplaced")
+        .when(~names_appliance(F.substring_index("file_path", "/", -1)), "unnamed")
+        .otherwise("usable")
+    )
+    return inspected.withColumns({"depth": depth, "status": status})
+
+
+def number_files(inspected: DataFrame) -> DataFrame:
+    """The report on files with a status, in which ``file_no`` numbers those of each folder by name."""
+    folder = Window.partitionBy(F.slice(_segments(), 1, F.col("depth") - 1)).orderBy("file_path")
+    file_no = F.row_number().over(folder).alias("file_no")
+    return inspected.select("file_path", "depth", file_no, "size_bytes", "status", "records")
+
+
+def unread_files(inspected: DataFrame) -> DataFrame:
+    """Of files with a status, those from which no samples are taken, each with the ``reason``."""
+    reason = F.when(F.array_contains(_segments(), SKIPPED_NAME), "skipped").when(
+        ~F.col("status").isin("usable", "unnamed"), F.col("status")
+    )
+    return inspected.select("file_path", "size_bytes", reason.alias("reason")).dropna(subset="reason")
+
+
 def day_folders(listing: DataFrame) -> DataFrame:
     """Every second-level folder that holds anything; its ``date`` is null if its name is none."""
     segments = _segments()

@@ -13,6 +13,8 @@ from wattloom.operators.tables import nan_to_null
 SERIES = ("house", "appliance")
 POWERS = ("active_power", "reactive_power")
 
+_UNTIMED, _UNNAMED = "no valid time", "no appliance in file name"
+
 
 def with_local_time(samples: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Keep the samples that have a time, and add it as ``ts`` on the zone's wall clock."""
@@ -36,13 +38,24 @@ def to_readings(
     return with_appliance(with_local_time(nan_to_null(samples), time_zone), renamed)
 
 
+def label_samples(samples: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """All samples in one pass, with ``ts`` and ``appliance`` where they have them, and else with the ``reason``."""
+    return nan_to_null(samples).withColumns(
+        {
+            "ts": F.when(_has_time(), local_time(F.col("timestamp_ms"), time_zone)),
+            "appliance": F.when(_has_appliance(), appliance_name(F.col("file_name"))),
+            "reason": F.when(~_has_time(), _UNTIMED).when(~_has_appliance(), _UNNAMED),
+        }
+    )
+
+
 def rejected_samples(samples: DataFrame) -> DataFrame:
     """The samples that ``to_readings`` leaves out, each with the ``reason``.
 
     Each fault has its own filter, by which the scan can skip the files and row groups that are free of it.
     """
-    untimed = samples.where(~_has_time()).withColumn("reason", F.lit("no valid time"))
-    unnamed = samples.where(_has_time() & ~_has_appliance()).withColumn("reason", F.lit("no appliance in file name"))
+    untimed = samples.where(~_has_time()).withColumn("reason", F.lit(_UNTIMED))
+    unnamed = samples.where(_has_time() & ~_has_appliance()).withColumn("reason", F.lit(_UNNAMED))
     return untimed.unionByName(unnamed)
 
 

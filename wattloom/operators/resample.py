@@ -84,23 +84,23 @@ def resample_by_zone(readings: DataFrame, time_zones: Sequence[str]) -> DataFram
 
 
 def align_channels(
-    readings: DataFrame, channels: Sequence[Channel] = CHANNELS, anchor: Channel = TOTAL
+    readings: DataFrame, channels: Sequence[Channel] = CHANNELS, anchor: str = TOTAL.appliance
 ) -> DataFrame:
     """The channels' hourly means side by side, for every hour that a house's ``anchor`` channel spans.
 
     Houses without that channel give no rows. The input may also be hourly means already.
     """
-    appliance = F.col("appliance")
-    position = F.coalesce(*(F.when(appliance == c.appliance, number) for number, c in enumerate(channels)))
+    appliances = [channel.appliance for channel in channels]
+    position = F.coalesce(*(F.when(F.col("appliance") == name, number) for number, name in enumerate(appliances)))
     means = (
-        F.expr(f"avg({measure}) FILTER (WHERE _channel = {number}) AS {quoted(name)}")
-        for number, channel in enumerate(channels)
+        F.expr(f"avg({measure}) FILTER (WHERE _channel = {appliances.index(channel.appliance)}) AS {quoted(name)}")
+        for channel in channels
         for measure, name in zip(POWERS, (channel.active, channel.reactive))
     )
     hours = (
         readings.withColumn("_channel", position)
         .groupBy("house", period_start())
-        .agg(F.bool_or(F.col("_channel") == channels.index(anchor)).alias("_anchored"), *means)
+        .agg(F.bool_or(F.col("_channel") == appliances.index(anchor)).alias("_anchored"), *means)
     )
     house = Window.partitionBy("house").orderBy("ts")
     all_hours = house.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

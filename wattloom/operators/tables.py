@@ -69,6 +69,20 @@ def union_by_name(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of two tables that are unique on ``keys``. A cell takes the new value unless that is null.
+
+    ``in_old`` and ``in_new`` tell which of the tables has the row.
+    """
+    values = [name for name in old.columns if name not in keys]
+    before, after = (
+        side.select(*keys, F.struct(*map(quoted, values)).alias(name)) for side, name in ((old, "old"), (new, "new"))
+    )
+    cells = (F.coalesce(F.col("new")[name], F.col("old")[name]).alias(name) for name in values)
+    sides = (F.col(name).isNotNull().alias(f"in_{name}") for name in ("old", "new"))
+    return before.join(after, list(keys), "full").select(*keys, *cells, *sides)
+
+
 def top_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import HOUR, hour_number, hour_start
+from wattloom.functions.columns import quoted
+from wattloom.functions.times import HOUR, HOURS_PER_DAY, hour_number, hour_start
 from wattloom.operators.tables import first_row
 from wattloom.schemas import WEATHER_COLUMNS
 
@@ -40,7 +41,7 @@ def join_weather(
 ) -> DataFrame:
     """Add ``station`` and its weather at exactly ``ts``. A time that the weather repeats gives as many rows."""
     joined = with_station(hours, houses).join(weather.select("station", "ts", *columns), ["station", "ts"], "left")
-    return joined.select(*hours.columns, "station", *columns)
+    return joined.select(*map(quoted, hours.columns), "station", *columns)
 
 
 def join_latest_weather(
@@ -53,7 +54,8 @@ def join_latest_weather(
     """Add ``station`` and its latest weather at or before ``ts``, unless that is older than ``max_age``.
 
     Each observation is listed under the few clock hours in which it is the latest. The readings then
-    need one equi-join and are never sorted by time.
+    need one equi-join and are never sorted by time. They find their station by house and hour of day, so
+    that a dense meter is not shuffled to one task.
     """
     observed_at, superseded_at, ts = F.col("observed_at"), F.col("_superseded_at"), F.col("ts")
     expires_at = observed_at + F.lit(max_age)
@@ -70,5 +72,8 @@ def join_latest_weather(
         & ts.between(observed_at, expires_at)
         & (superseded_at.isNull() | (ts < superseded_at))
     )
-    joined = with_station(readings, houses).join(served, is_latest, "left")
+    slices = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("_slice")
+    sliced = readings.withColumn("_slice", F.hour(ts))
+    located = sliced.join(houses.select("house", "station", slices), ["house", "_slice"], "left")
+    joined = located.join(served, is_latest, "left")
     return joined.select(*readings.columns, "station", "observed_at", *columns)

@@ -1,22 +1,57 @@
-"""Jobs on the stored hourly history: export, repair and encoding."""
+"""Jobs on the stored hourly history: extension, export, repair and encoding."""
 
 from datetime import date
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.channels import DEFAULT_TIME_ZONE
+from wattloom.concurrency import run_together
 from wattloom.functions.times import wall_clock
 from wattloom.operators.encoding import learn_categories, one_hot_encode
+from wattloom.operators.feature_table import CORRECTED, power_and_weather
 from wattloom.operators.patches import apply_patches, rejected_patches
-from wattloom.operators.tables import sort_by_time
-from wattloom.schemas import INT, POWER_COLUMNS, TEXT, WEATHER_CATEGORIES, struct
+from wattloom.operators.readings import to_readings
+from wattloom.operators.tables import distinct_hours, overlay, sort_by_time
+from wattloom.plans.ingest import quarantine_meter_input
+from wattloom.plans.weather import quarantine_observations
+from wattloom.schemas import HOURLY_ARCHIVE, INT, POWER_COLUMNS, TEXT, WEATHER_CATEGORIES, struct
 from wattloom.sources.csv_files import csv_writer, read_saved_csv
 from wattloom.sources.parquet_files import read_parquet, save_parquet
+from wattloom.sources.tables import DataFolder
+from wattloom.storage import files
+from wattloom.storage.workspace import materialize
 
 _CATEGORIES = struct(column_name=TEXT, category=TEXT, position=INT)
 _VECTORS = {name: name.replace("_cat", "_vec") for name in WEATHER_CATEGORIES}
 
 
+def extend_archive(history: DataFrame, data: DataFolder, output: str, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """Save the history with a data folder's samples and corrected weather rolled in, as ``hourly_archive``.
+
+    A cell takes its new value unless that is null; nothing is filled. Returns the saved rows with their
+    ``origin``: ``archived``, ``new`` or ``both``. The history itself is never written to, so a stop loses nothing.
+    """
+    spark, path = data.spark, f"{output}/hourly_archive.parquet"
+    target = urlsplit(files.address(spark, path))
+    for source in map(urlsplit, history.inputFiles()):
+        if source.netloc == target.netloc and f"{source.path}/".startswith(f"{target.path}/"):
+            raise ValueError(f"The history would be overwritten while it is read. Choose another output than {output}.")
+    raw_weather, readings = data.table("weather_raw"), to_readings(data.samples(), time_zone)
+    new = power_and_weather(readings, CORRECTED.clean_weather(raw_weather), data.table("houses"), CORRECTED)
+    origin = F.when(~F.col("in_new"), "archived").when(~F.col("in_old"), "new").otherwise("both")
+    rows = overlay(distinct_hours(history), new, ["house", "ts"]).select(*HOURLY_ARCHIVE.names, origin.alias("origin"))
+    merged, *_ = run_together(
+        spark,
+        lambda: materialize(rows, "extended-history"),
+        lambda: quarantine_meter_input(data, output),
+        lambda: quarantine_observations(raw_weather, output),
+    )
+    save_parquet(merged.drop("origin"), path)
+    return merged
+
+
 def export_houses(hours: DataFrame, output: str) -> DataFrame:
     """Replace the export by one time-ordered CSV file per house, and return the rows read back from it."""
     path = f"{output}/house_history.csv"

@@ -1,24 +1,27 @@
 """The jobs that build the hourly feature table."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W
+from wattloom.channels import CHANNELS, DEFAULT_TIME_ZONE, ON_THRESHOLD_W, Channel
 from wattloom.concurrency import run_together
 from wattloom.operators.coverage import gap_report
-from wattloom.operators.feature_table import RULES, feature_table, finish_features
-from wattloom.operators.readings import rejected_samples, to_readings
+from wattloom.operators.feature_table import RULES, Rules, feature_table, finish_features
+from wattloom.operators.readings import to_readings
 from wattloom.operators.tables import distinct_hours
 from wattloom.operators.weather import to_observations
+from wattloom.plans.ingest import quarantine_meter_input, scan_tree
+from wattloom.plans.staging import StagingArea
 from wattloom.plans.weather import quarantine_observations, write_clean_weather, write_observations
-from wattloom.schemas import CLEAN_WEATHER, HOURLY_FEATURES, TEXT, TIME, WEATHER_RAW, require_schema, struct
+from wattloom.schemas import CLEAN_WEATHER, TEXT, TIME, WEATHER_RAW, feature_schema, require_schema, struct
 from wattloom.sources.csv_files import read_csv, read_saved_csv, save_csv
-from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
-from wattloom.storage import reading_store
 from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.settings import pin_settings
 
@@ -27,40 +30,72 @@ _LOGGER = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """What a feature table depends on besides its inputs. ``rules`` is ``classic`` or ``corrected``."""
+    """What a feature table depends on besides its inputs. ``rules`` is ``classic`` or ``corrected``.
+
+    ``channels`` maps appliances to their columns. A map that ``feature_schema`` refuses is an error at once.
+    """
 
     rules: str = "classic"
     time_zone: str = DEFAULT_TIME_ZONE
     threshold: float = ON_THRESHOLD_W
     houses: list[str] | None = None
+    channels: Sequence[Channel] = CHANNELS
+
+    def __post_init__(self) -> None:
+        feature_schema(self.channels)
+
+    def of_houses(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen houses."""
+        return rows if self.houses is None else rows.where(F.col("house").isin(self.houses))
 
 
 def build_features(
-    data: DataFolder, output: str, settings: FeatureSettings = FeatureSettings(), stage: bool = True
+    data: DataFolder,
+    output: str,
+    settings: FeatureSettings = FeatureSettings(),
+    stage: bool = True,
+    saved_weather: DataFrame | None = None,
 ) -> DataFrame:
-    """The main job: meter samples and raw weather to a saved, gap-filled hourly table of every house.
+    """The main job: meter samples and weather to a saved, gap-filled hourly table of every house.
 
-    Unusable samples and observations are quarantined. The readings are staged by house and day on the
-    way, unless ``stage`` is turned off, which saves the only shuffle of raw samples.
+    The raw weather is cleaned, unless ``saved_weather`` gives it clean. Unusable files, samples and observations
+    are quarantined. Meanwhile the samples are staged by house and day, unless ``stage`` is turned off.
     """
-    rules = RULES[settings.rules]
-    samples, raw_weather = data.samples(settings.houses), data.table("weather_raw")
+    rules, samples = RULES[settings.rules], data.samples(settings.houses)
+    side_jobs = [lambda: quarantine_meter_input(data, output, settings.houses)]
+    if stage:
+        side_jobs.append(lambda: _stage(data, output, settings))
+    if saved_weather is None:
+        weather = rules.clean_weather(data.table("weather_raw"))
+        side_jobs.append(lambda: quarantine_observations(data.table("weather_raw"), output))
+    else:
+        weather, rules = saved_weather, rules.for_saved_weather()
 
     def write_features() -> DataFrame:
         readings = to_readings(samples, settings.time_zone)
-        if stage:
-            reading_store.replace_all_units(readings, f"{output}/readings")
-            readings = reading_store.read_units(data.spark, f"{output}/readings")
-        weather = rules.clean_weather(raw_weather)
-        features = feature_table(readings, weather, data.table("houses"), rules, settings.threshold)
-        return save_features(features, f"{output}/features.csv")
+        return _write_features(readings, weather, data.table("houses"), output, settings, rules)
+
+    return run_together(data.spark, write_features, *side_jobs)[0]
+
+
+def features_from_files(
+    tree: str, saved_weather: DataFrame, houses: DataFrame, output: str, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
+    """The main job on a meter tree at any path and on weather that is clean already."""
+    readings = scan_tree(houses.sparkSession, tree, output, settings.time_zone, settings.houses)
+    return _write_features(readings, saved_weather, houses, output, settings, RULES[settings.rules].for_saved_weather())
+
+
+def _write_features(
+    readings: DataFrame, weather: DataFrame, houses: DataFrame, output: str, settings: FeatureSettings, rules: Rules
+) -> DataFrame:
+    features = feature_table(readings, weather, houses, rules, settings.threshold, settings.channels)
+    return save_features(features, f"{output}/features.csv")
 
-    def quarantine() -> None:
-        _quarantine_samples(samples, output)
-        quarantine_observations(raw_weather, output)
 
-    saved, _ = run_together(data.spark, write_features, quarantine)
-    return saved
+def _stage(data: DataFolder, output: str, settings: FeatureSettings) -> None:
+    area = StagingArea(data.spark, output, settings.time_zone)
+    area.stage(data.samples(settings.houses), grouped=data.meter_tree() is not None)
 
 
 def refresh_features(saved: DataFrame, rules: str = "classic", threshold: float = ON_THRESHOLD_W) -> DataFrame:
@@ -88,24 +123,28 @@ class FullRebuild:
         self._output = output
         self._settings = settings
         self._log = CommitLog(data.spark, f"{output}/progress")
+        self._log_lock = Lock()
 
     def run(self) -> DataFrame:
         """Run the stages that are not finished yet, and return the saved features."""
         pin_settings(self._spark, self._output, **asdict(self._settings))
-        stages = {
-            "observations": self._write_observations,
-            "weather": self._write_weather,
-            "readings": self._write_readings,
-            "features": self._write_features,
-        }
+        run_together(
+            self._spark,
+            lambda: self._finish(observations=self._write_observations, weather=self._write_weather),
+            lambda: self._finish(readings=self._write_readings),
+        )
+        self._finish(features=self._write_features)
+        return read_saved_csv(self._spark, f"{self._output}/features.csv", feature_schema(self._settings.channels))
+
+    def _finish(self, **stages: Callable[[], None]) -> None:
         for name, write in stages.items():
-            if name in self._log.batches():
-                _LOGGER.info("Skipping the finished stage %s", name)
-                continue
-            _LOGGER.info("Starting the stage %s", name)
-            write()
-            self._log.commit(name, {})
-        return read_saved_csv(self._spark, f"{self._output}/features.csv", HOURLY_FEATURES)
+            with self._log_lock:
+                is_finished = name in self._log
+            _LOGGER.info("Skipping the finished stage %s" if is_finished else "Starting the stage %s", name)
+            if not is_finished:
+                write()
+                with self._log_lock:
+                    self._log.commit(name, {})
 
     def _write_observations(self) -> None:
         """Stage 1: each day's current page to raw observations."""
@@ -121,32 +160,22 @@ class FullRebuild:
         )
 
     def _write_readings(self) -> None:
-        """Stage 3: meter samples to staged readings."""
+        """Stage 3, beside the first two: meter samples to staged readings."""
         self._data.checked_table("meter_samples")
-        samples = self._data.samples(self._settings.houses)
-        readings = to_readings(samples, self._settings.time_zone)
         run_together(
             self._spark,
-            lambda: reading_store.replace_all_units(readings, f"{self._output}/readings"),
-            lambda: _quarantine_samples(samples, self._output),
+            lambda: _stage(self._data, self._output, self._settings),
+            lambda: quarantine_meter_input(self._data, self._output, self._settings.houses),
         )
 
     def _write_features(self) -> None:
         """Stage 4: staged readings and clean weather to the feature table."""
-        features = feature_table(
-            reading_store.read_checked_units(self._spark, f"{self._output}/readings"),
-            self._checked_csv("clean_weather", CLEAN_WEATHER),
-            self._data.checked_table("houses"),
-            RULES[self._settings.rules],
-            self._settings.threshold,
-        )
-        save_features(features, f"{self._output}/features.csv")
+        settings = self._settings
+        readings = settings.of_houses(StagingArea(self._spark, self._output, settings.time_zone).readings(checked=True))
+        weather, houses = self._checked_csv("clean_weather", CLEAN_WEATHER), self._data.checked_table("houses")
+        _write_features(readings, weather, houses, self._output, settings, RULES[settings.rules])
 
     def _checked_csv(self, name: str, schema: StructType) -> DataFrame:
         table = read_csv(self._spark, f"{self._output}/{name}.csv", schema)
         require_schema(table.schema, schema, name)
         return table
-
-
-def _quarantine_samples(samples: DataFrame, output: str) -> None:
-    save_parquet(rejected_samples(samples), f"{output}/rejected_samples.parquet")

@@ -29,7 +29,7 @@ _PENALTIES = (0.01, 0.1)
 
 def forecast(hours: DataFrame, features: Mapping[str, str], split: date, output: str) -> DataFrame:
     """Fit and save a model with a horizon's features, then predict the later rows from the saved model."""
-    path = f"{output}/model"
+    hours, path = materialize(hours, "forecast-hours"), f"{output}/model"
     LoadModel.fit(_before(hours, split), features, path).save(path)
     return _beside_actual(LoadModel.load(hours.sparkSession, path).predict(hours, split), "predicted")
 

@@ -1,53 +1,61 @@
 """Stored hourly tables that take in late samples without reading the earlier ones again."""
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
+from wattloom.functions.columns import quoted
 from wattloom.functions.times import week_start
 from wattloom.operators.feature_table import RULES, feature_table
 from wattloom.operators.readings import SERIES, to_readings
 from wattloom.operators.resample import HOURLY_SUMS, add_up, hourly_sums, sums_to_means
+from wattloom.operators.tables import first_row
 from wattloom.plans.features import FeatureSettings
-from wattloom.schemas import DOUBLE, HOURLY_FEATURES, TEXT, struct, types_of
-from wattloom.storage.layered_table import LayeredTable
+from wattloom.schemas import DOUBLE, LONG, TEXT, feature_schema, struct, types_of
 from wattloom.storage.partitioned_table import PartitionedTable
 from wattloom.storage.settings import pin_settings
 from wattloom.storage.workspace import materialize
 
 # Numbers closer than this count as equal, since a mean depends on the order of its terms.
 TOLERANCE = 1e-6
+HOUSE_BUCKETS = 32
 
 _ROW = ["house", "ts"]
 
 
 class HourlyPowerStore:
-    """Hourly power per channel, kept as sums and counts by date, so a batch rewrites only its own dates."""
+    """Hourly power per channel, kept as sums and counts, so a batch only has to append its own."""
 
     def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
-        self._table = PartitionedTable(spark, root, HOURLY_SUMS, F.to_date("ts"))
+        self._table = PartitionedTable(spark, root, HOURLY_SUMS, F.to_date("ts"), add_up)
         self._root = root
         self._time_zone = time_zone
 
     def merge(self, batch: str, samples: DataFrame) -> None:
         """Insert a batch's new hours and add to its known ones. A batch of that name counts only once."""
-        self._table.merge(batch, hourly_sums(self._readings(samples)), add_up)
+        self._table.merge(batch, hourly_sums(self._readings(samples)))
 
-    def merge_weeks(self, samples: DataFrame) -> None:
+    def merge_weeks(self, samples: DataFrame, until: date | None = None) -> None:
         """Merge one batch per calendar week of arrival, oldest first, from a single scan of the samples.
 
-        A week is merged once, so it should be offered only after it has ended.
+        With ``until``, only the weeks that ended before that day are merged. A merged week cannot change, so
+        offering it with another number of readings is an error. Give those that it lacks to ``merge``.
         """
         readings = self._readings(samples).withColumn("week", week_start(F.col("arrived_at")))
-        sums = materialize(hourly_sums(readings, ["week", *SERIES]), "weekly-sums", partition_by=["week"])
-        for week in sorted(row.week for row in sums.select("week").distinct().collect()):
-            self._table.merge(f"week-{week}", sums.where(F.col("week") == week).drop("week"), add_up)
+        ended = readings if until is None else readings.where(F.col("week") < week_start(F.lit(until)))
+        sums = materialize(hourly_sums(ended, ["week", *SERIES]), "weekly-sums", partition_by=["week"])
+        for week, count in sorted(sums.groupBy("week").sum("readings").collect()):
+            merged = (self._table.log.state_after(f"week-{week}") or {}).get("readings", count)
+            if merged != count:
+                raise ValueError(f"The week of {week} was merged with {merged} readings and now has {count}.")
+            self._table.merge(f"week-{week}", sums.where(F.col("week") == week), readings=count)
 
     def batches(self) -> list[str]:
         """The names of the merged batches, oldest first."""
-        return self._table.batches()
+        return self._table.log.batches()
 
     def read(self) -> DataFrame:
         """Every channel and hour with readings: their number, their means and the batches that had any."""
@@ -65,48 +73,66 @@ class FeatureStore:
     A late sample can change filled values on any day of its house. So the houses of a batch are
     recomputed from their stored hourly power, and the rows that differ are committed together.
     No other house is computed or written, so newer weather reaches a house with its next samples.
-    """
 
-    _SCHEMA = struct(**types_of(HOURLY_FEATURES), action=TEXT, batch=TEXT)
+    Power and features lie in ``house_buckets`` by a hash of the house, and a batch reads only its own.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, settings: FeatureSettings = FeatureSettings()):
-        self._power = HourlyPowerStore(spark, f"{root}/power", settings.time_zone)
-        self._features = LayeredTable(spark, f"{root}/features", self._SCHEMA, _ROW)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: FeatureSettings = FeatureSettings(),
+        house_buckets: int = HOUSE_BUCKETS,
+    ):
+        bucket = F.pmod(F.xxhash64("house"), F.lit(house_buckets))
+        schema = struct(**types_of(feature_schema(settings.channels)), action=TEXT, _version=LONG)
+        self._power = PartitionedTable(spark, f"{root}/power", HOURLY_SUMS, bucket, add_up)
+        self._features = PartitionedTable(spark, f"{root}/features", schema, bucket, _newest_versions)
         self._root = root
         self._settings = settings
+        self._house_buckets = house_buckets
 
     def update(self, batch: str, samples: DataFrame, raw_weather: DataFrame, houses: DataFrame) -> None:
         """Take in a batch of new samples. Repeating it, also after a stop, counts it once."""
-        pin_settings(samples.sparkSession, self._root, **asdict(self._settings))
-        if self._settings.houses is not None:
-            samples = samples.where(F.col("house").isin(self._settings.houses))
-        self._power.merge(batch, samples)
-        rules = RULES[self._settings.rules]
-        touched = samples.select("house").distinct()
-        power = self._power.read().join(touched, "house", "left_semi")
-        fresh = feature_table(power, rules.clean_weather(raw_weather), houses, rules, self._settings.threshold)
-        stored = self._features.read().join(touched, "house", "left_semi")
-        self._features.put(_differences(fresh, stored).withColumn("batch", F.lit(batch)), batch)
+        settings, rules = self._settings, RULES[self._settings.rules]
+        pin_settings(samples.sparkSession, self._root, **asdict(settings), house_buckets=self._house_buckets)
+        if batch in self._features.log:
+            return
+        sums = materialize(hourly_sums(to_readings(settings.of_houses(samples), settings.time_zone)), "batch-sums")
+        self._power.merge(batch, sums)
+
+        buckets, touched = self._power.changed_by(batch), sums.select("house").distinct()
+        power, stored, houses = (
+            rows.join(touched, "house", "left_semi")
+            for rows in (sums_to_means(self._power.read(buckets)), self._features.read(buckets), houses)
+        )
+        weather = rules.clean_weather(raw_weather.join(houses.select("station").distinct(), "station", "left_semi"))
+        fresh = feature_table(power, weather, houses, rules, settings.threshold, settings.channels)
+        self._features.merge(batch, _differences(fresh, stored).withColumn("_version", F.lit(len(self._features.log))))
 
     def read(self) -> DataFrame:
         """The table, each row marked ``inserted``, ``updated`` or ``unchanged`` by the latest batch."""
-        by_latest = F.col("batch").isin(self._features.batches()[-1:])
+        by_latest = F.col("_version") == len(self._features.log) - 1
         action = F.when(by_latest, F.col("action")).otherwise("unchanged")
-        return self._features.read().withColumn("action", action).drop("batch")
+        return self._features.read().withColumn("action", action).drop("_version")
+
+
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    return first_row(rows, _ROW, [F.desc("_version")])
 
 
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The fresh rows that are not stored exactly so, each with its ``action``."""
-    values = [field for field in HOURLY_FEATURES if field.name not in _ROW]
-    same = [f"{field.name} <=> old.{field.name}" for field in values]
+    values = {quoted(field.name): field.dataType for field in fresh.schema if field.name not in _ROW}
+    same = [f"{name} <=> _old.{name}" for name in values]
     close = [
-        f"({equal} OR abs({field.name} - old.{field.name}) <= {TOLERANCE})" if field.dataType == DOUBLE else equal
-        for field, equal in zip(values, same)
+        f"({equal} OR abs({name} - _old.{name}) <= {TOLERANCE})" if kind == DOUBLE else equal
+        for (name, kind), equal in zip(values.items(), same)
     ]
-    action = F.when(F.col("old").isNull(), "inserted").when(F.expr(" AND ".join(close)), "unchanged")
-    old = stored.select(*_ROW, F.struct(*(field.name for field in values)).alias("old"))
+    action = F.when(F.col("_old").isNull(), "inserted").when(F.expr(" AND ".join(close)), "unchanged")
+    old = stored.select(*_ROW, F.struct(*values).alias("_old"))
     return (
         fresh.join(old, _ROW, "left")
         .where(f"NOT ({' AND '.join(same)})")
-        .select(*fresh.columns, action.otherwise("updated").alias("action"))
+        .select(*_ROW, *values, action.otherwise("updated").alias("action"))
     )

@@ -1,30 +1,34 @@
-"""Stage meter samples as a stored readings table with one replaceable unit per house and day.
+"""Stage meter samples as a stored table with one replaceable unit per house and day.
 
-Under its output folder the job keeps ``readings``, the quarantine ``rejected`` and the record of ``loads``.
+Every batch job stages through ``StagingArea``, so they can share an output folder. The units lie under
+``staged``; ``uploads`` and ``loads`` record which files the incremental loads have taken.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
-from wattloom.concurrency import run_together
 from wattloom.functions.times import wall_clock
-from wattloom.operators.readings import rejected_samples, to_readings
-from wattloom.operators.tables import union_by_name
-from wattloom.schemas import METER_SAMPLES, TEXT, struct, types_of
+from wattloom.operators.listing import tree_files
+from wattloom.operators.readings import label_samples
+from wattloom.schemas import LONG, METER_SAMPLES, TEXT, TIME, struct
+from wattloom.sources.meter_tree import list_meter_tree, read_meter_files
 from wattloom.storage import reading_store
 from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.storage.reading_store import UNIT
 from wattloom.storage.settings import pin_settings
+from wattloom.storage.workspace import materialize
 
-_REJECTED_SAMPLES = struct(**types_of(METER_SAMPLES), reason=TEXT)
+# One delivery of a file. Its size is in samples or bytes, and only serves to notice a change.
+_UPLOADS = struct(house=TEXT, date_key=TEXT, file_name=TEXT, arrived_at=TIME, size=LONG)
 
 
 class StagingArea:
-    """The staged readings under one folder, and the ways to load and read them.
+    """The staged samples under one folder, and the ways to load and read them.
 
     A load always rebuilds a unit from the samples and never from what is stored. It can therefore be
     repeated, or started again after a stop at any point, without losing or doubling a row.
@@ -34,72 +38,99 @@ class StagingArea:
         self._spark = spark
         self._root = root
         self._time_zone = time_zone
-        self._path = f"{root}/readings"
-        self._rejected = LayeredTable(spark, f"{root}/rejected", _REJECTED_SAMPLES, UNIT)
+        self._path = f"{root}/staged"
+        self._uploads = LayeredTable(spark, f"{root}/uploads", _UPLOADS, UNIT)
         self._loads = CommitLog(spark, f"{root}/loads")
 
-    def stage(self, samples: DataFrame) -> None:
-        """Replace the units that the samples belong to, and quarantine those that are no readings."""
-        pin_settings(self._spark, self._root, time_zone=self._time_zone)
-        # A row without a reason stands for each unit, so that a mended unit's old rejects are replaced too.
-        rejected = union_by_name(rejected_samples(samples), samples.select(*UNIT).distinct())
-        run_together(
-            self._spark,
-            lambda: reading_store.replace_units(to_readings(samples, self._time_zone), self._path),
-            lambda: self._rejected.put(rejected),
-        )
+    def stage(self, samples: DataFrame, grouped: bool = False) -> None:
+        """Replace the units that the samples belong to, in one scan. Those that are no readings are quarantined.
+
+        Samples that come ``grouped`` by unit, as those of a folder tree do, are not shuffled.
+        """
+        pin_settings(self._spark, f"{self._root}/loads", time_zone=self._time_zone)
+        reading_store.replace_units(label_samples(samples, self._time_zone), self._path, grouped)
 
     def stage_arrivals(self, samples: DataFrame, until: datetime | None = None) -> None:
-        """Restage the units with samples that arrived since the last such load and before ``until``.
+        """Restage the units with a file that no such load has taken yet, whenever it claims to have arrived.
 
-        ``samples`` must still hold the earlier samples of those units. By default all arrivals are taken.
-        While files are still being uploaded, choose an ``until`` before the oldest upload began.
+        ``samples`` must still hold the earlier samples of those units. Files that arrived at or after
+        ``until`` are left for a later load.
         """
-        arrived_at = F.col("arrived_at")
-        since = self.loaded_until()
-        arrived = samples if until is None else samples.where(arrived_at < wall_clock(until))
-        new = arrived if since is None else arrived.where(arrived_at >= wall_clock(since))
-        newest, first_day, last_day = new.select(F.max(arrived_at), F.min("date_key"), F.max("date_key")).first()
-        if newest is None:
-            return
-        if since is not None:
-            on_touched_days = arrived.where(F.col("date_key").between(first_day, last_day))
-            arrived = on_touched_days.join(new.select(*UNIT).distinct(), list(UNIT), "left_semi")
-        self.stage(arrived)
-        mark = (until or newest + timedelta.resolution).isoformat()
-        self._loads.commit(mark, {"loaded_until": mark})
+
+        def samples_of(units: DataFrame) -> DataFrame:
+            first_day, last_day = units.select(F.min("date_key"), F.max("date_key")).first()
+            return samples.where(F.col("date_key").between(first_day, last_day)).join(units, list(UNIT), "left_semi")
+
+        uploads = samples.groupBy(*UNIT, "file_name", "arrived_at").agg(F.count("*").alias("size"))
+        self._stage_new(uploads, samples_of, until, grouped=False)
+
+    def stage_tree_arrivals(self, tree: str, until: datetime | None = None) -> None:
+        """``stage_arrivals`` for a folder tree, which opens only the files of the units that it restages."""
+        listing = materialize(tree_files(list_meter_tree(self._spark, tree, self._time_zone)), "listing")
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def samples_of(units: DataFrame) -> DataFrame:
+            return read_meter_files(listing.join(units, list(UNIT), "left_semi").repartition(tasks, *UNIT), tree)
+
+        uploads = listing.select(*UNIT, "file_name", "modified_at", "size_bytes").toDF(*_UPLOADS.names)
+        self._stage_new(uploads, samples_of, until, grouped=True)
+
+    def _stage_new(
+        self, uploads: DataFrame, samples_of: Callable[[DataFrame], DataFrame], until: datetime | None, grouped: bool
+    ) -> None:
+        reached = self.loaded_until() or datetime.min
+        is_due = F.col("arrived_at") < wall_clock(max(until, reached)) if until else F.lit(True)
+        due = materialize(uploads.where(is_due), "uploads")
+        new = due.join(self._uploads.read(), _UPLOADS.names, "left_anti")
+        units = materialize(new.select(*UNIT).distinct(), "units")
+        if not units.isEmpty():
+            self.stage(samples_of(units).where(is_due), grouped)
+            self._uploads.put(due.join(units, list(UNIT), "left_semi"))
+        newest = due.select(F.max("arrived_at")).first()[0]
+        mark = until or (newest and newest + timedelta.resolution)
+        if mark and mark > reached:
+            self._loads.commit(mark.isoformat(), {"loaded_until": mark.isoformat()})
 
     def loaded_until(self) -> datetime | None:
-        """The time before which ``stage_arrivals`` has loaded every arrival."""
+        """The time before which the incremental loads have taken every arrival that they were shown."""
         mark = self._loads.state().get("loaded_until")
         return datetime.fromisoformat(mark) if mark else None
 
-    def readings(self) -> DataFrame:
-        """All staged readings."""
-        return reading_store.read_units(self._spark, self._path)
+    def readings(self, checked: bool = False) -> DataFrame:
+        """All staged readings. If they are ``checked``, files with other columns are an error at once."""
+        if checked:
+            reading_store.check_units(self._spark, self._path)
+        return reading_store.readings_of(reading_store.read_units(self._spark, self._path))
 
     def house(self, house: str) -> DataFrame:
-        """All staged days of one house, without reading any other."""
-        return reading_store.read_house(self._spark, self._path, house)
+        """All staged readings of one house, without reading any other."""
+        return reading_store.readings_of(reading_store.read_house(self._spark, self._path, house))
 
     def rejected(self) -> DataFrame:
         """The quarantined samples, each with its ``reason``."""
-        return self._rejected.read().where("reason IS NOT NULL")
+        staged = reading_store.read_units(self._spark, self._path)
+        return staged.where("reason IS NOT NULL").select(*METER_SAMPLES.names, "reason")
 
     def summary(self) -> DataFrame:
         """One row per unit, counted from what is stored."""
-        channels = self.readings().groupBy(*UNIT, "appliance").agg(
-            F.count("*").alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        is_reading = F.col("reason").isNull()
+        channels = (
+            reading_store.read_units(self._spark, self._path)
+            .groupBy(*UNIT, F.when(is_reading, F.col("appliance")).alias("appliance"))
+            .agg(
+                F.count_if(is_reading).alias("readings"),
+                F.count("reason").alias("rejected"),
+                F.min(F.when(is_reading, F.col("ts"))).alias("first_ts"),
+                F.max(F.when(is_reading, F.col("ts"))).alias("last_ts"),
+            )
         )
-        set_aside = self.rejected().groupBy(*UNIT).agg(F.count("*").alias("rejected"))
-        units = union_by_name(channels, set_aside).groupBy(*UNIT).agg(
+        return channels.groupBy(*UNIT).agg(
             F.sum("readings").alias("readings"),
             F.sum("rejected").alias("rejected"),
             F.count("appliance").alias("appliances"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
         )
-        return units.fillna({"readings": 0, "rejected": 0})
 
     def changes_since(self, moment: datetime) -> DataFrame:
         """Whether arrivals from that moment on ``added`` each unit, had it ``rewritten``, or ``kept`` it."""

@@ -8,9 +8,10 @@ from wattloom.operators import listing, pages, weather_lines
 from wattloom.operators.feature_table import CLASSIC, Rules
 from wattloom.operators.pages import STATION_DAY, TABLE_CLASS
 from wattloom.operators.weather import rejected_observations
-from wattloom.schemas import LONG, RAW_CELLS, TEXT, TIME, struct
-from wattloom.sources.csv_files import save_csv
+from wattloom.schemas import CLEAN_WEATHER, LONG, RAW_CELLS, TEXT, TIME, require_schema, struct
+from wattloom.sources.csv_files import csv_headers, read_csv, save_csv
 from wattloom.sources.parquet_files import save_parquet
+from wattloom.sources.weather_files import read_weather_lines
 from wattloom.storage.layered_table import LayeredTable
 from wattloom.storage.workspace import cached
 
@@ -60,6 +61,23 @@ def load_weather_lines(lines: DataFrame, output: str) -> DataFrame:
     return weather_lines.accepted_records(lines)
 
 
+def load_saved_weather(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Clean weather from CSV: what ``write_clean_weather`` saved, or one ``<station>.csv`` for each station.
+
+    Only the first kind has a column for the station. Malformed lines of the second are quarantined.
+    """
+    if "station" not in csv_headers(spark, path):
+        return saved_lines_as_weather(read_weather_lines(spark, path), output)
+    saved = read_csv(spark, path, CLEAN_WEATHER)
+    require_schema(saved.schema, CLEAN_WEATHER, path)
+    return saved
+
+
+def saved_lines_as_weather(lines: DataFrame, output: str) -> DataFrame:
+    """``load_weather_lines`` in the columns of clean weather, where a line's number is its place in the source."""
+    return load_weather_lines(lines, output).withColumnRenamed("line_no", "seq")
+
+
 class ObservationStore:
     """Stored raw observations in which a fetched page replaces its station's day wholly or not at all."""
 
@@ -78,7 +96,7 @@ class ObservationStore:
 
     def seed(self, raw: DataFrame) -> None:
         """Fill an empty store with raw observations, repeated rows once. A filled store is left alone."""
-        if not self._table.batches():
+        if self._table.is_new():
             origin = {"page_id": F.lit(None).cast(LONG), "action": F.lit("kept"), "fetched_at": F.lit(None).cast(TIME)}
             self._table.put(raw.distinct().withColumns(origin))
 

@@ -1,6 +1,6 @@
 """DuckDB subqueries that several of the statements in this package share."""
 
-from wattloom.schemas import HOURLY_ARCHIVE, NUMERIC_COLUMNS, POWER_COLUMNS
+from wattloom.schemas import DOUBLE, HOURLY_ARCHIVE, NUMERIC_COLUMNS, POWER_COLUMNS, types_of
 
 
 def without_nan(*columns: str) -> str:
@@ -53,8 +53,9 @@ def cells(hours: str, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> str:
 
 def widened(long: str, value: str, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> str:
     """The inverse of ``cells``, taking each cell's content from the expression ``value``."""
+    types = types_of(HOURLY_ARCHIVE)
     picks = ", ".join(
-        f"(max({value}) FILTER (column_name = '{name}'))::{HOURLY_ARCHIVE[name].dataType.simpleString()} AS {name}"
+        f"(max({value}) FILTER (column_name = '{name}'))::{types.get(name, DOUBLE).simpleString()} AS {name}"
         for name in columns
     )
     return f"(SELECT house, ts, {picks} FROM {long} GROUP BY house, ts)"

@@ -1,11 +1,12 @@
 """Queries that build, update, encode and export hourly features."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.channels import APPLIANCES, ON_THRESHOLD_W
+from wattloom.channels import APPLIANCES, ON_THRESHOLD_W, TOTAL, Channel
 from wattloom.functions.times import wall_clock
 from wattloom.operators import tables, weather_joins
 from wattloom.operators.features import with_calendar, with_on_flags
@@ -22,6 +23,16 @@ from wattloom.sources.csv_files import save_csv
 from wattloom.sources.tables import DataFolder
 from wattloom.storage.workspace import new_folder
 
+# A channel map that takes in both fridges, and has columns under other names than the usual ones.
+OWN_CHANNELS = (
+    TOTAL,
+    Channel("TV", "screen_w", "screen_var", "screen_on"),
+    Channel.named("fridge_1"),
+    Channel.named("fridge_2"),
+    Channel("air_cleaner", "ap_air", "rp_air"),
+    Channel.named("heater"),
+)
+
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: the saved, gap-filled hourly feature table of every house, by the classic rules."""
@@ -34,6 +45,18 @@ def hourly_features_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_features(DataFolder(spark, data_dir), new_folder(spark, "features"), settings, stage=False)
 
 
+def features_own_channels(spark: SparkSession, data_dir: str, channels: Sequence[Channel] = OWN_CHANNELS) -> DataFrame:
+    """The feature table for a caller's own appliances, under the caller's column names."""
+    settings = jobs.FeatureSettings(channels=channels)
+    return jobs.build_features(DataFolder(spark, data_dir), new_folder(spark, "features"), settings, stage=False)
+
+
+def extend_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved hourly history after the new samples and weather were rolled into it, with each row's origin."""
+    data = DataFolder(spark, data_dir)
+    return archive.extend_archive(data.table("hourly_archive"), data, new_folder(spark, "history"))
+
+
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table from stored pages and meter samples, with every stage's output kept."""
     return jobs.FullRebuild(DataFolder(spark, data_dir), new_folder(spark, "rebuild")).run()

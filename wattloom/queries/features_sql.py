@@ -1,35 +1,45 @@
 """The results of the feature queries, stated in DuckDB SQL."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from wattloom.channels import APPLIANCES
+from wattloom.channels import APPLIANCES, CHANNELS, Channel
 from wattloom.queries.common_sql import HOURS, READINGS, cells, widened
+from wattloom.queries.features import OWN_CHANNELS
 from wattloom.queries.gaps_sql import adjacent_day, nearest_day
 from wattloom.queries.meters_sql import aligned
 from wattloom.queries.weather_sql import CURRENT_OBSERVATIONS, classic_weather, corrected_weather
-from wattloom.schemas import HOURLY_ARCHIVE, NUMERIC_COLUMNS, POWER_COLUMNS, WEATHER_COLUMNS
+from wattloom.schemas import HOURLY_ARCHIVE, NUMERIC_COLUMNS, POWER_COLUMNS, WEATHER_COLUMNS, WEATHER_MEASURES
 
 _CALENDAR = "ts::DATE AS date, month(ts) AS month, day(ts) AS day, hour(ts) AS hour"
-_FLAGS = ", ".join(f"coalesce({c.active} > 15, false)::INT AS {c.flag}" for c in APPLIANCES)
 _ROW_NO = "row_number() OVER (PARTITION BY house ORDER BY ts) - 1 AS row_no"
+_WEATHER_BY_HOUR = f"(SELECT * REPLACE (date_trunc('hour', ts) AS ts) FROM {corrected_weather()})"
 
 
-def _finished(hours: str, fill: Callable[[str], str]) -> str:
+def _flags(channels: Sequence[Channel] = CHANNELS) -> str:
+    return ", ".join(f"coalesce({c.active} > 15, false)::INT AS {c.flag}" for c in channels if c.flag)
+
+
+def _finished(hours: str, fill: Callable[[str], str], channels: Sequence[Channel] = CHANNELS) -> str:
+    powers = [name for channel in channels for name in (channel.active, channel.reactive)]
+    numeric = (*powers, *WEATHER_MEASURES)
     return f"""(
         WITH unfilled AS {hours}
-        SELECT {", ".join(HOURLY_ARCHIVE.names)}, {_CALENDAR}, {_FLAGS}
-        FROM {widened(fill(cells("unfilled")), "filled")}
+        SELECT house, ts, {", ".join([*powers, *WEATHER_COLUMNS])}, {_CALENDAR}, {_flags(channels)}
+        FROM {widened(fill(cells("unfilled", numeric)), "filled", numeric)}
         JOIN (SELECT house, ts, condition_cat, wind_direction_cat FROM unfilled) USING (house, ts)
     )"""
 
 
-def _with_weather(weather: str, readings: str = READINGS) -> str:
-    return f"(FROM {aligned(readings)} LEFT JOIN houses USING (house) LEFT JOIN {weather} USING (station, ts))"
+def _with_weather(weather: str, readings: str = READINGS, channels: Sequence[Channel] = CHANNELS) -> str:
+    return f"""(
+        FROM {aligned(readings, channels)} LEFT JOIN houses USING (house) LEFT JOIN {weather} USING (station, ts)
+    )"""
 
 
-def _classic_features(raw: str = "weather_raw", readings: str = READINGS) -> str:
-    weather = f"(FROM {classic_weather(raw)} QUALIFY row_number() OVER (PARTITION BY station, ts ORDER BY seq) = 1)"
-    return _finished(_with_weather(weather, readings), adjacent_day)
+def classic_features(weather: str, readings: str = READINGS, channels: Sequence[Channel] = CHANNELS) -> str:
+    """The feature table of readings and clean weather, by the classic rules."""
+    first = f"(FROM {weather} QUALIFY row_number() OVER (PARTITION BY station, ts ORDER BY seq) = 1)"
+    return _finished(_with_weather(first, readings, channels), adjacent_day, channels)
 
 
 def _one_hot(column: str) -> str:
@@ -40,13 +50,20 @@ def _one_hot(column: str) -> str:
     )"""
 
 
-HOURLY_FEATURES = f"FROM {_classic_features()}"
+HOURLY_FEATURES = f"FROM {classic_features(classic_weather())}"
 
-HOURLY_FEATURES_CORRECTED = "FROM " + _finished(
-    _with_weather(f"(SELECT * REPLACE (date_trunc('hour', ts) AS ts) FROM {corrected_weather()})"), nearest_day
-)
+HOURLY_FEATURES_CORRECTED = f"FROM {_finished(_with_weather(_WEATHER_BY_HOUR), nearest_day)}"
+
+FEATURES_OWN_CHANNELS = f"FROM {classic_features(classic_weather(), channels=OWN_CHANNELS)}"
+
+EXTEND_ARCHIVE = f"""
+    SELECT house, ts, {", ".join(f"coalesce(n.{name}, o.{name}) AS {name}" for name in HOURLY_ARCHIVE.names[2:])},
+           CASE WHEN is_new IS NULL THEN 'archived' WHEN is_old IS NULL THEN 'new' ELSE 'both' END AS origin
+    FROM (SELECT *, true AS is_old FROM {HOURS}) o
+    FULL JOIN (SELECT *, true AS is_new FROM {_with_weather(_WEATHER_BY_HOUR)}) n USING (house, ts)
+"""
 
-FULL_REBUILD = f"FROM {_classic_features(CURRENT_OBSERVATIONS)}"
+FULL_REBUILD = f"FROM {classic_features(classic_weather(CURRENT_OBSERVATIONS))}"
 
 REFRESH_FEATURES = f"FROM {_finished(HOURS, adjacent_day)}"
 
@@ -59,8 +76,8 @@ _TIMELY_READINGS = f"(FROM {READINGS} WHERE arrived_at < TIMESTAMP '2024-04-05')
 UPDATE_FEATURES = f"""
     SELECT n.*, CASE WHEN o.house IS NULL THEN 'inserted' WHEN {_DIFFERS} THEN 'updated'
                      ELSE 'unchanged' END AS action
-    FROM {_classic_features()} n
-    LEFT JOIN {_classic_features(readings=_TIMELY_READINGS)} o ON o.house = n.house AND o.ts = n.ts
+    FROM {classic_features(classic_weather())} n
+    LEFT JOIN {classic_features(classic_weather(), _TIMELY_READINGS)} o ON o.house = n.house AND o.ts = n.ts
 """
 
 JOIN_WEATHER = f"""
@@ -78,7 +95,7 @@ JOIN_WEATHER_ASOF = f"""
 
 CALENDAR_FEATURES = f"SELECT house, ts, ap_total, {_CALENDAR} FROM {HOURS}"
 
-ON_OFF_FLAGS = f"SELECT house, ts, {_FLAGS} FROM {HOURS}"
+ON_OFF_FLAGS = f"SELECT house, ts, {_flags()} FROM {HOURS}"
 
 ONE_HOT_ENCODE = f"""
     SELECT house, ts, {_one_hot("condition_cat")} AS condition_vec,

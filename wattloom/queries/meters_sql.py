@@ -1,6 +1,8 @@
 """The results of the meter queries, stated in DuckDB SQL."""
 
-from wattloom.channels import CHANNELS
+from collections.abc import Sequence
+
+from wattloom.channels import CHANNELS, Channel
 from wattloom.queries.common_sql import APPLIANCE, KEY_DATE, READINGS, TIMED_SAMPLES
 
 _TREE_FILES = """(
@@ -10,11 +12,11 @@ _TREE_FILES = """(
 )"""
 
 
-def aligned(readings: str = READINGS) -> str:
+def aligned(readings: str = READINGS, channels: Sequence[Channel] = CHANNELS) -> str:
     """The channels' hourly means side by side, on the grid of the whole-house channel."""
     means = ", ".join(
         f"avg({measure}) FILTER (appliance = '{channel.appliance}') AS {name}"
-        for channel in CHANNELS
+        for channel in channels
         for measure, name in (("active_power", channel.active), ("reactive_power", channel.reactive))
     )
     return f"""(

@@ -3,6 +3,8 @@
 All times are zone-less wall-clock times. House and station ids are text, so leading zeros survive.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -16,7 +18,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from wattloom.channels import APPLIANCES, CHANNELS
+from wattloom.channels import CHANNELS, TOTAL, Channel
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 BOOLEAN, DATE, TIME = BooleanType(), DateType(), TimestampNTZType()
@@ -101,6 +103,7 @@ STAGED_READINGS = struct(
     reactive_power=DOUBLE,
     arrived_at=TIME,
 )
+STAGED_SAMPLES = struct(**types_of(STAGED_READINGS), file_name=TEXT, reason=TEXT)
 HOUSES = struct(house=TEXT, station=TEXT)
 CHANNEL_CATALOG = struct(appliance=TEXT, ap_column=TEXT, rp_column=TEXT, flag_column=TEXT)
 
@@ -112,8 +115,30 @@ CLEAN_WEATHER = struct(station=TEXT, seq=LONG, **types_of(WEATHER_RECORD))
 
 HOURLY_ARCHIVE = struct(house=TEXT, ts=TIME, **dict.fromkeys(POWER_COLUMNS, DOUBLE), **_WEATHER)
 HOURLY_PATCHES = struct(patch_id=LONG, house=TEXT, ts=TIME, column_name=TEXT, new_value=DOUBLE, issued_at=TIME)
-DERIVED_FEATURES = struct(date=DATE, month=INT, day=INT, hour=INT, **{channel.flag: INT for channel in APPLIANCES})
-HOURLY_FEATURES = struct(**types_of(HOURLY_ARCHIVE), **types_of(DERIVED_FEATURES))
+CALENDAR = struct(date=DATE, month=INT, day=INT, hour=INT)
+
+
+def feature_schema(channels: Sequence[Channel]) -> StructType:
+    """The feature table of a channel map. The map must have ``total``, and give every column a name of its own."""
+    if all(channel.appliance != TOTAL.appliance for channel in channels):
+        raise SchemaError(f"A channel map needs the channel {TOTAL.appliance}, whose span the table covers.")
+    columns = [
+        ("house", TEXT),
+        ("ts", TIME),
+        *((name, DOUBLE) for channel in channels for name in (channel.active, channel.reactive)),
+        *_WEATHER.items(),
+        *types_of(CALENDAR).items(),
+        *((channel.flag, INT) for channel in channels if channel.flag),
+    ]
+    # Spark ignores case in names, and the jobs work with the station and with names that start with an underscore.
+    names = ["station", *(name.lower() for name, _ in columns)]
+    unusable = sorted({name for name in names if names.count(name) > 1 or name[:1] in ("", "_")})
+    if unusable:
+        raise SchemaError(f"A channel map cannot use these column names: {unusable}")
+    return struct(**dict(columns))
+
+
+HOURLY_FEATURES = feature_schema(CHANNELS)
 
 INPUT_TABLES = {
     "meter_samples": METER_SAMPLES,

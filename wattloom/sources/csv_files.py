@@ -8,7 +8,7 @@ of files, as the writers here make it.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import DataType, IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from wattloom.functions.columns import quoted
 from wattloom.schemas import TEXT, struct, types_of
@@ -23,7 +23,8 @@ _DIALECT = {
 _WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # An empty field always reads as null. Naming another null marker stops a quoted one from doing so too.
-_READ_OPTIONS = _DIALECT | {"multiLine": True, "nullValue": "\0", "recursiveFileLookup": True}
+_NULL = "\0"
+_READ_OPTIONS = _DIALECT | {"multiLine": True, "nullValue": _NULL, "recursiveFileLookup": True}
 
 # What Spark calls a first column without a header, which is where row numbers are saved.
 ROW_NUMBER = "_c0"
@@ -45,6 +46,12 @@ def read_saved_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).options(mode="FAILFAST", enforceSchema=False, **_READ_OPTIONS).csv(path)
 
 
+def csv_headers(spark: SparkSession, path: str) -> list[str]:
+    """The first file's header fields as they stand, with one that is null as ``_NULL``."""
+    first = spark.read.options(**_READ_OPTIONS | {"header": False}).csv(path).first()
+    return [_NULL if header is None else header for header in first or ()]
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -54,11 +61,13 @@ def read_csv(
 ) -> DataFrame:
     """Files with one common header, which may have any choice and order of the columns of ``schema``.
 
-    ``aliases`` gives other headers for them, and an unnamed row number is dropped. They get their
-    declared types, and a value that does not fit is an error. Other columns are dropped unless
-    ``keep_others`` is set. Their types are then inferred, which takes one more pass over the files.
+    A file with another header and a line with too few or too many fields are errors. ``aliases`` gives other
+    headers for the columns, and an unnamed row number is dropped. They get their declared types, and a value
+    that does not fit is an error. Other columns are dropped unless ``keep_others`` is set. Their types are
+    then inferred, which takes one more pass over the files.
     """
-    headers = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    written = csv_headers(spark, path)
+    headers = [f"_c{place}" if header in ("", _NULL) else header for place, header in enumerate(written)]
     renames = {alias: name for alias, name in (aliases or {}).items() if name not in headers}
     names = [renames.get(header, header) for header in headers]
     types = types_of(schema)
@@ -66,9 +75,7 @@ def read_csv(
         inferred = spark.read.options(inferSchema=True, **_READ_OPTIONS).csv(path)
         types = types_of(inferred.toDF(*names).drop(ROW_NUMBER).schema) | types
 
-    # Spark can compare each file's header with the first only if every column has a name.
-    reader = spark.read.options(enforceSchema=ROW_NUMBER in headers, **_READ_OPTIONS)
-    text = reader.schema(struct(**dict.fromkeys(headers, TEXT))).csv(path).toDF(*names)
+    text = read_saved_csv(spark, path, StructType([StructField(header, TEXT) for header in written])).toDF(*names)
     return text.selectExpr(*(_typed(quoted(name), types[name]) for name in names if name in types))
 
 

@@ -1,58 +1,68 @@
-"""The raw meter tree: gzip Parquet files at ``<root>/<house>/<yyyyMMdd>/<NN>_<name>.parquet.gzip``.
+"""The raw meter tree: Parquet files at ``<root>/<house>/<yyyyMMdd>/<NN>_<name>.parquet.gzip``.
 
-Spark lists the folders in parallel. It skips names that start with a dot or an underscore, and so every
-``.DS_Store``.
+A file counts by what it holds and not by what it is called: every whole Parquet file directly in a day folder
+is read. Any other gives no samples and stops nothing; ``inspect_meter_files`` tells which those are. A sample
+arrived when its file was last modified.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.channels import DEFAULT_TIME_ZONE
-from wattloom.schemas import METER_FILE, METER_SAMPLES
+from wattloom.functions.times import local_time
+from wattloom.operators.listing import tree_files, with_file_status
+from wattloom.schemas import LONG, METER_FILE, METER_SAMPLES, struct, types_of
 from wattloom.sources.file_origin import file_name, modified_at, path_below
-from wattloom.sources.parquet_files import read_parquet
+from wattloom.sources.file_tree import list_files
 from wattloom.storage import files
 
-_METER_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet.gzip"}
+
+def list_meter_tree(
+    spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, houses: Sequence[str] | None = None
+) -> DataFrame:
+    """Every file of the tree, or of the folders of ``houses``, as a ``meter_files`` table. None is opened."""
+    modified = local_time(F.col("modified_ms"), time_zone).alias("modified_at")
+    return list_files(spark, root, houses).select("file_path", "size_bytes", modified)
 
 
 def read_meter_tree(
     spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, houses: Sequence[str] | None = None
 ) -> DataFrame:
-    """The tree as a ``meter_samples`` table; with ``houses``, only their folders are listed.
+    """The tree as a ``meter_samples`` table in which each day folder's rows stand together."""
+    return read_meter_files(list_meter_tree(spark, root, time_zone, houses), root)
 
-    Stray files and deeper folders are ignored. A sample arrived when its file was last modified.
-    """
-    folders = [root] if houses is None else [f"{root}/{house}" for house in dict.fromkeys(houses)]
-    folders = [folder for folder in folders if houses is None or files.exists(spark, folder)]
-    if not folders:
-        return read_parquet(spark, METER_SAMPLES)
-    rows = spark.read.schema(METER_FILE).options(**_METER_FILES).parquet(*map(files.escape_glob, folders))
-    return _as_samples(rows, root, time_zone)
+
+def read_meter_files(listing: DataFrame, root: str) -> DataFrame:
+    """The samples of the listed files. Fields are matched by name; absent ones are null and others ignored."""
+    chosen = tree_files(listing).withColumnRenamed("modified_at", "arrived_at")
+    return chosen.mapInArrow(partial(_read_records, address=files.address(listing.sparkSession, root)), METER_SAMPLES)
+
+
+def inspect_meter_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's number of ``records``, read from its footer, and its ``depth`` and ``status``."""
+    count = partial(_count_records, address=files.address(listing.sparkSession, root))
+    return with_file_status(listing.mapInArrow(count, struct(**types_of(listing.schema), records=LONG)))
 
 
 def stream_meter_tree(
     spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, **options: object
 ) -> DataFrame:
-    """The tree as a stream of ``meter_samples``, which takes in each file once."""
-    rows = spark.readStream.schema(METER_FILE).options(**_METER_FILES, **options).parquet(root)
-    return _as_samples(rows, root, time_zone)
-
-
-def list_meter_tree(spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
-    """The tree's visible, non-empty files as a ``meter_files`` table. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return listing.select(
-        path_below(spark, root).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        modified_at(time_zone).alias("modified_at"),
-    )
+    """The tree as a stream of ``meter_samples``, which takes in each file once.
 
-
-def _as_samples(rows: DataFrame, root: str, time_zone: str) -> DataFrame:
-    path = path_below(rows.sparkSession, root)
+    A stream must not take a file that is still being written, so here the name does count. It must end in
+    ``.parquet`` or ``.parquet.gzip``, and no part of the path may start with a dot or an underscore.
+    """
+    finished = {"recursiveFileLookup": True, "pathGlobFilter": "*.{parquet,parquet.gzip}"}
+    rows = spark.readStream.schema(METER_FILE).options(**finished, **options).parquet(root)
+    path = path_below(spark, root)
     day_folder = F.substring_index(path, "/", 2)
     return rows.where(path == F.concat(day_folder, F.lit("/"), file_name())).select(
         F.substring_index(day_folder, "/", 1).alias("house"),
@@ -63,3 +73,33 @@ def _as_samples(rows: DataFrame, root: str, time_zone: str) -> DataFrame:
         "reactive_power",
         modified_at(time_zone).alias("arrived_at"),
     )
+
+
+def _parquet_files(listed: pa.RecordBatch, address: str) -> Iterator[tuple[int, ParquetFile]]:
+    """The listed files that are whole Parquet files, with their rows. A failure of the storage is not hidden."""
+    file_system, root = FileSystem.from_uri(address)
+    for row, path in enumerate(listed["file_path"].to_pylist()):
+        with file_system.open_input_file(f"{root}/{path}") as content:
+            try:
+                file = ParquetFile(content)
+            except pa.ArrowInvalid:
+                continue
+            yield row, file
+
+
+def _count_records(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    for listed in batches:
+        counts = {row: file.metadata.num_rows for row, file in _parquet_files(listed, address)}
+        yield listed.append_column("records", pa.array([counts.get(row) for row in range(len(listed))], pa.int64()))
+
+
+def _read_records(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    layout = to_arrow_schema(METER_SAMPLES)
+    for listed in batches:
+        origins = listed.select(["house", "date_key", "file_name", "arrived_at"])
+        for row, file in _parquet_files(listed, address):
+            present = [name for name in METER_FILE.names if name in file.schema_arrow.names]
+            for records in file.iter_batches(columns=present, use_threads=False):
+                *place, arrived_at = origins.take(np.full(len(records), row)).columns
+                fields = (records[name] if name in present else pa.nulls(len(records)) for name in METER_FILE.names)
+                yield pa.record_batch([*place, *fields, arrived_at], schema=layout)

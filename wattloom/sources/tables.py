@@ -10,6 +10,7 @@ also be given as the raw files that they describe:
 Where a job reads only one table, the path of that table will do in place of the data folder.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,20 @@ from pyspark.sql import functions as F
 
 from wattloom.channels import CHANNELS, DEFAULT_TIME_ZONE
 from wattloom.operators.tables import distinct_hours
-from wattloom.schemas import HOURLY_FEATURES, INPUT_TABLES, PAGE_HEADERS, require_schema
+from wattloom.schemas import HOURLY_FEATURES, INPUT_TABLES, PAGE_HEADERS, SchemaError, require_schema
 from wattloom.sources.csv_files import ROW_NUMBER, read_csv
+from wattloom.sources.file_origin import file_name
 from wattloom.sources.meter_tree import list_meter_tree, read_meter_tree, stream_meter_tree
 from wattloom.sources.parquet_files import read_parquet
 from wattloom.sources.weather_files import read_page_tree, read_weather_lines
 from wattloom.storage import files
 
-# The house or station of a CSV file that covers one site and has no column for it.
+# The house or station of a lone CSV file that names it neither in a column nor, like df_07.csv, in its name.
 SINGLE_SITE = "00"
+_SITE_IN_NAME = r"_([0-9]+)\.csv$"
+
+# By default a stream ignores files that were modified a week before the newest one. None may be too old here.
+_ANY_FILE_AGE = "365000d"
 
 _METER_TREE, _PAGE_TREE, _SAVED_WEATHER = "meter_tree", "page_tree", "saved_weather"
 _RAW_FOLDERS = {
@@ -85,11 +91,15 @@ class DataFolder:
             return self._read_csv(name, path, keep_others)
         return self.spark.read.parquet(path)
 
+    def meter_tree(self) -> str | None:
+        """The root of the folder tree that the meter samples come from; none if they are a table."""
+        path = self._locate("meter_samples")
+        return path if path.endswith(_METER_TREE) else None
+
     def samples(self, houses: Sequence[str] | None = None) -> DataFrame:
         """The meter samples of all houses, or of those named."""
-        path = self._locate("meter_samples")
-        if path.endswith(_METER_TREE):
-            return read_meter_tree(self.spark, path, self._time_zone, houses)
+        if tree := self.meter_tree():
+            return read_meter_tree(self.spark, tree, self._time_zone, houses)
         samples = self.table("meter_samples")
         return samples if houses is None else samples.where(F.col("house").isin(list(houses)))
 
@@ -99,8 +109,8 @@ class DataFolder:
         return distinct_hours(archive.select("house", "ts", *columns) if columns else archive)
 
     def stream(self, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
-        """A Parquet table or meter tree as a stream that takes in each file once."""
-        path, options = self._locate(name), {"maxFilesPerTrigger": max_files_per_batch}
+        """A Parquet table or meter tree as a stream that takes in each file once, however old it is."""
+        path, options = self._locate(name), {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": _ANY_FILE_AGE}
         if path.endswith(_METER_TREE):
             return stream_meter_tree(self.spark, path, self._time_zone, **options)
         if not path.endswith(".parquet"):
@@ -113,9 +123,14 @@ class DataFolder:
         known = HOURLY_FEATURES if name == "hourly_archive" else INPUT_TABLES[name]
         table = read_csv(self.spark, path, known, _CSV_ALIASES.get(name), keep_others)
         site = known.names[0]
-        if name in _CSV_ALIASES and site not in table.columns:
-            return table.select(F.lit(SINGLE_SITE).alias(site), "*")
-        return table
+        if name not in _CSV_ALIASES or site in table.columns:
+            return table
+        paths = table.inputFiles()
+        if all(re.search(_SITE_IN_NAME, file) for file in paths):
+            return table.select(F.regexp_extract(file_name(), _SITE_IN_NAME, 1).alias(site), "*")
+        if len(paths) > 1:
+            raise SchemaError(f"{path} has several files, but no column {site} and no names like df_07.csv to tell it.")
+        return table.select(F.lit(SINGLE_SITE).alias(site), "*")
 
     def _locate(self, name: str) -> str:
         if self.root.endswith((".parquet", ".csv", *_RAW_FOLDERS.values())):

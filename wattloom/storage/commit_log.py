@@ -1,5 +1,6 @@
 """The record of finished work that makes a job safe to stop and start again."""
 
+import hashlib
 import json
 import logging
 import uuid
@@ -10,15 +11,15 @@ from wattloom.storage import files
 
 _LOGGER = logging.getLogger(__name__)
 
-# A commit names this many of the newest batches, so its size stays bounded under an endless stream.
-REMEMBERED_BATCHES = 10_000
-
 
 class CommitLog:
-    """Numbered commits under ``root``, of which the newest tells what is finished and what state it left.
+    """Numbered commits under ``root``, each with the name of a finished batch and the state that it left.
 
     A job writes its data first and commits last. A commit appears whole or not at all, so what a
     stopped attempt wrote is never read. One job at a time may write to a log, and any number may read.
+
+    No name is ever forgotten. Every commit but the newest has a receipt filed under its name, so looking
+    one up costs the same however long the log is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -26,18 +27,37 @@ class CommitLog:
         self._root = root
         self._count = len(files.list_names(spark, f"{root}/commits"))
 
+    def __len__(self) -> int:
+        while files.exists(self._spark, self._commit_path(self._count)):
+            self._count += 1
+        return self._count
+
+    def __contains__(self, batch: str) -> bool:
+        return self.state_after(batch) is not None
+
     def batches(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return self._newest()["batches"]
+        """The names of the finished batches, oldest first. This reads every commit."""
+        return [self._read(number)["batch"] for number in range(len(self))]
 
     def state(self) -> dict:
         """The state that the newest batch left; empty before the first."""
         return self._newest()["state"]
 
+    def state_after(self, batch: str) -> dict | None:
+        """The state that the batch of that name left, if it is finished."""
+        newest, receipt = self._newest(), self._receipt_path(batch)
+        if newest["batch"] == batch:
+            return newest["state"]
+        if files.exists(self._spark, receipt):
+            return self._read(int(files.read_text(self._spark, receipt)))["state"]
+        return None
+
     def commit(self, batch: str, state: dict) -> None:
         """Record a batch as finished."""
-        record = {"batches": [*self.batches(), batch][-REMEMBERED_BATCHES:], "state": state}
-        files.publish_text(self._spark, self._commit_path(self._count), json.dumps(record))
+        number = len(self)
+        if number and not files.exists(self._spark, receipt := self._receipt_path(self._newest()["batch"])):
+            files.publish_text(self._spark, receipt, str(number - 1))
+        files.publish_text(self._spark, self._commit_path(number), json.dumps({"batch": batch, "state": state}))
         _LOGGER.info("Committed %s to %s", batch, self._root)
 
     def new_data_name(self) -> str:
@@ -55,9 +75,12 @@ class CommitLog:
     def _commit_path(self, number: int) -> str:
         return f"{self._root}/commits/{number:010d}.json"
 
+    def _receipt_path(self, batch: str) -> str:
+        return f"{self._root}/receipts/{hashlib.sha256(batch.encode()).hexdigest()}"
+
+    def _read(self, number: int) -> dict:
+        return json.loads(files.read_text(self._spark, self._commit_path(number)))
+
     def _newest(self) -> dict:
-        while files.exists(self._spark, self._commit_path(self._count)):
-            self._count += 1
-        if not self._count:
-            return {"batches": [], "state": {}}
-        return json.loads(files.read_text(self._spark, self._commit_path(self._count - 1)))
+        count = len(self)
+        return self._read(count - 1) if count else {"batch": None, "state": {}}

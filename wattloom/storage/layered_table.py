@@ -26,9 +26,9 @@ class LayeredTable:
         self._keys = list(keys)
         self._log = CommitLog(spark, root)
 
-    def batches(self) -> list[str]:
-        """The names of the batches taken in so far, oldest first."""
-        return self._log.batches()
+    def is_new(self) -> bool:
+        """Whether nothing has been put yet."""
+        return len(self._log) == 0
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -50,7 +50,7 @@ class LayeredTable:
 
     def put(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``. A named batch is taken in only once."""
-        if batch in self.batches():
+        if batch is not None and batch in self._log:
             return
         if len(self._layers()) >= self.max_layers:
             self.compact()

@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts by rewriting only the partitions that they touch."""
+"""A Parquet table that takes upserts by appending them, and combines them when it is read."""
 
 from collections.abc import Callable, Collection, Mapping
 
@@ -12,77 +12,88 @@ from wattloom.storage.commit_log import CommitLog
 
 _PARTITION = "partition"
 
+Parts = Mapping[str, list[str]]
+
 
 class PartitionedTable:
     """Rows grouped by a ``partition`` expression and changed in named, atomic batches.
 
-    Each commit maps every partition to the data that holds it, so the expression should follow the
-    calendar and not the number of houses: a date, perhaps with a hash bucket. Its values may hold
-    letters, digits and hyphens. A batch whose name is already committed is ignored.
+    A batch adds one part to each partition that it has rows for, and so costs only what it holds. ``combine``
+    makes the current rows of the rows of several parts. A partition with more than ``max_parts`` is compacted.
+
+    Each commit lists every partition, so the expression should not follow the number of houses: a date, or a
+    hash bucket. Its values may hold letters, digits and hyphens. A batch whose name is committed is ignored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition: Column):
+    max_parts = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._spark = spark
         self._schema = schema
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
-        self._log = CommitLog(spark, root)
-
-    def batches(self) -> list[str]:
-        """The names of the batches taken in so far, oldest first."""
-        return self._log.batches()
+        self._combine = combine
+        self.log = CommitLog(spark, root)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
-        return read_parquet(self._spark, self._schema, *self._folders(self._current(), partitions))
-
-    def last_changed(self) -> list[str]:
-        """The partitions that the newest batch wrote."""
-        return self._log.state().get("changed", [])
-
-    def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``changes``, which must themselves be combined already.
-
-        New partitions are taken as they are. For those that exist, ``combine`` gets the stored rows
-        together with the changes and returns the rows to store, at least one per partition.
-        """
-        if batch in self.batches():
+        parts = {key: names for key, names in self._current().items() if partitions is None or key in partitions}
+        scattered = {key: names for key, names in parts.items() if len(names) > 1}
+        compact = self._rows({key: names for key, names in parts.items() if key not in scattered})
+        return compact.union(self._combined(scattered)) if scattered else compact
+
+    def changed_by(self, batch: str) -> list[str]:
+        """The partitions that a finished batch had rows for."""
+        return self.log.state_after(batch)["changed"]
+
+    def merge(self, batch: str, changes: DataFrame, **notes: object) -> None:
+        """Upsert ``changes``, which must themselves be combined already. ``notes`` are kept in the commit."""
+        if batch in self.log:
             return
-        current, written = self._current(), self._write(changes)
-        shared = current.keys() & written.keys()
-        if shared:
-            folders = [*self._folders(current, shared), *self._folders(written, shared)]
-            written |= self._write(combine(read_parquet(self._spark, self._schema, *folders)))
-        self._commit(batch, written)
+        current = self._current()
+        grown = {key: [*current.get(key, []), *names] for key, names in self._write(changes).items()}
+        crowded = {key: names for key, names in grown.items() if len(names) > self.max_parts}
+        if crowded:
+            grown |= self._write(self._combined(crowded))
+        self._commit(batch, grown, **notes)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
-        if batch not in self.batches():
+        if batch not in self.log:
             self._commit(batch, self._write(rows))
 
     def unused_folders(self) -> list[str]:
         """Folders with no current rows, which a retention job may remove while nothing is writing."""
-        written = {folder for name in self._log.data_names() for folder in self._folders(self._held_by(name))}
+        written = {folder for name in self.log.data_names() for folder in self._folders(self._held_by(name))}
         return sorted(written.difference(self._folders(self._current())))
 
-    def _current(self) -> dict[str, str]:
-        return self._log.state().get("partitions", {})
+    def _current(self) -> Parts:
+        return self.log.state().get("partitions", {})
 
-    def _commit(self, batch: str, written: dict[str, str]) -> None:
-        self._log.commit(batch, {"partitions": self._current() | written, "changed": list(written)})
+    def _commit(self, batch: str, changed: Parts, **notes: object) -> None:
+        self.log.commit(batch, {**notes, "partitions": {**self._current(), **changed}, "changed": list(changed)})
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        name = self._log.new_data_name()
-        placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._log.data_path(name))
+    def _write(self, rows: DataFrame) -> Parts:
+        name = self.log.new_data_name()
+        placed = rows.to(self._schema).withColumn(_PARTITION, self._partition)
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self.log.data_path(name))
         return self._held_by(name)
 
-    def _held_by(self, name: str) -> dict[str, str]:
-        folders = files.list_names(self._spark, self._log.data_path(name))
-        return {folder.removeprefix(f"{_PARTITION}="): name for folder in folders}
+    def _held_by(self, name: str) -> Parts:
+        folders = files.list_names(self._spark, self.log.data_path(name))
+        return {folder.removeprefix(f"{_PARTITION}="): [name] for folder in folders}
+
+    def _folders(self, parts: Parts) -> list[str]:
+        return [f"{self.log.data_path(name)}/{_PARTITION}={key}" for key, names in parts.items() for name in names]
+
+    def _rows(self, parts: Parts) -> DataFrame:
+        return read_parquet(self._spark, self._schema, *self._folders(parts))
 
-    def _folders(self, data_names: Mapping[str, str], partitions: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{self._log.data_path(name)}/{_PARTITION}={partition}"
-            for partition, name in data_names.items()
-            if partitions is None or partition in partitions
-        ]
+    def _combined(self, parts: Parts) -> DataFrame:
+        return self._combine(self._rows(parts)).to(self._schema)

@@ -1,12 +1,15 @@
-"""Staged readings on disk, in units of one house and day."""
+"""Staged samples on disk, in one ``house=/date_key=`` folder per unit.
+
+A unit holds its readings together with its quarantined samples, which alone have a ``reason``. Both are
+therefore replaced at once, also when a unit is left with only one kind.
+"""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.schemas import STAGED_READINGS, require_schema
+from wattloom.schemas import STAGED_READINGS, STAGED_SAMPLES, require_schema
 from wattloom.sources.parquet_files import read_parquet
 from wattloom.storage import files
 
@@ -17,53 +20,47 @@ _ENCODED_CHARACTERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def replace_units(readings: DataFrame, path: str) -> None:
-    """Write one ``house=/date_key=`` folder per unit, replacing those given and leaving all others.
-
-    A unit too large for one task is split over several files of its folder.
-    """
-    units = readings.select(*STAGED_READINGS.names).hint("rebalance", *UNIT)
-    units.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*UNIT).parquet(path)
-
-
-def replace_all_units(readings: DataFrame, path: str) -> None:
-    """Replace a whole store, with one ``date_key=`` folder per day and in it one run of rows per house.
+def replace_units(labelled: DataFrame, path: str, grouped: bool = False) -> None:
+    """Replace the units that the labelled samples belong to, and leave all others.
 
-    Units that are only ever replaced together need no folders of their own. The number of files then
-    follows the volume of data and not the number of houses, and Parquet statistics still find a house.
-    A day too large for one task is split over several files.
+    Samples that are not ``grouped`` by unit already are shuffled, so that a unit has few files. One that is
+    too large for a task is split. A first load spares Spark the replacing of folders one by one.
     """
-    days = readings.select(*STAGED_READINGS.names).hint("rebalance", "date_key")
-    units = days.sortWithinPartitions("date_key", "house")
-    units.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date_key").parquet(path)
+    units = labelled.select(*STAGED_SAMPLES.names)
+    writer = (units if grouped else units.hint("rebalance", *UNIT)).write.partitionBy(*UNIT)
+    if files.exists(labelled.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def read_units(spark: SparkSession, path: str) -> DataFrame:
-    """All staged readings, of either layout; none before the first load."""
+    """All staged samples; none before the first load."""
     paths = [path] if files.exists(spark, path) else []
-    return _with_keys(read_parquet(spark, STAGED_READINGS, *paths))
-
-
-def read_checked_units(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_units``, but fails at once if the files were written with other columns."""
-    readings = read_units(spark, path)
-    folders = files.list_names(spark, path)
-    if folders:
-        in_files = StructType([field for field in STAGED_READINGS if field.name not in UNIT])
-        require_schema(spark.read.parquet(files.escape_glob(f"{path}/{folders[0]}")).schema, in_files, path)
-    return readings
+    return _with_keys(read_parquet(spark, STAGED_SAMPLES, *paths))
 
 
 def read_house(spark: SparkSession, path: str, house: str) -> DataFrame:
-    """The staged readings of one house. If it has a folder, no other is read or even listed."""
+    """The staged samples of one house. No other house's folder is read or even listed."""
     name = _ENCODED_CHARACTERS.sub(lambda match: f"%{ord(match[0]):02X}", house) or _EMPTY_VALUE
     folder = f"{path}/house={name}"
     if not files.exists(spark, folder):
-        return read_units(spark, path).where(F.col("house") == house)
-    reader = spark.read.schema(STAGED_READINGS).option("basePath", path)
+        return read_parquet(spark, STAGED_SAMPLES)
+    reader = spark.read.schema(STAGED_SAMPLES).option("basePath", path)
     return _with_keys(reader.parquet(files.escape_glob(folder)))
 
 
+def readings_of(staged: DataFrame) -> DataFrame:
+    """The readings among staged samples."""
+    return staged.where("reason IS NULL").select(*STAGED_READINGS.names)
+
+
+def check_units(spark: SparkSession, path: str) -> None:
+    """Fail at once if the files were written with other columns."""
+    for folder in files.list_names(spark, path)[:1]:
+        in_files = StructType([field for field in STAGED_SAMPLES if field.name not in UNIT])
+        require_schema(spark.read.parquet(files.escape_glob(f"{path}/{folder}")).schema, in_files, path)
+
+
 def _with_keys(stored: DataFrame) -> DataFrame:
     """Spark reads an empty folder value as null; the keys of a unit never are."""
-    return stored.fillna("", list(UNIT)).select(*STAGED_READINGS.names)
+    return stored.fillna("", list(UNIT)).select(*STAGED_SAMPLES.names)

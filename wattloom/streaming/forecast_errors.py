@@ -33,7 +33,7 @@ class ForecastErrors(RunningTable):
         self._forecast.put(hour_means(hours, self._since), batch="forecast")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self._forecast.batches():
+        if self._forecast.is_new():
             raise RuntimeError("Call fix_forecast before the stream starts.")
         hours = nan_to_null(stream.select("house", "ts", F.col("ap_total").alias("actual")))
         return hours.where((F.col("ts") >= wall_clock(self._since)) & F.col("actual").isNotNull())

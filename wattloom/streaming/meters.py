@@ -1,6 +1,6 @@
 """Tables kept current from a stream of meter samples."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W, TOTAL
@@ -35,16 +35,6 @@ class MeterTable(RunningTable):
         self.threshold = threshold
 
 
-class InstantTable(MeterTable):
-    """A table with a row per sample. Its days are split by house, so a late file rewrites only a part."""
-
-    house_buckets = 8
-
-    def partition(self) -> Column:
-        bucket = F.pmod(F.xxhash64("house"), F.lit(self.house_buckets))
-        return F.concat_ws("-", F.to_date("ts"), bucket)
-
-
 class HourlyPower(MeterTable):
     """The hourly mean power and on/off state of every channel."""
 
@@ -152,7 +142,7 @@ class MeterSessions(MeterTable):
         return merge_spans(rows, ["house"], HOUR, [F.sum("samples").alias("samples")])
 
 
-class LatestSamples(InstantTable):
+class LatestSamples(MeterTable):
     """One value per channel and instant: the last to arrive, then the one with the highest powers."""
 
     schema = struct(house=TEXT, appliance=TEXT, ts=TIME, active_power=DOUBLE, reactive_power=DOUBLE, arrived_at=TIME)
@@ -164,11 +154,11 @@ class LatestSamples(InstantTable):
         return first_row(rows, [*SERIES, "ts"], [F.desc_nulls_last(name) for name in ("arrived_at", *POWERS)])
 
 
-class ApplianceSwitches(InstantTable):
+class ApplianceSwitches(MeterTable):
     """The instants at which an appliance went on or off.
 
     A late reading can fall between any two instants, so all are stored, each linked to the one before
-    it on its day. A batch links its own days anew, which may undo switches reported earlier.
+    it on its day. Days that several batches add to are linked anew, which may undo earlier switches.
     """
 
     schema = struct(

@@ -47,7 +47,7 @@ class PowerWithWeather(StreamingJob):
         """Merge one micro-batch, in which samples have a house and observations a station."""
         self._power.take(batch.where("house IS NOT NULL"), batch_id)
         self._weather.take(batch.where("station IS NOT NULL"), batch_id)
-        dates = {*self._power.stored.last_changed(), *self._weather.stored.last_changed()}
+        dates = {date for side in (self._power, self._weather) for date in side.stored.changed_by(str(batch_id))}
         power = sums_to_means(self._power.stored.read(dates)).selectExpr("house", "ts", "active_power AS ap_total")
         weather = weather_by_hour(self._weather.stored.read(dates))
         self._joined.replace(str(batch_id), join_weather(power, self._houses, weather, list(_WEATHER)))

@@ -1,8 +1,8 @@
 """A stored table as the state of a stream.
 
 Meter files come in up to weeks late and none may be dropped, so no watermark could ever evict a key
-from Spark's state store. Each micro-batch is therefore reduced to mergeable rows, and these are merged
-into the few partitions of a stored table that they touch. The table commits under the micro-batch's id,
+from Spark's state store. Each micro-batch is therefore reduced to mergeable rows, and these are appended
+to a stored table, which combines them when it is read. The table commits under the micro-batch's id,
 so a batch that Spark replays after a stop is taken in exactly once.
 """
 
@@ -25,7 +25,7 @@ class RunningTable(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str, **settings: object):
         super().__init__(spark, root, **settings)
-        self.stored = PartitionedTable(spark, f"{root}/table", self.schema, self.partition())
+        self.stored = PartitionedTable(spark, f"{root}/table", self.schema, self.partition(), self.combine)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         prepared = self.prepare(union_by_name(*streams))
@@ -36,7 +36,7 @@ class RunningTable(StreamingJob):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch."""
-        self.stored.merge(str(batch_id), self.reduce(batch), self.combine)
+        self.stored.merge(str(batch_id), self.reduce(batch))
 
     def partition(self) -> Column:
         """What the stored rows are partitioned by."""
@@ -52,7 +52,7 @@ class RunningTable(StreamingJob):
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """The rows that stand for stored and newly reduced rows together."""
+        """The rows that stand for the reduced rows of several batches together."""
 
     def present(self, rows: DataFrame) -> DataFrame:
         """The stored rows as users see them."""
