@@ -119,10 +119,8 @@ class LoadModel:
         return corrected.withColumn("predicted", F.col("usual_w") + F.col("scale_w") * F.col("prediction"))
 
     def predict(self, hours: DataFrame, since: date) -> DataFrame:
-        """``transform`` for the rows from a date on. Of the rows before it, only one week is read."""
-        start = wall_clock(since)
-        needed = hours.where(F.col("ts") >= start - F.expr("INTERVAL 7 DAYS"))
-        return self.transform(needed).where(F.col("ts") >= start)
+        """``transform`` for the rows from a date on. Their features may look back as far as ``hours`` goes."""
+        return self.transform(hours).where(F.col("ts") >= wall_clock(since))
 
 
 def _against_profiles(hours: DataFrame, profiles: DataFrame) -> DataFrame:
