@@ -1,17 +1,17 @@
 """Running NumPy and Arrow code over a frame, a bounded number of bytes at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattloom.workers import show_package_to_workers
+
 # Working arrays are some tens of times as large as the text that they come from.
 _SLICE_BYTES = 3 << 20
 
@@ -72,7 +72,7 @@ def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _map(
     frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    _show_package_to_local_workers(frame.sparkSession)
+    show_package_to_workers(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
@@ -96,11 +96,3 @@ def _key_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[list
     starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield values[start].tolist(), batch.slice(start, end - start)
-
-
-def _show_package_to_local_workers(spark: SparkSession) -> None:
-    """Let a local session's workers import wattloom from where it lies. A cluster gets it by ``--py-files``."""
-    context, home = spark.sparkContext, str(Path(__file__).resolve().parents[2])
-    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and home not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*known, home])
