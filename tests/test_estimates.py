@@ -1,18 +1,23 @@
 """Sketches, clusters, neighbours and learned thresholds against brute force."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, sample
 from tests.support import assert_matches_sql, run_sql
 from wattloom.analytics import sketches
 from wattloom.analytics.day_shapes import cluster_days
-from wattloom.analytics.similar_houses import similar_houses
-from wattloom.analytics.thresholds import learn_on_thresholds
+from wattloom.analytics.similar_houses import closer_pairs, nearest_curves, similar_houses
+from wattloom.analytics.thresholds import learn_on_thresholds, level_ranges
 from wattloom.operators.readings import to_readings
 from wattloom.queries import usage, usage_sql
 from wattloom.queries.common_sql import LOADS
+from wattloom.storage.workspace import materialize
 
 
 def day_curves(spark, curves):
@@ -55,23 +60,45 @@ def test_merged_sketches_count_a_house_once_per_period(spark):
     assert found == {period: (on, pytest.approx(houses, rel=0.05)) for period, (on, houses) in expected.items()}
 
 
-def test_thresholds_are_the_same_for_series_too_large_for_one_row(awkward):
-    learned = learn_on_thresholds(to_readings(awkward.samples()), max_levels_in_row=3)
+def test_thresholds_are_the_same_however_finely_a_series_is_cut(awkward):
+    readings = to_readings(awkward.samples())
+    assert level_ranges(readings, 2).select(F.max(F.size("levels"))).first()[0] == 2
+    learned = learn_on_thresholds(readings, range_levels=2)
     assert_matches_sql(learned.toArrow(), usage_sql.LEARN_ON_THRESHOLDS, awkward.root)
 
 
-@pytest.mark.parametrize(("options", "recall"), [({}, 0.95), ({"reach": 1.0}, 1.0)])
-def test_similar_houses_against_all_pairs(spark, options, recall):
+def test_the_work_per_house_stays_flat_on_ten_times_as_many_noisy_curves(spark):
+    def pairs_per_house(count):
+        curves, sizes = np.random.default_rng(count).normal(500, 10, (count, 24)), []
+
+        def watched(members, neighbours):
+            members = materialize(members, "members")
+            sizes.extend(members.groupBy("group").count().toArrow()["count"].to_pylist())
+            return closer_pairs(members, neighbours)
+
+        points = pa.table({"house": list(map(str, range(count))), "curve": list(curves)})
+        with mock.patch("wattloom.analytics.similar_houses.closer_pairs", watched):
+            found = nearest_curves(materialize(spark.createDataFrame(points), "curves"), 5, 4).toArrow().to_pandas()
+        fifth = np.array([np.sort(np.linalg.norm(curves - curve, axis=1))[5] for curve in curves[:300]])
+        checked = found[found.house.astype(int) < 300]
+        assert (checked.distance <= fifth[checked.house.astype(int)] + 1e-9).sum() >= 0.9 * 5 * 300
+        assert max(sizes) < 80
+        return np.square(sizes).sum() / count
+
+    assert pairs_per_house(20_000) < 2 * pairs_per_house(2_000)
+
+
+def test_similar_houses_against_all_pairs(spark):
     random = np.random.default_rng(0)
     curves = random.gamma(2, size=(900, 4)) @ random.uniform(0, 100, (4, 24)) + random.normal(0, 10, (900, 24))
     curves[:300] = curves[0]
     distances = np.linalg.norm(curves[:, None] - curves, axis=2) + np.diag([np.inf] * len(curves))
 
-    found = similar_houses(day_curves(spark, [*curves, curves[0][:23]]), **options).toArrow().to_pandas()
+    found = similar_houses(day_curves(spark, [*curves, curves[0][:23]])).toArrow().to_pandas()
     house, neighbour = found.house.astype(int), found.neighbour.astype(int)
     assert len(found.drop_duplicates(["house", "neighbour"])) == len(found) == 5 * len(curves)
     assert np.allclose(found.distance, distances[house, neighbour])
-    assert (found.distance <= np.sort(distances)[house, 4] + 1e-9).mean() >= recall
+    assert (found.distance <= np.sort(distances)[house, 4] + 1e-9).mean() >= 0.95
     assert list(found.sort_values(["house", "distance", "neighbour"]).neighbour_rank) == [1, 2, 3, 4, 5] * len(curves)
 
 

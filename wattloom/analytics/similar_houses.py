@@ -1,109 +1,120 @@
 """For each house, the houses with the nearest mean daily curve, without comparing all pairs.
 
-About the square root of the distinct curves serve as pivots, and each curve lives in the cell of its
-nearest pivot. Pivots are drawn evenly from the curves, so crowded regions get more cells. A curve first
-finds its neighbours in its own cell. It then visits only the cells whose border is near enough to hide
-a closer one.
+A graph of near curves is refined on the principle that a neighbour's neighbour is likely a neighbour (Dong,
+Charikar and Li, "Efficient k-nearest neighbor graph construction", 2011). In each pass every curve introduces
+its nearest curves, and as many of those that it is near to, to each other. A group is therefore a few dozen
+curves however many houses there are, and the number of passes grows only with their logarithm.
 """
 
 import math
-import sys
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics.day_shapes import hourly_curves
 from wattloom.operators.tables import top_rows
 from wattloom.storage.workspace import materialize
+from wattloom.workers import show_package_to_workers
 
-# The helpers below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_LINKS = "house string, neighbour string, distance double"
+_GROUPS_AT_ONCE = 256
+# The graph is finished when a pass replaces no more than this share of the links that are asked for.
+_SETTLED_SHARE = 0.01
 
-# Every task gets the pivots, which this bounds at 3 MB.
-MAX_PIVOTS = 16_384
 
-# Keeps rounding from shutting out the very house that set a radius.
-_SLACK = 1 + 1e-9
-
-_PLACED = "house string, curve array<double>, copy int, cell int"
-_VISITS = "seeker string, curve array<double>, radius double, cells array<int>"
-_MATCHES = "seeker string, neighbour string, distance double"
-
-
-def similar_houses(hours: DataFrame, neighbours: int = 5, reach: float = 0.5) -> DataFrame:
+def similar_houses(hours: DataFrame, neighbours: int = 5, breadth: int = 4) -> DataFrame:
     """Each house's nearest others by the Euclidean distance of their 24 mean hourly loads.
 
-    A cell is visited if its border lies within ``reach`` times the distance of the farthest neighbour
-    found at home. A reach of 1 makes the search exact. Houses that lack an hour of day are left out.
+    The search follows ``breadth`` times as many links as are asked for; more find more of the true neighbours.
+    Equal curves search once, however many they are. Houses that lack an hour of day are left out.
     """
     means = hours.groupBy("house", F.hour("ts").alias("hour")).agg(F.avg("ap_total").alias("load"))
     curves = materialize(hourly_curves(means, ["house"]), "house-curves")
 
-    # One more than asked for is needed throughout, since every house also finds itself.
-    matches = _nearest_houses(curves, neighbours + 1, reach)
-    others = curves.join(matches, "curve").where("house <> neighbour")
+    # One more than asked for is needed of each curve, since every house also finds itself.
+    owners = top_rows(curves, ["curve"], ["house"], neighbours + 1, "copy").groupBy("curve")
+    points = materialize(owners.agg(F.min("house").alias("house"), F.collect_list("house").alias("owners")), "curves")
+    links = nearest_curves(points.select("house", "curve"), neighbours, breadth)
+    with_own = links.union(points.select("house", "house", F.lit(0.0)))
+    reached = with_own.join(points.selectExpr("house AS neighbour", "explode(owners) AS owner"), "neighbour")
+    candidates = reached.join(points, "house").selectExpr("curve", "owner AS neighbour", "distance")
+
+    others = curves.join(candidates, "curve").where("house <> neighbour")
     ranked = top_rows(others, ["house"], ["distance", "neighbour"], neighbours, "neighbour_rank")
     return ranked.select("house", "neighbour_rank", "neighbour", "distance")
 
 
-def _nearest_houses(curves: DataFrame, count: int, reach: float) -> DataFrame:
-    """The ``count`` nearest houses of each distinct curve. Equal curves search once, however many they are."""
-    members = top_rows(curves, ["curve"], ["house"], count, "copy")
-    cells = min(math.ceil(math.sqrt(curves.count())), MAX_PIVOTS)
-    drawn = members.where("copy = 1").orderBy(F.xxhash64("house")).limit(cells)
-    pivots = np.array([row.curve for row in drawn.collect()])
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(cell=[_distances(pivots, curve).argmin() for curve in batch.curve])
-
-    def plan_visits(home: pd.DataFrame) -> pd.DataFrame:
-        return _cells_to_visit(home, pivots, count, reach)
-
-    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        return _search_cell(visitors, residents, count)
-
-    placed = materialize(members.mapInPandas(place, _PLACED), "curve-cells")
-    visits = placed.groupBy("cell").applyInPandas(plan_visits, _VISITS)
-    visitors = visits.select("seeker", "curve", "radius", F.explode("cells").alias("cell"))
-    found = visitors.groupBy("cell").cogroup(placed.groupBy("cell")).applyInPandas(search, _MATCHES)
-    nearest = top_rows(found, ["seeker"], ["distance", "neighbour"], count, "rank")
-    return nearest.join(curves.toDF("seeker", "curve"), "seeker").select("curve", "neighbour", "distance")
-
-
-def _distances(points: np.ndarray, curve: np.ndarray) -> np.ndarray:
-    differences = points - curve
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
-
-
-def _cells_to_visit(home: pd.DataFrame, pivots: np.ndarray, count: int, reach: float) -> pd.DataFrame:
-    """For each distinct curve of a cell: a ``radius`` known to hold ``count`` houses, and the cells it reaches."""
-    residents, own = np.stack(home.curve), home.cell.iloc[0]
-    spacing = _distances(pivots, pivots[own])
-    visits = []
-    for seeker in home[home["copy"] == 1].itertuples():
-        to_pivots = _distances(pivots, seeker.curve)
-        known = np.sort(np.concatenate([_distances(residents, seeker.curve), np.delete(to_pivots, own)]))
-        radius = known[count - 1] if len(known) >= count else np.inf
-        squares = to_pivots**2
-        to_borders = np.divide(squares - squares[own], 2 * spacing, out=np.zeros(len(pivots)), where=spacing > 0)
-        reached = (to_borders <= reach * radius) | (to_pivots <= radius)
-        visits.append((seeker.house, seeker.curve, radius, np.flatnonzero(reached)))
-    return pd.DataFrame(visits, columns=["seeker", "curve", "radius", "cells"])
-
-
-def _search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each visitor, the nearest residents within its radius."""
-    residents = residents.sort_values("house")
-    points, houses = np.stack(residents.curve), residents.house.to_numpy()
-    matches = []
-    for visitor in visitors.itertuples():
-        distances = _distances(points, visitor.curve)
-        near = np.flatnonzero(distances <= visitor.radius * _SLACK)
-        nearest = near[np.argsort(distances[near], kind="stable")[:count]]
-        matches += [(visitor.seeker, houses[i], distances[i]) for i in nearest]
-    return pd.DataFrame(matches, columns=["seeker", "neighbour", "distance"])
+def nearest_curves(points: DataFrame, neighbours: int, breadth: int) -> DataFrame:
+    """``house``, ``neighbour`` and exact ``distance`` of the nearest found for each row of ``house`` and ``curve``."""
+    total, kept = points.count(), neighbours * breadth
+    members, graph = _random_groups(points, total, 2 * kept), None
+    for number in count():
+        offers = closer_pairs(members.join(points, "house"), neighbours).withColumn("found_in", F.lit(number))
+        known = offers if graph is None else offers.unionByName(graph.drop("rank"))
+        links = known.groupBy("house", "neighbour", "distance").agg(F.min("found_in").alias("found_in"))
+        graph = materialize(top_rows(links, ["house"], ["distance", "neighbour"], kept, "rank"), "curve-links")
+        wanted, is_new = graph.where(F.col("rank") <= neighbours), F.col("found_in") == number
+        if total <= 2 * kept or wanted.where(is_new).count() <= _SETTLED_SHARE * total * neighbours:
+            return wanted.select("house", "neighbour", "distance")
+        members = _introductions(graph.withColumn("is_new", is_new), kept)
+
+
+def closer_pairs(members: DataFrame, neighbours: int) -> DataFrame:
+    """For each member of each ``group``, its nearest fellows within its ``radius``. Old pairs are not offered again."""
+    show_package_to_workers(members.sparkSession)
+    listed = F.sort_array(F.collect_list(F.struct("house", "curve", "radius", "is_new"))).alias("members")
+    groups = members.groupBy("group").agg(listed, F.bool_or("is_new").alias("has_news")).where("has_news")
+    return groups.select("members").mapInArrow(partial(_compare_groups, neighbours=neighbours), _LINKS)
+
+
+def _random_groups(points: DataFrame, total: int, size: int) -> DataFrame:
+    """Two different dealings of all curves into groups, which together connect them."""
+    groups = F.lit(max(math.ceil(total / size), 1))
+    dealt = (F.pmod(F.xxhash64("house", F.lit(deal)), groups) * 2 + deal for deal in range(2))
+    unlimited = F.lit(math.inf).alias("radius"), F.lit(True).alias("is_new")
+    return points.select("house", F.explode(F.array(*dealt)).alias("group"), *unlimited)
+
+
+def _introductions(graph: DataFrame, kept: int) -> DataFrame:
+    """A group for each curve: itself, the curves that it links to, and the nearest that link to it."""
+    outward = graph.selectExpr("house AS group", "neighbour AS house", "is_new")
+    inward = top_rows(graph, ["neighbour"], ["distance", "house"], kept, "rank").select("neighbour", "house", "is_new")
+    centres = graph.where("rank = 1").select("house", "house", F.lit(True))
+    members = outward.union(inward).union(centres).groupBy("group", "house").agg(F.bool_and("is_new").alias("is_new"))
+    radius = F.coalesce(F.max(F.when(F.col("rank") == kept, F.col("distance"))), F.lit(math.inf))
+    return members.join(graph.groupBy("house").agg(radius.alias("radius")), "house")
+
+
+def _compare_groups(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, _GROUPS_AT_ONCE):
+            yield _compare(batch["members"].slice(first, _GROUPS_AT_ONCE), neighbours)
+
+
+def _compare(groups: pa.ListArray, neighbours: int) -> pa.RecordBatch:
+    """One matrix product over all groups, which are padded to one size."""
+    houses, curves, radii, is_new = groups.flatten().flatten()
+    curves, sizes = curves.flatten().to_numpy().reshape(len(houses), -1), groups.value_lengths().to_numpy()
+    slots = np.arange(sizes.max())
+    is_member = slots < sizes[:, None]
+    member = (np.cumsum(sizes) - sizes)[:, None] + slots * is_member
+
+    centred = curves[member] - curves[member[:, :1]]
+    lengths = (centred**2).sum(axis=2)
+    squares = lengths[:, :, None] + lengths[:, None, :] - 2 * centred @ centred.transpose(0, 2, 1)
+    news = is_new.to_numpy(zero_copy_only=False)[member]
+    is_pair = is_member[:, :, None] & is_member[:, None, :] & (slots[:, None] != slots)
+    is_pair &= news[:, :, None] | news[:, None, :]
+    nearest = np.argsort(np.where(is_pair, squares, np.inf), axis=2)[:, :, :neighbours]
+
+    group, slot, place = np.take_along_axis(is_pair, nearest, axis=2).nonzero()
+    one, other = member[group, slot], member[group, nearest[group, slot, place]]
+    distances = np.linalg.norm(curves[one] - curves[other], axis=1)
+    closer = distances <= radii.to_numpy()[one]
+    columns = [houses.take(one[closer]), houses.take(other[closer]), distances[closer]]
+    return pa.record_batch(columns, ["house", "neighbour", "distance"])

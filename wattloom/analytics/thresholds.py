@@ -1,89 +1,104 @@
-"""On/off thresholds learned per appliance, by iterating the midpoint of the two sides' means."""
+"""On/off thresholds learned per appliance, by iterating the midpoint of the two sides' means.
 
-from pyspark.sql import Column, DataFrame
+The readings are scanned once, into a count per distinct power. These levels are sorted and packed into ranges
+of bounded size, so no task ever holds all of a dense series. Beside the sums of the ranges below and above it,
+one range is enough to iterate for as long as the threshold stays inside. Only a threshold that leaves its
+range takes another pass, and that reads only the series that are still moving.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.channels import ON_THRESHOLD_W
 from wattloom.operators.readings import SERIES, single_appliances, with_known_power
+from wattloom.operators.tables import union_by_name
 from wattloom.storage.workspace import materialize
 
 _KEYS = list(SERIES)
+_RANGE = [*SERIES, "low"]
+_STATE = "struct<threshold_w: double, remaining: int, on_readings: long, on_w: double, off_w: double, done: boolean>"
 
 
 def learn_on_thresholds(
-    readings: DataFrame, start: float = ON_THRESHOLD_W, iterations: int = 20, max_levels_in_row: int = 20_000
+    readings: DataFrame, start: float = ON_THRESHOLD_W, iterations: int = 20, range_levels: int = 20_000
 ) -> DataFrame:
     """Each appliance's threshold after so many iterations, with the readings on either side of it.
 
-    The readings are scanned once, into a count per distinct power. A series with at most
-    ``max_levels_in_row`` powers is iterated inside one row. Any other stays spread over the cluster
-    and takes one aggregation per iteration. Both ways are exact.
+    ``range_levels`` is the most powers that one row holds. The result does not depend on it.
     """
-    counted = with_known_power(single_appliances(readings)).groupBy(*_KEYS, "active_power").count()
-    levels = materialize(counted, "power-levels")
-    sizes = levels.groupBy(*_KEYS).agg((F.count("*") <= max_levels_in_row).alias("fits"))
-    small = _iterate_in_rows(levels.join(sizes.where("fits"), _KEYS, "left_semi"), start, iterations)
-    large = _iterate_across_rows(levels, sizes.where("NOT fits"), start, iterations)
-    sides = _split(levels, small.unionByName(large))
-    return sides.select(*_KEYS, "readings", "threshold_w", "on_readings", "on_w", "off_w")
-
-
-def _midpoint(on_w: Column, off_w: Column, threshold: Column) -> Column:
-    """The next threshold. It stays where it is if one side is empty."""
-    return F.coalesce((on_w + off_w) / 2, threshold)
-
-
-def _split(levels: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Each series' count and mean power on either side of its threshold."""
+    ranges = materialize(level_ranges(readings, range_levels), "power-levels")
+    bounds = _with_surroundings(ranges.drop("levels"))
+    first = F.struct(*map(F.lit, (start, iterations, None, None, None, False))).cast(_STATE)
+    moving, finished = bounds.where("is_first").select(*_KEYS, first.alias("state")), []
+    while True:
+        located = moving.join(bounds, _KEYS).where(_is_in_range(F.col("state")))
+        last = F.aggregate(F.array_repeat(F.lit(0), iterations + 1), F.col("state"), _step).alias("state")
+        iterated = located.join(ranges.select(*_RANGE, "levels"), _RANGE).select(*_KEYS, "readings", last)
+        states = materialize(iterated, "thresholds")
+        finished.append(states.where("state.done").select(*_KEYS, "readings", "state.*").drop("remaining", "done"))
+        moving = states.where("NOT state.done").drop("readings")
+        if moving.isEmpty():
+            return union_by_name(*finished)
+        ranges = materialize(ranges.join(bounds.join(moving, _KEYS, "left_semi"), _RANGE, "left_semi"), "power-levels")
+
+
+def level_ranges(readings: DataFrame, range_levels: int) -> DataFrame:
+    """Each series' distinct powers with their counts, as rows of consecutive ``levels`` from ``low`` on."""
     power, count = F.col("active_power"), F.col("count")
-    is_on = power > F.col("threshold_w")
-
-    def mean(side: Column) -> Column:
-        return F.sum(F.when(side, power * count)) / F.sum(F.when(side, count))
-
+    levels = with_known_power(single_appliances(readings)).groupBy(*_KEYS, power).count()
+    sliced = levels.repartitionByRange(*_KEYS, power).withColumn("slice", F.spark_partition_id())
+    place = F.row_number().over(Window.partitionBy(*_KEYS, "slice").orderBy(power)) - 1
     return (
-        levels.join(thresholds, _KEYS)
-        .groupBy(*_KEYS, "threshold_w")
+        sliced.withColumn("part", F.floor(place / range_levels))
+        .groupBy(*_KEYS, "slice", "part")
         .agg(
-            F.sum(count).alias("readings"),
-            F.sum(F.when(is_on, count).otherwise(0)).alias("on_readings"),
-            mean(is_on).alias("on_w"),
-            mean(~is_on).alias("off_w"),
+            F.min(power).alias("low"),
+            F.sum(count).alias("range_count"),
+            F.sum(power * count).alias("range_sum"),
+            F.collect_list(F.struct(power, count)).alias("levels"),
         )
+        .drop("slice", "part")
     )
 
 
-def _iterate_in_rows(levels: DataFrame, start: float, iterations: int) -> DataFrame:
-    """Pack each series into one row and fold the iterations over it, resting once the threshold repeats."""
+def _with_surroundings(ranges: DataFrame) -> DataFrame:
+    """Where each range ends, and the count and the sum of the powers ``below`` and ``above`` it."""
+    upward, downward = (Window.partitionBy(*_KEYS).orderBy(order) for order in (F.asc("low"), F.desc("low")))
+    sums = (
+        F.coalesce(F.sum(f"range_{kind}").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            f"{side}_{kind}"
+        )
+        for side, order in (("below", upward), ("above", downward))
+        for kind in ("count", "sum")
+    )
+    ends = F.lag("low").over(upward).isNull().alias("is_first"), F.lead("low").over(upward).alias("next_low")
+    return ranges.select("*", *sums, *ends).selectExpr("*", "below_count + range_count + above_count AS readings")
 
-    def mean(side: Column) -> Column:
-        total = F.aggregate(side, F.lit(0.0), lambda so_far, level: so_far + level["active_power"] * level["count"])
-        return F.try_divide(total, F.aggregate(side, F.lit(0.0), lambda so_far, level: so_far + level["count"]))
 
-    def step(state: Column, _: Column) -> Column:
-        threshold = state["now"]
-        on_w = mean(F.filter("levels", lambda level: level["active_power"] > threshold))
-        off_w = mean(F.filter("levels", lambda level: level["active_power"] <= threshold))
-        moved = F.struct(_midpoint(on_w, off_w, threshold).alias("now"), threshold.alias("before"))
-        return F.when(threshold == state["before"], state).otherwise(moved)
+def _is_in_range(state: Column) -> Column:
+    threshold, next_low = state["threshold_w"], F.col("next_low")
+    return (F.col("is_first") | (F.col("low") <= threshold)) & (next_low.isNull() | (threshold < next_low))
 
-    first = F.struct(F.lit(float(start)).alias("now"), F.lit(None).cast("double").alias("before"))
-    last = F.aggregate(F.array_repeat(F.lit(0), iterations), first, step)
-    rows = levels.groupBy(*_KEYS).agg(F.collect_list(F.struct("active_power", "count")).alias("levels"))
-    return rows.select(*_KEYS, last["now"].alias("threshold_w"))
 
+def _side(levels: Column, beyond: str) -> tuple[Column, Column]:
+    """The count and the mean of some of a range's levels together with all those beyond them."""
+    count = F.aggregate(levels, F.col(f"{beyond}_count"), lambda so_far, level: so_far + level["count"])
+    total = F.aggregate(
+        levels, F.col(f"{beyond}_sum"), lambda so_far, level: so_far + level["active_power"] * level["count"]
+    )
+    return count, F.try_divide(total, count)
 
-def _iterate_across_rows(levels: DataFrame, series: DataFrame, start: float, iterations: int) -> DataFrame:
-    """One distributed aggregation per iteration, until no threshold moves."""
-    thresholds = series.select(*_KEYS, F.lit(float(start)).alias("threshold_w"))
-    if thresholds.isEmpty():
-        return thresholds.limit(0)
-    moved = _midpoint(F.col("on_w"), F.col("off_w"), F.col("threshold_w"))
-    for _ in range(iterations):
-        step = _split(levels, thresholds).select(
-            *_KEYS, moved.alias("threshold_w"), (moved != F.col("threshold_w")).alias("moved")
-        )
-        thresholds = materialize(step, "thresholds")
-        if thresholds.where("moved").isEmpty():
-            break
-    return thresholds.drop("moved")
+
+def _step(state: Column, _: Column) -> Column:
+    """Split at the threshold, and move it halfway between the sides. It stays if one of them is empty."""
+    threshold, remaining = state["threshold_w"], state["remaining"]
+    on_readings, on_w = _side(F.filter("levels", lambda level: level["active_power"] > threshold), "above")
+    _, off_w = _side(F.filter("levels", lambda level: level["active_power"] <= threshold), "below")
+
+    def move(split: Column) -> Column:
+        target = F.coalesce(F.when(remaining > 0, (split["on_w"] + split["off_w"]) / 2), threshold)
+        fields = target, remaining - 1, split["on_readings"], split["on_w"], split["off_w"], target == threshold
+        return F.struct(*fields).cast(_STATE)
+
+    sides = F.struct(on_readings.alias("on_readings"), on_w.alias("on_w"), off_w.alias("off_w"))
+    return F.when(state["done"] | ~_is_in_range(state), state).otherwise(F.transform(F.array(sides), move)[0])
