@@ -12,7 +12,7 @@ from tests.builders import at, frame, sample
 from tests.support import assert_matches_sql, run_sql
 from wattloom.analytics import sketches
 from wattloom.analytics.day_shapes import cluster_days
-from wattloom.analytics.similar_houses import closer_pairs, nearest_curves, similar_houses
+from wattloom.analytics.similar_houses import GROUP_CURVES, closer_pairs, nearest_curves, similar_houses
 from wattloom.analytics.thresholds import learn_on_thresholds, level_ranges
 from wattloom.operators.readings import to_readings
 from wattloom.queries import usage, usage_sql
@@ -82,23 +82,24 @@ def test_the_work_per_house_stays_flat_on_ten_times_as_many_noisy_curves(spark):
         fifth = np.array([np.sort(np.linalg.norm(curves - curve, axis=1))[5] for curve in curves[:300]])
         checked = found[found.house.astype(int) < 300]
         assert (checked.distance <= fifth[checked.house.astype(int)] + 1e-9).sum() >= 0.9 * 5 * 300
-        assert max(sizes) < 80
+        assert max(sizes) <= GROUP_CURVES
         return np.square(sizes).sum() / count
 
     assert pairs_per_house(20_000) < 2 * pairs_per_house(2_000)
 
 
-def test_similar_houses_against_all_pairs(spark):
+@pytest.mark.parametrize(("options", "recall"), [({"group_curves": 64}, 0.95), ({}, 1.0)])
+def test_similar_houses_against_all_pairs(spark, options, recall):
     random = np.random.default_rng(0)
     curves = random.gamma(2, size=(900, 4)) @ random.uniform(0, 100, (4, 24)) + random.normal(0, 10, (900, 24))
     curves[:300] = curves[0]
     distances = np.linalg.norm(curves[:, None] - curves, axis=2) + np.diag([np.inf] * len(curves))
 
-    found = similar_houses(day_curves(spark, [*curves, curves[0][:23]])).toArrow().to_pandas()
+    found = similar_houses(day_curves(spark, [*curves, curves[0][:23]]), **options).toArrow().to_pandas()
     house, neighbour = found.house.astype(int), found.neighbour.astype(int)
     assert len(found.drop_duplicates(["house", "neighbour"])) == len(found) == 5 * len(curves)
     assert np.allclose(found.distance, distances[house, neighbour])
-    assert (found.distance <= np.sort(distances)[house, 4] + 1e-9).mean() >= 0.95
+    assert (found.distance <= np.sort(distances)[house, 4] + 1e-9).mean() >= recall
     assert list(found.sort_values(["house", "distance", "neighbour"]).neighbour_rank) == [1, 2, 3, 4, 5] * len(curves)
 
 

@@ -1,9 +1,10 @@
 """For each house, the houses with the nearest mean daily curve, without comparing all pairs.
 
-A graph of near curves is refined on the principle that a neighbour's neighbour is likely a neighbour (Dong,
-Charikar and Li, "Efficient k-nearest neighbor graph construction", 2011). In each pass every curve introduces
-its nearest curves, and as many of those that it is near to, to each other. A group is therefore a few dozen
-curves however many houses there are, and the number of passes grows only with their logarithm.
+Curves are first sorted by several random-projection hashes, and compared within groups of consecutive ones.
+The resulting graph is then refined on the principle that a neighbour's neighbour is likely a neighbour (Dong,
+Charikar and Li, "Efficient k-nearest neighbor graph construction", 2011): in each pass every curve introduces
+its nearest curves, and as many of those that it is near to, to each other. Both kinds of group have a fixed
+size however many houses there are, and the number of passes grows only with their logarithm.
 """
 
 import math
@@ -13,25 +14,34 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.analytics.day_shapes import hourly_curves
+from wattloom.functions.times import HOURS_PER_DAY
 from wattloom.operators.tables import top_rows
 from wattloom.storage.workspace import materialize
 from wattloom.workers import show_package_to_workers
 
+GROUP_CURVES = 1024
+
 _LINKS = "house string, neighbour string, distance double"
-_GROUPS_AT_ONCE = 256
+_HASHES = "house string, table long, signs long, projection double"
+_HASH_TABLES, _HASH_BITS = 4, 32
+_SLICE_CURVES = 500_000
+_PAIRS_AT_ONCE = 1 << 20
 # The graph is finished when a pass replaces no more than this share of the links that are asked for.
-_SETTLED_SHARE = 0.01
+_SETTLED_SHARE = 0.03
 
 
-def similar_houses(hours: DataFrame, neighbours: int = 5, breadth: int = 4) -> DataFrame:
+def similar_houses(
+    hours: DataFrame, neighbours: int = 5, breadth: int = 4, group_curves: int = GROUP_CURVES
+) -> DataFrame:
     """Each house's nearest others by the Euclidean distance of their 24 mean hourly loads.
 
     The search follows ``breadth`` times as many links as are asked for; more find more of the true neighbours.
-    Equal curves search once, however many they are. Houses that lack an hour of day are left out.
+    It is exact for up to ``group_curves`` curves. Equal curves search once, however many they are. Houses that
+    lack an hour of day are left out.
     """
     means = hours.groupBy("house", F.hour("ts").alias("hour")).agg(F.avg("ap_total").alias("load"))
     curves = materialize(hourly_curves(means, ["house"]), "house-curves")
@@ -39,7 +49,7 @@ def similar_houses(hours: DataFrame, neighbours: int = 5, breadth: int = 4) -> D
     # One more than asked for is needed of each curve, since every house also finds itself.
     owners = top_rows(curves, ["curve"], ["house"], neighbours + 1, "copy").groupBy("curve")
     points = materialize(owners.agg(F.min("house").alias("house"), F.collect_list("house").alias("owners")), "curves")
-    links = nearest_curves(points.select("house", "curve"), neighbours, breadth)
+    links = nearest_curves(points.select("house", "curve"), neighbours, breadth, group_curves)
     with_own = links.union(points.select("house", "house", F.lit(0.0)))
     reached = with_own.join(points.selectExpr("house AS neighbour", "explode(owners) AS owner"), "neighbour")
     candidates = reached.join(points, "house").selectExpr("curve", "owner AS neighbour", "distance")
@@ -49,35 +59,50 @@ def similar_houses(hours: DataFrame, neighbours: int = 5, breadth: int = 4) -> D
     return ranked.select("house", "neighbour_rank", "neighbour", "distance")
 
 
-def nearest_curves(points: DataFrame, neighbours: int, breadth: int) -> DataFrame:
+def nearest_curves(points: DataFrame, neighbours: int, breadth: int, group_curves: int = GROUP_CURVES) -> DataFrame:
     """``house``, ``neighbour`` and exact ``distance`` of the nearest found for each row of ``house`` and ``curve``."""
+    show_package_to_workers(points.sparkSession)
     total, kept = points.count(), neighbours * breadth
-    members, graph = _random_groups(points, total, 2 * kept), None
+    members, graph = _hashed_groups(points, total, group_curves), None
     for number in count():
-        offers = closer_pairs(members.join(points, "house"), neighbours).withColumn("found_in", F.lit(number))
+        pairs = closer_pairs(members.join(points, "house"), neighbours if number else kept)
+        offers = pairs.withColumn("found_in", F.lit(number))
         known = offers if graph is None else offers.unionByName(graph.drop("rank"))
         links = known.groupBy("house", "neighbour", "distance").agg(F.min("found_in").alias("found_in"))
         graph = materialize(top_rows(links, ["house"], ["distance", "neighbour"], kept, "rank"), "curve-links")
         wanted, is_new = graph.where(F.col("rank") <= neighbours), F.col("found_in") == number
-        if total <= 2 * kept or wanted.where(is_new).count() <= _SETTLED_SHARE * total * neighbours:
+        if total <= group_curves or wanted.where(is_new).count() <= _SETTLED_SHARE * total * neighbours:
             return wanted.select("house", "neighbour", "distance")
         members = _introductions(graph.withColumn("is_new", is_new), kept)
 
 
 def closer_pairs(members: DataFrame, neighbours: int) -> DataFrame:
     """For each member of each ``group``, its nearest fellows within its ``radius``. Old pairs are not offered again."""
-    show_package_to_workers(members.sparkSession)
     listed = F.sort_array(F.collect_list(F.struct("house", "curve", "radius", "is_new"))).alias("members")
     groups = members.groupBy("group").agg(listed, F.bool_or("is_new").alias("has_news")).where("has_news")
     return groups.select("members").mapInArrow(partial(_compare_groups, neighbours=neighbours), _LINKS)
 
 
-def _random_groups(points: DataFrame, total: int, size: int) -> DataFrame:
-    """Two different dealings of all curves into groups, which together connect them."""
-    groups = F.lit(max(math.ceil(total / size), 1))
-    dealt = (F.pmod(F.xxhash64("house", F.lit(deal)), groups) * 2 + deal for deal in range(2))
-    unlimited = F.lit(math.inf).alias("radius"), F.lit(True).alias("is_new")
-    return points.select("house", F.explode(F.array(*dealt)).alias("group"), *unlimited)
+def _hashed_groups(points: DataFrame, total: int, group_curves: int) -> DataFrame:
+    """For each hash, groups of consecutive curves. A crowded hash value simply spans several groups."""
+    tables = _HASH_TABLES if total > group_curves else 1
+    centre = np.array(points.select(*(F.avg(F.col("curve")[hour]) for hour in range(HOURS_PER_DAY))).first(), float)
+    hashed = points.mapInArrow(partial(_hash_curves, centre=centre, tables=tables), _HASHES)
+    order, slices = ("table", "signs", "projection", "house"), max(math.ceil(total * tables / _SLICE_CURVES), 1)
+    sliced = hashed.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    place = F.row_number().over(Window.partitionBy("slice", "table").orderBy(*order)) - 1
+    group = F.struct("slice", "table", F.floor(place / group_curves).alias("part")).alias("group")
+    return sliced.select("house", group, F.lit(math.inf).alias("radius"), F.lit(True).alias("is_new"))
+
+
+def _hash_curves(batches: Iterator[pa.RecordBatch], centre: np.ndarray, tables: int) -> Iterator[pa.RecordBatch]:
+    directions = np.random.default_rng(0).normal(size=(tables, HOURS_PER_DAY, _HASH_BITS))
+    for batch in batches:
+        curves = batch["curve"].flatten().to_numpy().reshape(-1, HOURS_PER_DAY)
+        for table, projections in enumerate((curves - centre) @ directions):
+            signs = (projections > 0) @ (1 << np.arange(_HASH_BITS))
+            columns = [batch["house"], np.full(len(curves), table), signs, projections[:, 0]]
+            yield pa.record_batch(columns, ["house", "table", "signs", "projection"])
 
 
 def _introductions(graph: DataFrame, kept: int) -> DataFrame:
@@ -92,8 +117,9 @@ def _introductions(graph: DataFrame, kept: int) -> DataFrame:
 
 def _compare_groups(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, batch.num_rows, _GROUPS_AT_ONCE):
-            yield _compare(batch["members"].slice(first, _GROUPS_AT_ONCE), neighbours)
+        at_once = math.ceil(_PAIRS_AT_ONCE / int(batch["members"].value_lengths().to_numpy().max(initial=1)) ** 2)
+        for first in range(0, batch.num_rows, at_once):
+            yield _compare(batch["members"].slice(first, at_once), neighbours)
 
 
 def _compare(groups: pa.ListArray, neighbours: int) -> pa.RecordBatch:
@@ -110,7 +136,7 @@ def _compare(groups: pa.ListArray, neighbours: int) -> pa.RecordBatch:
     news = is_new.to_numpy(zero_copy_only=False)[member]
     is_pair = is_member[:, :, None] & is_member[:, None, :] & (slots[:, None] != slots)
     is_pair &= news[:, :, None] | news[:, None, :]
-    nearest = np.argsort(np.where(is_pair, squares, np.inf), axis=2)[:, :, :neighbours]
+    nearest = np.argpartition(np.where(is_pair, squares, np.inf), min(neighbours, slots[-1]))[:, :, :neighbours]
 
     group, slot, place = np.take_along_axis(is_pair, nearest, axis=2).nonzero()
     one, other = member[group, slot], member[group, nearest[group, slot, place]]
