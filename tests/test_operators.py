@@ -135,3 +135,10 @@ def test_shared_outages_that_touch_are_one_period(spark):
     samples = [sample(ts, house=house) for house, ends in silences.items() for ts in ends]
     periods = meter_health.shared_outages(readings(spark, samples), houses(spark, *silences))
     assert_rows(periods, [("S1", at(0, 6), at(3, 6), 3)])
+
+
+def test_the_hours_after_a_stray_time_are_spread_over_tasks_and_all_there(spark):
+    hours = resample.resample_hourly(readings(spark, [sample(at(), timestamp_ms=0), sample(at())]))
+    per_task = hours.select(F.spark_partition_id().alias("task")).groupBy("task").count().toArrow()["count"].to_pylist()
+    assert sum(per_task) == sample(at())["timestamp_ms"] // 3_600_000 + 1
+    assert max(per_task) < sum(per_task) / 3

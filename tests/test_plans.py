@@ -12,8 +12,8 @@ from wattloom.schemas import NUMERIC_COLUMNS
 # The scans and shuffles of each query when no table is small enough to broadcast.
 SCANS_AND_SHUFFLES = {
     "scan_meter_tree": (1, 0),
-    "resample_hourly": (1, 2),
-    "align_channels": (1, 2),
+    "resample_hourly": (1, 3),
+    "align_channels": (1, 3),
     "refresh_features": (1, 2),
     "fill_nearest_day": (1, 2),
     "meter_outages": (1, 2),

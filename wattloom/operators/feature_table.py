@@ -42,7 +42,8 @@ def power_and_weather(
     readings: DataFrame, weather: DataFrame, houses: DataFrame, rules: Rules, channels: Sequence[Channel] = CHANNELS
 ) -> DataFrame:
     """Each house's aligned hourly power with its station's clean weather. Nothing is filled yet."""
-    return join_weather(align_channels(readings, channels), houses, rules.hourly_weather(weather)).drop("station")
+    power = align_channels(readings, channels, spread=False)
+    return join_weather(power, houses, rules.hourly_weather(weather)).drop("station")
 
 
 def finish_features(

@@ -11,29 +11,33 @@ from wattloom.functions.times import add_hours, hour_number
 _STEPS_PER_ARRAY = 10_000
 
 
-def with_steps(frame: DataFrame, count: Column, name: str) -> DataFrame:
+def with_steps(frame: DataFrame, count: Column, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row ``count`` times, at least once, and number the copies from 0 in the column ``name``.
 
-    The numbers are made in blocks, so a stray time centuries away never builds one huge array.
+    The numbers are made in blocks, so a stray time centuries away never builds one huge array. With
+    ``spread_by``, the blocks of each such key are dealt over the tasks before they are expanded.
     """
     last, block = F.col("_last"), F.col("_block")
-    return (
-        frame.withColumn("_last", F.greatest(count - 1, F.lit(0)))
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), last, F.lit(_STEPS_PER_ARRAY))))
-        .withColumn(name, F.explode(F.sequence(block, F.least(block + (_STEPS_PER_ARRAY - 1), last))))
-        .drop("_last", "_block")
-    )
+    counted = frame.withColumn("_last", F.greatest(count - 1, F.lit(0)))
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), last, F.lit(_STEPS_PER_ARRAY))))
+    if spread_by:
+        tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, *spread_by, block)
+    steps = F.sequence(block, F.least(block + (_STEPS_PER_ARRAY - 1), last))
+    return blocks.withColumn(name, F.explode(steps)).drop("_last", "_block")
 
 
-def densify_hours(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
+def densify_hours(hours: DataFrame, keys: Sequence[str], spread: bool = True) -> DataFrame:
     """Add a row of nulls for every hour that a series lacks between its first and its last.
 
     Each row makes the empty hours that follow it. Unlike a join against a generated grid, this
-    computes its input only once.
+    computes its input only once. With ``spread``, a gap of many years is made by many tasks; a caller
+    that gathers each series again anyway can save that shuffle.
     """
     hour = F.col("_hour")
     until_next = F.lead(hour).over(Window.partitionBy(*keys).orderBy("ts")) - hour
-    grid = with_steps(hours.withColumn("_hour", hour_number(F.col("ts"))), until_next, "_step")
+    numbered = hours.withColumn("_hour", hour_number(F.col("ts")))
+    grid = with_steps(numbered, until_next, "_step", keys if spread else ())
     values = {
         name: F.expr(f"if(_step = 0, {quoted(name)}, NULL)")
         for name in hours.columns

@@ -84,11 +84,12 @@ def resample_by_zone(readings: DataFrame, time_zones: Sequence[str]) -> DataFram
 
 
 def align_channels(
-    readings: DataFrame, channels: Sequence[Channel] = CHANNELS, anchor: str = TOTAL.appliance
+    readings: DataFrame, channels: Sequence[Channel] = CHANNELS, anchor: str = TOTAL.appliance, spread: bool = True
 ) -> DataFrame:
     """The channels' hourly means side by side, for every hour that a house's ``anchor`` channel spans.
 
-    Houses without that channel give no rows. The input may also be hourly means already.
+    Houses without that channel give no rows. The input may also be hourly means already. ``spread`` is
+    that of ``densify_hours``.
     """
     appliances = [channel.appliance for channel in channels]
     position = F.coalesce(*(F.when(F.col("appliance") == name, number) for number, name in enumerate(appliances)))
@@ -107,4 +108,4 @@ def align_channels(
     anchored = F.when(F.col("_anchored"), F.col("ts"))
     in_span = F.col("ts").between(F.min(anchored).over(all_hours), F.max(anchored).over(all_hours))
     spanned = hours.withColumn("_in_span", in_span).where("_in_span").drop("_anchored", "_in_span")
-    return densify_hours(spanned, ["house"])
+    return densify_hours(spanned, ["house"], spread)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from wattloom.functions.columns import quoted
-from wattloom.schemas import TEXT, struct, types_of
+from wattloom.schemas import TEXT, types_of
 
 _DIALECT = {
     "header": True,
