@@ -51,6 +51,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(document_key(), "text")
 
 
+def with_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows with what was found about their ``document``.
+
+    Findings grow with the corpus and compress far too well for their file size to justify a broadcast. They
+    are hashed within each partition, so that the texts need not be sorted.
+    """
+    return keyed.join(findings.hint("shuffle_hash"), "document", how)
+
+
 def reads_only(*used: str) -> Callable[[Operator], Operator]:
     """Hide all other columns of an operator's input under neutral names while it runs.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import Columns, derive_columns, expand_ranges, map_slices
-from wattloom.llm.columns import document_key, identified_texts, reads_only
+from wattloom.llm.columns import document_key, identified_texts, reads_only, with_findings
 from wattloom.llm.groups import with_group_stats
 from wattloom.llm.recompression import top_symbols
 from wattloom.llm.scratch import Scratch, keep
@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         repeats = _repeated_stretches(identified_texts(docs), window, scratch)
         listed = F.collect_set(F.struct("start", "windows")).alias("repeats")
         found = keep(repeats.groupBy("document").agg(listed), "passages")
-    marked = docs.select("*", document_key()).join(found, "document", "left").drop("document")
+    marked = with_findings(docs.select("*", document_key()), found).drop("document")
     return derive_columns(marked, ["text", "repeats"], partial(_cut_texts, window=window), _CUT)
 
 
@@ -63,8 +63,9 @@ def _repeated_stretches(texts: DataFrame, window: int, scratch: Scratch) -> Data
     shared = scratch.save(shared.drop(*owners))
     compared = scratch.save(with_group_stats(shared, ["symbol", "name"], "document", first=F.min(doc_id)))
 
-    edges = compared.where(F.col("varies") & ~is_later).groupBy("document")
-    to_verify = texts.join(edges.agg(F.collect_set(F.struct("symbol", "start", "windows")).alias("edges")), "document")
+    listed = F.collect_set(F.struct("symbol", "start", "windows")).alias("edges")
+    edges = compared.where(F.col("varies") & ~is_later).groupBy("document").agg(listed)
+    to_verify = with_findings(texts, edges, "inner")
     windows = scratch.save(map_slices(to_verify, partial(_single_windows, window=window), _STRETCHES))
     verified = with_group_stats(windows, ["symbol", "name"], "document", is_shared, **owners)
 
