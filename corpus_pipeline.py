@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from wattloom.llm.columns import reads_only, trimmed
 from wattloom.llm.jaccard_join import drop_similar_documents
 from wattloom.llm.line_dedup import remove_repeated_lines
+from wattloom.llm.packing import pack_pieces
 from wattloom.llm.quality_rules import apply_quality_rules
-from wattloom.llm.queries import packing_plan, read_table
+from wattloom.llm.queries import checksummed_pieces, read_table
 from wattloom.llm.substring_dedup import remove_repeated_passages
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.storage.workspace import new_folder
@@ -39,8 +40,8 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens. A null text counts as empty."""
-    return packing_plan(docs)
+    """Every piece of every document with its token ids and its place in a sequence. A null text counts as empty."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

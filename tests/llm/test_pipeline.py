@@ -45,6 +45,6 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 def test_an_empty_table_passes_through_every_stage_and_no_steps_are_left(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert packed.isEmpty()
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("*-steps-*"))

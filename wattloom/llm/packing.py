@@ -103,7 +103,7 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     open_bins: int = 2048,
-    stream_pieces: int = 100_000,
+    stream_pieces: int = 32_768,
     wave_pieces: int = 8192,
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there. Sequences have no gaps.

@@ -66,13 +66,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return packing_plan(_texts(spark, data_dir))
+    return pack_pieces(checksummed_pieces(_texts(spark, data_dir)).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece of the given documents, with a checksum in place of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The given documents as pieces of at most 1,024 tokens, each with its ``ids`` and their ``ids_crc32``."""
     pieces = cut_documents(docs.select("doc_id", "text"), tokenizer_file(BYTE_VOCABULARY), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
