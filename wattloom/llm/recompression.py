@@ -1,6 +1,6 @@
 """Recompression of word sequences (Jeż, "Recompression: a simple and powerful technique for word equations").
 
-Each round replaces maximal runs of one symbol, and then pairs of a left and a right symbol, by new symbols.
+Each phase replaces maximal runs of one symbol, and then pairs of a left and a right symbol, by new symbols.
 A symbol is named by a hash of its parts, and one bit of the name says whether it is left or right. Names and
 sides are therefore the same all over the corpus, although no task ever sees another's alphabet.
 
@@ -16,8 +16,8 @@ import numpy as np
 
 from wattloom.llm.word_hashes import name_pairs
 
-# A round shortens a sequence by a quarter, so these give symbols of about ten words.
-_ROUNDS = 8
+# A phase shortens a sequence by a quarter, so these give symbols of about ten words.
+_PHASES = 8
 # A symbol of so many words is rarely shared by chance. Neither number can change a result, only its cost.
 _TELLING_WORDS = 7
 
@@ -74,7 +74,7 @@ def _formed_symbols(words: np.ndarray) -> Iterator[_Symbols]:
     places = np.arange(len(words), dtype=np.int32)
     sequence = _Symbols(words, places, places + 1, places, places + 1)
     yield sequence
-    for bit in range(_ROUNDS):
+    for bit in range(_PHASES):
         sequence, runs = _compress_runs(sequence, words)
         yield runs
         sequence, pairs = _compress_pairs(sequence, bit)
