@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.channels import APPLIANCES, ON_THRESHOLD_W, TOTAL, Channel
+from wattloom.functions.columns import quoted
 from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number
 
 
@@ -26,7 +27,7 @@ def with_on_flags(
 ) -> DataFrame:
     """Add, or compute anew, the flag of each appliance that has one and whose power is in the table."""
     flagged = (c for c in appliances if c.flag and c.active in hours.columns)
-    return hours.withColumns({c.flag: on_flag(F.col(c.active), threshold) for c in flagged})
+    return hours.withColumns({c.flag: on_flag(F.col(quoted(c.active)), threshold) for c in flagged})
 
 
 def hours_away(first: int, last: int | None = None) -> WindowSpec:
