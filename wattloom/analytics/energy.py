@@ -9,7 +9,7 @@ from wattloom.channels import ON_THRESHOLD_W, TOTAL
 from wattloom.functions.times import EPOCH, HOUR, MILLISECOND, add_hours, millis_between, month_key, wall_clock
 from wattloom.operators.readings import SERIES, whole_house, with_known_power
 from wattloom.operators.resample import period_start
-from wattloom.operators.tables import first_row, top_rows
+from wattloom.operators.tables import top_rows
 from wattloom.operators.weather_joins import only_with_station, with_station
 
 _HOUR_MS = HOUR // MILLISECOND
@@ -111,16 +111,15 @@ def station_peak_load(hours: DataFrame, houses: DataFrame) -> DataFrame:
     """The daily peak of each station's combined load, against the sum of its houses' own peaks."""
     day = ["station", "date"]
     loads = only_with_station(hours.dropna(subset="ap_total"), houses).withColumn("date", F.to_date("ts"))
-    combined = loads.groupBy(*day, F.col("ts").alias("peak_ts")).agg(
-        F.sum("ap_total").alias("peak_w"), F.count("*").alias("houses_at_peak")
+    by_hour_and_by_house = loads.groupingSets([[*day, "ts"], [*day, "house"]], *day, "ts", "house").agg(
+        F.sum("ap_total").alias("peak_w"), F.count("*").alias("houses_at_peak"), F.max("ap_total").alias("own_peak")
     )
-    own_peaks = (
-        loads.groupBy(*day, "house")
-        .agg(F.max("ap_total").alias("own_peak"))
-        .groupBy(*day)
-        .agg(F.sum("own_peak").alias("own_peaks_w"))
+    is_hour = F.col("ts").isNotNull()
+    hour = F.struct((-F.col("peak_w")).alias("order"), F.col("ts").alias("peak_ts"), "peak_w", "houses_at_peak")
+    days = by_hour_and_by_house.groupBy(*day).agg(
+        F.min(F.when(is_hour, hour)).alias("peak"), F.sum(F.when(~is_hour, F.col("own_peak"))).alias("own_peaks_w")
     )
-    peaks = first_row(combined, day, [F.desc("peak_w"), "peak_ts"]).join(own_peaks, day)
+    peaks = days.select(*day, "peak.*", "own_peaks_w").drop("order")
     return peaks.withColumn("coincidence", F.try_divide("peak_w", "own_peaks_w"))
 
 
