@@ -3,11 +3,23 @@
 import pytest
 
 from tests.builders import add_file, add_meter_file, at, observation, page, sample, table_markup
-from tests.support import assert_rows, data_files
+from tests.support import assert_matches_sql, assert_rows, run_sql
 from wattloom.cli import main
+from wattloom.queries import features_sql, meters_sql, streams_sql, usage_sql, weather_sql
 from wattloom.streaming.catalog import JOB_NAMES
 
 
+def stream_statement(job: str) -> str:
+    return getattr(streams_sql, f"stream-{job}".replace("closed-hours", "late-samples").replace("-", "_").upper())
+
+
+EXPORTED = {
+    "merge-pages": weather_sql.MERGE_REFETCHED_WEATHER,
+    "update-features --batch first": f"SELECT *, 'inserted' AS action FROM ({features_sql.HOURLY_FEATURES})",
+    **{f"stream --job {job} --since 2024-03-04": stream_statement(job) for job in JOB_NAMES},
+}
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command with its output in a fresh folder, and return that folder."""
@@ -96,21 +108,28 @@ def test_a_stored_table_can_be_exported_as_plain_parquet(spark, tmp_path, run):
     assert_rows(spark.read.parquet(f"{tmp_path}/snapshot.parquet").select("readings", "active_power"), [(2, 10.0)])
 
 
+@pytest.mark.parametrize("command", EXPORTED)
+def test_the_exported_tables_hold_what_their_queries_return(spark, awkward_dir, tmp_path, run, command):
+    name, *options = command.split()
+    run(name, awkward_dir, *options, "--export", str(tmp_path))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/snapshot.parquet").toArrow(), EXPORTED[command], awkward_dir)
+
+
 @pytest.mark.parametrize(
-    "command",
+    ("command", "table", "statement"),
     [
-        "stage-arrivals --until 2024-04-02",
-        "merge-hourly-power --batch first",
-        "merge-pages",
-        "full-rebuild --rules corrected",
-        "update-features --batch first",
-        "patch-history",
-        "export-houses",
-        "forecast-from-raw --split 2024-04-04",
-        "query --name daily_energy",
-        *(f"stream --job {name} --since 2024-03-04" for name in JOB_NAMES),
+        ("stage-arrivals --until 2024-04-02", "staged", "FROM meter_samples WHERE arrived_at < '2024-04-02'"),
+        ("full-rebuild --rules corrected", "features.csv", meters_sql.ALIGN_CHANNELS),
+        ("extend-archive --history {input}", "hourly_archive.parquet", features_sql.EXTEND_ARCHIVE),
+        ("patch-history", "patched_history.parquet", features_sql.PATCH_BY_KEY),
+        ("export-houses", "house_history.csv", features_sql.EXPORT_HOUSE_CSV),
+        ("forecast-from-raw --split 2024-04-04", "features.parquet", meters_sql.ALIGN_CHANNELS),
+        ("query --name daily_energy", "daily_energy.parquet", usage_sql.DAILY_ENERGY),
     ],
+    ids=lambda text: text.split()[0],
 )
-def test_the_other_commands_write_their_output(awkward_dir, run, command):
-    name, *options = command.split()
-    assert data_files(run(name, awkward_dir, *options))
+def test_the_other_commands_write_all_their_rows(spark, awkward_dir, run, command, table, statement):
+    name, *options = (word.format(input=awkward_dir) for word in command.split())
+    reader = spark.read.format("csv" if table.endswith(".csv") else "parquet")
+    written = reader.load(str(run(name, awkward_dir, *options) / table), header=True, escape='"', multiLine=True)
+    assert written.count() == run_sql(statement, awkward_dir).num_rows > 0
