@@ -37,6 +37,8 @@ LAYOUTS = {
     "bare": f"<div>{MENU}</div><div><h1>{STORY[0]}</h1>{BODY.format('')}</div><div>Gazette, since 1901</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>{STORY[0]}</h1>{BODY.format('')}<tr><td>Gazette, since 1901</table>",
     "form": f"<form><div class=menu>{MENU}</div><div id=content><h1>{STORY[0]}</h1>{BODY.format('')}</div></form>",
+    "wrapped": f"<div>{MENU}</div><div><h1>{STORY[0]}</h1><div><p>{'</div><div><p>'.join(STORY[1:])}</div></div>",
+    "unnamed comments": f"<main><article><h1>{STORY[0]}</h1>{BODY.format('')}</article><div>{REMARK}</div></main>",
     "plain": f"<h1>{STORY[0]}</h1>{BODY.format('')}",
 }
 

@@ -18,7 +18,7 @@ from wattloom.llm.node_features import FEATURE_SLOTS, Tree
 
 _TRAINING_STEPS = 80
 _LEARNING_RATE = 0.5
-_WEIGHT_DECAY = 0.05
+_WEIGHT_DECAY = 0.3
 
 
 class Forest:

@@ -21,18 +21,20 @@ def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 
 
 class _Layout:
-    """One page. Its parts are told apart by semantic tags, by class names, or by nothing at all."""
+    """One page. Its parts are told apart by semantic tags, by class names, or some or all by nothing."""
 
     def __init__(self, random: Random):
         self._random = random
         self._markup = random.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._unnamed = 1 if self._markup == "bare" else random.choice([0, 0, 0.4])
+        self._box = random.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>"])
         self._headline = self._words(2, 10)
         self.main_lines: list[str] = []
 
     def html(self) -> str:
         """The page, whose main text is afterwards in ``main_lines``."""
         centre = self._article() if self._chance(0.95) else ""
-        centre += self._some(0.35, "comments", "sidebar", "form") if self._markup != "bare" else ""
+        centre += self._some(0.35, "comments", "sidebar", "form")
         if self._chance(0.4):
             centre = self._some(0.3, "menu") + centre
             centre = f"<main>{centre}</main>" if self._markup == "semantic" else self._part(ARTICLE, centre)
@@ -49,11 +51,12 @@ class _Layout:
         heading = self._main("h1" if self._chance(0.75) else "h2", self._headline) if self._chance(0.85) else ""
         if heading and self._chance(0.25):
             heading = self._part("header", heading)
-        style = self._random.choice(["p", "p", "p", "div", "br"])
+        style = self._random.choice(["p", "p", "p", "div", "br", "wrapped"])
         sections = [self._section(style) for _ in range(self._random.choice([1, 1, 1, 3]))]
-        if len(sections) > 1 and self._markup != "bare":
-            sections = [f"<section>{section}</section>" for section in sections]
-        text = "".join(sections)
+        wrapper = self._random.choice(["<section>{}</section>", "<div>{}</div>"]) if len(sections) > 1 else "{}"
+        text = "".join(map(wrapper.format, sections))
+        if self._unnamed == 0 and self._chance(0.12):
+            return heading + text
         if self._chance(0.15):
             return heading + self._part(ARTICLE, text)
         return self._part(ARTICLE, heading + (f"<div>{text}</div>" if self._chance(0.3) else text))
@@ -64,8 +67,8 @@ class _Layout:
             blocks.append(self._main(style, self._words(1, self._random.choice([4, 30, 90, 90]))))
             if self._chance(0.3):
                 blocks.append(self._insert())
-            if self._markup != "bare":
-                blocks.append(self._some(0.03, *(part for part in PART_WORDS if part != ARTICLE)))
+            if self._unnamed == 0:
+                blocks.append(self._some(0.1, *(part for part in PART_WORDS if part != ARTICLE)))
             if self._chance(0.03):
                 blocks.append(self._links())
         return "".join(blocks)
@@ -84,13 +87,13 @@ class _Layout:
         if self._chance(0.2):
             first, space, rest = line.partition(" ")
             line = f'<a href="/">{first}</a>{space}{rest}'
-        return f"{line}<br><br>" if tag == "br" else f"<{tag}>{line}</{tag}>"
+        return {"br": f"{line}<br><br>", "wrapped": f"<div><p>{line}</p></div>"}.get(tag, f"<{tag}>{line}</{tag}>")
 
     def _some(self, chance: float, *parts: str) -> str:
         return "".join(self._part(part, self._clutter(part)) for part in parts if self._chance(chance))
 
     def _clutter(self, part: str) -> str:
-        longest = 15 if self._markup == "bare" else self._random.choice([10, 30, 100])
+        longest = self._random.choice([10, 30] if self._unnamed else [10, 30, 100])
         if part == "menu" or self._chance(0.15):
             return self._links()
         if part == "header":
@@ -107,10 +110,12 @@ class _Layout:
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.5) else f"<div>{' | '.join(links)}</div>"
 
     def _part(self, part: str, inner: str) -> str:
+        if self._markup == "bare" or (part != ARTICLE and self._chance(self._unnamed)):
+            return self._box.format(inner)
         tag = "form" if part == "form" else _SEMANTIC_TAGS.get(part) if self._markup == "semantic" else None
         if tag:
             return f"<{tag}>{inner}</{tag}>"
-        name = "box" if self._markup == "bare" else self._random.choice(PART_WORDS[part].split())
+        name = self._random.choice(PART_WORDS[part].split())
         tag = self._random.choice(["div", "div", "section"] if "<" in inner else ["div", "p", "span"])
         element = f'<{tag} class="{name}">{inner}</{tag}>'
         return element + "<br>" if tag == "span" else element

@@ -31,18 +31,21 @@ def describe(page: Page) -> Tree:
     own = [len(node.text.strip()) for node in nodes]
     chars, links = _subtree_sums(nodes, own), _subtree_sums(nodes, [node.link_chars for node in nodes])
     prose = [total - linked for total, linked in zip(chars, links)]
-    heading = _heading(page, prose)
+    containers = _containers(nodes, prose)
+    heading = _heading(page, prose, containers)
     titled = _subtree_sums(nodes, [place == heading for place in range(len(nodes))])
     in_clutter = inherited(nodes, [is_clutter(node) and not holds for node, holds in zip(nodes, titled)])
-    declared = [node.part == ARTICLE and not cluttered for node, cluttered in zip(nodes, in_clutter)]
-    core = _core(nodes, prose, in_clutter)
-    to_declared = _relations(nodes, declared)
-    to_core = _relations(nodes, [place == core for place in range(len(nodes))])
+    declared = [place for place, node in enumerate(nodes) if node.part == ARTICLE and not in_clutter[place]]
+    to_core = _relations(nodes, {_core(nodes, prose, containers, in_clutter)})
+    to_heading = _relations(nodes, {containers[heading]} if heading else set())
+    around_core = [place for place in declared if to_core[place] in ("holds", "is")]
+    to_declared = _relations(nodes, set(around_core[-1:] or declared))
     features = [
         _slots(
             node.tag,
             node.part,
             "holds" if titled[place] else "before" if place < heading else "after",
+            to_heading[place],
             to_declared[place],
             to_core[place],
             bisect(_SHARE_STEPS, prose[place] / max(prose[0], 1)),
@@ -87,50 +90,69 @@ def _subtree_sums(nodes: list[Node], values: list[int]) -> list[int]:
     return sums
 
 
-def _relations(nodes: list[Node], marks: list[bool]) -> list[str]:
+def _relations(nodes: list[Node], marked: set[int]) -> list[str]:
     """How each node stands to the marked ones."""
-    if not any(marks):
+    if not marked:
         return ["none"] * len(nodes)
-    within, holds = inherited(nodes, marks), _subtree_sums(nodes, marks)
-    return ["within" if inside else "holds" if above else "outside" for inside, above in zip(within, holds)]
+    marks = [place in marked for place in range(len(nodes))]
+    return [
+        "is" if itself else "within" if inside else "holds" if above else "outside"
+        for itself, inside, above in zip(marks, inherited(nodes, marks), _subtree_sums(nodes, marks))
+    ]
+
+
+def _containers(nodes: list[Node], prose: list[int]) -> list[int]:
+    """For each node, the nearest ancestor that is more than a wrapper around it."""
+    containers = [0] * len(nodes)
+    for place, node in enumerate(nodes):
+        is_wrapper = prose[node.parent] == prose[place] and nodes[node.parent].tag != "article"
+        containers[place] = containers[node.parent] if is_wrapper else node.parent
+    return containers
+
 
+def _heading(page: Page, prose: list[int], containers: list[int]) -> int:
+    """The leaf most like the article's headline, or else the root.
 
-def _heading(page: Page, prose: list[int]) -> int:
-    """The leaf most like the article's headline, or the root: of an ``h1``, or of an ``h2`` that the title repeats."""
+    It is an ``h1`` or ``h2`` that makes up much of the page's title, or else an ``h1`` that stands with the
+    text it heads. A site's name stands apart, in a box with nothing but links.
+    """
     ranked = []
     for place, node in enumerate(page.nodes):
-        tag = page.nodes[node.parent].tag
-        if node.tag == TEXT and tag in ("h1", "h2"):
-            in_title = tidy(node.text) in page.title
-            if in_title or tag == "h1":
-                ranked.append((in_title, prose[place], -place))
+        element = page.nodes[node.parent]
+        if node.tag == TEXT and element.tag in ("h1", "h2"):
+            text = tidy(node.text)
+            is_title = text in page.title and 3 * len(text) >= len(page.title)
+            heads_text = containers[place] == element.parent or page.nodes[containers[place]].part == ARTICLE
+            if is_title or (element.tag == "h1" and prose[place] and heads_text):
+                ranked.append((is_title, prose[place], -place))
     return -max(ranked)[2] if ranked else 0
 
 
-def _core(nodes: list[Node], prose: list[int], in_clutter: list[bool]) -> int:
+def _core(nodes: list[Node], prose: list[int], containers: list[int], in_clutter: list[bool]) -> int:
     """The element with the most prose in its own paragraphs."""
     scores = [0] * len(nodes)
     for place, node in enumerate(nodes):
         if node.tag == TEXT and not in_clutter[place]:
-            is_only_text = prose[node.parent] == prose[place]
-            scores[nodes[node.parent].parent if is_only_text else node.parent] += prose[place]
+            scores[containers[place]] += prose[place]
     return scores.index(max(scores))
 
 
 @lru_cache(maxsize=1 << 16)
 def _slots(
-    tag: str, part: str, heading: str, declared: str, core: str, share: int, links: int, length: int
+    tag: str, part: str, heading: str, headed: str, declared: str, core: str, share: int, links: int, length: int
 ) -> tuple[int, ...]:
     kind = "text" if tag == TEXT else part if part in ("", ARTICLE) else "clutter"
     features = (
         "bias",
-        f"tag {tag}",
-        f"part {part}",
+        f"tag {tag} {core == 'within'}",
+        f"part {part} {heading == 'holds'}",
         f"kind {kind}",
         f"heading {kind} {heading}",
         f"declared {kind} {declared}",
         f"core {kind} {core}",
+        f"headed {kind} {headed} {core}",
         f"place {kind} {heading} {declared} {core}",
+        f"region {kind} {headed} {declared} {core}",
         f"share {kind} {share} {core == 'within'}",
         f"links {kind} {links} {tag == 'p'}",
         f"length {kind} {length} {core == 'within'}",
