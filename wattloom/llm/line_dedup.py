@@ -12,7 +12,17 @@ functions are used, and texts are shuffled once, to have their lines deleted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.columns import document_key, fields_of, identified_texts, let, lines, positions, reads_only, trimmed
+from wattloom.llm.columns import (
+    document_key,
+    fields_of,
+    identified_texts,
+    let,
+    lines,
+    positions,
+    reads_only,
+    trimmed,
+    with_findings,
+)
 from wattloom.llm.groups import with_group_stats
 from wattloom.llm.scratch import Scratch, keep
 
@@ -38,7 +48,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
         matches = with_group_stats(fingerprints, ["fingerprint"], "document", F.col("seen") > 1, seen=F.count("*"))
         runs = scratch.save(matches.select("document", F.inline(_extensions(min_run))))
         found = keep(_lines_of_later_runs(runs), "lines")
-    marked = docs.select("*", document_key()).join(found, "document", "left").withColumnRenamed("text", "original")
+    marked = with_findings(docs.select("*", document_key()), found).withColumnRenamed("text", "original")
     cut = marked.select("*", fields_of(_without_lines(F.col("original"), F.col("numbers"))))
     return cut.select(*docs.columns, "n_lines", "n_removed_lines", "removed_lines")
 
