@@ -7,6 +7,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import collected, documents
 from wattloom.llm import queries
@@ -14,7 +16,7 @@ from wattloom.llm.content_model import Forest, pair_marginals
 from wattloom.llm.dom import TEXT, join_blocks, parse_page
 from wattloom.llm.example_pages import example_pages
 from wattloom.llm.html_extraction import extract_main_text, fit_content_model
-from wattloom.llm.node_features import Tree
+from wattloom.llm.node_features import Tree, describe
 
 STORY = [
     "Ferry service resumes after the storm",
@@ -26,6 +28,9 @@ BODY = f'<p>{STORY[1].replace("harbour", "<a href=/h>harbour</a>")}</p><h2>{STOR
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
 REMARK = "<p>I was on that boat and I must say that the whole thing was handled rather badly by everyone.</p>"
 
+TAGS = ("p", "div", "li", "td", "h1", "br", "body", "title", "svg", "script", "a href", "span class=ad", "i hidden")
+SOUP = [*(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>")), "word ", " ", "<", "<![", "<!--", "&#", '"']
+
 LAYOUTS = {
     "semantic": f"""<header><h1>Gazette</h1><nav>{MENU}</nav></header><div role=dialog>We use cookies. Agree?</div>
         <main><article><header><h1>{STORY[0]}</h1></header>{BODY.format("<div class=ad-slot>Buy boats today.</div>")}
@@ -59,6 +64,7 @@ def extract(spark):
     [
         ("<p>a <b>b</b>c\n\t d<p><i>e<br>f", "a bc d\ne\nf"),
         ("<p>&lt;&amp;amp; &#233;&#x1F600;&nbsp;x &copy", "<&amp; é😀 x ©"),
+        pytest.param(f"&#{'9' * 5000};&#xD800;<![odd]> cut off<a href=", "�� cut off", id="broken"),
         ('<title>t</title><script>a = "</p>"</script><style>p{}</style>x<!-- <p>no -->y', "xy"),
         ("<div hidden><div>a</div>b</div><p style='display: none'>c</p>d<button>e</button>", "d"),
         ("<span hidden><span>a</span>b</span>c <span class=ad>d</span> <span class=ad>e</span>", "c d e"),
@@ -69,6 +75,13 @@ def test_visible_text_falls_into_blocks(markup, text):
     assert join_blocks(node for node in parse_page(markup).nodes if node.tag == TEXT) == text
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.sampled_from(SOUP), max_size=30))
+def test_any_soup_of_tags_gives_a_tree(parts):
+    tree = describe(parse_page("".join(parts)))
+    assert (tree.depth[1:] == tree.depth[tree.parent[1:]] + 1).all()
+
+
 def test_message_passing_equals_a_sum_over_all_labellings():
     parents, depths = np.array([0, 0, 1, 1, 3, 0, 5]), np.array([0, 1, 2, 2, 3, 1, 2])
     potentials = np.random.default_rng(0).normal(0, 2, (2, 7, 2, 2))

@@ -49,6 +49,8 @@ _IMPLIED_ENDS = {
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits, and no character has such a number.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
@@ -76,7 +78,7 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Parse markup as forgivingly as a browser, with character references decoded."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_NUMBER.sub("&#xFFFD;", html))
     if not _CUT_OFF_TAG.match(builder.rawdata):
         builder.close()
     builder.end_text()
@@ -153,6 +155,10 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._link_depth else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a browser does. The base class fails on keywords that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def end_text(self) -> None:
         """Make a leaf of the text so far. Mere white space counts only between other text of its block."""
         text, last = "".join(self._pieces), self.nodes[-1]
