@@ -44,9 +44,10 @@ def test_a_window_has_the_same_top_symbol_in_any_context(window, alphabet):
         assert (top_symbols(np.concatenate([other, passage, other]), window)[len(other) :][:count] == alone).all()
 
 
-def test_few_symbols_stand_for_all_windows():
-    symbols = top_symbols(np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64), 50)
+def test_few_symbols_stand_for_all_windows_and_the_sections_of_a_long_text_agree():
+    symbols = top_symbols(np.tile(np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64), 15), 50)[:-49]
     assert len(np.unique(symbols)) < 20_000 / 15
+    assert (symbols[20_000:] == symbols[:-20_000]).all()
 
 
 def test_exactly_the_words_of_earlier_windows_go(spark):

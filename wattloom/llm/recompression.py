@@ -20,6 +20,7 @@ from wattloom.llm.word_hashes import name_pairs
 _PHASES = 8
 # A symbol of so many words is rarely shared by chance. Neither number can change a result, only its cost.
 _TELLING_WORDS = 7
+_SECTION_WORDS = 1 << 17
 
 
 class _Symbols(NamedTuple):
@@ -43,8 +44,15 @@ class _Symbols(NamedTuple):
 def top_symbols(words: np.ndarray, window: int) -> np.ndarray:
     """The highest-ranking interior symbol of the window that starts at each word.
 
-    Every window has one, if only a single word, and it depends on nothing outside the window.
+    Every window has one, if only a single word, and it depends on nothing outside the window. Long texts
+    can therefore be taken in overlapping sections, which bounds the working memory.
     """
+    firsts = range(0, max(len(words), 1), _SECTION_WORDS)
+    sections = (words[first : first + _SECTION_WORDS + window - 1] for first in firsts)
+    return np.concatenate([_top_symbols(section, window)[:_SECTION_WORDS] for section in sections])
+
+
+def _top_symbols(words: np.ndarray, window: int) -> np.ndarray:
     padded = np.pad(words, 1)
     # best[k, i] is the best symbol that is interior to all 2**k windows from i on.
     best = np.zeros((window.bit_length(), len(padded)), np.uint64)
@@ -59,7 +67,7 @@ def top_symbols(words: np.ndarray, window: int) -> np.ndarray:
         half, wide, narrow = 1 << (level - 1), best[level], best[level - 1]
         np.maximum(narrow, wide, out=narrow)
         np.maximum(narrow[half:], wide[:-half], out=narrow[half:])
-    return best[0, 1:-1]
+    return best[0, 1:-1].copy()
 
 
 def _ranked_names(symbols: _Symbols) -> np.ndarray:
