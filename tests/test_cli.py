@@ -72,6 +72,8 @@ def test_saved_weather_of_either_layout_and_own_channels_reach_the_features(spar
     channels = "--channels", "total", "fridge_1:cold.w:cold var:cooling"
     built = run("hourly-features", tmp_path, "--saved-weather", str(cleaned), *channels)
     assert_rows(csv_rows(spark, built / "features.csv", "temp_int", "`cold.w`", "cooling"), [("-4", "20.0", "1")])
+    refreshed = run("refresh-features", built / "features.csv", "--threshold", "20", *channels)
+    assert_rows(csv_rows(spark, refreshed / "refreshed_features.csv", "`cold.w`", "cooling"), [("20.0", "0")])
 
     (tmp_path / "S1.csv").write_text(",Datetime,hour\n0,2024-03-11 00:00:00,0,-7,1,65,Fair,NW,7,0,30.1\n")
     options = "--weather-files", f"{tmp_path}/S1.csv", "--stations", str(tmp_path)

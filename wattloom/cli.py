@@ -157,9 +157,9 @@ def update_features(
     _export(store.read(), export)
 
 
-def refresh_features(data: DataFolder, output: str, rules: str, threshold: float) -> None:
+def refresh_features(data: DataFolder, output: str, rules: str, threshold: float, channels: Sequence[Channel]) -> None:
     """Fill saved hourly rows again and compute their calendar columns and flags anew."""
-    refreshed = features.refresh_features(data.as_stored("hourly_archive"), rules, threshold)
+    refreshed = features.refresh_features(data.as_stored("hourly_archive"), rules, threshold, channels)
     features.save_features(refreshed, f"{output}/refreshed_features.csv")
 
 

@@ -98,10 +98,12 @@ def _stage(data: DataFolder, output: str, settings: FeatureSettings) -> None:
     area.stage(data.samples(settings.houses), grouped=data.meter_tree() is not None)
 
 
-def refresh_features(saved: DataFrame, rules: str = "classic", threshold: float = ON_THRESHOLD_W) -> DataFrame:
+def refresh_features(
+    saved: DataFrame, rules: str = "classic", threshold: float = ON_THRESHOLD_W, channels: Sequence[Channel] = CHANNELS
+) -> DataFrame:
     """Fill the numeric columns of saved hourly rows, whichever they are, and derive the rest anew."""
     require_schema(saved.schema, struct(house=TEXT, ts=TIME), "saved hourly rows")
-    return finish_features(distinct_hours(saved), RULES[rules].fill, threshold)
+    return finish_features(distinct_hours(saved), RULES[rules].fill, threshold, channels)
 
 
 def save_features(features: DataFrame, path: str) -> DataFrame:
