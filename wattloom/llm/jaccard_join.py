@@ -8,7 +8,8 @@
 4. The verified links are counted, and their connected components are the classes.
 
 Pairs never become rows. Buckets and neighbourhoods are cut into blocks of bounded size, a task compares two
-blocks (a *tile*) at a time, and all that it emits is a count and one spanning link for each member.
+blocks (a *tile*) at a time, and it emits one row of bounded size for each member. A text goes only to the tiles
+in which it has a partner, so a long chain of similar texts costs no more than its links.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,10 +18,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import Columns, map_groups, map_slices
+from wattloom.llm.batches import Columns, map_groups, map_slices, offsets_of
 from wattloom.llm.columns import document_key, identified_texts, reads_only
 from wattloom.llm.groups import connected_components, with_group_stats
 from wattloom.llm.minhash import Similarity, exact_jaccard, prune, shingle, signatures
@@ -32,6 +33,8 @@ _BLOCK_SHINGLES = 1 << 20
 
 _KEY = "struct<doc_id: long, variant: int>"
 _SKETCHES = f"document {_KEY}, digest binary, shingles long, signature array<long>"
+_LIKELY = f"node {_KEY}, other {_KEY}, partners array<long>, is_crowded boolean"
+_VERIFIED = f"node {_KEY}, other {_KEY}, links long"
 
 
 @reads_only("doc_id", "text")
@@ -79,8 +82,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
             with_group_stats(sketches, ["digest"], "document", original=F.min("document"), copies=F.count("*"))
         )
         originals = members.where(F.col("document") == F.col("original"))
-        neighbourhoods = connected_components(_likely_links(originals, similarity, block_texts), scratch)
-        neighbours = scratch.save(originals.join(neighbourhoods.withColumnRenamed("node", "document"), "document"))
+        likely = scratch.save(_likely_links(originals, similarity, block_texts))
+        neighbours = scratch.save(originals.join(_neighbourhoods(likely, scratch), "document"))
         links = scratch.save(_verified_links(neighbours, texts, similarity, block_texts))
 
         linked = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -95,34 +98,49 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
 
 
 def _likely_links(originals: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Links that span the candidate pairs which survive pruning."""
+    """Links that span the candidate pairs which survive pruning.
+
+    A node also lists the tickets of its ``partners`` in a tile, unless they are so many that it ``is_crowded``.
+    """
     banded = originals.select("document", F.posexplode("signature").alias("band", "bucket"))
     shared = with_group_stats(banded, ["band", "bucket"], "document", F.col("size") > 1, size=F.count("*"))
     signed = shared.join(originals.select("document", "signature"), "document")
     blocked = signed.withColumn("blocks", F.ceil(F.col("size") / block_texts)).drop("size")
-    compare = partial(_prune_tile, similarity=similarity)
-    return _map_tiles(blocked, ["band", "bucket"], compare, f"node {_KEY}, other {_KEY}")
+    compare = partial(_prune_tile, similarity=similarity, most_listed=block_texts // 8)
+    return _map_tiles(blocked.withColumn("to_meet", _every_block()), ["band", "bucket"], compare, _LIKELY)
+
+
+def _neighbourhoods(likely: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each linked ``document`` with the ``root`` of its neighbourhood, and its partners from all tiles."""
+    partners = F.flatten(F.collect_list("partners")).alias("partners")
+    nodes = likely.groupBy("node").agg(partners, F.bool_or("is_crowded").alias("is_crowded"))
+    return nodes.join(connected_components(likely, scratch), "node").withColumnRenamed("node", "document")
 
 
 def _verified_links(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Links that span the similar pairs. The ``links`` of a node add up to the documents similar to it."""
     blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("shingles") / _BLOCK_SHINGLES))
     sized = with_group_stats(neighbours, ["root"], "document", blocks=F.least(blocks, F.count("*")))
-    blocked = sized.select("root.*", "blocks", "document", "copies", "signature")
+    of_partners = F.array_distinct(F.transform("partners", lambda ticket: F.pmod(ticket, F.col("blocks"))))
+    to_meet = F.when(F.col("is_crowded"), _every_block()).otherwise(of_partners).alias("to_meet")
+    blocked = sized.select("root.*", "blocks", to_meet, "document", "copies", "signature")
     with_texts = blocked.join(first_row(texts, ["document"], ["document"]), "document")
-    compare = partial(_verify_tile, similarity=similarity)
-    return _map_tiles(with_texts, ["doc_id", "variant"], compare, f"node {_KEY}, other {_KEY}, links long")
+    return _map_tiles(with_texts, ["doc_id", "variant"], partial(_verify_tile, similarity=similarity), _VERIFIED)
+
+
+def _every_block() -> Column:
+    return F.sequence(F.lit(0), F.col("blocks") - 1)
 
 
 def _map_tiles(
     members: DataFrame, keys: Sequence[str], compare: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str
 ) -> DataFrame:
-    """Deal each group into its number of ``blocks``, and compare every block with itself and with each other."""
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("document"), "blocks"))
-    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    """Deal each group into its number of ``blocks`` by ticket, and pair each member's with those it is ``to_meet``."""
+    dealt = members.withColumn("ticket", F.xxhash64("document")).withColumn("block", F.pmod("ticket", "blocks"))
+    paired = dealt.withColumn("facing", F.explode("to_meet"))
+    tiles = paired.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
     return map_groups(
-        tiles.drop("blocks", "partner"),
+        tiles.drop("blocks", "to_meet", "facing"),
         [*keys, "low", "high"],
         ["document"],
         lambda parts: compare(pa.concat_batches(list(parts))),
@@ -142,17 +160,27 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     }
 
 
-def _prune_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
+def _prune_tile(tile: pa.RecordBatch, similarity: Similarity, most_listed: int) -> Iterator[Columns]:
     signed, is_candidate = _open_tile(tile)
     # A pair that agrees in several bands is judged in the first of them.
     for earlier in signed.T[: tile["band"][0].as_py()]:
         is_candidate &= earlier[:, None] != earlier
         if not is_candidate.any():
             return
-    leaders = _least_connected(prune(signed, np.argwhere(is_candidate), similarity), tile.num_rows)
-    followers = np.flatnonzero(leaders != np.arange(tile.num_rows))
-    if len(followers):
-        yield {"node": tile["document"].take(followers), "other": tile["document"].take(leaders[followers])}
+    pairs = prune(signed, np.argwhere(is_candidate), similarity)
+    if not len(pairs):
+        return
+    is_partner = np.zeros_like(is_candidate)
+    is_partner[pairs, pairs[:, ::-1]] = True
+    linked = np.flatnonzero(is_partner.any(axis=1))
+    is_crowded = is_partner[linked].sum(axis=1) > most_listed
+    listed = is_partner[linked] & ~is_crowded[:, None]
+    yield {
+        "node": tile["document"].take(linked),
+        "other": tile["document"].take(_least_connected(pairs, tile.num_rows)[linked]),
+        "partners": pa.ListArray.from_arrays(offsets_of(listed.sum(axis=1)), tile["ticket"].take(listed.nonzero()[1])),
+        "is_crowded": is_crowded,
+    }
 
 
 def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
