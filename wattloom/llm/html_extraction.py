@@ -9,7 +9,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import Columns, derive_columns
@@ -18,10 +18,13 @@ from wattloom.llm.content_model import ContentModel, Forest
 from wattloom.llm.dom import TEXT, Page, join_blocks, parse_page
 from wattloom.llm.example_pages import example_pages
 from wattloom.llm.node_features import describe, inherited, is_clutter, label_nodes
+from wattloom.llm.scratch import keep
 
 MAX_TRAINING_PAGES = 100
 MAX_TRAINING_PAGE_BYTES = 200_000
 
+_LOOKS_PER_PAGE = 20
+
 
 @reads_only("html")
 def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float = 0.5) -> DataFrame:
@@ -49,7 +52,7 @@ def fit_content_model(
     At most ``max_pages`` rows of at most ``max_page_bytes`` are drawn, by hash; rows with a null are not.
     ``examples`` pages of ``example_pages`` are added, so that the model also knows layouts that these lack.
     """
-    drawn = _draw(labelled.select("html", "main_text"), max_pages, max_page_bytes).collect()
+    drawn = _draw(labelled.select("html", "main_text"), F.lit(True), max_pages, max_page_bytes).collect()
     pages = [(parse_page(html), main_text) for html, main_text in (*drawn, *example_pages(examples))]
     if not pages:
         raise ValueError("There are no labelled pages to learn from.")
@@ -64,13 +67,15 @@ def label_by_markup(
 
     Such a page has exactly one ``article`` element, with an ``h1`` in it. For any other, ``main_text`` is null.
     """
-    marked = _draw(pages.select("html").where(F.col("html").contains("<article")), max_pages, max_page_bytes)
-    return derive_columns(marked, ["html"], _marked_texts, "main_text string", keep_inputs=True)
+    marked = _draw(pages.select("html"), F.col("html").contains("<article"), max_pages, max_page_bytes)
+    return keep(derive_columns(marked, ["html"], _marked_texts, "main_text string", keep_inputs=True), "labels")
 
 
-def _draw(rows: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
-    size = sum(F.octet_length(name).cast("long") for name in rows.columns)
-    return rows.where(size <= max_page_bytes).orderBy(F.xxhash64(*rows.columns)).limit(max_pages)
+def _draw(rows: DataFrame, is_usable: Column, max_pages: int, max_page_bytes: int) -> DataFrame:
+    """The usable rows with the least hashes. All are thinned out first, or every task would send in its least."""
+    size, ticket = sum(F.octet_length(name).cast("long") for name in rows.columns), F.xxhash64(*rows.columns)
+    stride = max(rows.count() // (_LOOKS_PER_PAGE * max(max_pages, 1)), 1)
+    return rows.where((ticket % stride == 0) & (size <= max_page_bytes) & is_usable).orderBy(ticket).limit(max_pages)
 
 
 def _parse_all(markup: pa.Array) -> list[Page]:
