@@ -1,6 +1,7 @@
 """Work on groups of rows, any of which may hold a large share of the table."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from wattloom.llm.scratch import Scratch
 
 # One salt for each bit of a long.
 _SALTS = 64
+_LINKS_PER_TASK = 250_000
 
 
 def with_group_stats(
@@ -32,25 +34,29 @@ def with_group_stats(
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """``node`` and ``root``, the least node that it is connected to, for the links ``(node, other)``.
+    """``node`` and ``root``, the least node that it is connected to, for a saved table of ``(node, other)``.
 
     Nodes that are linked only to themselves are left out. Large-star and small-star steps alternate until
-    every component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    every component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). No step
+    adds an edge, and links are far fewer than the rows that a session's partitions are meant for, so their
+    number sizes the tables between the steps.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
-    edges = scratch.save(_downward(links, node, other))
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, ceil(links.count() / _LINKS_PER_TASK))
+    edges = _downward(links, node, other)
     while not _is_star_forest(edges):
         around = with_group_stats(_both_ways(edges), ["node"], "other", least=F.min(other))
-        large = scratch.save(_downward(around.where(other > node), other, F.least(node, least)))
+        large = scratch.save(_downward(around.where(other > node), other, F.least(node, least)).coalesce(tasks))
         below = with_group_stats(large, ["node"], "other", least=F.min(other))
-        edges = scratch.save(_downward(below, F.when(other == least, node).otherwise(other), least))
-    return edges.union(edges.select(other, other).distinct()).toDF("node", "root")
+        small = _downward(below, F.when(other == least, node).otherwise(other), least)
+        edges = scratch.save(small.distinct().coalesce(tasks))
+    return _both_ways(edges).groupBy("node").agg(F.least(node, F.min(other)).alias("root"))
 
 
 def _downward(rows: DataFrame, one: Column, another: Column) -> DataFrame:
-    """Each distinct edge once, pointing from its greater end to its lesser."""
+    """Each edge pointing from its greater end to its lesser."""
     ends = F.greatest(one, another).alias("node"), F.least(one, another).alias("other")
-    return rows.where(one != another).select(*ends).distinct()
+    return rows.where(one != another).select(*ends)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -59,5 +65,5 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).count() == 0
+    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
+    return nodes.where("least < node AND least < greatest").count() == 0
