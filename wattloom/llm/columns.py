@@ -42,8 +42,11 @@ def fields_of(record: Column) -> Column:
 
 
 def document_key() -> Column:
-    """The column ``document``, which sorts by ``doc_id`` and tells apart different texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant")).alias("document")
+    """The column ``document``, which sorts by ``doc_id`` and tells apart different texts under one id.
+
+    That takes a hash of 64 bits. With 32, two of 100,000 texts that share an id or have none would likely agree.
+    """
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant")).alias("document")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from wattloom.operators.tables import first_row
 BLOCK_TEXTS = 1024
 _BLOCK_SHINGLES = 1 << 20
 
-_KEY = "struct<doc_id: long, variant: int>"
+_KEY = "struct<doc_id: long, variant: long>"
 _SKETCHES = f"document {_KEY}, digest binary, shingles long, signature array<long>"
 _LIKELY = f"node {_KEY}, other {_KEY}, partners array<long>, is_crowded boolean"
 _VERIFIED = f"node {_KEY}, other {_KEY}, links long"

@@ -25,7 +25,7 @@ from wattloom.llm.scratch import Scratch, keep
 from wattloom.llm.text_chunks import is_space
 from wattloom.llm.word_hashes import name_windows, name_words
 
-_STRETCHES = "document struct<doc_id: long, variant: int>, symbol long, name long, start int, windows int"
+_STRETCHES = "document struct<doc_id: long, variant: long>, symbol long, name long, start int, windows int"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
