@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from tests.llm.support import assert_same_as_sql, plan_of
 from tests.support import assert_rows
 from wattloom.llm import queries, queries_sql
@@ -28,6 +30,16 @@ def test_many_tiles_and_merge_levels_find_the_best_with_ties_to_the_smaller_id(s
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("k", [1, 7, 599])
+def test_one_tile_of_many_queries_with_rising_falling_and_tied_scores(spark, k):
+    rows = [(vec_id, [vec_id // 3 - 100]) for vec_id in range(600)]
+    asked, expected = [(-1, [1]), *rows[::2], (600, [-1])], []
+    for query_id, (query,) in asked:
+        scores = sorted((-query * other, vec_id) for vec_id, (other,) in rows if vec_id != query_id)
+        expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
+    assert sorted(search_top_k(vectors(spark, asked), vectors(spark, rows), k).collect()) == expected
+
+
 def test_fewer_candidates_than_asked_for_and_scores_beyond_a_long(spark):
     rows = vectors(spark, [(1, [2**62, 1]), (2, [-4, 0])])
     found = search_top_k(rows, rows, 5, skip_own=False)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import Columns, map_groups, offsets_of
+from wattloom.llm.batches import Columns, expand_ranges, map_groups, offsets_of
 from wattloom.llm.scratch import keep
 from wattloom.operators.tables import first_row
 
@@ -104,32 +104,52 @@ def _search_tile(parts: Iterator[pa.RecordBatch], k: int, skip_own: bool) -> Ite
     n_candidates = tile["is_query"].false_count
     if not n_candidates:
         return
+    candidate_ids, shard = ids[:n_candidates], _Shard(vectors[:n_candidates])
     for first in range(n_candidates, tile.num_rows, _QUERIES_AT_ONCE):
         strip = slice(first, first + _QUERIES_AT_ONCE)
-        scores = _exact_products(vectors[strip], vectors[:n_candidates])
+        scores = shard.products(vectors[strip])
         if skip_own:
-            scores[ids[strip, None] == ids[:n_candidates]] = _EXCLUDED
-        chosen = _select_best(scores, min(k, n_candidates)) & (scores != _EXCLUDED)
-        hits = pa.StructArray.from_arrays([-scores[chosen], ids[chosen.nonzero()[1]]], ["negated_score", "vec_id"])
-        best = pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), hits)
+            own = np.searchsorted(candidate_ids, ids[strip])
+            is_here = candidate_ids.take(own, mode="clip") == ids[strip]
+            scores[is_here, own[is_here]] = _EXCLUDED
+        columns = _select_best(scores, min(k, n_candidates))
+        highest = np.take_along_axis(scores, columns, axis=1)
+        is_hit = highest != _EXCLUDED
+        hits = {"negated_score": -highest[is_hit], "vec_id": candidate_ids[columns[is_hit]]}
+        best = pa.ListArray.from_arrays(offsets_of(is_hit.sum(axis=1)), pa.record_batch(hits).to_struct_array())
         yield {"query_id": ids[strip], "part": tile["shard"][strip], "best": best}
 
 
-def _exact_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """A floating-point product is exact while no sum passes 2**53. The few cells that might are done again."""
-    left, right = queries.astype(np.float64), candidates.astype(np.float64)
-    is_large = np.outer(np.abs(left).max(axis=1, initial=0), np.abs(right).sum(axis=1)) >= 2.0**52
-    products = left @ right.T
-    products[is_large] = 0
-    scores = products.astype(np.int64)
-    for row, column in np.argwhere(is_large):
-        exact = sumprod(queries[row].tolist(), candidates[column].tolist())
-        scores[row, column] = max(-_MAX_SCORE, min(exact, _MAX_SCORE))
-    return scores
+class _Shard:
+    """Candidate vectors, prepared once for all the queries of a tile."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._vectors = vectors
+        self._floats = vectors.astype(np.float64)
+        self._sums = np.abs(self._floats).sum(axis=1)
+
+    def products(self, queries: np.ndarray) -> np.ndarray:
+        """A floating-point product is exact while no sum passes 2**53. The few cells that might are done again."""
+        floats = queries.astype(np.float64)
+        with np.errstate(invalid="ignore"):
+            scores = (floats @ self._floats.T).astype(np.int64)
+        safe_sums = 2.0**52 / np.abs(floats).max(axis=1, initial=1)
+        for row in np.flatnonzero(safe_sums <= self._sums.max()):
+            for column in np.flatnonzero(safe_sums[row] <= self._sums):
+                exact = sumprod(queries[row].tolist(), self._vectors[column].tolist())
+                scores[row, column] = max(-_MAX_SCORE, min(exact, _MAX_SCORE))
+        return scores
 
 
 def _select_best(scores: np.ndarray, k: int) -> np.ndarray:
-    """A mask of each row's ``k`` highest scores. Of those that tie for the last places, the leftmost win."""
-    last = np.partition(scores, -k, axis=1)[:, [-k]]
-    better, tied = scores > last, scores == last
-    return better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True)))
+    """The columns of each row's ``k`` highest scores. Of those that tie, the leftmost win.
+
+    Cut a row into ``k`` ranges: at least ``k`` scores reach the least of their maxima, and only those are sorted.
+    """
+    n_rows, width = scores.shape
+    floor = np.maximum.reduceat(scores, np.arange(k) * width // k, axis=1).min(axis=1, keepdims=True)
+    cells = np.flatnonzero(scores >= floor)
+    rows = cells // width
+    ranked = cells[np.lexsort((~scores.take(cells), rows))]
+    firsts = expand_ranges(np.searchsorted(rows, np.arange(n_rows)), np.full(n_rows, k))
+    return ranked[firsts].reshape(n_rows, k) % width
