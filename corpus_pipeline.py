@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.columns import reads_only, trimmed
 from wattloom.llm.jaccard_join import drop_similar_documents
-from wattloom.llm.line_dedup import remove_repeated_lines
+from wattloom.llm.line_dedup import SingleLines, remove_repeated_lines
 from wattloom.llm.packing import pack_pieces
 from wattloom.llm.quality_rules import apply_quality_rules
 from wattloom.llm.queries import checksummed_pieces, read_table
@@ -25,7 +25,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines. A document goes only if that leaves it blank."""
+    """Delete later repeats of runs and of long or frequent lines. A document goes only if that leaves it blank."""
     return _without_repeated_lines(docs)
 
 
@@ -68,7 +68,7 @@ def _passing_quality_rules(docs: DataFrame) -> DataFrame:
 
 @reads_only("doc_id", "text", "n_chars")
 def _without_repeated_lines(docs: DataFrame) -> DataFrame:
-    return _unless_emptied(remove_repeated_lines(docs), F.col("n_removed_lines"), docs.columns)
+    return _unless_emptied(remove_repeated_lines(docs, singles=SingleLines()), F.col("n_removed_lines"), docs.columns)
 
 
 @reads_only("doc_id", "text", "n_chars")

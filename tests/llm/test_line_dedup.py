@@ -4,7 +4,9 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, assert_same_as_sql, collected, documents, plan_of
+from tests.support import assert_rows
 from wattloom.llm import queries, queries_sql
 from wattloom.llm.columns import WHITE_SPACE
 from wattloom.llm.line_dedup import remove_repeated_lines
@@ -43,6 +45,38 @@ def test_repeated_rows_tied_ids_and_rows_without_an_id(spark):
     assert counts == [("1", 3, 0), ("1", 3, 0), ("2", 4, 0), ("2", 4, 3), ("3", 0, 0), ("None", 3, 0)]
 
 
+def short_repeats():
+    """Rows of an id, a text and what is to be left of it. The notices in them are made up for the test."""
+    five, four, unspaced = "one two three four five", "six seven eight nine", "文" * 40
+    return [
+        (1, "a\nb\nfirst", "a\nb\nfirst"),
+        (2, "second\na\n\nb", "second"),
+        (3, five, five),
+        (4, f"{four}\n {five}\r\n\nend", f"{four}\n\nend"),
+        (5, four, four),
+        (6, f"{unspaced}\n{unspaced[1:]}\n{unspaced}", f"{unspaced}\n{unspaced[1:]}"),
+        (7, unspaced[1:], unspaced[1:]),
+        (8, None, None),
+        (10, "Advertisement", "Advertisement"),
+        *((n, f"Advertisement\npage {n}", f"page {n}") for n in range(11, 20)),
+        *((n, f"Yes.\npage {n}\nYes.", f"Yes.\npage {n}\nYes.") for n in range(20, 29)),
+    ]
+
+
+def test_pairs_and_long_or_frequent_lines_go_but_chance_matches_stay(spark, tmp_path):
+    cases = short_repeats()
+    documents(spark, [case[:2] for case in reversed(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.deduplicated_lines(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.text for row in found} == {doc_id: rest for doc_id, _, rest in cases}
+
+
+def test_the_pipeline_cuts_short_repeats_and_counts_repeated_rows_once(spark):
+    nameless = "Yes.\none two three four five"
+    cases = [*short_repeats(), (None, nameless, nameless)] * 2
+    found = corpus_pipeline.deduplicate_lines(spark, documents(spark, [case[:2] for case in cases]), "")
+    assert_rows(found.select("doc_id", "text"), [(doc_id, rest) for doc_id, _, rest in cases])
+
+
 def test_the_generated_corpus_matches_sql_without_python(spark, sample_dir):
     result = queries.deduplicated_lines(spark, sample_dir)
     assert not any(word in plan_of(result) for word in ("Python", "Arrow"))

@@ -5,10 +5,14 @@ sure to share one. Positions are joined on their fingerprint, and the matches ar
 neighbouring lines' hashes, which travel with the fingerprint. A match need only be extended to ``min_run``
 lines: a longer run holds further fingerprints, whose matches overlap and cover it to both ends.
 
+A line that repeats without its neighbours is found by a pass of its own, which groups all lines by their hash.
+
 Each position is compared with the earliest that extends alike, never with all others. Only built-in
 functions are used, and texts are shuffled once, to have their lines deleted.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +26,31 @@ from wattloom.llm.columns import (
     reads_only,
     trimmed,
     with_findings,
+    words,
 )
 from wattloom.llm.groups import with_group_stats
 from wattloom.llm.scratch import Scratch, keep
 
 
+@dataclass(frozen=True)
+class SingleLines:
+    """When a line that repeats alone is no chance match. It is enough to reach one of the limits.
+
+    A line is long from ``min_words`` words or, as some scripts have no spaces, from ``min_chars`` characters.
+    It is frequent, however short, if ``min_documents`` documents hold it.
+    """
+
+    min_words: int = 5
+    min_chars: int = 40
+    min_documents: int = 10
+
+
 @reads_only("doc_id", "text")
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 2, singles: SingleLines | None = None) -> DataFrame:
     """Delete every run of at least ``min_run`` lines that also starts earlier in the corpus.
 
+    With ``singles``, also delete every long or frequent line that occurs earlier, whatever stands around it.
+
     Earlier means in a document with a smaller id, or further up in the same one. Lines are compared by a
     64-bit hash, without the white space at their ends. Blank lines are not counted, and go only from inside
     a deleted run. Returns every row with what is left of ``text``, and with ``n_lines`` (before),
@@ -47,7 +67,11 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
         fingerprints = scratch.save(identified_texts(docs).select("document", F.inline(selected)))
         matches = with_group_stats(fingerprints, ["fingerprint"], "document", F.col("seen") > 1, seen=F.count("*"))
         runs = scratch.save(matches.select("document", F.inline(_extensions(min_run))))
-        found = keep(_lines_of_later_runs(runs), "lines")
+        doomed = _lines_of_later_runs(runs)
+        if singles is not None:
+            measured = scratch.save(_measured_lines(identified_texts(docs), singles))
+            doomed = doomed.union(scratch.save(_later_single_lines(measured, singles)))
+        found = keep(doomed.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("numbers")), "lines")
     marked = with_findings(docs.select("*", document_key()), found).withColumnRenamed("text", "original")
     cut = marked.select("*", fields_of(_without_lines(F.col("original"), F.col("numbers"))))
     return cut.select(*docs.columns, "n_lines", "n_removed_lines", "removed_lines")
@@ -92,12 +116,29 @@ def _extensions(min_run: int) -> Column:
 
 
 def _lines_of_later_runs(runs: DataFrame) -> DataFrame:
-    """For each document, the ``numbers`` of the lines in runs that are not the earliest of their kind."""
+    """``document`` and ``number`` of the lines in runs that are not the earliest of their kind."""
     position = F.struct("document", "first_line")
     compared = with_group_stats(runs, ["hashes"], "document", earliest=F.min(position))
     later = compared.where(position > F.col("earliest"))
-    doomed = later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("number"))
-    return doomed.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    return later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("number"))
+
+
+def _measured_lines(texts: DataFrame, singles: SingleLines) -> DataFrame:
+    """``document``, ``number``, ``hash`` and ``is_long`` of every line that is not blank."""
+    numbered = texts.select("document", F.posexplode(lines(F.col("text"))).alias("number", "line"))
+    bare = trimmed(F.col("line"))
+    is_long = (F.length(bare) >= singles.min_chars) | (F.size(words(bare)) >= singles.min_words)
+    return numbered.where(bare != "").withColumns({"hash": F.xxhash64(bare), "is_long": is_long}).drop("line")
+
+
+def _later_single_lines(measured: DataFrame, singles: SingleLines) -> DataFrame:
+    """``document`` and ``number`` of the long or frequent lines that are not the earliest of their kind."""
+    position = F.struct("document", "number")
+    is_frequent = F.count_distinct("document") >= singles.min_documents
+    is_copied = (F.count("*") > 1) & (F.bool_or("is_long") | is_frequent)
+    stats = {"earliest": F.min(position), "is_copied": is_copied}
+    compared = with_group_stats(measured, ["hash"], "document", F.col("is_copied"), **stats)
+    return compared.where(position > F.col("earliest")).select("document", "number")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -7,7 +7,7 @@ from wattloom.llm.chat_formatting import rotate_perspectives
 from wattloom.llm.columns import words
 from wattloom.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup
 from wattloom.llm.jaccard_join import link_similar_documents
-from wattloom.llm.line_dedup import remove_repeated_lines
+from wattloom.llm.line_dedup import SingleLines, remove_repeated_lines
 from wattloom.llm.packing import cut_documents, pack_pieces
 from wattloom.llm.quality_rules import apply_quality_rules
 from wattloom.llm.sentence_pieces import decode_pieces, encode_n_best
@@ -90,8 +90,9 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier in the corpus."""
-    return remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", "text", "n_lines", "n_removed_lines")
+    """Each document without the runs of lines, and the long or frequent lines, that occur earlier in the corpus."""
+    cut = remove_repeated_lines(_texts(spark, data_dir), singles=SingleLines())
+    return cut.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,12 +57,17 @@ DEDUPLICATED_LINES = r"""
         FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
               FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents))
     ), runs AS (
-        SELECT doc_id, place, lead(place, 2) OVER w AS last_place,
-               [bare, lead(bare) OVER w, lead(bare, 2) OVER w] AS run
+        SELECT doc_id, place, lead(place) OVER w AS last_place, [bare, lead(bare) OVER w] AS run
         FROM lines WHERE bare <> '' WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY last_place IS NOT NULL
+    ), singles AS (
+        SELECT doc_id, place FROM lines WHERE bare <> ''
+        QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, place) > 1
+            AND (len(regexp_extract_all(bare, '[^\x20\x09-\x0D]+')) >= 5 OR length(bare) >= 40
+                 OR count(DISTINCT doc_id) OVER (PARTITION BY bare) >= 10)
     ), removed AS (
-        SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS goes
-        FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1))
+        SELECT doc_id, unnest(range(place, last_place + 1)) AS place, true AS goes
+        FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1)
+        UNION SELECT doc_id, place, true FROM singles)
     SELECT doc_id, CASE WHEN count(line) > 0
                    THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL), '') END AS text,
            count(line) AS n_lines, count(goes) AS n_removed_lines
