@@ -74,3 +74,15 @@ def test_the_generated_corpus_survives_the_round_trip(spark, sample_dir):
     found = queries.best_segmentations(spark, sample_dir).toArrow().to_pydict()
     assert all(found["round_trip"])
     assert found["rank"].count(1) == queries.read_table(spark, sample_dir, "documents").count()
+
+
+def test_the_query_delivers_the_segmentations_beside_their_digests(spark, model_path, tmp_path):
+    texts, model = ["Hello, world!", "", None], SentencePieceProcessor(model_file=model_path)
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.best_segmentations(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "rank", "score", "ids", "n_pieces", "ids_hash", "round_trip"]
+    spelled, empty, null = by_document(result.withColumn("hashed", F.xxhash64("ids")).collect())
+    assert [model.decode(row.ids) for row in spelled] == [texts[0]] * 3
+    assert len({tuple(row.ids) for row in spelled}) == 3
+    assert all((row.n_pieces, row.ids_hash) == (len(row.ids), row.hashed) for row in spelled)
+    assert [row.ids for row in empty + null] == [[], None]

@@ -10,7 +10,7 @@ from wattloom.llm.jaccard_join import link_similar_documents
 from wattloom.llm.line_dedup import SingleLines, remove_repeated_lines
 from wattloom.llm.packing import cut_documents, pack_pieces
 from wattloom.llm.quality_rules import apply_quality_rules
-from wattloom.llm.sentence_pieces import decode_pieces, encode_n_best
+from wattloom.llm.sentence_pieces import encode_n_best
 from wattloom.llm.substring_dedup import remove_repeated_passages
 from wattloom.llm.token_counts import count_tokens
 from wattloom.llm.top_k import quantize, search_top_k
@@ -76,12 +76,11 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best segmentations of each document, each with a digest and whether it decodes to the text."""
+    """The three best segmentations of each document: their ids, a digest and whether they decode to the text."""
     model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_n_best(_texts(spark, data_dir).withColumn("text_hash", F.xxhash64("text")), model, n_best=3)
+    encoded = encode_n_best(_texts(spark, data_dir), model, n_best=3, verify=True)
     digests = {"n_pieces": F.array_size("ids").cast("long"), "ids_hash": F.xxhash64("ids")}
-    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
-    return decode_pieces(encoded.withColumns(digests), model).select("doc_id", "rank", "score", *digests, round_trip)
+    return encoded.withColumns(digests).select("doc_id", "rank", "score", "ids", *digests, "round_trip")
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,12 @@ from wattloom.llm.vocabularies import SharedVocabulary
 
 
 @reads_only("text")
-def encode_n_best(docs: DataFrame, model_path: str, n_best: int) -> DataFrame:
+def encode_n_best(docs: DataFrame, model_path: str, n_best: int, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its best segmentations, one in each row: ``rank`` (from 1), ``score`` and ``ids``.
 
     A text gets a leading space and is otherwise not normalized. Characters without a piece are spelled in
     bytes, so every segmentation decodes to exactly the text. Segmentations that tie come in a fixed order.
+    With ``verify``, each is also decoded in the same worker, and ``round_trip`` tells whether that gave the text.
 
     A text with fewer than ``n_best`` segmentations gives all; an empty one has one without ids, and a null
     one gives one row with null score and ids. A long text is searched whole. Every row is treated alone,
@@ -36,8 +37,9 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int) -> DataFrame:
     if n_best < 1:
         raise ValueError("n_best must be positive.")
     vocabulary = SharedVocabulary(docs.sparkSession, model_path, Pieces)
-    added = "rank int, score double, ids array<int>"
-    return derive_columns(docs, ["text"], lambda texts: _encode(vocabulary.load(), texts, n_best), added)
+    added = "rank int, score double, ids array<int>" + (", round_trip boolean" if verify else "")
+    encode = _encode_verified if verify else _encode
+    return derive_columns(docs, ["text"], lambda texts: encode(vocabulary.load(), texts, n_best), added)
 
 
 @reads_only("ids")
@@ -78,6 +80,13 @@ def _encode(pieces: Pieces, texts: pa.Array, n_best: int) -> Columns:
     return dict(zip(("row", "rank", "score", "ids"), map(list, zip(*found))))
 
 
+def _encode_verified(pieces: Pieces, texts: pa.Array, n_best: int) -> Columns:
+    found = _encode(pieces, texts, n_best)
+    ids = pa.array(found["ids"], pa.list_(pa.int32()))
+    before, after = (side.cast(pa.large_binary()).to_pylist() for side in (texts, _decode(pieces, ids)["text"]))
+    return {**found, "ids": ids, "round_trip": [before[row] == text for row, text in zip(found["row"], after)]}
+
+
 def _least(values: np.ndarray, count: int) -> np.ndarray:
     """The ascending places of the ``count`` least values; of equal ones, the first."""
     if len(values) <= count:
