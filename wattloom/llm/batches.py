@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code over a frame, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -14,6 +14,7 @@ from wattloom.workers import show_package_to_workers
 
 # Working arrays are some tens of times as large as the text that they come from.
 _SLICE_BYTES = 3 << 20
+_ROWS_PER_BATCH = 1024
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -58,6 +59,24 @@ def map_groups(
     return _map(frame.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, schema)
 
 
+def map_row_groups(
+    frame: DataFrame,
+    key: str,
+    order: Column | str,
+    compute: Callable[[Iterator[dict]], Iterable[dict]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``map_groups`` for a key of any type, with the rows taken and given one by one as dictionaries."""
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for batch in batches for part in _slices(batch) for row in part.to_pylist())
+        made = (row for _, group in groupby(rows, itemgetter(key)) for row in compute(group))
+        for chunk in batched(made, _ROWS_PER_BATCH):
+            yield {name: [row[name] for row in chunk] for name in chunk[0]}
+
+    return _map(frame.repartition(key).sortWithinPartitions(key, order), each_group, schema)
+
+
 def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where lists of the given lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
