@@ -89,3 +89,35 @@ SIMILAR_DOCUMENTS = f"""
     SELECT doc_id, min(other) AS class_id, count(links.other) AS n_links
     FROM reached LEFT JOIN links USING (doc_id, other) GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS = r"""
+    WITH pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (SELECT coalesce(lang, 'und') AS lang,
+                     unnest(regexp_split_to_array(
+                         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                         '[.,;:!?\x0A-\x0D]')) AS piece
+              FROM documents)
+    ), counts AS MATERIALIZED (
+        SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+        FROM (SELECT lang, unnest([array_to_string(words[i : i + size - 1], ' ')
+                                   FOR i IN range(1, len(words) - size + 2)]) AS phrase
+              FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+        GROUP BY lang, phrase HAVING f >= 30
+    ), scored AS (
+        SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+               (2000000 * c.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+        JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+        JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+    ), inside AS (
+        SELECT lang, f, array_to_string(words[span[1] : span[2]], ' ') AS phrase
+        FROM (SELECT *, unnest([[1, 2], [2, 3], [3, 4], [1, 3], [2, 4]]) AS span FROM counts)
+        WHERE span[2] <= len(words) AND span[2] - span[1] + 1 < len(words))
+    SELECT s.lang, row_number() OVER (PARTITION BY s.lang ORDER BY score DESC, a DESC, encode(s.phrase)) AS rank,
+           s.phrase, a, l, r, n, score
+    FROM scored s JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    ANTI JOIN inside i ON i.lang = s.lang AND i.phrase = s.phrase AND 100 * i.f >= 80 * s.a
+    QUALIFY rank <= 2000
+"""

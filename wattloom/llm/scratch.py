@@ -1,6 +1,6 @@
 """Intermediate tables of one operator run, kept in the cluster's shared folder."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -21,18 +21,30 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, f"{purpose}-steps")
         self._tables = 0
+        self._state: str | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._remove(self._folder)
 
-    def save(self, frame: DataFrame) -> DataFrame:
+    def save(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute a frame now, and return a table that can be read until the block ends."""
         self._tables += 1
-        return _write(frame, f"{self._folder}/{self._tables}")
+        return _write(frame, f"{self._folder}/{self._tables}", partition_by)
+
+    def save_state(self, frame: DataFrame) -> DataFrame:
+        """Like ``save`` for the state of a loop: the state saved before is removed, and cannot be read again."""
+        saved = self.save(frame)
+        if self._state:
+            self._remove(self._state)
+        self._state = f"{self._folder}/{self._tables}"
+        return saved
+
+    def _remove(self, own_folder: str) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def keep(frame: DataFrame, purpose: str) -> DataFrame:
@@ -40,10 +52,10 @@ def keep(frame: DataFrame, purpose: str) -> DataFrame:
     return _write(frame, new_folder(frame.sparkSession, purpose))
 
 
-def _write(frame: DataFrame, path: str) -> DataFrame:
+def _write(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = frame.sparkSession
     with _releasing_shuffles(spark):
-        frame.write.parquet(path, compression="zstd")
+        frame.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
