@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.chat_formatting import rotate_perspectives
+from wattloom.llm.collocations import mine_collocations
 from wattloom.llm.columns import words
 from wattloom.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup
 from wattloom.llm.jaccard_join import link_similar_documents
+from wattloom.llm.language_id import fit_language_model, identify_languages
 from wattloom.llm.line_dedup import SingleLines, remove_repeated_lines
 from wattloom.llm.packing import cut_documents, pack_pieces
 from wattloom.llm.quality_rules import apply_quality_rules
@@ -104,5 +106,17 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar_documents(_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words that occur at least 30 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), min_count=30, max_words=4, top=2000)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of them that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
+    return identify_languages(docs.drop("lang"), fit_language_model(docs.where("NOT held_out")), keep_text=False)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
