@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.frequent_phrases import count_frequent_phrases
 from wattloom.llm.groups import with_group_stats
 from wattloom.operators.ranking import number_rows
-from wattloom.operators.tables import first_row, top_rows, union_by_name
+from wattloom.operators.tables import first_row, union_by_name
 
 # The score of a phrase whose parts occur nowhere else.
 FULL_SCORE = 1_000_000
@@ -36,25 +36,24 @@ def rank_collocations(phrases: DataFrame, top: int | None = None, absorbed_perce
     candidates = phrases.where(F.col("phrase").contains(" ")).withColumnRenamed("count", "a")
     is_own = F.col("longer").isNull() | (100 * _wide("longer") < absorbed_percent * _wide("a"))
     scored = _weakest_cuts(candidates, phrases).join(_containers(candidates), ["lang", "phrase"], "left").where(is_own)
-    ranked = _ranked(scored, top).join(phrases.where("phrase = ''").selectExpr("lang", "count AS n"), "lang")
-    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    placed = number_rows(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], "place")
+    ranked = placed.selectExpr("lang", "place + 1 AS rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked if top is None else ranked.where(F.col("rank") <= top)
 
 
 def _weakest_cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Both sides of every cut ask for their counts under a salt, since a common word is a side of very many."""
-    cut = F.col("cut")
-    left = F.struct(F.lit(True).alias("is_left"), F.expr("substring_index(phrase, ' ', cut) AS side"))
-    right = F.struct(F.lit(False).alias("is_left"), F.expr("substring_index(phrase, ' ', cut - size) AS side"))
+    """Every cut asks for its counts under a salt, since a common word is a side of very many."""
+    sides = {"l": "substring_index(phrase, ' ', cut)", "r": "substring_index(phrase, ' ', cut - size)", "n": "''"}
+    wanted = F.map_from_arrays(F.lit(list(sides)), F.array(*map(F.expr, sides.values())))
     sized = candidates.withColumn("size", F.size(F.split("phrase", " ")))
     cuts = sized.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-    sides = cuts.select("lang", "phrase", "a", cut, F.inline(F.array(left, right)))
-    asked = union_by_name(sides, phrases.withColumnRenamed("phrase", "side"))
-    answered = with_group_stats(asked, ["lang", "side"], "phrase", found=F.max("count")).where(cut.isNotNull())
-    counted = answered.groupBy("lang", "phrase", "a", cut).agg(
-        F.expr("max(found) FILTER (WHERE is_left) AS l"), F.expr("max(found) FILTER (WHERE NOT is_left) AS r")
-    )
+    questions = cuts.select("lang", "phrase", "a", "cut", F.explode(wanted).alias("role", "side"))
+    mixed = union_by_name(questions, phrases.withColumnRenamed("phrase", "side"))
+    answers = with_group_stats(mixed, ["lang", "side"], "phrase", found=F.max("count")).where("cut IS NOT NULL")
+    counts = (F.expr(f"max(found) FILTER (WHERE role = '{role}') AS {role}") for role in sides)
     score = F.call_function("div", 2 * FULL_SCORE * _wide("a"), _wide("l") + _wide("r"))
-    return first_row(counted.withColumn("score", score), ["lang", "phrase"], ["score", cut])
+    scored = answers.groupBy("lang", "phrase", "a", "cut").agg(*counts).withColumn("score", score)
+    return first_row(scored, ["lang", "phrase"], ["score", "cut"])
 
 
 def _containers(candidates: DataFrame) -> DataFrame:
@@ -67,16 +66,6 @@ def _containers(candidates: DataFrame) -> DataFrame:
     return contained.groupBy("lang", "phrase").agg(F.max("a").alias("longer")).hint("shuffle_hash")
 
 
-def _ranked(scored: DataFrame, top: int | None) -> DataFrame:
-    """A language's phrases never meet in one task: only the best of each slice do, or else counts of ranges."""
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    if top is None:
-        return number_rows(scored, ["lang"], order, "rank").withColumn("rank", F.col("rank") + 1)
-    slices = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = scored.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(slices)))
-    return top_rows(top_rows(sliced, ["lang", "slice"], order, top, "rank"), ["lang"], order, top, "rank")
-
-
 def _wide(name: str) -> Column:
     """A count in a type whose products may pass 64 bits."""
     return F.col(name).cast("decimal(20, 0)")

@@ -3,8 +3,6 @@
 import numpy as np
 import pyarrow as pa
 
-from wattloom.llm.batches import expand_ranges, offsets_of
-
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and each text's offset among them. A null text has no bytes."""
@@ -20,11 +18,6 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def byte_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Copies of the given ranges of ``data``, as byte strings."""
-    return binary_array(data[expand_ranges(starts, ends - starts)], offsets_of(ends - starts))
-
-
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
