@@ -77,6 +77,25 @@ def map_row_groups(
     return _map(frame.repartition(key).sortWithinPartitions(key, order), each_group, schema)
 
 
+def sum_counts(counts: DataFrame) -> DataFrame:
+    """The sum of ``count`` for each integer ``key``, for rows that were counted within their tasks already.
+
+    Most keys are then distinct, and a radix sort costs far less than the two hash tables of an aggregation.
+    """
+
+    def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        last = dict.fromkeys(("key", "count"), np.empty(0, np.int64))
+        for batch in batches:
+            keys, values = (np.concatenate([last[name], batch[name].to_numpy()]) for name in last)
+            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, values = keys[firsts], np.add.reduceat(values, firsts)
+            yield {"key": keys[:-1], "count": values[:-1]}
+            last = {"key": keys[-1:], "count": values[-1:]}
+        yield last
+
+    return _map(counts.repartition("key").sortWithinPartitions("key"), add_runs, "key long, count long")
+
+
 def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where lists of the given lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -4,9 +4,9 @@ The corpus is dealt into shards, which are scanned one after another, round and
 counted right after the scan in which both phrases that are one word shorter have reached the threshold, so
 phrases of all lengths are counted side by side. It stops when it has seen every shard once.
 
-The counters are a table, keyed by a 64-bit name. All that a scan needs besides is an array of fixed size which
-tells, by a few bits of a name, at which scan a phrase reached the threshold. Phrases that share a slot can only
-make others start sooner or needlessly: every counter still sees one full cycle.
+The counters are a table, keyed by a phrase's hashed name and the scan at which it started. All that a scan needs
+besides is an array of fixed size which tells, by a few bits of a name, when a phrase reached the threshold.
+Phrases that share a slot can only make others start sooner or needlessly: each still sees one full cycle.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,23 +15,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import Columns, map_slices
+from wattloom.llm.batches import Columns, map_slices, sum_counts
+from wattloom.llm.phrase_places import NEVER, Occurrences, PhrasePlaces
 from wattloom.llm.scratch import Scratch, keep
-from wattloom.llm.text_chunks import byte_strings, find_words, utf8_of
-from wattloom.llm.word_hashes import name_pairs, name_ranges
 
 UNKNOWN_LANGUAGE = "und"
 
-# The characters at which a text falls into pieces. No phrase reaches across one.
-_BREAKS = b".,;:!?\n\x0b\x0c\r"
-_BREAK = ord("\n")
-_NORMALISED = np.array([_BREAK if byte in _BREAKS else byte for byte in bytes(range(256)).lower()], np.uint8)
-
-_NEVER = 255
+# The lowest bits of a counter's key hold its start, and the name stands above them.
+_START_BITS = 8
 _BITMAP_BITS = 15
 
 
@@ -48,47 +42,39 @@ def count_frequent_phrases(
     but more and more rare phrases are counted too.
 
     A null ``lang`` is ``und`` and a null ``text`` is empty. Texts are read whole, repeated rows count again,
-    other columns are ignored, and no rows give no rows.
+    other columns are ignored whatever they are called, and no rows give no rows.
     """
-    if min(min_count, max_words, shards, slot_bits) < 1 or max_words * shards >= _NEVER:
-        raise ValueError(f"All settings must be positive, and max_words times shards below {_NEVER}.")
+    if min(min_count, max_words, shards, slot_bits) < 1 or max_words * (shards + 1) >= NEVER:
+        raise ValueError(f"All settings must be positive, and max_words times one more than shards below {NEVER}.")
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    shard = ((F.monotonically_increasing_id() + F.spark_partition_id()) % shards).alias("shard")
-    reached = np.full(1 << slot_bits, _NEVER, np.uint8)
+    shard = ((F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()) % shards).alias("shard")
+    is_frequent, start = F.col("count") >= min_count, F.pmod("key", F.lit(1 << _START_BITS))
+    reached = np.full(1 << slot_bits, NEVER, np.uint8)
     with Scratch(docs.sparkSession, "phrases") as scratch:
         texts = scratch.save(docs.select(language, F.col("text").cast("string"), shard), partition_by=["shard"])
-        is_frequent = F.col("count") >= min_count
         counters, frequent, last_scan = None, 0, shards - 1
         # A frequent phrase of k words has reached the threshold by the end of the k-th cycle.
         for scan in range(max_words * shards):
-            count = partial(_count_running, scan=scan, shards=shards)
+            oldest = scan - shards + 1
             with _scanning(texts.where(F.col("shard") == scan % shards), reached, max_words) as run:
-                found = run(count, "name long, start short, count long")
-                if counters is not None:
-                    found = found.union(counters.where(is_frequent | (F.col("start") > scan - shards)))
-                counters = scratch.save_state(found.groupBy("name", "start").agg(F.sum("count").alias("count")))
+                found = run(partial(_count, oldest=oldest, newest=scan), "key long, count long")
+                added = sum_counts(found if counters is None else found.union(counters))
+                counters = scratch.save_state(added.where(is_frequent | (start > oldest)))
             now_frequent, slots = _slots_of(counters.where(is_frequent), len(reached))
-            reached[slots & (reached == _NEVER)] = scan
+            reached[slots & (reached == NEVER)] = scan
             if now_frequent > frequent:
                 frequent, last_scan = now_frequent, scan + shards
             if scan == last_scan:
                 break
         with _scanning(texts, reached, max_words) as run:
-            spellings = run(_spell_reached, "name long, start short, lang string, phrase binary, seen long")
+            spellings = run(_spell, "key long, lang string, phrase binary, seen long")
             return keep(_spelled(counters.where(is_frequent), spellings).where(is_frequent), "frequent-phrases")
 
 
-def _spelled(counters: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Give counters their words. Should two phrases share a name, each keeps only its own share of the count."""
-    phrases = spellings.groupBy("name", "start", "lang", "phrase").agg(F.sum("seen").alias("seen"))
-    joined = phrases.join(counters.hint("shuffle_hash"), ["name", "start"])
-    return joined.select("lang", F.col("phrase").cast("string"), F.least("count", "seen").alias("count"))
-
-
-def _slots_of(counters: DataFrame, slots: int) -> tuple[int, np.ndarray]:
+def _slots_of(frequent: DataFrame, slots: int) -> tuple[int, np.ndarray]:
     """How many the counters are, and which slots they fall in. Only one bit for each slot is brought together."""
-    slot, width = F.pmod("name", F.lit(slots)), 1 << _BITMAP_BITS
-    blocks = counters.groupBy(F.shiftright(slot, _BITMAP_BITS)).agg(F.bitmap_construct_agg(slot % width), F.count("*"))
+    slot, width = F.pmod(F.shiftright("key", _START_BITS), F.lit(slots)), 1 << _BITMAP_BITS
+    blocks = frequent.groupBy(F.shiftright(slot, _BITMAP_BITS)).agg(F.bitmap_construct_agg(slot % width), F.count("*"))
     total, bits = 0, np.zeros((max(slots // width, 1), width // 8), np.uint8)
     for number, bitmap, count in blocks.collect():
         bits[number] = np.frombuffer(bitmap, np.uint8)
@@ -96,40 +82,11 @@ def _slots_of(counters: DataFrame, slots: int) -> tuple[int, np.ndarray]:
     return total, np.unpackbits(bits, count=slots, bitorder="little").view(bool)
 
 
-class _Phrases:
-    """All places in some texts at which a phrase stands, by its number of words."""
-
-    def __init__(self, texts: pa.RecordBatch, reached: np.ndarray, max_words: int):
-        raw, offsets = utf8_of(texts["text"])
-        self._data = _NORMALISED[raw]
-        self._starts, self._ends, first_words = find_words(self._data, offsets)
-        self._rows = np.repeat(np.arange(len(texts)), np.diff(first_words))
-        self._texts, self._reached, self._max_words = texts, reached, max_words
-
-    def __iter__(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size from 0: the name of the phrase at each word, and the scan at which its counting starts."""
-        words = name_ranges(self._data, self._starts, self._ends)
-        breaks = np.searchsorted(self._starts, np.flatnonzero(self._data == _BREAK))
-        pieces = np.bincount(breaks, minlength=len(words))[: len(words)].cumsum() + self._rows
-        names, starts = self._texts["seed"].to_numpy().view(np.uint64)[self._rows], np.zeros(len(words), np.uint8)
-        yield 0, names, starts
-        for size in range(1, self._max_words + 1):
-            names = name_pairs(names[: len(starts)], words[size - 1 :])
-            yield size, names, starts
-            after = np.minimum(self.reached_at(names, starts), _NEVER - 1) + 1
-            starts = np.where(pieces[size:] == pieces[:-size], np.maximum(after[:-1], after[1:]), _NEVER)
-
-    def reached_at(self, names: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The scan at which each phrase is taken to have reached the threshold, which is never before its start."""
-        return np.maximum(self._reached[names.view(np.int64) & (len(self._reached) - 1)], starts)
-
-    def spell(self, places: np.ndarray, size: int) -> dict[str, pa.Array]:
-        """``lang`` and ``phrase`` for the phrases of a size at the given words."""
-        words = (places[:, None] + np.arange(size)).ravel()
-        spelled = byte_strings(self._data, self._starts[words], self._ends[words])
-        lists = pa.LargeListArray.from_arrays(np.arange(len(places) + 1) * size, spelled)
-        phrases = pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
-        return {"lang": self._texts["lang"].take(self._rows[places]), "phrase": phrases}
+def _spelled(frequent: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Give counters their words. Should two phrases share a key, each keeps only its own share of the count."""
+    phrases = spellings.groupBy("key", "lang", "phrase").agg(F.sum("seen").alias("seen"))
+    joined = phrases.join(frequent.hint("shuffle_hash"), "key")
+    return joined.select("lang", F.col("phrase").cast("string"), F.least("count", "seen").alias("count"))
 
 
 @contextmanager
@@ -137,12 +94,13 @@ def _scanning(texts: DataFrame, reached: np.ndarray, max_words: int) -> Iterator
     """A way to turn the texts' phrases into rows. The executors hold ``reached`` until the block ends."""
     shared = texts.sparkSession.sparkContext.broadcast(reached)
 
-    def run(compute: Callable[[_Phrases], Iterator[Columns]], schema: str) -> DataFrame:
-        def all_sizes(batch: pa.RecordBatch) -> Columns:
-            rows = pa.concat_batches(list(map(pa.record_batch, compute(_Phrases(batch, shared.value, max_words)))))
+    def run(compute: Callable[[PhrasePlaces], Iterator[Columns]], schema: str) -> DataFrame:
+        def all_rows(batch: pa.RecordBatch) -> Columns:
+            phrases = PhrasePlaces(batch, shared.value, max_words)
+            rows = pa.concat_batches([pa.record_batch(columns) for columns in compute(phrases)])
             return dict(zip(rows.column_names, rows.columns))
 
-        return map_slices(texts.select("lang", "text", F.xxhash64("lang").alias("seed")), all_sizes, schema)
+        return map_slices(texts.select("lang", "text", F.xxhash64("lang").alias("seed")), all_rows, schema)
 
     try:
         yield run
@@ -150,16 +108,23 @@ def _scanning(texts: DataFrame, reached: np.ndarray, max_words: int) -> Iterator
         shared.destroy()
 
 
-def _count_running(phrases: _Phrases, scan: int, shards: int) -> Iterator[Columns]:
-    for _, names, starts in phrases:
-        for start in range(max(scan - shards + 1, 0), scan + 1):
-            running, counts = np.unique(names[starts == start], return_counts=True)
-            yield {"name": running.view(np.int64), "start": np.full(len(running), start, np.int16), "count": counts}
+def _count(phrases: PhrasePlaces, oldest: int, newest: int) -> Iterator[Columns]:
+    """The counts of the phrases that started at one of the scans from ``oldest`` to ``newest``."""
+    for found in phrases:
+        running = np.flatnonzero((found.started >= oldest) & (found.started <= newest))
+        keys, counts = np.unique(_keys(found, running), return_counts=True)
+        yield {"key": keys, "count": counts}
+
+
+def _spell(phrases: PhrasePlaces) -> Iterator[Columns]:
+    """The words of the phrases that have reached the threshold, and how often these texts hold each."""
+    for found in phrases:
+        reached = np.flatnonzero(found.reached < NEVER)
+        keys = pa.array(_keys(found, reached)).dictionary_encode()
+        numbers, examples = keys.indices.to_numpy(), np.empty(len(keys.dictionary), np.int64)
+        examples[numbers] = found.places[reached]
+        yield {"key": keys.dictionary, "seen": np.bincount(numbers), **phrases.spell(examples, found.size)}
 
 
-def _spell_reached(phrases: _Phrases) -> Iterator[Columns]:
-    for size, names, starts in phrases:
-        places = np.flatnonzero(phrases.reached_at(names, starts) < _NEVER)
-        reached, firsts, seen = np.unique(names[places], return_index=True, return_counts=True)
-        examples = places[firsts]
-        yield {"name": reached.view(np.int64), "start": starts[examples], "seen": seen, **phrases.spell(examples, size)}
+def _keys(found: Occurrences, chosen: np.ndarray) -> np.ndarray:
+    return found.names[chosen].view(np.int64) << _START_BITS | found.started[chosen]
