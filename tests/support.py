@@ -10,7 +10,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.schemas import INPUT_TABLES
 from wattloom.storage.commit_log import CommitLog
@@ -66,6 +67,23 @@ def stop_before_commit(number: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def task_sizes(frame: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def data_files(folder: Path) -> set[Path]:
     """The files that Spark wrote under a folder. Every write gives new names."""
     return set(folder.rglob("part-*"))

@@ -5,15 +5,19 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.channels import CHANNELS, ON_THRESHOLD_W, Channel
+from wattloom.functions.columns import quoted
 from wattloom.operators.features import with_calendar, with_on_flags
 from wattloom.operators.fill import FillRule, fill_adjacent_day, fill_nearest_day
-from wattloom.operators.resample import align_channels
+from wattloom.operators.grids import hours_of_spans
+from wattloom.operators.resample import channel_means
 from wattloom.operators.tables import first_row, numeric_columns
 from wattloom.operators.weather import clean_weather, clean_weather_corrected
-from wattloom.operators.weather_joins import join_weather, weather_by_hour, weather_on_the_hour
-from wattloom.schemas import CALENDAR
+from wattloom.operators.weather_joins import weather_by_hour, weather_on_the_hour, with_station
+from wattloom.schemas import CALENDAR, WEATHER_COLUMNS
+from wattloom.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -41,9 +45,17 @@ RULES = {"classic": CLASSIC, "corrected": CORRECTED}
 def power_and_weather(
     readings: DataFrame, weather: DataFrame, houses: DataFrame, rules: Rules, channels: Sequence[Channel] = CHANNELS
 ) -> DataFrame:
-    """Each house's aligned hourly power with its station's clean weather. Nothing is filled yet."""
-    power = align_channels(readings, channels, spread=False)
-    return join_weather(power, houses, rules.hourly_weather(weather)).drop("station")
+    """Each house's aligned hourly power with its station's clean weather. Nothing is filled yet.
+
+    The readings are reduced at once. Only each house's span meets its station; every other step goes by house
+    and hour or by station and hour, so no task holds a whole house, however long its span is.
+    """
+    means = materialize(channel_means(readings, channels), "hourly-means")
+    spans = means.where("_anchored").groupBy("house").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    grid = hours_of_spans(with_station(spans, houses), ["house"])
+    power, hourly = means.drop("_anchored"), rules.hourly_weather(weather).select("station", "ts", *WEATHER_COLUMNS)
+    joined = grid.join(hourly, ["station", "ts"], "left").join(power, ["house", "ts"], "left")
+    return joined.select(*map(quoted, power.columns), *WEATHER_COLUMNS)
 
 
 def finish_features(

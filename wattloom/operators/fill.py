@@ -4,87 +4,21 @@ Every rule takes a table with at most one row per series and whole hour ``ts``;
 Columns are filled independently, known values never change and no row is added.
 
 A rule shuffles once, by series, and then works in a few window passes that each cover all columns,
-so the plan does not deepen with their number. A series holds at most 8,784 rows a year.
+so the plan does not deepen with their number. ``series_formulas`` cuts very long series into blocks.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import quoted
+from wattloom.operators.series_formulas import Formulas, apply_formulas
 
 HOUSE = ("house",)
 
 FillRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# Looking ahead is written as looking back in descending order: Spark evaluates a frame that reaches
-# back to the start incrementally, but one that reaches to the end anew for every row.
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_WINDOWS = {
-    "earlier": "PARTITION BY {series} ORDER BY _day, _hour " + _SO_FAR,
-    "later": "PARTITION BY {series} ORDER BY _day DESC, _hour DESC " + _SO_FAR,
-    "whole_series": "PARTITION BY {series} ORDER BY _day DESC, _hour DESC " + _ALL,
-    "earlier_that_day": "PARTITION BY {series}, _day ORDER BY _hour " + _SO_FAR,
-    "whole_day": "PARTITION BY {series}, _day ORDER BY _hour " + _ALL,
-    "same_hour": "PARTITION BY {series}, _hour ORDER BY _day",
-    "same_hour_earlier": "PARTITION BY {series}, _hour ORDER BY _day " + _SO_FAR,
-    "same_hour_later": "PARTITION BY {series}, _hour ORDER BY _day DESC " + _SO_FAR,
-}
-
-
-@dataclass(frozen=True)
-class _Formulas:
-    """Applies the same SQL formulas to each of many columns.
-
-    In a formula, ``{value}`` is the column, and other names in braces are windows or earlier formulas.
-    """
-
-    frame: DataFrame
-    keys: Sequence[str]
-    output: Sequence[str]
-    names: dict[str, dict[str, str]]
-
-    @classmethod
-    def over(cls, hours: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> "_Formulas":
-        series = ", ".join(map(quoted, keys))
-        windows = {name: f"({window.format(series=series)})" for name, window in _WINDOWS.items()}
-        frame = hours.repartition(*keys).selectExpr("*", "unix_date(date(ts)) AS _day", "hour(ts) AS _hour")
-        return cls(frame, keys, hours.columns, {name: {"value": quoted(name), **windows} for name in columns})
-
-    def let(self, **formulas: str) -> "_Formulas":
-        """Compute named intermediate results for every column, in one pass."""
-        names = {
-            column: known | {name: f"_{name}_{number}" for name in formulas}
-            for number, (column, known) in enumerate(self.names.items())
-        }
-        added = (
-            f"{formula.format_map(known)} AS {known[name]}"
-            for known in names.values()
-            for name, formula in formulas.items()
-        )
-        return replace(self, frame=self.frame.selectExpr("*", *added), names=names)
-
-    def table(self, formula: str) -> DataFrame:
-        """The input table with every column replaced by the formula's result."""
-        results = {column: formula.format_map(known) for column, known in self.names.items()}
-        return self.frame.selectExpr(*(f"{results.get(c, quoted(c))} AS {quoted(c)}" for c in self.output))
-
-    def missing_cells(self, **formulas: str) -> DataFrame:
-        """One row per null cell, with the formulas' results, in the columns where its series has a value."""
-        cells = self.let(wanted="{value} IS NULL AND count({value}) OVER {whole_series} > 0")
-        rows = (
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.expr(f"{known['wanted']} AS _wanted"),
-                *(F.expr(f"{formula.format_map(known)} AS {name}") for name, formula in formulas.items()),
-            )
-            for column, known in cells.names.items()
-        )
-        return cells.frame.select(*self.keys, "ts", F.inline(F.array(*rows))).where("_wanted").drop("_wanted")
-
 
 def forward_fill(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Carry the last known value forward, but never past midnight."""
@@ -94,8 +28,7 @@ def forward_fill(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
 def backward_fill(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Carry the next known value backward, however far away it is."""
-    latest_first = Window.partitionBy(*keys).orderBy(F.desc("ts"))
-    return hours.withColumns({name: F.last(quoted(name), ignorenulls=True).over(latest_first) for name in columns})
+    return apply_formulas(lambda cells: cells.nearest("later", next="{value}").table("{next}"), hours, columns, keys)
 
 
 def fill_adjacent_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
@@ -107,27 +40,31 @@ def fill_adjacent_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[s
        day before that has no gap at all lends nothing.
     3. What is left: forward within the day, then backward over all rows.
     """
-    return _adjacent_day(hours, columns, keys).table("{stage3}")
+    return apply_formulas(lambda cells: _adjacent_day(cells).table("{stage3}"), hours, columns, keys)
 
 
 def fill_partial_days(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Stage 1 of ``fill_adjacent_day`` alone."""
-    return _adjacent_day(hours, columns, keys).table("coalesce({value}, {stage1})")
+    return apply_formulas(lambda cells: _adjacent_day(cells).table("coalesce({value}, {stage1})"), hours, columns, keys)
 
 
 def fill_empty_days(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Stage 2 of ``fill_adjacent_day`` alone."""
-    return _adjacent_day(hours, columns, keys).table("coalesce({value}, {stage2})")
+    return apply_formulas(lambda cells: _adjacent_day(cells).table("coalesce({value}, {stage2})"), hours, columns, keys)
 
 
 def fill_provenance(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """For each missing cell, the value that ``fill_adjacent_day`` gives it and the stage that does so."""
-    return _adjacent_day(hours, columns, keys).missing_cells(
-        filled_value="double({stage3})",
-        stage="""CASE WHEN {stage1} IS NOT NULL THEN 1
-                      WHEN {stage2} IS NOT NULL THEN 2
-                      WHEN {stage3} IS NOT NULL THEN 3 END""",
-    )
+
+    def rule(cells: Formulas) -> DataFrame:
+        return _adjacent_day(cells).missing_cells(
+            filled_value="double({stage3})",
+            stage="""CASE WHEN {stage1} IS NOT NULL THEN 1
+                          WHEN {stage2} IS NOT NULL THEN 2
+                          WHEN {stage3} IS NOT NULL THEN 3 END""",
+        )
+
+    return apply_formulas(rule, hours, columns, keys)
 
 
 def fill_nearest_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
@@ -137,12 +74,17 @@ def fill_nearest_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[st
     2. Days without: the unfilled value of the same hour on the nearest day, the earlier one on a tie.
     3. What is left: forward within the day, then backward over all rows.
     """
-    return (
-        _nearest_same_hour(hours, columns, keys)
-        .let(known_that_day="count({value}) OVER {whole_day}")
-        .let(carried="last(if({known_that_day} > 0, {value}, {nearest}), true) OVER {earlier_that_day}")
-        .table("last({carried}, true) OVER {later}")
-    )
+
+    def rule(cells: Formulas) -> DataFrame:
+        return (
+            _nearest_same_hour(cells)
+            .let(known_that_day="count({value}) OVER {whole_day}")
+            .let(carried="last(if({known_that_day} > 0, {value}, {nearest}), true) OVER {earlier_that_day}")
+            .nearest("later", filled="{carried}")
+            .table("{filled}")
+        )
+
+    return apply_formulas(rule, hours, columns, keys)
 
 
 def fill_past_only(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
@@ -150,19 +92,25 @@ def fill_past_only(hours: DataFrame, columns: Sequence[str], keys: Sequence[str]
 
     A gap takes the latest value of its day, or else of its hour of day, or else the latest of all.
     """
-    return (
-        _Formulas.over(hours, columns, keys)
-        .let(at_that_hour="last({value}, true) OVER {same_hour_earlier}")
-        .let(that_day="last({value}, true) OVER {earlier_that_day}")
-        .table("coalesce({that_day}, {at_that_hour}, last({value}, true) OVER {earlier})")
-    )
+
+    def rule(cells: Formulas) -> DataFrame:
+        return (
+            cells.nearest("same_hour_earlier", at_that_hour="{value}")
+            .let(that_day="last({value}, true) OVER {earlier_that_day}")
+            .nearest("earlier", latest="{value}")
+            .table("coalesce({that_day}, {at_that_hour}, {latest})")
+        )
+
+    return apply_formulas(rule, hours, columns, keys)
 
 
 def widening_search(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """For each missing cell, the same hour's value on the nearest day that has one, and that day's offset."""
-    return _nearest_same_hour(hours, columns, keys).missing_cells(
-        filled_value="double({nearest})", offset_days="{offset}"
-    )
+
+    def rule(cells: Formulas) -> DataFrame:
+        return _nearest_same_hour(cells).missing_cells(filled_value="double({nearest})", offset_days="{offset}")
+
+    return apply_formulas(rule, hours, columns, keys)
 
 
 FILL_RULES: dict[str, FillRule] = {
@@ -172,11 +120,10 @@ FILL_RULES: dict[str, FillRule] = {
 }
 
 
-def _adjacent_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> _Formulas:
+def _adjacent_day(cells: Formulas) -> Formulas:
     """The result of each stage. One forward pass serves stages 1 and 3, which need it on different days."""
     return (
-        _Formulas.over(hours, columns, keys)
-        .let(
+        cells.let(
             before="if(lag(_day) OVER {same_hour} = _day - 1, lag({value}) OVER {same_hour}, NULL)",
             after="if(lead(_day) OVER {same_hour} = _day + 1, lead({value}) OVER {same_hour}, NULL)",
         )
@@ -191,23 +138,19 @@ def _adjacent_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[str])
                            WHEN _hour < {first_gap_before} THEN {before} END""",
         )
         .let(carried="last(coalesce({value}, {stage2}), true) OVER {earlier_that_day}")
-        .let(stage1="if({partial}, last(if({partial}, {carried}, NULL), true) OVER {later}, NULL)")
-        .let(stage3="last(coalesce({carried}, {stage1}), true) OVER {later}")
+        .nearest("later", next_partial="if({partial}, {carried}, NULL)")
+        .let(stage1="if({partial}, {next_partial}, NULL)")
+        .nearest("later", stage3="coalesce({carried}, {stage1})")
     )
 
 
-def _nearest_same_hour(hours: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> _Formulas:
+def _nearest_same_hour(cells: Formulas) -> Formulas:
     """The ``nearest`` known value at each row's hour of day, and its ``offset`` in days."""
+    day_if_known = "if({value} IS NULL, NULL, _day)"
     return (
-        _Formulas.over(hours, columns, keys)
-        .let(
-            before="last({value}, true) OVER {same_hour_earlier}",
-            back="_day - max(if({value} IS NULL, NULL, _day)) OVER {same_hour_earlier}",
-        )
-        .let(
-            after="last({value}, true) OVER {same_hour_later}",
-            ahead="min(if({value} IS NULL, NULL, _day)) OVER {same_hour_later} - _day",
-        )
+        cells.nearest("same_hour_earlier", before="{value}", day_before=day_if_known)
+        .nearest("same_hour_later", after="{value}", day_after=day_if_known)
+        .let(back="_day - {day_before}", ahead="{day_after} - _day")
         .let(offset="if({back} IS NULL OR {ahead} < {back}, {ahead}, -{back})")
         .let(nearest="if({offset} > 0, {after}, {before})")
     )

@@ -27,17 +27,23 @@ def with_steps(frame: DataFrame, count: Column, name: str, spread_by: Sequence[s
     return blocks.withColumn(name, F.explode(steps)).drop("_last", "_block")
 
 
-def densify_hours(hours: DataFrame, keys: Sequence[str], spread: bool = True) -> DataFrame:
+def hours_of_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row with the time ``ts`` for every hour from a series' ``first_ts`` to its ``last_ts``, made by many tasks."""
+    first = F.col("first_ts")
+    grid = with_steps(spans, hour_number(F.col("last_ts")) - hour_number(first) + 1, "_step", keys)
+    return grid.withColumn("ts", add_hours(first, F.col("_step"))).drop("first_ts", "last_ts", "_step")
+
+
+def densify_hours(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a row of nulls for every hour that a series lacks between its first and its last.
 
     Each row makes the empty hours that follow it. Unlike a join against a generated grid, this
-    computes its input only once. With ``spread``, a gap of many years is made by many tasks; a caller
-    that gathers each series again anyway can save that shuffle.
+    computes its input only once. A gap of many years is made by many tasks.
     """
     hour = F.col("_hour")
     until_next = F.lead(hour).over(Window.partitionBy(*keys).orderBy("ts")) - hour
     numbered = hours.withColumn("_hour", hour_number(F.col("ts")))
-    grid = with_steps(numbered, until_next, "_step", keys if spread else ())
+    grid = with_steps(numbered, until_next, "_step", keys)
     values = {
         name: F.expr(f"if(_step = 0, {quoted(name)}, NULL)")
         for name in hours.columns

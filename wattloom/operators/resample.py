@@ -83,13 +83,12 @@ def resample_by_zone(readings: DataFrame, time_zones: Sequence[str]) -> DataFram
     return resample_hourly(zoned, ("zone_name", "house"), ["active_power"])
 
 
-def align_channels(
-    readings: DataFrame, channels: Sequence[Channel] = CHANNELS, anchor: str = TOTAL.appliance, spread: bool = True
+def channel_means(
+    readings: DataFrame, channels: Sequence[Channel] = CHANNELS, anchor: str = TOTAL.appliance
 ) -> DataFrame:
-    """The channels' hourly means side by side, for every hour that a house's ``anchor`` channel spans.
+    """The channels' means side by side for each house and hour with a reading. The input may be hourly means.
 
-    Houses without that channel give no rows. The input may also be hourly means already. ``spread`` is
-    that of ``densify_hours``.
+    ``_anchored`` tells whether the ``anchor`` channel has a reading in that hour.
     """
     appliances = [channel.appliance for channel in channels]
     position = F.coalesce(*(F.when(F.col("appliance") == name, number) for number, name in enumerate(appliances)))
@@ -98,14 +97,20 @@ def align_channels(
         for channel in channels
         for measure, name in zip(POWERS, (channel.active, channel.reactive))
     )
-    hours = (
+    return (
         readings.withColumn("_channel", position)
         .groupBy("house", period_start())
         .agg(F.bool_or(F.col("_channel") == appliances.index(anchor)).alias("_anchored"), *means)
     )
-    house = Window.partitionBy("house").orderBy("ts")
+
+
+def align_channels(
+    readings: DataFrame, channels: Sequence[Channel] = CHANNELS, anchor: str = TOTAL.appliance
+) -> DataFrame:
+    """``channel_means`` for every hour that a house's ``anchor`` channel spans. Houses without it give no rows."""
+    hours, house = channel_means(readings, channels, anchor), Window.partitionBy("house").orderBy("ts")
     all_hours = house.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     anchored = F.when(F.col("_anchored"), F.col("ts"))
     in_span = F.col("ts").between(F.min(anchored).over(all_hours), F.max(anchored).over(all_hours))
     spanned = hours.withColumn("_in_span", in_span).where("_in_span").drop("_anchored", "_in_span")
-    return densify_hours(spanned, ["house"], spread)
+    return densify_hours(spanned, ["house"])
