@@ -15,6 +15,7 @@ from wattloom.operators.resample import HOURLY_SUMS, add_up, hourly_sums, sums_t
 from wattloom.operators.tables import first_row
 from wattloom.plans.features import FeatureSettings
 from wattloom.schemas import DOUBLE, LONG, TEXT, feature_schema, struct, types_of
+from wattloom.sources.key_skipping import KeyFilter
 from wattloom.storage.partitioned_table import PartitionedTable
 from wattloom.storage.settings import pin_settings
 from wattloom.storage.workspace import materialize
@@ -74,7 +75,8 @@ class FeatureStore:
     recomputed from their stored hourly power, and the rows that differ are committed together.
     No other house is computed or written, so newer weather reaches a house with its next samples.
 
-    Power and features lie in ``house_buckets`` by a hash of the house, and a batch reads only its own.
+    Power and features lie in ``house_buckets`` by a hash of the house, sorted by house within each. A batch opens
+    only its own buckets, and reads of them only the pages or row groups that hold its houses.
     """
 
     def __init__(
@@ -86,8 +88,8 @@ class FeatureStore:
     ):
         bucket = F.pmod(F.xxhash64("house"), F.lit(house_buckets))
         schema = struct(**types_of(feature_schema(settings.channels)), action=TEXT, _version=LONG)
-        self._power = PartitionedTable(spark, f"{root}/power", HOURLY_SUMS, bucket, add_up)
-        self._features = PartitionedTable(spark, f"{root}/features", schema, bucket, _newest_versions)
+        self._power = PartitionedTable(spark, f"{root}/power", HOURLY_SUMS, bucket, add_up, sorted_by="house")
+        self._features = PartitionedTable(spark, f"{root}/features", schema, bucket, _newest, sorted_by="house")
         self._root = root
         self._settings = settings
         self._house_buckets = house_buckets
@@ -101,12 +103,10 @@ class FeatureStore:
         sums = materialize(hourly_sums(to_readings(settings.of_houses(samples), settings.time_zone)), "batch-sums")
         self._power.merge(batch, sums)
 
-        buckets, touched = self._power.changed_by(batch), sums.select("house").distinct()
-        power, stored, houses = (
-            rows.join(touched, "house", "left_semi")
-            for rows in (sums_to_means(self._power.read(buckets)), self._features.read(buckets), houses)
-        )
-        weather = rules.clean_weather(raw_weather.join(houses.select("station").distinct(), "station", "left_semi"))
+        buckets, touched = self._power.changed_by(batch), KeyFilter(sums.select("house"))
+        power, stored = touched(sums_to_means(self._power.read(buckets))), touched(self._features.read(buckets))
+        houses = touched(houses)
+        weather = rules.clean_weather(raw_weather.transform(KeyFilter(houses.select("station"))))
         fresh = feature_table(power, weather, houses, rules, settings.threshold, settings.channels)
         self._features.merge(batch, _differences(fresh, stored).withColumn("_version", F.lit(len(self._features.log))))
 
@@ -117,7 +117,7 @@ class FeatureStore:
         return self._features.read().withColumn("action", action).drop("_version")
 
 
-def _newest_versions(rows: DataFrame) -> DataFrame:
+def _newest(rows: DataFrame) -> DataFrame:
     return first_row(rows, _ROW, [F.desc("_version")])
 
 

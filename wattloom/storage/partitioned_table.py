@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.sources.key_skipping import sorted_writer
 from wattloom.sources.parquet_files import read_parquet
 from wattloom.storage import files
 from wattloom.storage.commit_log import CommitLog
@@ -23,6 +24,7 @@ class PartitionedTable:
 
     Each commit lists every partition, so the expression should not follow the number of houses: a date, or a
     hash bucket. Its values may hold letters, digits and hyphens. A batch whose name is committed is ignored.
+    Files that are ``sorted_by`` a key let a ``KeyFilter`` skip the rows of other keys.
     """
 
     max_parts = 16
@@ -34,11 +36,13 @@ class PartitionedTable:
         schema: StructType,
         partition: Column,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sorted_by: str | None = None,
     ):
         self._spark = spark
         self._schema = schema
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
         self._combine = combine
+        self._sorted_by = sorted_by
         self.log = CommitLog(spark, root)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -81,8 +85,9 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame) -> Parts:
         name = self.log.new_data_name()
-        placed = rows.to(self._schema).withColumn(_PARTITION, self._partition)
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self.log.data_path(name))
+        placed = rows.to(self._schema).withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        writer = sorted_writer(placed, self._sorted_by, [_PARTITION]) if self._sorted_by else placed.write
+        writer.partitionBy(_PARTITION).parquet(self.log.data_path(name))
         return self._held_by(name)
 
     def _held_by(self, name: str) -> Parts:
