@@ -1,10 +1,17 @@
-"""One-hot encoding, with the learned categories as a table that can be saved and used again."""
+"""One-hot encoding, with the learned categories as a table that can be saved and used again.
+
+Categories are numbered by many tasks, and looked up by a join, so there may be any number of them.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import quoted
+from wattloom.operators.ranking import number_rows
+from wattloom.operators.tables import union_by_name
+
 # Categories are broadcast while their texts, with some overhead for each, stay within this size.
 _MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_ROW = 64
@@ -13,27 +20,92 @@ _BYTES_PER_ROW = 64
 def learn_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each text column's distinct non-null values, with their ``position`` from 0 in code point order."""
     values = frame.unpivot([], list(columns), "column_name", "category").dropna().distinct()
-    position = F.row_number().over(Window.partitionBy("column_name").orderBy("category")) - 1
-    return values.withColumn("position", position)
+    numbered = number_rows(values, ["column_name"], ["category"], "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
-def one_hot_encode(frame: DataFrame, categories: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+def one_hot_encode(
+    frame: DataFrame, categories: DataFrame, outputs: Mapping[str, str], sparse: bool = False
+) -> DataFrame:
     """Add an array of 0/1 for each column in ``outputs``, under the name that it maps to.
 
-    No category is dropped. A null or unknown value gives all zeros.
+    No category is dropped. A null or unknown value gives all zeros. A ``sparse`` output is a struct of that
+    array's ``width`` and the ``indices`` of its ones, whose size does not follow the number of categories.
     """
     counts = (F.count_if(F.col("column_name") == name) for name in outputs)
-    total_bytes, *sizes = categories.select(F.sum(F.octet_length("category") + _BYTES_PER_ROW), *counts).first()
-    is_small = (total_bytes or 0) <= _MAX_BROADCAST_BYTES
+    total_bytes, *sizes = categories.select(_lookup_bytes(), *counts).first()
     for (name, output), size in zip(outputs.items(), sizes):
-        positions = categories.where(F.col("column_name") == name).select(
-            F.col("category").alias(name), F.col("position").alias("_position")
-        )
-        vector = _indicators(F.col("_position"), size).alias(output)
-        joined = frame.join(F.broadcast(positions) if is_small else positions, name, "left")
-        frame = joined.select(*frame.columns, vector)
+        own = categories.where(F.col("column_name") == name)
+        vector = (_sparse_indicators if sparse else _indicators)(F.col("_position"), size)
+        located = _with_position(frame, F.col(quoted(name)), own, total_bytes or 0, "_position")
+        frame = located.withColumn(output, vector).drop("_position")
     return frame
 
 
+def learn_dictionary(rows: DataFrame, numeric: Sequence[str], encoded: Sequence[Sequence[str]]) -> DataFrame:
+    """The columns of a matrix: ``position`` from 0, the input columns that are its ``feature``, and its ``category``.
+
+    The ``numeric`` columns come first and have no category. Then each entry of ``encoded`` has a block with one
+    column for every combination of its input columns' values, ascending by those values, that has no null.
+    """
+    features = [*([name] for name in numeric), *map(list, encoded)]
+    if not features or not all(features) or len({*numeric}) + len({*map(tuple, encoded)}) < len(features):
+        raise ValueError("A matrix needs at least one feature, and none of them twice.")
+    blocks, order = [], ["block"]
+    for number, feature in enumerate(features):
+        block = rows.sparkSession.range(1, numPartitions=1).selectExpr("CAST(NULL AS array<string>) AS category")
+        if number >= len(numeric):
+            order.append(f"values_{number}")
+            values = rows.select(*map(quoted, feature)).dropna().distinct()
+            block = values.select(_category(feature).alias("category"), F.struct("*").alias(order[-1]))
+        blocks.append(block.withColumns({"block": F.lit(number), "feature": F.lit(feature)}))
+    numbered = number_rows(union_by_name(*blocks), [], order, "position")
+    return numbered.select(F.col("position").cast("int"), "feature", "category")
+
+
+def encode_matrix(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add each row of the matrix that a dictionary describes: its ``width``, ``indices`` and ``entries``.
+
+    The indices ascend and leave out every null, NaN and zero. A null or unknown category leaves its block empty.
+    """
+    features = dictionary.groupBy("feature", F.col("category").isNull().alias("is_numeric")).agg(
+        F.min("position").alias("first"), F.count("*").alias("width"), _lookup_bytes().alias("bytes")
+    )
+    located, cells, width = rows, [], 0
+    for feature in sorted(features.collect(), key=lambda feature: feature.first):
+        width += feature.width
+        if feature.is_numeric:
+            index, entry = F.lit(feature.first), F.col(quoted(*feature.feature)).cast("double")
+        else:
+            name = f"_position_{feature.first}"
+            own = dictionary.where(F.col("position").between(feature.first, width - 1))
+            located = _with_position(located, _category(feature.feature), own, feature.bytes, name)
+            index, entry = F.col(name), F.when(F.col(name).isNotNull(), 1.0)
+        cells.append(F.struct(index.alias("index"), entry.alias("entry")))
+    stored = F.array(*cells).cast("array<struct<index: int, entry: double>>")
+    filled = located.withColumn("_cells", F.filter(stored, lambda cell: (cell.entry != 0) & ~F.isnan(cell.entry)))
+    matrix = {"width": F.lit(width), "indices": F.col("_cells.index"), "entries": F.col("_cells.entry")}
+    return filled.withColumns(matrix).drop(*set(filled.columns).difference(rows.columns))
+
+
+def _category(feature: Sequence[str]) -> Column:
+    return F.array(*(F.col(quoted(name)).cast("string") for name in feature))
+
+
+def _lookup_bytes() -> Column:
+    return F.sum(F.octet_length(F.col("category").cast("string")) + _BYTES_PER_ROW)
+
+
+def _with_position(frame: DataFrame, value: Column, categories: DataFrame, size_bytes: int, name: str) -> DataFrame:
+    """Look a value up. Many categories are joined by a shuffle, in which Spark splits those that are frequent."""
+    positions = categories.select(F.col("category").alias("_category"), F.col("position").alias(name))
+    hinted = positions.hint("broadcast" if size_bytes <= _MAX_BROADCAST_BYTES else "merge")
+    return frame.withColumn("_category", value).join(hinted, "_category", "left").drop("_category")
+
+
 def _indicators(position: Column, size: int) -> Column:
     return F.transform(F.array_repeat(F.lit(0), size), lambda _, slot: slot.eqNullSafe(position).cast("int"))
+
+
+def _sparse_indicators(position: Column, size: int) -> Column:
+    return F.struct(F.lit(size).alias("width"), F.array_compact(F.array(position)).alias("indices"))

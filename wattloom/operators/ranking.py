@@ -16,11 +16,11 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     ranged = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     places = {
-        "_range": F.struct(*keys, F.spark_partition_id().alias("_number")),
+        "_range": F.struct(F.struct(F.lit(0), *keys).alias("group"), F.spark_partition_id().alias("number")),
         "_serial": F.monotonically_increasing_id(),
     }
     saved = materialize(ranged.withColumns(places), "ranges")
     ranges = saved.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-    so_far = Window.partitionBy(*(F.col("_range")[key] for key in keys)).orderBy("_range._number")
+    so_far = Window.partitionBy("_range.group").orderBy("_range.number")
     shifts = ranges.select("_range", (F.sum("rows").over(so_far) - F.col("rows") - F.col("first")).alias("_shift"))
     return saved.join(shifts, "_range").withColumn(name, F.col("_serial") + F.col("_shift")).drop(*places, "_shift")

@@ -13,7 +13,7 @@ from wattloom.operators.features import with_calendar, with_on_flags
 from wattloom.operators.readings import to_readings, whole_house
 from wattloom.operators.resample import resample_hourly
 from wattloom.operators.weather import clean_weather, clean_weather_corrected
-from wattloom.plans import archive
+from wattloom.plans import archive, training_matrix
 from wattloom.plans import features as jobs
 from wattloom.plans.incremental import FeatureStore
 from wattloom.queries.forecasts import SPLIT
@@ -119,6 +119,13 @@ def one_hot_encode(spark: SparkSession, data_dir: str, split: date = SPLIT) -> D
     return archive.encode_weather(data.hours(*WEATHER_CATEGORIES), output).drop(*WEATHER_CATEGORIES)
 
 
+def sparse_training_matrix(spark: SparkSession, data_dir: str, split: date = SPLIT) -> DataFrame:
+    """The archive as a saved sparse matrix with targets, by a dictionary learned from the hours before ``split``."""
+    hours, output = DataFolder(spark, data_dir).hours("ap_total", *WEATHER_COLUMNS), new_folder(spark, "matrix")
+    training_matrix.fit_dictionary(hours, split, output)
+    return training_matrix.write_matrix(hours, split, output)
+
+
 def patch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the archive's power columns with single cells overwritten by their repairs."""
     data = DataFolder(spark, data_dir)

@@ -103,6 +103,29 @@ ONE_HOT_ENCODE = f"""
     FROM {HOURS} h
 """
 
+SPARSE_TRAINING_MATRIX = f"""
+    WITH inputs AS MATERIALIZED (
+        SELECT h.house, h.ts, (h.ts < DATE '2024-03-04')::INT AS is_training, h.ap_total AS target,
+               [d.ap_total, w.ap_total, {", ".join(f"h.{name}" for name in WEATHER_MEASURES)}] AS numbers,
+               [[isodow(h.ts)::VARCHAR], [h.condition_cat], [h.wind_direction_cat],
+                [h.house, strftime(h.ts, '%H')]] AS labels
+        FROM {HOURS} h LEFT JOIN {HOURS} d ON d.house = h.house AND d.ts = h.ts - INTERVAL 24 HOUR
+        LEFT JOIN {HOURS} w ON w.house = h.house AND w.ts = h.ts - INTERVAL 168 HOUR
+    ), labelled AS (
+        SELECT house, ts, is_training, unnest(labels) AS label, generate_subscripts(labels, 1) AS block FROM inputs
+    ), dictionary AS MATERIALIZED (
+        SELECT block, label, 7 + row_number() OVER (ORDER BY block, label) AS place
+        FROM labelled WHERE is_training = 1 AND label[1] IS NOT NULL GROUP BY block, label
+    ), stored AS (
+        SELECT house, ts, list(place::INT ORDER BY place) AS indices, list(entry ORDER BY place) AS entries
+        FROM (SELECT house, ts, generate_subscripts(numbers, 1) - 1 AS place, unnest(numbers) AS entry FROM inputs
+              UNION ALL SELECT house, ts, place, 1 FROM labelled JOIN dictionary USING (block, label))
+        WHERE entry <> 0 GROUP BY house, ts)
+    SELECT house, ts, is_training, target, (SELECT 8 + count(*) FROM dictionary)::INT AS width,
+           coalesce(indices, []) AS indices, coalesce(entries, []) AS entries
+    FROM inputs LEFT JOIN stored USING (house, ts)
+"""
+
 PATCH_BY_KEY = f"""
     WITH patched AS (
         SELECT house, ts, column_name, patch_id, if(patch_id IS NULL, v, if(isnan(new_value), NULL, new_value)) AS v
