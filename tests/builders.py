@@ -73,11 +73,11 @@ def add_file(folder: Path, name: str, records: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(name, records), table / f"{len(list(table.iterdir()))}.parquet")
 
 
-def add_meter_file(tree: Path, row: Mapping) -> Path:
-    """Write one sample as the file that it names in a meter tree."""
+def add_meter_file(tree: Path, row: Mapping, *more: Mapping) -> Path:
+    """Write samples as the file that the first of them names in a meter tree."""
     path = tree / row["house"] / row["date_key"] / row["file_name"]
     path.parent.mkdir(parents=True, exist_ok=True)
-    table = arrow_table("meter_samples", [row]).select(["timestamp_ms", "active_power", "reactive_power"])
+    table = arrow_table("meter_samples", [row, *more]).select(["timestamp_ms", "active_power", "reactive_power"])
     pq.write_table(table.rename_columns(METER_FILE.names), path, compression="gzip")
     return path
 

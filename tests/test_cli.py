@@ -135,3 +135,23 @@ def test_the_other_commands_write_all_their_rows(spark, awkward_dir, run, comman
     reader = spark.read.format("csv" if table.endswith(".csv") else "parquet")
     written = reader.load(str(run(name, awkward_dir, *options) / table), header=True, escape='"', multiLine=True)
     assert written.count() == run_sql(statement, awkward_dir).num_rows > 0
+
+
+def test_a_house_is_loaded_from_what_a_stream_staged_of_any_tree(spark, tmp_path, run):
+    for house in ("00", "07"):
+        add_meter_file(tmp_path / "uploads", sample(at(hours=9), house=house))
+    loaded = run("load-house", run("stream-tree", tmp_path / "uploads", "--time-zone", "UTC"), "--house", "07")
+    assert_rows(spark.read.parquet(f"{loaded}/readings.parquet").select("house", "ts"), [("07", at())])
+
+
+def test_a_matrix_takes_own_columns_and_later_hours_use_its_dictionary(spark, tmp_path, run):
+    hours = [{"house": house, "ts": at(hours=hour), "ap_tv": hour} for house, hour in (("b", 2), ("a", 10), ("a", 9))]
+    add_file(tmp_path / "old", "hourly_archive", hours)
+    add_file(tmp_path / "new", "hourly_archive", [hours[1] | {"ts": at(30, 10)}, hours[0] | {"house": "c"}])
+    split = "--split", "2024-04-01"
+    fitted = run("training-matrix", tmp_path / "old", *split, "--numeric", "ap_tv", "--encode", "house+hour")
+    categories = [(0, None), (1, ["a", "9"]), (2, ["a", "10"]), (3, ["b", "2"])]
+    assert_rows(spark.read.parquet(f"{fitted}/dictionary.parquet").drop("feature"), categories)
+    output = run("training-matrix", tmp_path / "new", *split, "--fitted", str(fitted))
+    matrix = spark.read.parquet(f"{output}/matrix.parquet").select("is_training", "width", "indices", "entries")
+    assert_rows(matrix, [(0, 4, [0, 2], [10.0, 1.0]), (1, 4, [0], [2.0])])

@@ -90,7 +90,7 @@ def test_a_resumed_stream_of_a_tree_takes_a_file_that_looks_months_old(spark, tr
     job.run(stream)
     backdate(add_meter_file(Path(tree_dir, "meter_tree"), sample(at(), file_name="08_heater.parquet")), days=60)
     appliances = ["total", "TV (1)", "fridge_2", "a+b 100%황", "heater"]
-    assert_rows(job.run(stream).select("appliance", "readings"), [(name, 1) for name in appliances])
+    assert_rows(job.run(stream).select("appliance", "readings"), [("TV", 3), *((name, 1) for name in appliances)])
 
 
 def test_csv_keeps_every_value(spark, tmp_path):

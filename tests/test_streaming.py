@@ -69,7 +69,7 @@ def test_staging_stopped_inside_a_batch_resumes_without_losing_or_doubling(spark
     for _ in range(2):
         summary = job.run(deliver("meter_samples", [])).toArrow()
     assert_matches_sql(summary, streams_sql.STREAM_STAGE_READINGS, awkward_dir)
-    assert spark.read.parquet(f"{tmp_path}/job/rejected").count() == len(samples) - sum(summary["readings"].to_pylist())
+    assert job.area.rejected().count() == len(samples) - sum(summary["readings"].to_pylist())
 
 
 def test_power_and_weather_meet_whichever_comes_first(spark, awkward, tmp_path, deliver):
@@ -123,3 +123,17 @@ def test_a_resumed_stream_takes_a_file_that_looks_months_old(spark, tmp_path, de
     backdate(tmp_path / "input/meter_samples.parquet/1.parquet", days=60)
     assert_rows(table.run(stream).select("house", "readings", "active_power"), [("00", 2, 20.0), ("01", 1, 100.0)])
     assert spark.read.parquet(*map(str, data_files(tmp_path / "job") - before)).count() == 1
+
+
+def test_a_late_sample_or_observation_writes_only_the_joined_hours_that_it_changes(spark, tmp_path, deliver):
+    def written_by(samples, observations):
+        before = data_files(tmp_path / "job/table")
+        joined.run(deliver("meter_samples", samples), deliver("weather_raw", observations))
+        return spark.read.parquet(*map(str, data_files(tmp_path / "job/table") - before)).select("house", "ts")
+
+    houses = [{"house": f"{number:02d}", "station": "S1" if number < 2 else "S2"} for number in range(20)]
+    joined = PowerWithWeather(spark, f"{tmp_path}/job", frame(spark, "houses", houses))
+    day = [sample(at(hours=hour), house=house["house"]) for house in houses for hour in range(24)]
+    assert written_by(day, []).count() == len(day)
+    late = written_by([sample(at(hours=3), 5, house="07")], [observation(at(hours=9), 0)])
+    assert_rows(late, [("07", at(hours=3)), ("00", at(hours=9)), ("01", at(hours=9))])

@@ -20,12 +20,15 @@ from wattloom.plans import archive, features, forecasts, ingest, weather
 from wattloom.plans.features import FeatureSettings
 from wattloom.plans.incremental import HOUSE_BUCKETS, FeatureStore, HourlyPowerStore
 from wattloom.plans.staging import StagingArea
+from wattloom.plans.training_matrix import ENCODED, NUMERIC, fit_dictionary, write_matrix
 from wattloom.queries.catalog import QUERIES
 from wattloom.session import get_session
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
+from wattloom.sources.tree_journal import TreeStream
 from wattloom.storage import files
 from wattloom.streaming.catalog import JOB_NAMES, prepare_job
+from wattloom.streaming.staging import StreamingStage
 
 
 def channel(entry: str) -> Channel:
@@ -36,6 +39,11 @@ def channel(entry: str) -> Channel:
     return TOTAL if appliance == TOTAL.appliance else Channel.named(appliance)
 
 
+def crossed(entry: str) -> list[str]:
+    """``COLUMN``, or ``COLUMN+COLUMN`` for the combinations of several."""
+    return entry.split("+")
+
+
 # A command's parameters after ``data`` are its options. Those without a default here are required.
 # The parameter ``settings`` stands for all fields of ``FeatureSettings``.
 _SETTINGS = [field.name for field in fields(FeatureSettings)]
@@ -55,8 +63,12 @@ _OPTIONS = {
     "until": {"default": None, "type": datetime.fromisoformat, "help": "load arrivals before this time"},
     "horizon": {"default": "day-ahead", "choices": [*HORIZONS, "week"], "help": "how far ahead to predict"},
     "interval": {"default": None, "help": "keep polling, e.g. '5 minutes' (default: stop when caught up)"},
+    "keep_removed": {"default": False, "action": "store_true", "help": "keep what came from removed day folders"},
     "since": {"default": None, "type": date.fromisoformat, "help": "first date that forecast-errors scores"},
     "export": {"default": None, "help": "folder for a plain Parquet snapshot of the resulting table"},
+    "numeric": {"default": NUMERIC, "nargs": "*", "help": "columns that enter the matrix as they are"},
+    "encode": {"default": ENCODED, "nargs": "*", "type": crossed, "help": "COLUMN[+COLUMN] each, to encode as 0/1"},
+    "fitted": {"default": None, "help": "output of an earlier run, whose dictionary is used in place of a new one"},
     "weather_files": {"help": "what clean-weather wrote, or a folder with one STATION.csv for each station"},
     "stations": {"help": "the table houses, or a data folder that holds it"},
     "history": {"help": "the table hourly_archive, or a data folder that holds it"},
@@ -81,10 +93,12 @@ def list_tree(data: DataFolder, output: str, skip: str) -> None:
 
 def stage_readings(data: DataFolder, output: str, time_zone: str) -> None:
     """Stage meter samples as one replaceable unit per house and day."""
-    tree = data.meter_tree()
-    StagingArea(data.spark, output, time_zone).stage(data.samples(), grouped=tree is not None)
-    if tree:
-        ingest.report_unread_files(data.spark, tree, output)
+    ingest.stage_input(data, output, time_zone)
+
+
+def load_house(data: DataFolder, output: str, house: str) -> None:
+    """Save one house's readings. The input is the output folder of any job or stream that stages."""
+    save_parquet(StagingArea(data.spark, data.root).house(house), f"{output}/readings.parquet")
 
 
 def stage_arrivals(data: DataFolder, output: str, time_zone: str, until: datetime | None) -> None:
@@ -179,6 +193,15 @@ def export_houses(data: DataFolder, output: str) -> None:
     archive.export_houses(data.hours(), output)
 
 
+def training_matrix(
+    data: DataFolder, output: str, split: date, numeric: list[str], encode: list[list[str]], fitted: str | None
+) -> None:
+    """Save the hourly archive as a sparse matrix with targets, and the dictionary of its columns."""
+    if fitted is None:
+        fit_dictionary(data.hours(), split, output, numeric, encode)
+    write_matrix(data.hours(), split, output, fitted)
+
+
 def forecast(data: DataFolder, output: str, split: date, horizon: str) -> None:
     """Fit and save a consumption model on the hourly archive, and save its predictions."""
     hours = data.hours(*INPUT_COLUMNS)
@@ -212,11 +235,19 @@ def stream(
     interval: str | None,
     time_zone: str,
     since: date | None,
+    keep_removed: bool,
     export: str | None,
 ) -> None:
     """Start or resume a streaming job."""
     prepared = prepare_job(job, data, output, time_zone, since)
-    _export(prepared.run(*map(data.stream, prepared.sources), interval=interval), export)
+    streams = (data.stream(name, keep_removed=keep_removed) for name in prepared.sources)
+    _export(prepared.run(*streams, interval=interval), export)
+
+
+def stream_tree(data: DataFolder, output: str, interval: str | None, time_zone: str, keep_removed: bool) -> None:
+    """Keep the staged readings current from the changing meter tree at the input path."""
+    tree = TreeStream(data.root, time_zone, keep_removed)
+    StreamingStage(data.spark, output, time_zone).run(tree, interval=interval)
 
 
 def query(data: DataFolder, output: str, name: str) -> None:
@@ -234,6 +265,7 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     list_tree,
     stage_readings,
     stage_arrivals,
+    load_house,
     merge_hourly_power,
     fetch_manifest,
     pages_to_observations,
@@ -247,10 +279,12 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     extend_archive,
     patch_history,
     export_houses,
+    training_matrix,
     forecast,
     forecast_from_raw,
     predict_hour,
     stream,
+    stream_tree,
     query,
 )
 

@@ -99,6 +99,12 @@ def first_row(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(frame, keys, order, 1, "_rank").drop("_rank")
 
 
+def with_latest(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """All rows of each key's highest ``version``. Unlike a window, a join lets Spark split a key with many rows."""
+    latest = frame.groupBy(*keys).agg(F.max(version).alias(version))
+    return frame.join(latest, [*keys, version], "left_semi")
+
+
 def sort_by_time(hours: DataFrame, keys: Sequence[str] = ("house",)) -> DataFrame:
     """Keep each hourly series together and in time order, with its rows numbered from 0 in ``row_no``."""
     row_no = F.row_number().over(Window.partitionBy(*keys).orderBy("ts")) - 1

@@ -12,9 +12,8 @@ from wattloom.functions.times import wall_clock
 from wattloom.operators.encoding import learn_categories, one_hot_encode
 from wattloom.operators.feature_table import CORRECTED, power_and_weather
 from wattloom.operators.patches import apply_patches, rejected_patches
-from wattloom.operators.readings import to_readings
 from wattloom.operators.tables import distinct_hours, overlay, sort_by_time
-from wattloom.plans.ingest import quarantine_meter_input
+from wattloom.plans.ingest import hourly_input
 from wattloom.plans.weather import quarantine_observations
 from wattloom.schemas import HOURLY_ARCHIVE, INT, POWER_COLUMNS, TEXT, WEATHER_CATEGORIES, struct
 from wattloom.sources.csv_files import csv_writer, read_saved_csv
@@ -38,15 +37,16 @@ def extend_archive(history: DataFrame, data: DataFolder, output: str, time_zone:
     for source in map(urlsplit, history.inputFiles()):
         if source.netloc == target.netloc and f"{source.path}/".startswith(f"{target.path}/"):
             raise ValueError(f"The history would be overwritten while it is read. Choose another output than {output}.")
-    raw_weather, readings = data.table("weather_raw"), to_readings(data.samples(), time_zone)
+    raw_weather = data.table("weather_raw")
+    readings, side_jobs = hourly_input(data, output, time_zone)
     new = power_and_weather(readings, CORRECTED.clean_weather(raw_weather), data.table("houses"), CORRECTED)
     origin = F.when(~F.col("in_new"), "archived").when(~F.col("in_old"), "new").otherwise("both")
     rows = overlay(distinct_hours(history), new, ["house", "ts"]).select(*HOURLY_ARCHIVE.names, origin.alias("origin"))
     merged, *_ = run_together(
         spark,
         lambda: materialize(rows, "extended-history"),
-        lambda: quarantine_meter_input(data, output),
         lambda: quarantine_observations(raw_weather, output),
+        *side_jobs,
     )
     save_parquet(merged.drop("origin"), path)
     return merged

@@ -13,10 +13,9 @@ from wattloom.channels import CHANNELS, DEFAULT_TIME_ZONE, ON_THRESHOLD_W, Chann
 from wattloom.concurrency import run_together
 from wattloom.operators.coverage import gap_report
 from wattloom.operators.feature_table import RULES, Rules, feature_table, finish_features
-from wattloom.operators.readings import to_readings
 from wattloom.operators.tables import distinct_hours
 from wattloom.operators.weather import to_observations
-from wattloom.plans.ingest import quarantine_meter_input, scan_tree
+from wattloom.plans.ingest import hourly_input, open_tree, quarantine, stage_input, tree_to_hours
 from wattloom.plans.staging import StagingArea
 from wattloom.plans.weather import quarantine_observations, write_clean_weather, write_observations
 from wattloom.schemas import CLEAN_WEATHER, TEXT, TIME, WEATHER_RAW, feature_schema, require_schema, struct
@@ -61,10 +60,8 @@ def build_features(
     The raw weather is cleaned, unless ``saved_weather`` gives it clean. Unusable files, samples and observations
     are quarantined. Meanwhile the samples are staged by house and day, unless ``stage`` is turned off.
     """
-    rules, samples = RULES[settings.rules], data.samples(settings.houses)
-    side_jobs = [lambda: quarantine_meter_input(data, output, settings.houses)]
-    if stage:
-        side_jobs.append(lambda: _stage(data, output, settings))
+    rules = RULES[settings.rules]
+    readings, side_jobs = hourly_input(data, output, settings.time_zone, settings.houses, stage)
     if saved_weather is None:
         weather = rules.clean_weather(data.table("weather_raw"))
         side_jobs.append(lambda: quarantine_observations(data.table("weather_raw"), output))
@@ -72,7 +69,6 @@ def build_features(
         weather, rules = saved_weather, rules.for_saved_weather()
 
     def write_features() -> DataFrame:
-        readings = to_readings(samples, settings.time_zone)
         return _write_features(readings, weather, data.table("houses"), output, settings, rules)
 
     return run_together(data.spark, write_features, *side_jobs)[0]
@@ -82,7 +78,8 @@ def features_from_files(
     tree: str, saved_weather: DataFrame, houses: DataFrame, output: str, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """The main job on a meter tree at any path and on weather that is clean already."""
-    readings = scan_tree(houses.sparkSession, tree, output, settings.time_zone, settings.houses)
+    folders = open_tree(houses.sparkSession, tree, output, settings.time_zone, settings.houses)
+    readings = tree_to_hours(folders, output, settings.time_zone)
     return _write_features(readings, saved_weather, houses, output, settings, RULES[settings.rules].for_saved_weather())
 
 
@@ -93,11 +90,6 @@ def _write_features(
     return save_features(features, f"{output}/features.csv")
 
 
-def _stage(data: DataFolder, output: str, settings: FeatureSettings) -> None:
-    area = StagingArea(data.spark, output, settings.time_zone)
-    area.stage(data.samples(settings.houses), grouped=data.meter_tree() is not None)
-
-
 def refresh_features(
     saved: DataFrame, rules: str = "classic", threshold: float = ON_THRESHOLD_W, channels: Sequence[Channel] = CHANNELS
 ) -> DataFrame:
@@ -107,7 +99,10 @@ def refresh_features(
 
 
 def save_features(features: DataFrame, path: str) -> DataFrame:
-    """Overwrite a headed CSV table in which each house's rows stand together, in time order."""
+    """Overwrite a headed CSV table in which each house's rows stand together, in time order.
+
+    A house whose span is too long for one task goes on from one file to the next.
+    """
     return save_csv(features.sortWithinPartitions("house", "ts"), path)
 
 
@@ -163,12 +158,8 @@ class FullRebuild:
 
     def _write_readings(self) -> None:
         """Stage 3, beside the first two: meter samples to staged readings."""
-        self._data.checked_table("meter_samples")
-        run_together(
-            self._spark,
-            lambda: _stage(self._data, self._output, self._settings),
-            lambda: quarantine_meter_input(self._data, self._output, self._settings.houses),
-        )
+        rejected = stage_input(self._data, self._output, self._settings.time_zone, self._settings.houses)
+        quarantine(rejected, self._output)
 
     def _write_features(self) -> None:
         """Stage 4: staged readings and clean weather to the feature table."""

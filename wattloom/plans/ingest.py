@@ -1,29 +1,38 @@
-"""Jobs on a real folder tree of meter files, which account for every file and every record."""
+"""How jobs take in meter samples while they account for every file and every record."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
-from wattloom.concurrency import run_together
+from wattloom.operators.grids import with_steps
 from wattloom.operators.listing import SKIPPED_NAME, number_files, unread_files, without_name
-from wattloom.operators.readings import POWERS, rejected_samples, to_readings
-from wattloom.sources.meter_tree import inspect_meter_files, list_meter_tree, read_meter_tree
+from wattloom.operators.readings import POWERS, SERIES, label_samples, rejected_samples, to_readings
+from wattloom.operators.resample import hourly_sums, sums_to_means
+from wattloom.plans.staging import StagingArea
+from wattloom.schemas import METER_SAMPLES
+from wattloom.sources.meter_tree import DayFolders, inspect_meter_files, list_meter_tree, read_day_folders
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.sources.tables import DataFolder
 from wattloom.storage.workspace import materialize
 
 
+def open_tree(
+    spark: SparkSession, tree: str, output: str, time_zone: str = DEFAULT_TIME_ZONE, houses: Sequence[str] | None = None
+) -> DayFolders:
+    """List a tree and read its footers, and save the files that give no samples with the reason."""
+    inspected = materialize(inspect_meter_files(list_meter_tree(spark, tree, time_zone, houses), tree), "tree-files")
+    save_parquet(unread_files(inspected), f"{output}/unread_files.parquet")
+    return read_day_folders(inspected, tree)
+
+
 def scan_tree(
     spark: SparkSession, tree: str, output: str, time_zone: str = DEFAULT_TIME_ZONE, houses: Sequence[str] | None = None
 ) -> DataFrame:
     """The readings of a tree. Files that are not read and records that are no readings go to quarantines."""
-    samples, _ = run_together(
-        spark,
-        lambda: materialize(read_meter_tree(spark, tree, time_zone, houses), "tree-samples"),
-        lambda: report_unread_files(spark, tree, output, houses),
-    )
-    quarantine_samples(samples, output)
+    samples = materialize(open_tree(spark, tree, output, time_zone, houses).samples, "tree-samples")
+    quarantine(rejected_samples(samples), output)
     return to_readings(samples, time_zone).select("house", "date_key", "channel", "appliance", "ts", *POWERS)
 
 
@@ -32,19 +41,49 @@ def list_tree(spark: SparkSession, tree: str, skip: str = SKIPPED_NAME) -> DataF
     return number_files(inspect_meter_files(without_name(list_meter_tree(spark, tree), skip), tree))
 
 
-def quarantine_meter_input(data: DataFolder, output: str, houses: Sequence[str] | None = None) -> None:
-    """Save what a job cannot use of a data folder's samples, and of its files if it has a tree."""
-    quarantine_samples(data.samples(houses), output)
+def tree_to_hours(folders: DayFolders, output: str, time_zone: str, stage: bool = False) -> DataFrame:
+    """Every channel's hourly means, with the other samples quarantined. Each file is decoded once.
+
+    With ``stage``, the samples are staged and read back. Either way one pass adds up the readings and keeps
+    each rejected sample as a group of its own.
+    """
+    if stage:
+        area = StagingArea(folders.units.sparkSession, output, time_zone)
+        area.stage_folders(folders)
+        labelled = area.samples_of(folders.units)
+    else:
+        labelled = label_samples(folders.samples, time_zone)
+    rejected = F.when(F.col("reason").isNotNull(), F.struct(*METER_SAMPLES.names, "reason"))
+    grouped = labelled.withColumns({"rejected": rejected, "ts": F.coalesce("ts", "arrived_at")})
+    sums = materialize(hourly_sums(grouped, [*SERIES, "rejected"]), "tree-hours")
+    quarantine(with_steps(sums.where("rejected IS NOT NULL"), F.col("readings"), "copy").select("rejected.*"), output)
+    return sums_to_means(sums.where("rejected IS NULL"))
+
+
+def hourly_input(
+    data: DataFolder, output: str, time_zone: str, houses: Sequence[str] | None = None, stage: bool = False
+) -> tuple[DataFrame, list[Callable[[], None]]]:
+    """A data folder's readings, or hourly means that stand for them, and the side jobs that are left to run."""
     if tree := data.meter_tree():
-        report_unread_files(data.spark, tree, output, houses)
+        return tree_to_hours(open_tree(data.spark, tree, output, time_zone, houses), output, time_zone, stage), []
+    samples = data.samples(houses)
+    side_jobs = [lambda: quarantine(rejected_samples(samples), output)]
+    if stage:
+        side_jobs.append(lambda: StagingArea(data.spark, output, time_zone).stage(samples))
+    return to_readings(samples, time_zone), side_jobs
 
 
-def report_unread_files(spark: SparkSession, tree: str, output: str, houses: Sequence[str] | None = None) -> None:
-    """Save the files of a tree that give no samples, with the reason."""
-    inspected = inspect_meter_files(list_meter_tree(spark, tree, houses=houses), tree)
-    save_parquet(unread_files(inspected), f"{output}/unread_files.parquet")
+def stage_input(data: DataFolder, output: str, time_zone: str, houses: Sequence[str] | None = None) -> DataFrame:
+    """Stage a data folder's samples in one scan, and return those that are no readings."""
+    area = StagingArea(data.spark, output, time_zone)
+    if tree := data.meter_tree():
+        area.stage_folders(open_tree(data.spark, tree, output, time_zone, houses))
+        return area.rejected()
+    data.checked_table("meter_samples")
+    area.stage(data.samples(houses))
+    return rejected_samples(data.samples(houses))
 
 
-def quarantine_samples(samples: DataFrame, output: str) -> None:
+def quarantine(rejected: DataFrame, output: str) -> None:
     """Save the samples without a time or an appliance, with the reason."""
-    save_parquet(rejected_samples(samples), f"{output}/rejected_samples.parquet")
+    save_parquet(rejected, f"{output}/rejected_samples.parquet")

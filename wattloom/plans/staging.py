@@ -1,25 +1,27 @@
 """Stage meter samples as a stored table with one replaceable unit per house and day.
 
-Every batch job stages through ``StagingArea``, so they can share an output folder. The units lie under
-``staged``; ``uploads`` and ``loads`` record which files the incremental loads have taken.
+Every job and stream stages through ``StagingArea``, so they can share an output folder. The units lie under
+``staged``; the other folders record which files and batches the incremental loads have taken.
 """
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
 from wattloom.functions.times import wall_clock
 from wattloom.operators.listing import tree_files
 from wattloom.operators.readings import label_samples
+from wattloom.operators.tables import union_by_name
 from wattloom.schemas import LONG, METER_SAMPLES, TEXT, TIME, struct
-from wattloom.sources.meter_tree import list_meter_tree, read_meter_files
+from wattloom.sources.meter_tree import DayFolders, read_day_folders
+from wattloom.sources.tree_journal import TreeJournal, TreeStream
 from wattloom.storage import reading_store
 from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.layered_table import LayeredTable
-from wattloom.storage.reading_store import UNIT
+from wattloom.storage.reading_store import NO_SAMPLES, UNIT
 from wattloom.storage.settings import pin_settings
 from wattloom.storage.workspace import materialize
 
@@ -42,13 +44,22 @@ class StagingArea:
         self._uploads = LayeredTable(spark, f"{root}/uploads", _UPLOADS, UNIT)
         self._loads = CommitLog(spark, f"{root}/loads")
 
-    def stage(self, samples: DataFrame, grouped: bool = False) -> None:
-        """Replace the units that the samples belong to, in one scan. Those that are no readings are quarantined.
+    def stage(self, samples: DataFrame) -> None:
+        """Replace the units that the samples belong to, in one scan. Those that are no readings are quarantined."""
+        reading_store.replace_units(self._labelled(samples), self._path)
 
-        Samples that come ``grouped`` by unit, as those of a folder tree do, are not shuffled.
-        """
-        pin_settings(self._spark, f"{self._root}/loads", time_zone=self._time_zone)
-        reading_store.replace_units(label_samples(samples, self._time_zone), self._path, grouped)
+    def stage_folders(self, folders: DayFolders) -> None:
+        """Replace the units of a tree's day folders, without a shuffle. A folder without samples empties its unit."""
+        emptied = folders.units.where("is_empty").withColumn("reason", F.lit(NO_SAMPLES))
+        reading_store.replace_units(union_by_name(self._labelled(folders.samples), emptied), self._path, grouped=True)
+
+    def append(self, samples: DataFrame, batch_id: int) -> None:
+        """Add a stream's micro-batch to the units. Offered again, after a stop at any point, it counts once."""
+        labelled, begun = self._labelled(samples), CommitLog(self._spark, f"{self._root}/appends")
+        replayed = str(batch_id) in begun
+        if not replayed:
+            begun.commit(str(batch_id), {})
+        reading_store.append_samples(labelled, self._path, batch_id, replayed)
 
     def stage_arrivals(self, samples: DataFrame, until: datetime | None = None) -> None:
         """Restage the units with a file that no such load has taken yet, whenever it claims to have arrived.
@@ -57,26 +68,32 @@ class StagingArea:
         ``until`` are left for a later load.
         """
 
-        def samples_of(units: DataFrame) -> DataFrame:
+        def restage(units: DataFrame, is_due: Column) -> None:
             first_day, last_day = units.select(F.min("date_key"), F.max("date_key")).first()
-            return samples.where(F.col("date_key").between(first_day, last_day)).join(units, list(UNIT), "left_semi")
+            in_reach = samples.where(F.col("date_key").between(first_day, last_day) & is_due)
+            self.stage(in_reach.join(units, list(UNIT), "left_semi"))
 
         uploads = samples.groupBy(*UNIT, "file_name", "arrived_at").agg(F.count("*").alias("size"))
-        self._stage_new(uploads, samples_of, until, grouped=False)
+        self._stage_new(uploads, restage, until)
 
     def stage_tree_arrivals(self, tree: str, until: datetime | None = None) -> None:
-        """``stage_arrivals`` for a folder tree, which opens only the files of the units that it restages."""
-        listing = materialize(tree_files(list_meter_tree(self._spark, tree, self._time_zone)), "listing")
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        """``stage_arrivals`` for a folder tree. It opens only changed folders, and reports the unread files."""
+        journal = TreeJournal(self._spark, TreeStream(tree, self._time_zone), self._root)
+        journal.poll()
+        listing = tree_files(journal.files()).withColumn("arrived_at", F.col("modified_at"))
 
-        def samples_of(units: DataFrame) -> DataFrame:
-            return read_meter_files(listing.join(units, list(UNIT), "left_semi").repartition(tasks, *UNIT), tree)
+        def restage(units: DataFrame, is_due: Column) -> None:
+            self.stage_folders(read_day_folders(listing.where(is_due).join(units, list(UNIT), "left_semi"), tree))
 
-        uploads = listing.select(*UNIT, "file_name", "modified_at", "size_bytes").toDF(*_UPLOADS.names)
-        self._stage_new(uploads, samples_of, until, grouped=True)
+        self._stage_new(listing.withColumnRenamed("size_bytes", "size").select(*_UPLOADS.names), restage, until)
+
+    def _labelled(self, samples: DataFrame) -> DataFrame:
+        """The samples as they are stored, on the clock that all earlier loads used."""
+        pin_settings(self._spark, f"{self._root}/loads", time_zone=self._time_zone)
+        return label_samples(samples, self._time_zone)
 
     def _stage_new(
-        self, uploads: DataFrame, samples_of: Callable[[DataFrame], DataFrame], until: datetime | None, grouped: bool
+        self, uploads: DataFrame, restage: Callable[[DataFrame, Column], None], until: datetime | None
     ) -> None:
         reached = self.loaded_until() or datetime.min
         is_due = F.col("arrived_at") < wall_clock(max(until, reached)) if until else F.lit(True)
@@ -84,7 +101,7 @@ class StagingArea:
         new = due.join(self._uploads.read(), _UPLOADS.names, "left_anti")
         units = materialize(new.select(*UNIT).distinct(), "units")
         if not units.isEmpty():
-            self.stage(samples_of(units).where(is_due), grouped)
+            restage(units, is_due)
             self._uploads.put(due.join(units, list(UNIT), "left_semi"))
         newest = due.select(F.max("arrived_at")).first()[0]
         mark = until or (newest and newest + timedelta.resolution)
@@ -96,11 +113,21 @@ class StagingArea:
         mark = self._loads.state().get("loaded_until")
         return datetime.fromisoformat(mark) if mark else None
 
+    def samples(self) -> DataFrame:
+        """All staged samples. The readings are those without a ``reason``."""
+        return reading_store.read_units(self._spark, self._path)
+
+    def samples_of(self, units: DataFrame) -> DataFrame:
+        """The staged samples of some units. Where those are all that is stored, no sample has to be joined."""
+        stored = self.samples()
+        others = materialize(stored.select(*UNIT).subtract(units.select(*UNIT)), "other-units")
+        return stored if others.isEmpty() else stored.join(others, list(UNIT), "left_anti")
+
     def readings(self, checked: bool = False) -> DataFrame:
         """All staged readings. If they are ``checked``, files with other columns are an error at once."""
         if checked:
             reading_store.check_units(self._spark, self._path)
-        return reading_store.readings_of(reading_store.read_units(self._spark, self._path))
+        return reading_store.readings_of(self.samples())
 
     def house(self, house: str) -> DataFrame:
         """All staged readings of one house, without reading any other."""
@@ -108,14 +135,13 @@ class StagingArea:
 
     def rejected(self) -> DataFrame:
         """The quarantined samples, each with its ``reason``."""
-        staged = reading_store.read_units(self._spark, self._path)
-        return staged.where("reason IS NOT NULL").select(*METER_SAMPLES.names, "reason")
+        return self.samples().where("reason IS NOT NULL").select(*METER_SAMPLES.names, "reason")
 
     def summary(self) -> DataFrame:
         """One row per unit, counted from what is stored."""
         is_reading = F.col("reason").isNull()
         channels = (
-            reading_store.read_units(self._spark, self._path)
+            self.samples()
             .groupBy(*UNIT, F.when(is_reading, F.col("appliance")).alias("appliance"))
             .agg(
                 F.count_if(is_reading).alias("readings"),

@@ -1,5 +1,6 @@
 """Queries that ingest, list, resample and check meter data."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,13 @@ def channel_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample with a named appliance, timed or not, with the fridge channels renamed."""
-    labelled = with_appliance(DataFolder(spark, data_dir).samples())
+    labelled = with_appliance(DataFolder(spark, data_dir).samples(powers=()))
     return labelled.select("house", "date_key", "file_name", "appliance", "timestamp_ms")
 
 
 def epoch_to_local_time(spark: SparkSession, data_dir: str, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Every timed sample's epoch milliseconds beside its wall-clock time."""
-    timed = with_local_time(DataFolder(spark, data_dir).samples(), time_zone)
+    timed = with_local_time(DataFolder(spark, data_dir).samples(powers=()), time_zone)
     return timed.select("house", "file_name", "timestamp_ms", "ts")
 
 
@@ -54,7 +55,7 @@ def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed files gave samples, which gave none, and which gave samples without being listed."""
     data = DataFolder(spark, data_dir)
-    return listing.reconcile_files(data.table("meter_files"), data.samples())
+    return listing.reconcile_files(data.table("meter_files"), data.samples(powers=()))
 
 
 def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def resample_by_zone(
     spark: SparkSession, data_dir: str, time_zones: tuple[str, ...] = ("Europe/Berlin", "Australia/Sydney")
 ) -> DataFrame:
     """Whole-house power by the hour on other zones' clocks, across their daylight-saving changes."""
-    return resample.resample_by_zone(whole_house(_readings(spark, data_dir)), time_zones)
+    return resample.resample_by_zone(whole_house(_readings(spark, data_dir, ["active_power"])), time_zones)
 
 
 def align_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,19 +118,19 @@ def repeated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's silences of more than an hour."""
-    return meter_health.meter_outages(_readings(spark, data_dir))
+    return meter_health.meter_outages(_readings(spark, data_dir, powers=()))
 
 
 def shared_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which several houses of one station were silent, which point to the area and not a meter."""
     data = DataFolder(spark, data_dir)
-    return meter_health.shared_outages(with_local_time(data.samples()), data.table("houses"))
+    return meter_health.shared_outages(with_local_time(data.samples(powers=())), data.table("houses"))
 
 
 def frozen_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of two hours or more in which a whole-house meter reported one unchanging power."""
-    return meter_health.frozen_meters(_readings(spark, data_dir))
+    return meter_health.frozen_meters(_readings(spark, data_dir, ["active_power"]))
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_readings(DataFolder(spark, data_dir).samples())
+def _readings(spark: SparkSession, data_dir: str, powers: Sequence[str] = POWERS) -> DataFrame:
+    return to_readings(DataFolder(spark, data_dir).samples(powers=powers))

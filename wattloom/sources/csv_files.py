@@ -1,17 +1,22 @@
 """Headed UTF-8 CSV files that keep every value on the way out and back.
 
 Null is an empty field and empty text is ``""``. White space, quotes and line breaks in text survive.
-Because a field may hold a line break, each file is read by one task; a large table should be a folder
-of files, as the writers here make it.
+Because a field may hold a line break, Spark reads each file in one task. ``read_csv`` leaves it the small
+ones, and has ``csv_splits`` deal a large one to many.
 """
 
 from collections.abc import Mapping
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from wattloom.functions.columns import quoted
-from wattloom.schemas import TEXT, types_of
+from wattloom.schemas import TEXT, struct, types_of
+from wattloom.sources.csv_splits import read_records
+from wattloom.sources.file_origin import file_name
+from wattloom.sources.file_tree import bytes_per_task
 
 _DIALECT = {
     "header": True,
@@ -58,25 +63,61 @@ def read_csv(
     schema: StructType,
     aliases: Mapping[str, str] | None = None,
     keep_others: bool = False,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Files with one common header, which may have any choice and order of the columns of ``schema``.
 
     A file with another header and a line with too few or too many fields are errors. ``aliases`` gives other
     headers for the columns, and an unnamed row number is dropped. They get their declared types, and a value
     that does not fit is an error. Other columns are dropped unless ``keep_others`` is set. Their types are
-    then inferred, which takes one more pass over the files.
+    then inferred, which takes one more pass over the files. A ``file_column`` gets the name of each row's file.
     """
     written = csv_headers(spark, path)
     headers = [f"_c{place}" if header in ("", _NULL) else header for place, header in enumerate(written)]
     renames = {alias: name for alias, name in (aliases or {}).items() if name not in headers}
     names = [renames.get(header, header) for header in headers]
+    small, records = _split_large_files(spark, path, written)
     types = types_of(schema)
     if keep_others and not set(names) <= {*types, ROW_NUMBER}:
-        inferred = spark.read.options(inferSchema=True, **_READ_OPTIONS).csv(path)
-        types = types_of(inferred.toDF(*names).drop(ROW_NUMBER).schema) | types
+        types = types_of(_inferred(spark, path, small, records).toDF(*names).drop(ROW_NUMBER).schema) | types
 
-    text = read_saved_csv(spark, path, StructType([StructField(header, TEXT) for header in written])).toDF(*names)
-    return text.selectExpr(*(_typed(quoted(name), types[name]) for name in names if name in types))
+    text = small if records is None else small.union(_parsed(records, len(names)))
+    typed = [_typed(quoted(name), types[name]) for name in names if name in types]
+    return text.toDF(*names, "_file").selectExpr(*typed, *([f"_file AS {quoted(file_column)}"] if file_column else []))
+
+
+def _split_large_files(spark: SparkSession, path: str, written: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The fields and file names of the small files' rows, and the unparsed records of the large files if any.
+
+    A file is large if its name ends in ``.csv``, so that it is not compressed, and it is work for several tasks.
+    """
+    rows = read_saved_csv(spark, path, StructType([StructField(header, TEXT) for header in written]))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    size, is_plain = F.col("_metadata.file_size"), F.col("_metadata.file_name").endswith(".csv")
+    total_bytes, largest = listing.select(F.sum(size), F.max(F.when(is_plain, size))).first()
+    split_bytes = bytes_per_task(spark, total_bytes or 0)
+    if (largest or 0) <= 2 * split_bytes:
+        return rows.select("*", file_name()), None
+    is_large = is_plain & (size > 2 * split_bytes)
+    large = listing.where(is_large).select(F.col("_metadata.file_path").alias("address"), size.alias("size"))
+    header, tasks = [name.replace(_NULL, "") for name in written], total_bytes // split_bytes + 1
+    return rows.where(~is_large).select("*", file_name()), read_records(large, header, split_bytes, tasks)
+
+
+def _parsed(records: DataFrame, width: int) -> DataFrame:
+    fields = struct(**{f"_c{place}": TEXT for place in range(width)}).simpleString()
+    options = _READ_OPTIONS | {"mode": "FAILFAST"}
+    return records.select(F.from_csv("record", fields, options).alias("row"), "file_name").select("row.*", "file_name")
+
+
+def _inferred(spark: SparkSession, path: str, small: DataFrame, records: DataFrame | None) -> DataFrame:
+    """A table with the types that Spark infers from all rows. It takes single records only as an RDD."""
+    reader = spark.read.options(inferSchema=True, **_READ_OPTIONS)
+    if records is None:
+        return reader.csv(path)
+    fields = small.toDF(*map(str, range(len(small.columns))))
+    rewritten = fields.select(F.to_csv(F.struct(*fields.columns[:-1]), _DIALECT))
+    return reader.csv(records.select("record").union(rewritten).rdd.map(itemgetter(0)), header=False)
 
 
 def _typed(column: str, kind: DataType) -> str:

@@ -8,50 +8,65 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.schemas import LONG, TEXT, struct
+from wattloom.sources.parquet_files import read_parquet, save_parquet
 from wattloom.storage import files
+from wattloom.storage.workspace import new_folder
 from wattloom.workers import show_package_to_workers
 
 # An entry without a size is a folder that is still to be listed.
-_ENTRIES = struct(file_path=TEXT, size_bytes=LONG, modified_ms=LONG)
+ENTRIES = struct(file_path=TEXT, size_bytes=LONG, modified_ns=LONG)
 
+# As many levels as a meter tree has, so that one without deeper folders is listed in a single job.
+_LEVELS_PER_JOB = 3
+_MIN_TASK_BYTES = 4 << 20
 
-def list_files(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
-    """``file_path`` below the root, ``size_bytes`` and ``modified_ms`` of all files, or of some top ``folders``.
 
-    The folders of the first and of the second level are each dealt over ``spark.sql.shuffle.partitions``
-    tasks. The files under a second-level folder end up together in one partition.
+def list_files(
+    spark: SparkSession, root: str, folders: Sequence[str] | None = None, workspace: str | None = None
+) -> DataFrame:
+    """``file_path`` below the root, ``size_bytes`` and ``modified_ns`` of all files, or of some top ``folders``.
+
+    The folders of each level are dealt anew over the tasks, however deep they lie. The listing is made at once
+    and saved under ``workspace`` or in the shared folder, so all who read it see the same files.
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(root)
     show_package_to_workers(spark)
-    tasks, address = int(spark.conf.get("spark.sql.shuffle.partitions")), files.address(spark, root)
+    tasks, workspace = int(spark.conf.get("spark.sql.shuffle.partitions")), workspace or new_folder(spark, "listing")
+    open_folders = partial(_open_folders, address=files.address(spark, root))
     starts = F.lit([""] if folders is None else list(dict.fromkeys(filter(None, folders)))).cast("array<string>")
     unknown = F.lit(None).cast("long")
-    entries = spark.range(1, numPartitions=1).select(F.explode(starts), unknown, unknown).toDF(*_ENTRIES.names)
-    if folders is None:
-        entries = entries.mapInArrow(partial(_open_folders, address=address, recursive=False), _ENTRIES)
-    for recursive in (False, True):
-        dealt = entries.repartition(tasks, "file_path")
-        entries = dealt.mapInArrow(partial(_open_folders, address=address, recursive=recursive), _ENTRIES)
-    return entries.where(F.col("size_bytes").isNotNull())
+    entries = spark.range(1, numPartitions=1).select(F.explode(starts), unknown, unknown).toDF(*ENTRIES.names)
+    saved = []
+    while not saved or entries.count():
+        for _ in range(_LEVELS_PER_JOB):
+            entries = entries.repartition(tasks, "file_path").mapInArrow(open_folders, ENTRIES)
+        saved.append(f"{workspace}/levels-{len(saved)}")
+        entries = save_parquet(entries, saved[-1]).where("size_bytes IS NULL")
+    return read_parquet(spark, ENTRIES, *saved).where("size_bytes IS NOT NULL")
+
+
+def bytes_per_task(spark: SparkSession, total_bytes: int) -> int:
+    """How much of some files one task should read: a core's share, up to ``spark.sql.files.maxPartitionBytes``."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(limit, max(_MIN_TASK_BYTES, total_bytes // spark.sparkContext.defaultParallelism))
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], address: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+def _open_folders(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
     """Pass the files on, and replace each folder by its entries."""
     file_system, root = FileSystem.from_uri(address)
-    prefix, layout = f"{root.rstrip('/')}/", to_arrow_schema(_ENTRIES)
+    prefix, layout = f"{root.rstrip('/')}/", to_arrow_schema(ENTRIES)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid()).cast(layout)
         for folder in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-            selector = FileSelector(f"{prefix}{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-            found = file_system.get_file_info(selector)
+            listed = file_system.get_file_info(FileSelector(f"{prefix}{folder}".rstrip("/"), allow_not_found=True))
+            found = [entry for entry in listed if entry.type in (FileType.File, FileType.Directory)]
             paths = [entry.path.removeprefix(prefix) for entry in found]
             sizes = [entry.size if entry.is_file else None for entry in found]
-            times = [(entry.mtime_ns or 0) // 1_000_000 for entry in found]
-            yield pa.record_batch([paths, sizes, times], schema=layout)
+            yield pa.record_batch([paths, sizes, [entry.mtime_ns or 0 for entry in found]], schema=layout)

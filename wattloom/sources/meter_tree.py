@@ -5,101 +5,97 @@ is read. Any other gives no samples and stops nothing; ``inspect_meter_files`` t
 arrived when its file was last modified.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import ParquetFile
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.channels import DEFAULT_TIME_ZONE
+from wattloom.functions.columns import evaluated_once
 from wattloom.functions.times import local_time
 from wattloom.operators.listing import tree_files, with_file_status
-from wattloom.schemas import LONG, METER_FILE, METER_SAMPLES, struct, types_of
-from wattloom.sources.file_origin import file_name, modified_at, path_below
-from wattloom.sources.file_tree import list_files
+from wattloom.operators.readings import POWERS
+from wattloom.schemas import METER_FILE, struct, types_of
+from wattloom.sources.file_tree import bytes_per_task, list_files
+from wattloom.sources.row_groups import SLICE_RECORDS, row_groups, slice_records
 from wattloom.storage import files
+from wattloom.workers import show_package_to_workers
+
+_FOLDER = ("house", "date_key")
+
+
+class DayFolders(NamedTuple):
+    """Whole day folders: ``house``, ``date_key`` and ``is_empty`` of each as ``units``, and all their ``samples``."""
+
+    units: DataFrame
+    samples: DataFrame
 
 
 def list_meter_tree(
     spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, houses: Sequence[str] | None = None
 ) -> DataFrame:
     """Every file of the tree, or of the folders of ``houses``, as a ``meter_files`` table. None is opened."""
-    modified = local_time(F.col("modified_ms"), time_zone).alias("modified_at")
-    return list_files(spark, root, houses).select("file_path", "size_bytes", modified)
+    return with_modification_time(list_files(spark, root, houses), time_zone)
 
 
-def read_meter_tree(
-    spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, houses: Sequence[str] | None = None
-) -> DataFrame:
-    """The tree as a ``meter_samples`` table in which each day folder's rows stand together."""
-    return read_meter_files(list_meter_tree(spark, root, time_zone, houses), root)
+def with_modification_time(entries: DataFrame, time_zone: str) -> DataFrame:
+    """Turn the ``modified_ns`` of listed files into ``modified_at`` on a zone's wall clock."""
+    modified = local_time(F.expr("modified_ns DIV 1000000"), time_zone)
+    return entries.withColumn("modified_at", modified).drop("modified_ns")
 
 
-def read_meter_files(listing: DataFrame, root: str) -> DataFrame:
-    """The samples of the listed files. Fields are matched by name; absent ones are null and others ignored."""
-    chosen = tree_files(listing).withColumnRenamed("modified_at", "arrived_at")
-    return chosen.mapInArrow(partial(_read_records, address=files.address(listing.sparkSession, root)), METER_SAMPLES)
+def read_meter_tree(
+    spark: SparkSession,
+    root: str,
+    time_zone: str = DEFAULT_TIME_ZONE,
+    houses: Sequence[str] | None = None,
+    powers: Sequence[str] = POWERS,
+) -> DataFrame:
+    """The tree as a ``meter_samples`` table; see ``read_meter_files``."""
+    return read_meter_files(list_meter_tree(spark, root, time_zone, houses), root, powers)
 
 
-def inspect_meter_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's number of ``records``, read from its footer, and its ``depth`` and ``status``."""
-    count = partial(_count_records, address=files.address(listing.sparkSession, root))
-    return with_file_status(listing.mapInArrow(count, struct(**types_of(listing.schema), records=LONG)))
+def read_meter_files(listing: DataFrame, root: str, powers: Sequence[str] = POWERS) -> DataFrame:
+    """The samples of the listed files, with the time and only the ``powers`` named. Absent fields are null.
 
+    A later filter on what a file's place tells, such as its house, day or appliance, decides which files are
+    opened. A day folder's rows stand together in one task, unless they are more than a task's share of the
+    bytes. Such a folder is dealt to several, row group by row group.
+    """
+    spark = listing.sparkSession
+    show_package_to_workers(spark)
+    address, chosen = files.address(spark, root), tree_files(listing)
+    total_bytes = chosen.select(F.sum("size_bytes")).first()[0] or 0
+    share = bytes_per_task(spark, total_bytes)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // share)
+
+    size, path = F.col("size_bytes"), F.col("file_path")
+    bytes_before = F.sum(size).over(Window.partitionBy(*_FOLDER).orderBy("file_name")) - size
+    footer = F.col("row_groups") if "row_groups" in listing.columns else row_groups(address, path)
+    groups = chosen.repartition(tasks, *_FOLDER).withColumn("bytes_before", bytes_before).select("*", F.inline(footer))
+    part = F.floor((F.col("bytes_before") + size * F.col("share_before")) / share)
+    dealt = groups.repartitionById(tasks, F.pmod(F.hash(*_FOLDER) + part, F.lit(tasks)).cast("int"))
+
+    slices = dealt.withColumn("slice", F.explode(F.expr(f"sequence(0, (group_records - 1) DIV {SLICE_RECORDS})")))
+    fields = struct(**{name: types_of(METER_FILE)[name] for name in ("timestamp", *powers)})
+    records = F.inline(slice_records(address, fields, path, F.col("row_group"), F.col("slice")))
+    arrival = F.col("modified_at").alias("arrived_at")
+    return slices.select(*_FOLDER, "file_name", records.alias("timestamp_ms", *powers), arrival)
 
-def stream_meter_tree(
-    spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE, **options: object
-) -> DataFrame:
-    """The tree as a stream of ``meter_samples``, which takes in each file once.
 
-    A stream must not take a file that is still being written, so here the name does count. It must end in
-    ``.parquet`` or ``.parquet.gzip``, and no part of the path may start with a dot or an underscore.
-    """
-    finished = {"recursiveFileLookup": True, "pathGlobFilter": "*.{parquet,parquet.gzip}"}
-    rows = spark.readStream.schema(METER_FILE).options(**finished, **options).parquet(root)
-    path = path_below(spark, root)
-    day_folder = F.substring_index(path, "/", 2)
-    return rows.where(path == F.concat(day_folder, F.lit("/"), file_name())).select(
-        F.substring_index(day_folder, "/", 1).alias("house"),
-        F.substring_index(day_folder, "/", -1).alias("date_key"),
-        file_name().alias("file_name"),
-        F.col("timestamp").alias("timestamp_ms"),
-        "active_power",
-        "reactive_power",
-        modified_at(time_zone).alias("arrived_at"),
-    )
-
-
-def _parquet_files(listed: pa.RecordBatch, address: str) -> Iterator[tuple[int, ParquetFile]]:
-    """The listed files that are whole Parquet files, with their rows. A failure of the storage is not hidden."""
-    file_system, root = FileSystem.from_uri(address)
-    for row, path in enumerate(listed["file_path"].to_pylist()):
-        with file_system.open_input_file(f"{root}/{path}") as content:
-            try:
-                file = ParquetFile(content)
-            except pa.ArrowInvalid:
-                continue
-            yield row, file
-
-
-def _count_records(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
-    for listed in batches:
-        counts = {row: file.metadata.num_rows for row, file in _parquet_files(listed, address)}
-        yield listed.append_column("records", pa.array([counts.get(row) for row in range(len(listed))], pa.int64()))
-
-
-def _read_records(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
-    layout = to_arrow_schema(METER_SAMPLES)
-    for listed in batches:
-        origins = listed.select(["house", "date_key", "file_name", "arrived_at"])
-        for row, file in _parquet_files(listed, address):
-            present = [name for name in METER_FILE.names if name in file.schema_arrow.names]
-            for records in file.iter_batches(columns=present, use_threads=False):
-                *place, arrived_at = origins.take(np.full(len(records), row)).columns
-                fields = (records[name] if name in present else pa.nulls(len(records)) for name in METER_FILE.names)
-                yield pa.record_batch([*place, *fields, arrived_at], schema=layout)
+def inspect_meter_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's ``row_groups`` and ``records``, read from its footer, and its ``depth`` and ``status``."""
+    spark = listing.sparkSession
+    show_package_to_workers(spark)
+    dealt = listing.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+    opened = dealt.withColumn("row_groups", evaluated_once(row_groups(files.address(spark, root), F.col("file_path"))))
+    records = F.expr("reduce(row_groups.group_records, 0L, (total, size) -> total + size)")
+    return with_file_status(opened.withColumn("records", records))
+
+
+def read_day_folders(inspected: DataFrame, root: str) -> DayFolders:
+    """The day folders of inspected files, which must be all the files that those folders hold."""
+    has_records = F.col("records") > 0
+    units = tree_files(inspected).groupBy(*_FOLDER).agg((F.count_if(has_records) == 0).alias("is_empty"))
+    return DayFolders(units, read_meter_files(inspected.where(has_records), root))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default a stream ignores files that were modified a week before the newest one. None may be too old here.
+ANY_FILE_AGE = "365000d"
+
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows under the given paths; an empty table if there are no paths."""

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.channels import CHANNELS, DEFAULT_TIME_ZONE
+from wattloom.operators.readings import POWERS
 from wattloom.operators.tables import distinct_hours
 from wattloom.schemas import HOURLY_FEATURES, INPUT_TABLES, PAGE_HEADERS, SchemaError, require_schema
 from wattloom.sources.csv_files import ROW_NUMBER, read_csv
-from wattloom.sources.file_origin import file_name
-from wattloom.sources.meter_tree import list_meter_tree, read_meter_tree, stream_meter_tree
-from wattloom.sources.parquet_files import read_parquet
+from wattloom.sources.meter_tree import list_meter_tree, read_meter_tree
+from wattloom.sources.parquet_files import ANY_FILE_AGE, read_parquet
+from wattloom.sources.tree_journal import TreeStream
 from wattloom.sources.weather_files import read_page_tree, read_weather_lines
 from wattloom.storage import files
 
@@ -30,9 +31,6 @@ from wattloom.storage import files
 SINGLE_SITE = "00"
 _SITE_IN_NAME = r"_([0-9]+)\.csv$"
 
-# By default a stream ignores files that were modified a week before the newest one. None may be too old here.
-_ANY_FILE_AGE = "365000d"
-
 _METER_TREE, _PAGE_TREE, _SAVED_WEATHER = "meter_tree", "page_tree", "saved_weather"
 _RAW_FOLDERS = {
     "meter_samples": _METER_TREE,
@@ -96,11 +94,11 @@ class DataFolder:
         path = self._locate("meter_samples")
         return path if path.endswith(_METER_TREE) else None
 
-    def samples(self, houses: Sequence[str] | None = None) -> DataFrame:
-        """The meter samples of all houses, or of those named."""
+    def samples(self, houses: Sequence[str] | None = None, powers: Sequence[str] = POWERS) -> DataFrame:
+        """The meter samples of all houses or of those named. Of the two powers, only those named are read."""
         if tree := self.meter_tree():
-            return read_meter_tree(self.spark, tree, self._time_zone, houses)
-        samples = self.table("meter_samples")
+            return read_meter_tree(self.spark, tree, self._time_zone, houses, powers)
+        samples = self.table("meter_samples").drop(*(name for name in POWERS if name not in powers))
         return samples if houses is None else samples.where(F.col("house").isin(list(houses)))
 
     def hours(self, *columns: str) -> DataFrame:
@@ -108,11 +106,13 @@ class DataFolder:
         archive = self.table("hourly_archive")
         return distinct_hours(archive.select("house", "ts", *columns) if columns else archive)
 
-    def stream(self, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
-        """A Parquet table or meter tree as a stream that takes in each file once, however old it is."""
-        path, options = self._locate(name), {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    def stream(
+        self, name: str, max_files_per_batch: int = 10_000, keep_removed: bool = False
+    ) -> DataFrame | TreeStream:
+        """A streaming job's input: a meter tree to follow, or a Parquet table whose files each count once."""
+        path, options = self._locate(name), {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": ANY_FILE_AGE}
         if path.endswith(_METER_TREE):
-            return stream_meter_tree(self.spark, path, self._time_zone, **options)
+            return TreeStream(path, self._time_zone, keep_removed)
         if not path.endswith(".parquet"):
             raise ValueError(f"Only Parquet tables and meter trees can be streamed, not {path}")
         # Spark streams a single file only if it is named by a pattern.
@@ -121,16 +121,16 @@ class DataFolder:
 
     def _read_csv(self, name: str, path: str, keep_others: bool) -> DataFrame:
         known = HOURLY_FEATURES if name == "hourly_archive" else INPUT_TABLES[name]
-        table = read_csv(self.spark, path, known, _CSV_ALIASES.get(name), keep_others)
+        table = read_csv(self.spark, path, known, _CSV_ALIASES.get(name), keep_others, file_column="_file")
         site = known.names[0]
         if name not in _CSV_ALIASES or site in table.columns:
-            return table
+            return table.drop("_file")
         paths = table.inputFiles()
         if all(re.search(_SITE_IN_NAME, file) for file in paths):
-            return table.select(F.regexp_extract(file_name(), _SITE_IN_NAME, 1).alias(site), "*")
+            return table.select(F.regexp_extract("_file", _SITE_IN_NAME, 1).alias(site), "*").drop("_file")
         if len(paths) > 1:
             raise SchemaError(f"{path} has several files, but no column {site} and no names like df_07.csv to tell it.")
-        return table.select(F.lit(SINGLE_SITE).alias(site), "*")
+        return table.select(F.lit(SINGLE_SITE).alias(site), "*").drop("_file")
 
     def _locate(self, name: str) -> str:
         if self.root.endswith((".parquet", ".csv", *_RAW_FOLDERS.values())):

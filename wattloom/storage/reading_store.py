@@ -1,20 +1,28 @@
 """Staged samples on disk, in one ``house=/date_key=`` folder per unit.
 
 A unit holds its readings together with its quarantined samples, which alone have a ``reason``. Both are
-therefore replaced at once, also when a unit is left with only one kind.
+therefore replaced at once, also when a unit is left with only one kind. One that is left with neither holds a
+single row that says so.
 """
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.schemas import STAGED_READINGS, STAGED_SAMPLES, require_schema
+from wattloom.schemas import LONG, STAGED_READINGS, STAGED_SAMPLES, require_schema, struct, types_of
 from wattloom.sources.parquet_files import read_parquet
 from wattloom.storage import files
 
 UNIT = ("house", "date_key")
 
+# The reason of the row that stands in an empty unit.
+NO_SAMPLES = "folder holds no samples"
+
+# Samples that a stream has appended also tell in which of its batches they came.
+_APPENDED_SAMPLES = struct(**types_of(STAGED_SAMPLES), stream_batch=LONG)
+
 # What Spark percent-encodes in the name of a partition folder, and how it names an empty value.
 _ENCODED_CHARACTERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -33,6 +41,22 @@ def replace_units(labelled: DataFrame, path: str, grouped: bool = False) -> None
     writer.parquet(path)
 
 
+def append_samples(labelled: DataFrame, path: str, batch: int, replayed: bool) -> None:
+    """Add a stream's batch to its units. Of a ``replayed`` batch, only the samples that they still lack."""
+
+    def append(samples: DataFrame) -> None:
+        tagged = samples.withColumn("stream_batch", F.lit(batch).cast("long"))
+        tagged.hint("rebalance", *UNIT).write.mode("append").partitionBy(*UNIT).parquet(path)
+
+    missing = labelled.select(*STAGED_SAMPLES.names)
+    if replayed:
+        # The next write publishes the finished tasks of a killed one. That has to happen before they are counted.
+        append(missing.limit(0))
+        stored = read_parquet(labelled.sparkSession, _APPENDED_SAMPLES, path).where(F.col("stream_batch") == batch)
+        missing = missing.exceptAll(_with_keys(stored))
+    append(missing)
+
+
 def read_units(spark: SparkSession, path: str) -> DataFrame:
     """All staged samples; none before the first load."""
     paths = [path] if files.exists(spark, path) else []
@@ -63,4 +87,5 @@ def check_units(spark: SparkSession, path: str) -> None:
 
 def _with_keys(stored: DataFrame) -> DataFrame:
     """Spark reads an empty folder value as null; the keys of a unit never are."""
-    return stored.fillna("", list(UNIT)).select(*STAGED_SAMPLES.names)
+    samples = stored.where(~F.col("reason").eqNullSafe(NO_SAMPLES))
+    return samples.fillna("", list(UNIT)).select(*STAGED_SAMPLES.names)

@@ -29,6 +29,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends, for work that is repeated without end."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared folder."""
     return save_parquet(frame, new_folder(frame.sparkSession, purpose), partition_by)

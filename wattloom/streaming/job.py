@@ -1,13 +1,18 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattloom.operators.tables import union_by_name
+from wattloom.sources.meter_tree import DayFolders
+from wattloom.sources.tree_journal import TreeJournal, TreeStream
 from wattloom.storage.settings import pin_settings
 
+Stream = DataFrame | TreeStream
+
 
 class StreamingJob(ABC):
     """Reads the streams of its ``sources`` and keeps its results and its progress under ``root``.
@@ -23,14 +28,14 @@ class StreamingJob(ABC):
         self._settings = settings
 
     @abstractmethod
-    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: Stream, interval: str | None = None) -> list[StreamingQuery]:
         """Start or resume. The queries poll at an ``interval`` such as ``5 minutes``, or else end when caught up."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result for everything taken in so far."""
 
-    def run(self, *streams: DataFrame, interval: str | None = None) -> DataFrame:
+    def run(self, *streams: Stream, interval: str | None = None) -> DataFrame:
         """Start, wait until the queries have ended, and return the result."""
         _await_all(self.start(*streams, interval=interval))
         return self.read()
@@ -41,6 +46,28 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**trigger)
 
+    def follow(
+        self,
+        tree: TreeStream,
+        take: Callable[[DayFolders, int, DataFrame], None],
+        interval: str | None,
+        beside: Sequence[DataFrame] = (),
+    ) -> list[StreamingQuery]:
+        """Stream a tree's journal, and poll the tree once or else at the interval.
+
+        ``take`` gets a micro-batch's day folders, its id and its rows, among them those of the streams ``beside``.
+        """
+        self._settings["source"] = "tree"
+        journal = TreeJournal(self.spark, tree, self.root)
+        entries = self.writer(union_by_name(journal.entries(), *beside), "journal", interval)
+        writers = [entries.foreachBatch(lambda batch, batch_id: take(journal.read(batch), batch_id, batch))]
+        if interval:
+            clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            writers.append(self.writer(clock, "polls", interval).foreachBatch(lambda *_: journal.poll()))
+        else:
+            journal.poll()
+        return [writer.start() for writer in writers]
+
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     """If one query fails or the wait is interrupted, the others are stopped too."""

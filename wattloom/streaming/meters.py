@@ -1,7 +1,10 @@
 """Tables kept current from a stream of meter samples."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.channels import DEFAULT_TIME_ZONE, ON_THRESHOLD_W, TOTAL
 from wattloom.functions.times import HOUR, hour_start
@@ -19,11 +22,21 @@ from wattloom.operators.resample import HOURLY_SUMS, add_up, hourly_sums, period
 from wattloom.operators.sequences import hourly_spans, link_across_days, link_within_days, merge_spans
 from wattloom.operators.tables import first_row
 from wattloom.schemas import BOOLEAN, DOUBLE, INT, LONG, STAGED_READINGS, TEXT, TIME, struct
+from wattloom.sources.meter_tree import DayFolders
+from wattloom.sources.parquet_files import read_parquet
+from wattloom.sources.tree_journal import TreeStream
+from wattloom.storage import files
+from wattloom.streaming.folder_rows import FolderRows, by_folder
+from wattloom.streaming.job import Stream
 from wattloom.streaming.running_table import RunningTable
 
 
 class MeterTable(RunningTable):
-    """A running table whose stream holds meter samples."""
+    """A running table of meter samples, whose rows belong to a house and are partitioned by date.
+
+    The files of a tree may be written again. Its samples are therefore reduced folder by folder, and a folder's
+    rows replace its earlier ones before all are combined.
+    """
 
     sources = ("meter_samples",)
 
@@ -33,6 +46,30 @@ class MeterTable(RunningTable):
         super().__init__(spark, root, time_zone=time_zone, threshold=threshold)
         self.time_zone = time_zone
         self.threshold = threshold
+        self._folders = FolderRows(spark, f"{root}/folders", self.schema)
+
+    def start(self, *streams: Stream, interval: str | None = None) -> list[StreamingQuery]:
+        if isinstance(streams[0], TreeStream):
+            (tree,) = streams
+            return self.follow(tree, lambda folders, batch_id, _: self.take_folders(folders, batch_id), interval)
+        return super().start(*streams, interval=interval)
+
+    def take_folders(self, folders: DayFolders, batch_id: int) -> None:
+        """Merge one micro-batch of a tree."""
+        reduced = self.reduce(self.prepare(by_folder(folders.samples)))
+        self._folders.replace(batch_id, by_folder(folders.units), reduced)
+
+    def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
+        if self._follows_tree():
+            return self.combine(self._folders.read(partitions)).to(self.schema)
+        return super().rows(partitions)
+
+    def changed_dates(self, batch_id: int) -> list[str]:
+        """The partitions whose rows a finished batch may have changed."""
+        return (self._folders.stored if self._follows_tree() else self.stored).changed_by(str(batch_id))
+
+    def _follows_tree(self) -> bool:
+        return len(self._folders.stored.log) > 0
 
 
 class HourlyPower(MeterTable):
@@ -57,7 +94,7 @@ class HourlyPower(MeterTable):
 class ClosedHours(MeterTable):
     """Each house's hourly consumption from the samples that came within ``grace`` of the hour's end.
 
-    Later readings are counted and written to the side output ``late``. Lateness goes by a sample's own
+    Later readings are counted and kept aside as ``late_readings``. Lateness goes by a sample's own
     ``arrived_at``, not by a watermark, so it does not depend on what else has been processed.
     """
 
@@ -73,6 +110,20 @@ class ClosedHours(MeterTable):
         self.set_aside(batch.where("is_late").drop("is_late"), "late", batch_id)
         super().take(batch, batch_id)
 
+    def take_folders(self, folders: DayFolders, batch_id: int) -> None:
+        late = self.prepare(by_folder(folders.samples)).where("is_late")
+        self._late_of_folders().replace(batch_id, by_folder(folders.units), late)
+        super().take_folders(folders, batch_id)
+
+    def late_readings(self) -> DataFrame:
+        """The readings that came after their hour was closed."""
+        if files.exists(self.spark, f"{self.root}/late"):
+            return read_parquet(self.spark, STAGED_READINGS, f"{self.root}/late").drop("batch")
+        return self._late_of_folders().read()
+
+    def _late_of_folders(self) -> FolderRows:
+        return FolderRows(self.spark, f"{self.root}/late_folders", STAGED_READINGS)
+
     def reduce(self, batch: DataFrame) -> DataFrame:
         is_late = F.col("is_late")
         timely_power = F.when(~is_late, F.col("active_power"))

@@ -1,5 +1,7 @@
 """Join a stream of consumption with a stream of weather."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,23 +9,32 @@ from pyspark.sql.streaming import StreamingQuery
 from wattloom.channels import DEFAULT_TIME_ZONE
 from wattloom.operators.readings import whole_house
 from wattloom.operators.resample import sums_to_means
-from wattloom.operators.tables import union_by_name
+from wattloom.operators.tables import first_row, union_by_name
 from wattloom.operators.weather_joins import join_weather, weather_by_hour
-from wattloom.schemas import DOUBLE, INT, TEXT, TIME, struct
+from wattloom.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, struct
+from wattloom.sources.meter_tree import DayFolders
+from wattloom.sources.tree_journal import TreeStream
 from wattloom.storage.partitioned_table import PartitionedTable
-from wattloom.streaming.job import StreamingJob
+from wattloom.streaming.job import Stream, StreamingJob
 from wattloom.streaming.meters import HourlyPower
 from wattloom.streaming.weather import HourlyWeather
 
+_ROW = ["house", "ts"]
 _WEATHER = {"observed_at": TIME, "temp_int": INT, "humidity_int": INT, "condition_cat": TEXT}
-_JOINED = struct(house=TEXT, ts=TIME, ap_total=DOUBLE, station=TEXT, **_WEATHER)
+_VALUES = {"ap_total": DOUBLE, "station": TEXT, **_WEATHER}
+_JOINED = struct(house=TEXT, ts=TIME, **_VALUES, _batch=LONG, _is_gone=BOOLEAN)
+
+
+class _Consumption(HourlyPower):
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return whole_house(super().prepare(stream))
 
 
 class PowerWithWeather(StreamingJob):
     """Each house's hourly consumption with its station's weather of that hour, whichever arrives first.
 
-    Both streams run as one query. A batch is merged into each side's own table, and the dates that
-    changed on either side are joined anew.
+    Both streams run as one query. A batch is merged into each side's own table. Its houses, and those of its
+    stations, are joined anew on the dates that changed, and only the hours that come out different are appended.
     """
 
     sources = ("meter_samples", "weather_raw")
@@ -31,23 +42,53 @@ class PowerWithWeather(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, houses: DataFrame, time_zone: str = DEFAULT_TIME_ZONE):
         super().__init__(spark, root, time_zone=time_zone)
         self._houses = houses
-        self._power = HourlyPower(spark, f"{root}/power", time_zone)
+        self._power = _Consumption(spark, f"{root}/power", time_zone)
         self._weather = HourlyWeather(spark, f"{root}/weather")
-        self._joined = PartitionedTable(spark, f"{root}/table", _JOINED, F.to_date("ts"))
+        self._joined = PartitionedTable(spark, f"{root}/table", _JOINED, F.to_date("ts"), _newest_versions)
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: Stream, interval: str | None = None) -> list[StreamingQuery]:
         samples, raw_weather = streams
-        both = union_by_name(whole_house(self._power.prepare(samples)), self._weather.prepare(raw_weather))
+        weather = self._weather.prepare(raw_weather)
+        if isinstance(samples, TreeStream):
+            return self.follow(samples, self._take_folders, interval, beside=[weather])
+        both = union_by_name(self._power.prepare(samples), weather)
         return [self.writer(both, "table", interval).foreachBatch(self.take).start()]
 
     def read(self) -> DataFrame:
-        return self._joined.read()
+        return self._current()
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch, in which samples have a house and observations a station."""
-        self._power.take(batch.where("house IS NOT NULL"), batch_id)
-        self._weather.take(batch.where("station IS NOT NULL"), batch_id)
-        dates = {date for side in (self._power, self._weather) for date in side.stored.changed_by(str(batch_id))}
-        power = sums_to_means(self._power.stored.read(dates)).selectExpr("house", "ts", "active_power AS ap_total")
-        weather = weather_by_hour(self._weather.stored.read(dates))
-        self._joined.replace(str(batch_id), join_weather(power, self._houses, weather, list(_WEATHER)))
+        samples = batch.where("house IS NOT NULL")
+        self._power.take(samples, batch_id)
+        self._join(samples.select("house"), batch, batch_id)
+
+    def _take_folders(self, folders: DayFolders, batch_id: int, batch: DataFrame) -> None:
+        self._power.take_folders(folders, batch_id)
+        self._join(folders.units.select("house"), batch, batch_id)
+
+    def _join(self, senders: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        observations = batch.where("station IS NOT NULL")
+        self._weather.take(observations, batch_id)
+        dates = {*self._power.changed_dates(batch_id), *self._weather.stored.changed_by(str(batch_id))}
+        served = self._houses.join(observations.select("station").distinct(), "station", "left_semi")
+        touched = senders.union(served.select("house")).distinct()
+        power, stored = (rows(dates).join(touched, "house", "left_semi") for rows in (self._power.rows, self._current))
+        hours = sums_to_means(power).selectExpr(*_ROW, "active_power AS ap_total")
+        fresh = join_weather(hours, self._houses, weather_by_hour(self._weather.rows(dates)), list(_WEATHER))
+        self._joined.merge(str(batch_id), _differences(fresh, stored).withColumn("_batch", F.lit(batch_id)))
+
+    def _current(self, dates: Collection[str] | None = None) -> DataFrame:
+        return self._joined.read(dates).where("_is_gone IS NOT TRUE").select(*_ROW, *_VALUES)
+
+
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    return first_row(rows, _ROW, [F.desc("_batch")])
+
+
+def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh rows that are not stored exactly so, and the stored hours whose samples were withdrawn."""
+    values = F.struct(*_VALUES)
+    new, old = fresh.select(*_ROW, values.alias("new")), stored.select(*_ROW, values.alias("old"))
+    changed = new.join(old, _ROW, "full").where("NOT new <=> old")
+    return changed.select(*_ROW, "new.*", F.col("new").isNull().alias("_is_gone"))

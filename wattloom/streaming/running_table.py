@@ -7,6 +7,7 @@ so a batch that Spark replays after a stop is taken in exactly once.
 """
 
 from abc import abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ class RunningTable(StreamingJob):
         return [self.writer(prepared, "table", interval).foreachBatch(self.take).start()]
 
     def read(self) -> DataFrame:
-        return self.present(self.stored.read())
+        return self.present(self.rows())
+
+    def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The combined rows of all partitions, or of those named."""
+        return self.stored.read(partitions)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch."""

@@ -1,45 +1,53 @@
 """Stage meter samples as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.channels import DEFAULT_TIME_ZONE
-from wattloom.operators.readings import rejected_samples, to_readings
+from wattloom.operators.listing import without_name
 from wattloom.operators.tables import union_by_name
-from wattloom.schemas import STAGED_READINGS
-from wattloom.storage.reading_store import UNIT, read_units
-from wattloom.streaming.job import StreamingJob
+from wattloom.plans.staging import StagingArea
+from wattloom.sources.tree_journal import TreeJournal, TreeStream
+from wattloom.storage.reading_store import UNIT
+from wattloom.streaming.job import Stream, StreamingJob
 
 
 class StreamingStage(StreamingJob):
-    """Appends ``readings`` by house and day, and quarantines the other samples under ``rejected``.
+    """Keeps the ``area`` under its root current, in the layout that the batch jobs write and read.
 
-    Spark's file sink logs the files of each finished batch and readers see only those, so every sample
-    is stored exactly once, across any stop.
+    The samples of a table are appended to their units, each exactly once. Of a tree, the units whose folders
+    have changed are replaced, so only a file's last content counts.
     """
 
     sources = ("meter_samples",)
 
     def __init__(self, spark: SparkSession, root: str, time_zone: str = DEFAULT_TIME_ZONE):
-        super().__init__(spark, root, time_zone=time_zone)
-        self._time_zone = time_zone
-
-    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        samples = union_by_name(*streams)
-        readings = to_readings(samples, self._time_zone).select(*STAGED_READINGS.names).hint("rebalance", *UNIT)
-        writers = {
-            "readings": self.writer(readings, "readings", interval).partitionBy(*UNIT),
-            "rejected": self.writer(rejected_samples(samples), "rejected", interval),
-        }
-        return [writer.start(f"{self.root}/{name}", format="parquet") for name, writer in writers.items()]
+        super().__init__(spark, root, time_zone=time_zone, layout="staged")
+        self.area = StagingArea(spark, root, time_zone)
+
+    def start(self, *streams: Stream, interval: str | None = None) -> list[StreamingQuery]:
+        if isinstance(streams[0], TreeStream):
+            (tree,) = streams
+            return self.follow(tree, lambda folders, *_: self.area.stage_folders(folders), interval)
+        return [self.writer(union_by_name(*streams), "samples", interval).foreachBatch(self.area.append).start()]
 
     def read(self) -> DataFrame:
         """What is stored for each house, day and appliance."""
-        readings = read_units(self.spark, f"{self.root}/readings")
-        return readings.groupBy(*UNIT, "appliance").agg(
-            F.count("*").alias("readings"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum("active_power").alias("power_sum"),
-        )
+        return self.area.readings().groupBy(*UNIT, "appliance").agg(*_summary())
+
+    def read_by_file(self, tree: TreeStream) -> DataFrame:
+        """Every file of the followed tree, at any depth, with its ``status`` and what is stored of it."""
+        path = F.concat_ws("/", *UNIT, "file_name").alias("file_path")
+        stored = self.area.samples().where("reason IS NULL").groupBy(path).agg(*_summary())
+        listed = without_name(TreeJournal(self.spark, tree, self.root).files()).select("file_path", "status")
+        return listed.join(stored, "file_path", "left").fillna({"readings": 0})
+
+
+def _summary() -> list[Column]:
+    return [
+        F.count("*").alias("readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("active_power").alias("power_sum"),
+    ]
