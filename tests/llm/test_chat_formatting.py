@@ -1,8 +1,9 @@
 """Perspectives and their masks. All chat turns are made up for the tests."""
 
-from itertools import groupby
 from operator import attrgetter
 
+import pytest
+
 from tests.llm.support import plan_of
 from wattloom.llm import queries
 from wattloom.llm.chat_formatting import rotate_perspectives
@@ -16,7 +17,7 @@ def turns(spark, rows):
 
 def rendered(frame, **options):
     rows = rotate_perspectives(frame, **options).collect()
-    return sorted(rows, key=attrgetter("conv_id", "perspective", "part", "subpart"))
+    return sorted(rows, key=attrgetter("conv_id", "perspective"))
 
 
 def targets(row):
@@ -34,7 +35,7 @@ def test_every_participant_is_the_assistant_once(spark):
         "<|im_start|>user name=cy\nHm<|im_end|>\n"
     )
     assert [targets(row) for row in (ann, bo, cy)] == [["Hi 😀", "Bye."], ["Yo"], ["Hm"]]
-    assert (bo.part, bo.subpart, bo.n_messages, bo.n_target_chars) == (0, 0, 5, len("Yo<|im_end|>"))
+    assert (bo.n_messages, bo.n_target_chars) == (5, len("Yo<|im_end|>"))
 
 
 def test_nulls_ties_repeats_markers_and_long_texts(spark):
@@ -46,14 +47,35 @@ def test_nulls_ties_repeats_markers_and_long_texts(spark):
     assert rendered(turns(spark, [])) == []
 
 
-def test_long_conversations_and_crowded_turns_are_split_without_losing_a_message(spark):
-    rows = [(1, turn, "ab"[turn > 0], str(turn)) for turn in range(300)] + [(2, 7, "a", str(n)) for n in range(300)]
-    found = rendered(turns(spark, rows), part_messages=20)
-    assert max(row.n_messages for row in found) < 40
-    views = {key: list(parts) for key, parts in groupby(found, attrgetter("conv_id", "perspective"))}
-    said = {key: [int(text) for row in parts for text in targets(row)] for key, parts in views.items()}
-    assert (said[1, "a"], said[1, "b"], sorted(said[2, "a"])) == ([0], list(range(1, 300)), list(range(300)))
-    assert {sum(row.n_messages for row in parts) for parts in views.values()} == {300}
+def plainly_rendered(rows):
+    for conv_id, own in sorted({(row[0], row[2]) for row in rows if row[2] != "system"}):
+        said, text, spans = sorted({row for row in rows if row[0] == conv_id}), "", []
+        for _, _, speaker, words in said:
+            text += "<|im_start|>" + {own: "assistant", "system": "system"}.get(speaker, f"user name={speaker}") + "\n"
+            if speaker == own:
+                spans.append((len(text), len(text) + len(f"{words}<|im_end|>")))
+            text += f"{words}<|im_end|>\n"
+        yield conv_id, own, text, spans, len(said), sum(end - start for start, end in spans)
+
+
+def dialogue(conv_id, messages, step=1):
+    return [(conv_id, step * turn, "ab"[turn % 2] if turn else "system", f"😀 {turn}") for turn in range(messages)]
+
+
+@pytest.mark.parametrize("part_messages", [20, 1024])
+def test_every_dialogue_is_whole_at_any_size(spark, part_messages):
+    rows = dialogue(1, 1024) + dialogue(2, 1025) + dialogue(3, 1025, step=5000) + dialogue(4, 4) * 600
+    rows += dialogue(5, 1100, step=0) + [(2, 7, "guest", "Only once.")]
+    found = rendered(turns(spark, rows), part_messages=part_messages)
+    assert [tuple(row) for row in found] == list(plainly_rendered(rows))
+
+
+def test_parts_that_are_kept_apart_follow_the_rank_of_distinct_messages(spark):
+    rows = dialogue(1, 45, step=1000) * 3
+    parts = sorted(rendered(turns(spark, rows), part_messages=20, keep_parts=True)[:3], key=attrgetter("part"))
+    assert [row.n_messages for row in parts] == [20, 20, 5]
+    assert "".join(row.text for row in parts) == next(plainly_rendered(rows))[2]
+    assert targets(parts[2]) == ["😀 40", "😀 42", "😀 44"]
 
 
 def test_each_generated_message_is_a_target_once_and_no_python_runs(spark, sample_dir):

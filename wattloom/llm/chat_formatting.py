@@ -6,65 +6,83 @@ The participant speaks as ``assistant`` and is the only one to be learned from.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.columns import fields_of, let
+from wattloom.llm.conversation_parts import PART_MESSAGES, conversation_key, split_by_length
 
 # The ChatML markers around a message.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
-_PLACE = ["conv_id", "part", "subpart"]
+_ORDER = ("turn", "speaker", "text")
+_SPAN = ("start", "end")
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", narrators: Sequence[str] = ("system",), part_messages: int = 1024
+    turns: DataFrame,
+    speaker: str = "role",
+    narrators: Sequence[str] = ("system",),
+    part_messages: int = PART_MESSAGES,
+    keep_parts: bool = False,
 ) -> DataFrame:
-    """Render each conversation of rows ``(conv_id, turn, <speaker>, text)`` for each of its participants.
+    """Render each conversation of rows ``(conv_id, turn, <speaker>, text)`` whole, for each of its participants.
 
-    Returns ``conv_id``, ``part``, ``subpart``, ``perspective``, the ChatML ``text``, its ``mask_spans``,
-    ``n_messages`` and ``n_target_chars``. The spans are the half-open ranges of code points that hold the
-    participant's own messages and their end markers. ``narrators`` speak as ``system`` and have no perspective.
+    Returns ``conv_id``, ``perspective``, the ChatML ``text``, its ``mask_spans``, ``n_messages`` and
+    ``n_target_chars``. The spans are the half-open ranges of code points that hold the participant's own
+    messages and their end markers. ``narrators`` speak as ``system`` and have no perspective.
 
-    A conversation of up to ``part_messages`` rows is part 0, subpart 0. A longer one is spread over tasks in
-    rows of about that many messages; joined in the order of part and subpart, they are the whole dialogue.
+    A long conversation is rendered by many tasks, ``part_messages`` at a time, and joined up, which changes no
+    result. Where a dialogue may be too long for one row, ``keep_parts`` leaves those pieces apart, each with
+    spans of its own and numbered from 0 in the column ``part``.
 
-    Repeated rows count once. Rows that tie in ``turn`` all stay, in a fixed order, and rows without a turn come
+    Repeated rows count once. Rows that tie in ``turn`` all stay, by speaker and text, and rows without a turn come
     first. A null speaker is called ``unknown`` and a null text is empty; long texts stay whole. Markers inside
     names and texts are broken by a space. Rows without a ``conv_id`` belong to no dialogue, and a conversation
     of narrators alone has no perspective: neither gives a row. Other columns are ignored. No rows give no rows.
     """
-    if part_messages < 1:
-        raise ValueError("A part has at least one message.")
     messages = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
+        conversation_key(),
         F.col("turn").cast("long"),
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    placed = _with_parts(messages, part_messages)
-    parts = placed.groupBy(*_PLACE).agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("said"))
-    participants = messages.where(~F.col("speaker").isin(list(narrators))).select("conv_id", "speaker").distinct()
-    views = placed.select(*_PLACE).distinct().join(participants.toDF("conv_id", "perspective"), "conv_id")
-    rendered = let(F.transform("said", lambda message: _render(message, narrators)), _example)
-    return parts.join(views, _PLACE).select(*_PLACE, "perspective", fields_of(rendered))
+    short, long = split_by_length(messages, _ORDER, part_messages, distinct=True)
+    whole = _gather(short.withColumn("part", F.lit(0).cast("long")))
+    examples = _examples(whole.withColumn("perspective", F.explode(F.array_distinct("said.speaker"))), narrators)
+    if long is not None:
+        speakers = long.select("conversation", F.col("speaker").alias("perspective")).distinct()
+        views = long.select("conversation", "part").distinct().join(speakers, "conversation")
+        parts = _examples(_gather(long).join(views, ["conversation", "part"]), narrators)
+        examples = examples.unionByName(parts if keep_parts else _joined_up(parts))
+    return examples if keep_parts else examples.drop("part")
+
 
+def _gather(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("conversation", "part").agg(F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("said"))
 
-def _with_parts(messages: DataFrame, limit: int) -> DataFrame:
-    """Add ``part``, a range of turns, and ``subpart``, which splits a single turn that has too many rows."""
-    per_turn = messages.groupBy("conv_id", "turn").count()
-    sizes = per_turn.groupBy("conv_id").agg(
-        F.sum("count").alias("rows"), F.max("count").alias("ties"), F.min("turn").alias("first_turn")
+
+def _examples(views: DataFrame, narrators: Sequence[str]) -> DataFrame:
+    rendered = let(F.transform("said", lambda message: _render(message, narrators)), _example)
+    of_participants = views.where(~F.col("perspective").isin(list(narrators)))
+    return of_participants.select("conversation.conv_id", "part", "perspective", fields_of(rendered))
+
+
+def _joined_up(parts: DataFrame) -> DataFrame:
+    """One row for each dialogue, with every part's spans moved by the length of the text before it."""
+    chars, shift = F.length("text"), F.col("shift")
+    so_far = Window.partitionBy("conv_id", "perspective").orderBy("part")
+    moved = F.transform("mask_spans", lambda span: F.struct(*((span[end] + shift).alias(end) for end in _SPAN)))
+    placed = parts.withColumn("shift", F.sum(chars).over(so_far) - chars).withColumn("mask_spans", moved)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "mask_spans")))
+    return placed.groupBy("conv_id", "perspective").agg(
+        F.min("part").alias("part"),
+        F.concat_ws("", in_order["text"]).alias("text"),
+        F.flatten(in_order["mask_spans"]).alias("mask_spans"),
+        F.sum("n_messages").cast("int").alias("n_messages"),
+        F.sum("n_target_chars").alias("n_target_chars"),
     )
-    long = sizes.where(F.col("rows") > limit)
-    # Without a long conversation, Spark then drops the join and its shuffle of the texts.
-    sized = messages.join(long.limit(0) if long.isEmpty() else long, "conv_id", "left")
-    turns_per_part = F.greatest(F.floor(limit / F.col("ties")), F.lit(1))
-    part = F.floor((F.col("turn").cast("double") - F.col("first_turn")) / turns_per_part) + 1
-    subpart = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("ties") / limit))
-    places = F.coalesce(part, F.lit(0)).alias("part"), F.coalesce(subpart, F.lit(0)).alias("subpart")
-    return sized.select(*messages.columns, *places)
 
 
 def _render(message: Column, narrators: Sequence[str]) -> Column:
