@@ -42,8 +42,10 @@ def test_one_tile_of_many_queries_with_rising_falling_and_tied_scores(spark, k):
 
 def test_fewer_candidates_than_asked_for_and_scores_beyond_a_long(spark):
     rows = vectors(spark, [(1, [2**62, 1]), (2, [-4, 0])])
-    found = search_top_k(rows, rows, 5, skip_own=False)
-    assert_rows(found, [(1, 1, 1, 2**63 - 1), (1, 2, 2, 1 - 2**63), (2, 1, 2, 16), (2, 2, 1, 1 - 2**63)])
+    assert_rows(search_top_k(vectors(spark, [(3, [1, 1])]), rows, 5), [(3, 1, 1, 2**62 + 1), (3, 2, 2, -4)])
+    assert_rows(search_top_k(rows.where("vec_id = 2"), rows, 1, skip_own=False), [(2, 1, 2, 16)])
+    with pytest.raises(Exception, match="does not fit into 64 bits"):
+        search_top_k(rows, rows, 5, skip_own=False).collect()
 
 
 def test_an_empty_side_gives_no_rows(spark):

@@ -44,11 +44,11 @@ class Tiling:
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Vectors that are null, or hold a null or non-finite component, are left out.
+    Vectors that are null, or hold a null or non-finite component, are left out. One beyond a long is an error.
     """
     components = F.col("embedding").cast("array<double>")
     usable = embeddings.where(F.forall(components, lambda x: F.abs(x) < float("inf")))
-    return usable.select("vec_id", F.transform(components, lambda x: F.floor(x * scale)).alias("vector"))
+    return usable.select("vec_id", F.transform(components, lambda x: _in_range(F.floor(x * scale))).alias("vector"))
 
 
 def search_top_k(
@@ -60,8 +60,8 @@ def search_top_k(
     ``vec_id``, a query gets all candidates if there are fewer, and ``skip_own`` excludes that of its own id.
 
     Rows with a null id, vector or component take no part. Rows that repeat an id count once, with the least
-    of their vectors. A shorter vector counts as padded with zeros. Scores are exact, and stop at the ends of
-    the range of a long. If either side is empty, so is the result.
+    of their vectors. A shorter vector counts as padded with zeros. Scores are exact, so one among the best that
+    does not fit into a long is an error. If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive.")
@@ -79,7 +79,14 @@ def search_top_k(
         lists = lists.groupBy("query_id", F.floor(F.col("part") / tiling.fan_in).alias("part")).agg(merged)
         shards = ceil(shards / tiling.fan_in)
     ranked = lists.select("query_id", F.posexplode(F.sort_array("best")).alias("place", "hit"))
-    return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.negated_score AS score")
+    score = _in_range(-F.col("hit.negated_score")).alias("score")
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", score)
+
+
+def _in_range(number: Column) -> Column:
+    """Numbers that are too large have stopped at an end of the range, where different ones would tie."""
+    too_large = F.raise_error("A vector's component or score does not fit into 64 bits.")
+    return F.when(number.between(1 - _MAX_SCORE, _MAX_SCORE - 1), number).otherwise(too_large)
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
