@@ -86,3 +86,12 @@ def test_the_query_delivers_the_segmentations_beside_their_digests(spark, model_
     assert len({tuple(row.ids) for row in spelled}) == 3
     assert all((row.n_pieces, row.ids_hash) == (len(row.ids), row.hashed) for row in spelled)
     assert [row.ids for row in empty + null] == [[], None]
+
+
+def test_a_megabyte_of_one_character_is_encoded_like_a_short_run(spark, model_path):
+    lengths = (1600, 3200, 1_000_000)
+    docs = documents(spark, enumerate("-" * length for length in lengths))
+    found = encode_n_best(docs, model_path, 3, verify=True).select("doc_id", "rank", "score", "round_trip").collect()
+    short, double, long = (rows[0].score for rows in by_document(found))
+    assert long == short + (double - short) * (lengths[2] / lengths[0] - 1)
+    assert [row.round_trip for row in found] == [True] * 9

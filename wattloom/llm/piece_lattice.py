@@ -15,6 +15,8 @@ _SPACE_MARK, _UNKNOWN_SURFACE, _UNKNOWN_PENALTY = "▁", " ⁇ ", 10
 _NONE = -1
 # UTF-8 never uses this byte, so no piece can span two chunks that it separates.
 _SEPARATOR = 0xFF
+# A step of NumPy calls pays only if it advances more chunks than this. The last few go on one by one.
+_FEW_CHUNKS = 32
 
 
 class Pieces:
@@ -120,7 +122,7 @@ class Lattice:
         self._forward[self._starts] = 0
         self._best_piece = np.full(len(self._longest), _NONE, np.int32)
         places, stops = self._starts, self._ends
-        while len(going := np.flatnonzero(places < stops)):
+        while len(going := np.flatnonzero(places < stops)) > _FEW_CHUNKS:
             places, stops = places[going] + 1, stops[going]
             for first in (self._longest, self._fallback):
                 for ends, ending in self._chains(places, first[places]):
@@ -129,20 +131,48 @@ class Lattice:
                     self._runner_up[ends] = np.maximum(self._runner_up[ends], np.minimum(offer, held))
                     wins = np.flatnonzero(offer > held)
                     self._forward[ends[wins]], self._best_piece[ends[wins]] = offer[wins], ending[wins]
+        for place, stop in zip(places[going].tolist(), stops[going].tolist()):
+            self._finish_viterbi(range(place + 1, stop + 1))
+
+    def _finish_viterbi(self, places: range) -> None:
+        forward, runner_up, best_piece = map(memoryview, (self._forward, self._runner_up, self._best_piece))
+        longest, fallback, ways_in = memoryview(self._longest), memoryview(self._fallback), {}
+        lengths, scores = self._pieces.lengths, self._pieces.scores
+        for place in places:
+            kind = longest[place], fallback[place]
+            if kind not in ways_in:
+                ways_in[kind] = [(one, lengths.item(one), scores.item(one)) for one in self._ending_at(place)[::-1]]
+            best = second = -np.inf
+            for piece, length, score in ways_in[kind]:
+                offer = forward[place - length] + score
+                if offer > best:
+                    best, second, best_piece[place] = offer, best, piece
+                elif offer > second:
+                    second = offer
+            forward[place], runner_up[place] = best, second
 
     def _trace_best_paths(self) -> None:
         """Set each chunk's best ``scores``, their ``ids`` at ``offsets``, and its ``margins`` to the second-best."""
         on_path = np.zeros(len(self._longest), bool)
         self.margins = np.full(len(self._starts), np.inf)
         chunks, places = np.arange(len(self._starts)), self._ends
-        while len(going := np.flatnonzero(places > self._starts[chunks])):
+        while len(going := np.flatnonzero(places > self._starts[chunks])) > _FEW_CHUNKS:
             chunks, places = chunks[going], places[going]
             on_path[places] = True
             self.margins[chunks] = np.minimum(self.margins[chunks], self._forward[places] - self._runner_up[places])
             places = places - self._pieces.lengths[self._best_piece[places]]
+        for chunk, place in zip(chunks[going].tolist(), places[going].tolist()):
+            rest = np.fromiter(self._best_way_back(place, self._starts.item(chunk)), np.int64)
+            on_path[rest] = True
+            self.margins[chunk] = np.min(self._forward[rest] - self._runner_up[rest], initial=self.margins[chunk])
         self.scores, self.ids = self._forward[self._ends], self._best_piece[on_path]
         self.offsets = np.append(0, np.cumsum(on_path)[self._ends])
 
+    def _best_way_back(self, place: int, start: int) -> Iterator[int]:
+        while place > start:
+            yield place
+            place -= self._pieces.lengths.item(self._best_piece.item(place))
+
     def paths(self, chunks: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
         """All paths through a sequence of chunks, best first: the score lost against the best, and each chunk's ids."""
         starts, ends = self._starts[chunks].tolist(), self._ends[chunks].tolist()

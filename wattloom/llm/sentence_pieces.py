@@ -32,7 +32,7 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int, verify: bool =
 
     A text with fewer than ``n_best`` segmentations gives all; an empty one has one without ids, and a null
     one gives one row with null score and ids. A long text is searched whole. Every row is treated alone,
-    so ids and repeats do not matter. An empty table gives an empty one.
+    so ids and repeats do not matter. An empty table gives an empty one. An added column replaces any of its name.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive.")
