@@ -12,6 +12,18 @@ FAULTS = {
     "Home | News | About us | Contact.": "navigation",
     "Start > Section > Page": "navigation",
     "Read more…": "navigation",
+    "Weiterlesen …": "navigation",
+    "Lees verder...": "navigation",
+    "← Artículo anterior.": "navigation",
+    "Seite 1 2 3 … 12 Weiter": "navigation",
+    "Cliquez ici !": "navigation",
+    "Diese Seite verwendet Cookies.": "boilerplate",
+    "Tous droits réservés.": "boilerplate",
+    "Consulte nuestra política de privacidad.": "boilerplate",
+    "(C) 2019 Voorbeeld BV, alle rechten voorbehouden.": "boilerplate",
+    "Testo disponibile con licenza CC BY-SA 4.0.": "boilerplate",
+    "Sie wartete lange, und dann …": None,
+    "Elle a fait des cookies pour la fête.": None,
     "This site uses cookies.": "boilerplate",
     "© 2024 Example. ALL RIGHTS RESERVED.": "boilerplate",
     "a heading without any end": "punctuation",
@@ -72,3 +84,20 @@ def test_a_filter_on_the_verdict_needs_no_python_no_shuffle_and_no_second_pass(s
     plan = plan_of(queries.quality_verdicts(spark, sample_dir).where("kept"))
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
     assert plan.count("xxhash64") == 1
+
+
+def plainly_cleaned(lines):
+    """The clean text and the lost share, from the faults that ``FAULTS`` lists."""
+    lost = sum(len(line.strip()) for line in lines if FAULTS[line.strip()])
+    kept = [line for line in lines if not FAULTS[line.strip()]]
+    return "\n".join(kept), lost / max(sum(len(line.strip()) for line in lines), 1)
+
+
+def test_random_documents_are_cleaned_and_judged_line_by_line(spark):
+    random = Random(2)
+    padded = [*FAULTS, *(f" {line}\r" for line in FAULTS)]
+    texts = ["\n".join(random.choices(padded, k=random.randint(1, 6))) for _ in range(300)]
+    for row in collected(apply_quality_rules(documents(spark, enumerate(texts)))):
+        clean_text, lost_share = plainly_cleaned(row["text"].split("\n"))
+        assert (row["clean_text"], row["lost_share"]) == (clean_text, lost_share)
+        assert row["kept"] == (lost_share <= 0.5 and not row["base_failed"])

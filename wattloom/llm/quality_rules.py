@@ -10,40 +10,31 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.columns import fields_of, let, lines, positions, reads_only, trimmed, words
 
-# Whole lines that are the label of a link or a button.
+# Whole lines that are the label of a link or a button, in English, German, French and Spanish.
 NAVIGATION_LABELS = (
-    "back to top",
-    "click here",
-    "contact us",
-    "home",
-    "log in",
-    "menu",
-    "next page",
-    "previous page",
-    "read more",
-    "share this",
-    "sign in",
-    "sign up",
-    "skip to content",
+    *("back to top", "click here", "contact us", "home", "log in", "menu", "next page", "previous page"),
+    *("read more", "share this", "sign in", "sign up", "skip to content"),
+    *("anmelden", "hier klicken", "mehr erfahren", "nach oben", "nächste seite", "startseite", "weiterlesen"),
+    *("accueil", "cliquez ici", "en savoir plus", "haut de page", "lire la suite", "page suivante", "se connecter"),
+    *("haz clic aquí", "iniciar sesión", "inicio", "leer más", "página siguiente", "volver arriba"),
 )
 
-# Phrases that mark a short line as a legal or technical notice.
+# Phrases that mark a short line as a legal or technical notice, in the same languages.
 NOTICE_PHRASES = (
-    "all rights reserved",
-    "cookie policy",
-    "enable javascript",
-    "licensed under",
-    "lorem ipsum",
-    "privacy policy",
-    "released under the",
-    "subscribe to our",
-    "terms of service",
-    "terms of use",
-    "use cookies",
-    "uses cookies",
-    "©",
+    *("all rights reserved", "cookie policy", "enable javascript", "licensed under", "lorem ipsum", "privacy policy"),
+    *("released under the", "subscribe to our", "terms of service", "terms of use", "use cookies", "uses cookies"),
+    *("alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwenden cookies"),
+    "verwendet cookies",
+    *("mentions légales", "politique de confidentialité", "tous droits réservés", "utilise des cookies"),
+    "utilisons des cookies",
+    *("aviso legal", "derechos reservados", "política de privacidad", "utiliza cookies", "utilizamos cookies"),
 )
 
+# Forms that need no language. A link is up to three words that trail off or point on, or a row of page numbers.
+_LINK_FORM = r"^\S+(?: \S+){0,2} ?(?:…|\.\.\.|[→›])$|^[←‹→›] ?\S+(?: \S+){0,2}$|^(?:\S+ )?1 2 3(?: \S{1,12}){0,12}$"
+# A notice has a copyright sign, a dated claim, or a licence's identifier. The line is lower-cased.
+_NOTICE_FORM = r"[©℗]|(?:\(c\)|copyright) ?[12][0-9]{3}|\bcc[ -]by\b|\bspdx-"
+
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?!\S)|[。！？]"""
 _PILED_MARKS = r"[#*$%&|<>!?~^=_]{2,}"
@@ -78,7 +69,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     - ``kept``: it has not failed so, and has not lost too much.
 
     A null or empty text counts zero throughout, gives an empty ``clean_text`` and is not kept. A long text is
-    judged whole. Rows are judged alone, so ids, ties and repeats do not matter; no rows give no rows.
+    judged whole. Rows are judged alone, so ids, ties and repeats do not matter; no rows give no rows. An added
+    column replaces any of its name.
     """
     text = F.col("text")
     measured = docs.select("*", fields_of(_measures(text))).select("*", fields_of(_cleaned(text, rules)))
@@ -91,8 +83,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 def line_fault(line: Column, length: Column, rules: QualityRules) -> Column:
     """The first rule that a trimmed line of the given length fails; null for prose and for a blank line.
 
-    - ``navigation``: short items between menu separators, or just the label of a link.
-    - ``boilerplate``: a short line with the phrase of a notice.
+    - ``navigation``: short items between menu separators, or just a link, by its form or its label.
+    - ``boilerplate``: a short line with the form or a phrase of a notice.
     - ``punctuation``: no sentence ends in it, or too much of it is piled marks such as ``!!`` and ``$$$``.
     """
     is_short = length <= rules.max_notice_chars
@@ -100,13 +92,15 @@ def line_fault(line: Column, length: Column, rules: QualityRules) -> Column:
         F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
         lambda separators: (separators > 0) & (length / (separators + 1) <= rules.max_menu_item_chars),
     )
-    is_label = is_short & F.btrim(F.lower(line), F.lit(" .!…«»")).isin(list(rules.navigation_labels))
+    has_label = F.btrim(F.lower(line), F.lit(" .!¡…«»")).isin(list(rules.navigation_labels))
     phrases = F.lit(list(rules.notice_phrases)).cast("array<string>")
-    is_notice = is_short & let(F.lower(line), lambda lower: F.exists(phrases, lambda phrase: lower.contains(phrase)))
+    is_notice = is_short & let(
+        F.lower(line), lambda lower: lower.rlike(_NOTICE_FORM) | F.exists(phrases, lambda some: lower.contains(some))
+    )
     piled_marks = F.length(F.array_join(F.regexp_extract_all(line, F.lit(_PILED_MARKS), 0), ""))
     return (
         F.when(length == 0, None)
-        .when(is_menu | is_label, "navigation")
+        .when(is_menu | (is_short & (has_label | line.rlike(_LINK_FORM))), "navigation")
         .when(is_notice, "boilerplate")
         .when(~line.rlike(_SENTENCE_END) | (piled_marks > rules.max_piled_mark_share * length), "punctuation")
     )
