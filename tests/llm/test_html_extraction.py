@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.labelled_pages import MAIN_TEXTS, PAGES
 from tests.llm.support import collected, documents
 from wattloom.llm import queries
 from wattloom.llm.content_model import Forest, pair_marginals
@@ -98,6 +99,10 @@ def test_the_article_is_found_in_hand_written_layouts(extract):
     assert dict(zip(LAYOUTS, extract(LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, "\n".join(STORY))
 
 
+def test_misleading_meaningless_and_foreign_names_decide_nothing(extract):
+    assert dict(zip(PAGES, extract(PAGES.values()))) == MAIN_TEXTS
+
+
 def test_held_out_pages_are_extracted_accurately(extract):
     pages, known = zip(*example_pages(200, seed=1))
     found, wanted = (Counter(" ".join(texts).split()) for texts in (extract(pages), known))

@@ -12,11 +12,15 @@ from typing import NamedTuple
 
 TEXT = "#text"
 ARTICLE = "article"
+COMMENTS = "comments"
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
-# For each part of a page, the tags and the words of class, id and role attributes that point to it.
+# For each part of a page, the tags and the words of attributes and captions that point to it.
 PART_WORDS = {
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo promoted sponsor sponsored",
-    "comments": "comment commentlist comments discussion disqus feedback replies reply respond responses",
+    "advert": "ad ads adsbygoogle advert advertisement advertising adverts anzeige promo promoted publicidad "
+    "publicite sponsor sponsored werbung",
+    COMMENTS: "comentario comentarios comment commentaire commentaires commentlist comments discussion disqus "
+    "feedback kommentar kommentare replies reply respond responses",
     "footer": "colophon contentinfo copyright foot footer legal",
     "form": "form login newsletter search signup subscribe",
     "header": "banner header logo masthead topbar",
@@ -26,6 +30,12 @@ PART_WORDS = {
     ARTICLE: "article body content entry main post prose story text",
 }
 
+# Those of them that a section of an article may just as well be about.
+TOPIC_WORDS = frozenset(
+    "advertising consent cookies copyright discussion feedback form legal menu navigation popular rail recommended "
+    "related responses search share side social".split()
+)
+
 # The HTML elements that start a new block, that have no content, and whose content is no running text.
 _BLOCKS = frozenset(
     "address article aside blockquote br caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -47,7 +57,7 @@ _IMPLIED_ENDS = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and no character has such a number.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
@@ -57,7 +67,11 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 @dataclass(slots=True)
 class Node:
-    """An element, or with the tag ``TEXT`` a run of text. ``part`` is what its markup claims it to be."""
+    """An element, or with the tag ``TEXT`` a run of text.
+
+    ``part`` is what its markup claims it to be, and ``claim`` how: by ``tag``, ``class`` or ``id``, and whether
+    with a mere ``topic`` word. How far each kind of claim can be trusted is left to the model.
+    """
 
     tag: str
     parent: int
@@ -66,6 +80,7 @@ class Node:
     text: str = ""
     block: int = 0
     link_chars: int = 0
+    claim: str = ""
 
 
 class Page(NamedTuple):
@@ -97,9 +112,18 @@ def join_blocks(leaves: Iterable[Node]) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _part_named(names: str) -> str:
+def part_named(names: str) -> tuple[str, bool]:
+    """The part of a page that some words point to, if any, and whether only ``TOPIC_WORDS`` do so."""
     found = {word.lower() for word in _NAME_WORD.findall(names)}
-    return next((part for part, words in PART_WORDS.items() if not found.isdisjoint(words.split())), "")
+    matches = ((part, found.intersection(words.split())) for part, words in PART_WORDS.items())
+    return next(((part, words <= TOPIC_WORDS) for part, words in matches if words), ("", False))
+
+
+@lru_cache(maxsize=4096)
+def _claimed(tag: str, classes: str, identifier: str) -> tuple[str, str]:
+    claims = [(*part_named(names), way) for way, names in (("tag", tag), ("class", classes), ("id", identifier))]
+    part, is_topic, way = min(claims, key=lambda claim: (not claim[0], claim[0] == ARTICLE))
+    return part, f"{way} topic" if is_topic and way != "tag" else way
 
 
 class _Open(NamedTuple):
@@ -109,7 +133,7 @@ class _Open(NamedTuple):
 
 
 class _TreeBuilder(HTMLParser):
-    """Inline elements make no node unless they are named as clutter, so leaving them open does no harm."""
+    """Inline elements make no node unless they are code or named as clutter, so leaving them open does no harm."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -132,10 +156,10 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID:
             return
         values = {name: value or "" for name, value in attrs}
-        part = _part_named(" ".join([tag, *(values[name] for name in _NAMING_ATTRIBUTES if name in values)]))
+        part, claim = _claimed(tag, " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES), values.get("id", ""))
         hides = tag in _UNREAD or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        if tag in _BLOCKS or hides or part not in ("", ARTICLE) or self._open_tags[tag]:
-            self._open(tag, part, hides)
+        if tag in _BLOCKS or hides or part not in ("", ARTICLE) or tag == "code" or self._open_tags[tag]:
+            self._open(tag, part, claim, hides)
         if tag == "a" and "href" in values:
             self._link_depth = len(self._stack)
 
@@ -172,11 +196,11 @@ class _TreeBuilder(HTMLParser):
             self.end_text()
             self._block += 1
 
-    def _open(self, tag: str, part: str, hides: bool) -> None:
+    def _open(self, tag: str, part: str, claim: str, hides: bool) -> None:
         _, node, is_hidden = self._stack[-1]
         if not (hides or is_hidden):
             self.end_text()
-            self.nodes.append(Node(tag, node, self.nodes[node].depth + 1, part))
+            self.nodes.append(Node(tag, node, self.nodes[node].depth + 1, part, claim=claim))
             node = len(self.nodes) - 1
         self._stack.append(_Open(tag, node, hides or is_hidden))
         self._open_tags[tag] += 1

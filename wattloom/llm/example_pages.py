@@ -1,16 +1,24 @@
 """Labelled pages in the common layouts of the web, for training where nobody has labelled any.
 
-All their words are made up. The content model never looks at words, only at markup and proportions.
+Their texts are made up. A part's label comes from what it was built as, while its name may be telling,
+meaningless, misleading or absent, so that a model learns how far names can be trusted.
 """
 
 from collections.abc import Iterator
 from random import Random
 
-from wattloom.llm.dom import ARTICLE, PART_WORDS
+from wattloom.llm.dom import ARTICLE, COMMENTS, PART_WORDS, TOPIC_WORDS
 
 # The tags that a page with semantic markup uses for its parts.
 _SEMANTIC_TAGS = {ARTICLE: "article", "footer": "footer", "header": "header", "menu": "nav", "sidebar": "aside"}
 
+_PLAIN_BOXES = ("<div>{}</div>", '<div class="x9k2">{}</div>', "<section>{}</section>")
+_CODE_BOXES = ("<pre>{}</pre>", "<pre><code>{}</code></pre>", "<p><code>{}</code></p>")
+
+_TOPICS = sorted(TOPIC_WORDS)
+_ALL_NAMES = " ".join(PART_WORDS.values()).split()
+_COMMENT_CAPTIONS = sorted(set(PART_WORDS[COMMENTS].split()) - TOPIC_WORDS)
+
 
 def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
     """So many pairs of a page's ``html`` and its ``main_text``."""
@@ -52,15 +60,49 @@ class _Layout:
         if heading and self._chance(0.25):
             heading = self._part("header", heading)
         style = self._random.choice(["p", "p", "p", "div", "br", "wrapped"])
-        sections = [self._section(style) for _ in range(self._random.choice([1, 1, 1, 3]))]
-        wrapper = self._random.choice(["<section>{}</section>", "<div>{}</div>"]) if len(sections) > 1 else "{}"
-        text = "".join(map(wrapper.format, sections))
+        text, wrapper = self._section(style), self._random.choice(["section", "div"])
+        if self._chance(0.4):
+            text = f"<{wrapper}>{text}</{wrapper}>" if self._chance(0.4) else text
+            text += "".join(self._subsection(wrapper, style) for _ in range(self._random.randint(1, 2)))
+        if self._chance(0.25):
+            text += self._comments(is_named=self._unnamed == 0 and self._chance(0.4))
         if self._unnamed == 0 and self._chance(0.12):
             return heading + text
         if self._chance(0.15):
             return heading + self._part(ARTICLE, text)
         return self._part(ARTICLE, heading + (f"<div>{text}</div>" if self._chance(0.3) else text))
 
+    def _subsection(self, tag: str, style: str) -> str:
+        """A section, whose anchor may repeat its heading."""
+        if self._chance(0.25):
+            return f"<{tag}>{self._section(style)}</{tag}>"
+        title = self._title(_TOPICS)
+        anchor = (title if self._chance(0.8) else self._title(_TOPICS)).replace(" ", "-")
+        heading = self._main(self._random.choice(["h2", "h3"]), title)
+        return f'<{tag} id="{anchor if self._chance(0.8) else ""}">{heading}{self._section(style)}</{tag}>'
+
+    def _title(self, names: list[str]) -> str:
+        return f"{self._random.choice(names)} {self._words(0, 2)}".strip() if self._chance(0.7) else self._words(1, 4)
+
+    def _comments(self, is_named: bool) -> str:
+        """Readers' comments, which a name, a caption or their repeated bylines give away."""
+        is_captioned = self._chance(0.5)
+        tag = self._random.choice(["div", "div", "li", "article" if self._markup == "semantic" else "div"])
+        signed = ["<b>{0}</b><p>{1}</p>", "<p>{0}</p><p>{1}</p>", "<h4>{0}</h4>{1}", "<p>{1}</p><div>{0}</div>"]
+        is_plain = is_named or is_captioned
+        form = self._random.choice([*signed, "<p>{1}</p>", "{1}"] if is_plain else signed)
+        tag = "p" if form == "{1}" and self._chance(0.6) else tag
+        count, longest = self._random.randint(1 if is_plain else 2, 4), self._random.choice([10, 30, 100])
+        remarks = (form.format(self._words(1, 4), self._words(3, longest)) for _ in range(count))
+        thread = "".join(f"<{tag}>{remark}</{tag}>" for remark in remarks)
+        thread = f"<ol>{thread}</ol>" if tag == "li" else f"<div>{thread}</div>" if self._chance(0.2) else thread
+        if is_captioned or self._chance(0.5):
+            caption = self._random.choice(_COMMENT_CAPTIONS) if is_captioned else self._title(_TOPICS)
+            thread = "<{0}>{1} {2}</{0}>{3}".format(self._random.choice(["h2", "h3", "h4"]), count, caption, thread)
+        if is_captioned and form in signed and count > 1 and self._chance(0.4):
+            return thread
+        return self._named(COMMENTS, thread) if is_named else self._random.choice(_PLAIN_BOXES).format(thread)
+
     def _section(self, style: str) -> str:
         blocks = []
         for _ in range(self._random.choice([1, 1, 2, 4, 8])):
@@ -77,11 +119,24 @@ class _Layout:
         """Something other than a paragraph that belongs to the article."""
         tag = self._random.choice(["h2", "h3", "pre", "blockquote", "figure", "ul", "ol", "dl", "table"])
         inner = {"blockquote": "p", "figure": "figcaption", "ul": "li", "ol": "li", "dl": "dd", "table": "td"}.get(tag)
+        if tag in ("h2", "h3") and self._chance(0.7):
+            title = self._title(self._random.choice([_TOPICS, _ALL_NAMES, _COMMENT_CAPTIONS]))
+            self.main_lines.append(title)
+            return f'<{tag} id="{title.replace(" ", "-") if self._chance(0.7) else ""}">{title}</{tag}>'
+        if tag == "pre":
+            return self._code()
         if inner is None:
             return self._main(tag, self._words(1, 8))
         items = "".join(self._main(inner, self._words(1, 15)) for _ in range(self._random.randint(1, 3)))
         return f"<table><tr>{items}</tr></table>" if tag == "table" else f"<{tag}>{items}</{tag}>"
 
+    def _code(self) -> str:
+        """A line of code, some of which a highlighter has named."""
+        plain, named = self._words(0, 5), self._words(1, 6)
+        self.main_lines.append(f"{plain} {named}".strip())
+        line = f'{plain} <span class="token-{self._random.choice(_ALL_NAMES)}">{named}</span>'
+        return self._random.choice(_CODE_BOXES).format(line)
+
     def _main(self, tag: str, line: str) -> str:
         self.main_lines.append(line)
         if self._chance(0.2):
@@ -90,7 +145,12 @@ class _Layout:
         return {"br": f"{line}<br><br>", "wrapped": f"<div><p>{line}</p></div>"}.get(tag, f"<{tag}>{line}</{tag}>")
 
     def _some(self, chance: float, *parts: str) -> str:
-        return "".join(self._part(part, self._clutter(part)) for part in parts if self._chance(chance))
+        return "".join(self._other(part) for part in parts if self._chance(chance))
+
+    def _other(self, part: str) -> str:
+        if part == COMMENTS:
+            return self._comments(is_named=not self._chance(self._unnamed))
+        return self._part(part, self._clutter(part))
 
     def _clutter(self, part: str) -> str:
         longest = self._random.choice([10, 30] if self._unnamed else [10, 30, 100])
@@ -98,12 +158,11 @@ class _Layout:
             return self._links()
         if part == "header":
             return self._random.choice(["<h1>{}</h1>", "<p>{}</p>"]).format(self._words(1, 2)) + self._links()
-        if part == "comments":
-            tag = "article" if self._markup == "semantic" and self._chance(0.4) else "div"
-            remarks = (f"<b>{self._words(1, 2)}</b><p>{self._words(3, longest)}</p>" for _ in range(6))
-            return "".join(f"<{tag}>{remark}</{tag}>" for remark in remarks if self._chance(0.5))
         text = self._random.choice(["{}", "<p>{}</p>"]).format(self._words(2, longest))
-        return text + (self._links() if self._chance(0.4) else "")
+        if part == "sidebar" and self._chance(0.4):
+            return f"<h3>{self._title(_TOPICS)} {self._words(1, 1)}</h3>{self._links()}"
+        caption = f"<h3>{self._words(1, 3)}</h3>" if self._unnamed == 0 and self._chance(0.2) else ""
+        return caption + text + (self._links() if self._chance(0.4) else "")
 
     def _links(self) -> str:
         links = [f'<a href="/">{self._words(1, 4)}</a>' for _ in range(self._random.randint(2, 4))]
@@ -113,11 +172,12 @@ class _Layout:
         if self._markup == "bare" or (part != ARTICLE and self._chance(self._unnamed)):
             return self._box.format(inner)
         tag = "form" if part == "form" else _SEMANTIC_TAGS.get(part) if self._markup == "semantic" else None
-        if tag:
-            return f"<{tag}>{inner}</{tag}>"
-        name = self._random.choice(PART_WORDS[part].split())
+        return f"<{tag}>{inner}</{tag}>" if tag else self._named(part, inner)
+
+    def _named(self, part: str, inner: str) -> str:
+        name, attribute = self._random.choice(PART_WORDS[part].split()), self._random.choice(["class", "class", "id"])
         tag = self._random.choice(["div", "div", "section"] if "<" in inner else ["div", "p", "span"])
-        element = f'<{tag} class="{name}">{inner}</{tag}>'
+        element = f'<{tag} {attribute}="{name}">{inner}</{tag}>'
         return element + "<br>" if tag == "span" else element
 
     def _words(self, least: int, most: int) -> str:

@@ -35,7 +35,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
 
     A null or empty page, or one without content, gives an empty text and a null confidence. Broken, deeply
     nested and long pages are read whole. Every row is treated alone, so ids, ties and repeats do not matter.
-    An empty table gives an empty one.
+    Other columns pass through, except that the two added ones replace any of their names. No rows give no rows.
     """
     extract = partial(_extract, model=model, threshold=threshold)
     return derive_columns(pages, ["html"], extract, "text string, confidence double")
@@ -45,7 +45,7 @@ def fit_content_model(
     labelled: DataFrame,
     max_pages: int = MAX_TRAINING_PAGES,
     max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
-    examples: int = 500,
+    examples: int = 1200,
 ) -> ContentModel:
     """Fit a model on rows of ``html`` and its known ``main_text``, one block to a line.
 
@@ -65,7 +65,8 @@ def label_by_markup(
 ) -> DataFrame:
     """``html`` and ``main_text`` of a bounded draw of the pages whose authors have labelled them.
 
-    Such a page has exactly one ``article`` element, with an ``h1`` in it. For any other, ``main_text`` is null.
+    Such a page has exactly one ``article`` element, with an ``h1`` in it, and all text in it is the label.
+    Where something in it may be clutter, and for any other page, ``main_text`` is null: no name decides a label.
     """
     marked = _draw(pages.select("html"), F.col("html").contains("<article"), max_pages, max_page_bytes)
     return keep(derive_columns(marked, ["html"], _marked_texts, "main_text string", keep_inputs=True), "labels")
@@ -102,9 +103,7 @@ def _marked_texts(markup: pa.Array) -> Columns:
 def _marked_text(page: Page) -> str | None:
     nodes = page.nodes
     articles = [node.tag == "article" for node in nodes]
-    inside = inherited(nodes, articles)
-    set_apart = inherited(nodes, [within and is_clutter(node) for node, within in zip(nodes, inside)])
-    main = [node for node, within, apart in zip(nodes, inside, set_apart) if within and not apart]
-    if sum(articles) != 1 or not any(node.tag == "h1" for node in main):
+    main = list(compress(nodes, inherited(nodes, articles)))
+    if sum(articles) != 1 or not any(node.tag == "h1" for node in main) or any(map(is_clutter, main)):
         return None
     return join_blocks(node for node in main if node.tag == TEXT)

@@ -2,18 +2,20 @@
 
 import zlib
 from bisect import bisect
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-from wattloom.llm.dom import ARTICLE, TEXT, Node, Page, tidy
+from wattloom.llm.dom import ARTICLE, COMMENTS, HEADINGS, TEXT, Node, Page, part_named, tidy
 
 FEATURE_SLOTS = 1 << 14
 
 _SHARE_STEPS = (0.05, 0.2, 0.5, 0.85)
 _LINK_STEPS = (0.25, 0.6, 0.9)
 _LENGTH_STEPS = (25, 80, 250)
+_CAPTION_CHARS = 40
 
 
 class Tree(NamedTuple):
@@ -34,7 +36,14 @@ def describe(page: Page) -> Tree:
     containers = _containers(nodes, prose)
     heading = _heading(page, prose, containers)
     titled = _subtree_sums(nodes, [place == heading for place in range(len(nodes))])
-    in_clutter = inherited(nodes, [is_clutter(node) and not holds for node, holds in zip(nodes, titled)])
+    openers = _first_leaves(nodes)
+    captions, repeats = _captions(nodes, openers, titled), _repeats(nodes, openers, chars, heading)
+    suspects = [
+        (is_clutter(node) and node.claim != "id topic") or caption == f"opens {COMMENTS}" or repeat == "thread"
+        for node, caption, repeat in zip(nodes, captions, repeats)
+    ]
+    in_clutter = inherited(nodes, [is_suspect and not holds for is_suspect, holds in zip(suspects, titled)])
+    flows = _flows(nodes, openers, chars)
     declared = [place for place, node in enumerate(nodes) if node.part == ARTICLE and not in_clutter[place]]
     to_core = _relations(nodes, {_core(nodes, prose, containers, in_clutter)})
     to_heading = _relations(nodes, {containers[heading]} if heading else set())
@@ -52,6 +61,15 @@ def describe(page: Page) -> Tree:
             bisect(_LINK_STEPS, links[place] / max(chars[place], 1)),
             bisect(_LENGTH_STEPS, chars[place]),
         )
+        + _context_slots(
+            node.tag,
+            *((node.claim, node.part) if is_clutter(node) else ("", "")),
+            captions[place],
+            repeats[place],
+            flows[place],
+            to_heading[place],
+            links[place] > prose[place],
+        )
         for place, node in enumerate(nodes)
     ]
     parents, depths = np.array([(node.parent, node.depth) for node in nodes]).T
@@ -90,6 +108,86 @@ def _subtree_sums(nodes: list[Node], values: list[int]) -> list[int]:
     return sums
 
 
+def _first_leaves(nodes: list[Node]) -> list[int]:
+    """For each node, the first run of text in it; the root if there is none."""
+    firsts = [place if node.tag == TEXT else 0 for place, node in enumerate(nodes)]
+    for place in range(len(nodes) - 1, 0, -1):
+        firsts[nodes[place].parent] = firsts[place] or firsts[nodes[place].parent]
+    return firsts
+
+
+def _last_leaves(nodes: list[Node]) -> list[int]:
+    lasts = [place if node.tag == TEXT else 0 for place, node in enumerate(nodes)]
+    for place in range(len(nodes) - 1, 0, -1):
+        lasts[nodes[place].parent] = max(lasts[place], lasts[nodes[place].parent])
+    return lasts
+
+
+def _captions(nodes: list[Node], openers: list[int], titled: list[int]) -> list[str]:
+    """Whether each element is a subheading, opens with one or follows one, and what its words point to."""
+    captions, latest = [""] * len(nodes), {}
+    for place, node in enumerate(nodes):
+        first = nodes[openers[place]]
+        if node.tag == TEXT or titled[place]:
+            continue
+        if nodes[first.parent].tag in HEADINGS:
+            part, is_topic = part_named(first.text if len(first.text.strip()) <= _CAPTION_CHARS else "")
+            named = "plain" if part in ("", ARTICLE) else "topic" if is_topic else part
+            captions[place] = f"{'is' if node.tag in HEADINGS else 'opens'} {named}"
+            if node.tag in HEADINGS:
+                latest[node.parent] = named
+        elif node.parent in latest:
+            captions[place] = f"follows {latest[node.parent]}"
+    return captions
+
+
+def _repeats(nodes: list[Node], openers: list[int], chars: list[int], heading: int) -> list[str]:
+    """Which elements are ``record``s, which hold a ``thread`` of them, and which stand right before one.
+
+    Records are siblings of one shape that start or end with a short line, such as a reader's name, and hold more.
+    Readers have their say after the author, so nothing up to the first text under the headline is one.
+    """
+    leaves = _subtree_sums(nodes, [node.tag == TEXT for node in nodes])
+    is_signed = [min(chars[first], chars[last]) <= _CAPTION_CHARS for first, last in zip(openers, _last_leaves(nodes))]
+    child_tags: list[set[str]] = [set() for _ in nodes]
+    for node in nodes[1:]:
+        child_tags[node.parent].add(node.tag)
+    lead = next((place for place in range(heading + 1, len(nodes)) if nodes[place].tag == TEXT), 0)
+    shapes = {
+        place: (node.parent, node.tag, nodes[first].depth, frozenset(child_tags[place]))
+        for place, (node, first) in enumerate(zip(nodes, openers))
+        if first > lead and leaves[place] > 1 and is_signed[place]
+        if nodes[nodes[first].parent].tag not in HEADINGS[:3]
+    }
+    alike, repeats, in_records = Counter(shapes.values()), [""] * len(nodes), Counter()
+    for place, shape in shapes.items():
+        if alike[shape] > 1 and shape[1] in ("article", "div", "li", "p", "section"):
+            repeats[place] = "record"
+            in_records[shape[0]] += chars[place]
+    following = {}
+    for place in range(len(nodes) - 1, 0, -1):
+        parent = nodes[place].parent
+        if in_records[place] and chars[place] - in_records[place] <= _CAPTION_CHARS:
+            repeats[place] = "thread"
+            in_records[parent] += in_records[place]
+        elif nodes[place].tag in HEADINGS and following.get(parent) in ("record", "thread"):
+            repeats[place] = "before"
+        following[parent] = repeats[place]
+    return repeats
+
+
+def _flows(nodes: list[Node], openers: list[int], chars: list[int]) -> list[str]:
+    """Whether each element lies in ``code``, or is ``inline``: less than the block of text that it is in."""
+    block_chars = Counter()
+    for node, own in zip(nodes, chars):
+        block_chars[node.block] += own if node.tag == TEXT else 0
+    in_code = inherited(nodes, [node.tag in ("code", "pre") for node in nodes])
+    return [
+        "" if node.tag == TEXT else "code" if coded else "inline" if 0 < own < block_chars[nodes[first].block] else ""
+        for node, first, own, coded in zip(nodes, openers, chars, in_code)
+    ]
+
+
 def _relations(nodes: list[Node], marked: set[int]) -> list[str]:
     """How each node stands to the marked ones."""
     if not marked:
@@ -157,4 +255,26 @@ def _slots(
         f"links {kind} {links} {tag == 'p'}",
         f"length {kind} {length} {core == 'within'}",
     )
+    return _hashed(features)
+
+
+@lru_cache(maxsize=1 << 16)
+def _context_slots(
+    tag: str, claim: str, part: str, caption: str, repeat: str, flow: str, headed: str, is_linked: bool
+) -> tuple[int, ...]:
+    """The features that confirm or belie what an element's name claims."""
+    features = (
+        f"claim {claim} {caption.partition(' ')[0]} {is_linked}",
+        f"claim and caption {claim} {caption}",
+        f"claim of {claim} {part == COMMENTS} {tag in HEADINGS}",
+        f"claim in place {claim} {repeat} {headed}",
+        f"flow {flow} {claim}",
+        f"caption {caption} {repeat} {is_linked}",
+        f"caption in place {caption} {bool(claim)} {headed}",
+        f"repeat {repeat} {tag}",
+    )
+    return _hashed(features)
+
+
+def _hashed(features: tuple[str, ...]) -> tuple[int, ...]:
     return tuple(zlib.crc32(feature.encode()) % FEATURE_SLOTS for feature in features)
