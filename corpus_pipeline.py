@@ -1,23 +1,30 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All but the last return the columns that
-they were given, with ``n_chars`` following the text. Nulls, ties and repeated rows are treated as each
-stage's operator describes, and an empty table passes through every stage as an empty one.
+they were given, with ``n_chars`` following the text and the others unchanged, whatever they are called.
+Nulls, ties and repeated rows are treated as each stage's operator describes, and an empty table passes
+through every stage as an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm.columns import reads_only, trimmed
+from wattloom.functions.columns import evaluated_once
+from wattloom.llm.columns import reads_only, words
 from wattloom.llm.jaccard_join import drop_similar_documents
 from wattloom.llm.line_dedup import SingleLines, remove_repeated_lines
 from wattloom.llm.packing import pack_pieces
-from wattloom.llm.quality_rules import apply_quality_rules
+from wattloom.llm.quality_rules import QualityRules, apply_quality_rules
 from wattloom.llm.queries import checksummed_pieces, read_table
 from wattloom.llm.substring_dedup import remove_repeated_passages
 from wattloom.sources.parquet_files import save_parquet
+from wattloom.storage.commit_log import CommitLog
+from wattloom.storage.settings import pin_settings
 from wattloom.storage.workspace import new_folder
 
+# Repeated lines with this many words are a copied text, and no longer a notice or a signature.
+_COPIED_WORDS = 50
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, without their failed lines. Null and empty texts go."""
@@ -25,7 +32,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs and of long or frequent lines. A document goes only if that leaves it blank."""
+    """Delete later repeats of runs and of long or frequent lines.
+
+    A document goes if that leaves it blank, brings it under the minimum length, or takes 50 words and most of it.
+    What would stay of such a near copy is its few edited lines, which no later stage could link to the original.
+    """
     return _without_repeated_lines(docs)
 
 
@@ -35,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that an earlier document holds. A document goes only if that leaves it blank."""
+    """Cut passages of 50 words that an earlier document holds. A document goes if that leaves it too short."""
     return _without_repeated_passages(docs)
 
 
@@ -53,11 +64,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written, to the shared folder by default, and read again.
+
+    Given the ``output`` of a run that was stopped, it goes on after the last stage that finished.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    pin_settings(spark, folder, documents=sf_dir)
+    finished = CommitLog(spark, f"{folder}/progress")
     for name, stage in STAGES:
-        docs = save_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if name not in finished:
+            save_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            finished.commit(name, {})
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
@@ -68,17 +87,23 @@ def _passing_quality_rules(docs: DataFrame) -> DataFrame:
 
 @reads_only("doc_id", "text", "n_chars")
 def _without_repeated_lines(docs: DataFrame) -> DataFrame:
-    return _unless_emptied(remove_repeated_lines(docs, singles=SingleLines()), F.col("n_removed_lines"), docs.columns)
+    before, left = F.col("words_before"), F.col("words_left")
+    cut = remove_repeated_lines(docs.withColumn("words_before", F.size(words(F.col("text")))), singles=SingleLines())
+    counted = cut.withColumn("words_left", evaluated_once(F.size(words(F.col("text")))))
+    originals = counted.where((before - left < _COPIED_WORDS) | (2 * left >= before))
+    return _unless_too_short(originals, before - left, left, docs.columns)
 
 
 @reads_only("doc_id", "text", "n_chars")
 def _without_repeated_passages(docs: DataFrame) -> DataFrame:
-    return _unless_emptied(remove_repeated_passages(docs), F.col("n_removed"), docs.columns)
+    removed = F.col("n_removed")
+    return _unless_too_short(remove_repeated_passages(docs), removed, F.col("n_words") - removed, docs.columns)
 
 
-def _unless_emptied(cut: DataFrame, removed: Column, columns: list[str]) -> DataFrame:
-    text = F.col("text")
-    return _as_documents(cut.where((removed == 0) | (trimmed(text) != "")), text, columns)
+def _unless_too_short(cut: DataFrame, removed: Column, left: Column, columns: list[str]) -> DataFrame:
+    """A document that had the minimum number of words must still have it, and any other at least one of its own."""
+    needed = F.when(removed + left >= QualityRules.min_words, QualityRules.min_words).otherwise(1)
+    return _as_documents(cut.where((removed == 0) | (left >= needed)), F.col("text"), columns)
 
 
 def _as_documents(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
