@@ -9,10 +9,10 @@ from tests.llm.support import ODD_TEXTS, assert_same_as_sql, collected, document
 from tests.support import assert_rows
 from wattloom.llm import queries, queries_sql
 from wattloom.llm.columns import WHITE_SPACE
-from wattloom.llm.line_dedup import remove_repeated_lines
+from wattloom.llm.line_dedup import SingleLines, remove_repeated_lines
 
 
-def brute_force(rows, min_run):
+def brute_force(rows, min_run, singles=()):
     """For each id, what is left of its text and the numbers of the lines that went."""
     seen, results = set(), {}
     for doc_id, text in sorted(rows):
@@ -23,6 +23,9 @@ def brute_force(rows, min_run):
             numbers, run = zip(*filled[start : start + min_run])
             gone |= set(range(numbers[0], numbers[-1] + 1)) if run in seen else set()
             seen.add(run)
+        for number, line in filled:
+            gone |= {number} if line in seen and line in singles else set()
+            seen.add(line)
         rest = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         results[doc_id] = (text and rest, sorted(gone))
     return results
@@ -38,6 +41,17 @@ def test_exactly_the_later_runs_go(spark, min_run):
     assert {row["doc_id"]: (row["text"], row["removed_lines"]) for row in found} == brute_force(rows, min_run)
 
 
+def test_pairs_and_single_lines_go_together_as_by_brute_force(spark):
+    random = Random(0)
+    long = ["one two three four five", "x" * 40]
+    choices = [*long, "", *(f"line {int(random.expovariate(0.05))}" for _ in range(200))]
+    rows = list(enumerate("\n".join(random.choices(choices, k=size % 12)) for size in range(100)))
+    frequent = [line for line in choices if sum(line in text.split("\n") for _, text in rows) >= 10]
+    found = collected(remove_repeated_lines(documents(spark, rows), singles=SingleLines()))
+    expected = brute_force(rows, 2, long + frequent)
+    assert {row["doc_id"]: (row["text"], row["removed_lines"]) for row in found} == expected
+
+
 def test_repeated_rows_tied_ids_and_rows_without_an_id(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "x\ny\nz\none"), (2, "x\ny\nz\ntwo"), (3, None)]
     found = collected(remove_repeated_lines(documents(spark, rows)))
@@ -74,7 +88,9 @@ def test_the_pipeline_cuts_short_repeats_and_counts_repeated_rows_once(spark):
     nameless = "Yes.\none two three four five"
     cases = [*short_repeats(), (None, nameless, nameless)] * 2
     found = corpus_pipeline.deduplicate_lines(spark, documents(spark, [case[:2] for case in cases]), "")
-    assert_rows(found.select("doc_id", "text"), [(doc_id, rest) for doc_id, _, rest in cases])
+    falls_under_ten_words = 4
+    expected = [(doc_id, rest) for doc_id, _, rest in cases if doc_id != falls_under_ten_words]
+    assert_rows(found.select("doc_id", "text"), expected)
 
 
 def test_the_generated_corpus_matches_sql_without_python(spark, sample_dir):

@@ -5,8 +5,10 @@ import pytest
 from tests.llm.support import documents
 from tests.support import assert_rows
 from wattloom.llm import queries
-from wattloom.llm.jaccard_join import drop_similar_documents
-from wattloom.llm.packing import cut_documents
+from wattloom.llm.jaccard_join import drop_similar_documents, link_similar_documents
+from wattloom.llm.line_dedup import SingleLines, remove_repeated_lines
+from wattloom.llm.packing import cut_documents, pack_pieces
+from wattloom.llm.quality_rules import apply_quality_rules
 from wattloom.llm.sentence_pieces import decode_pieces, encode_n_best
 from wattloom.llm.substring_dedup import remove_repeated_passages
 from wattloom.llm.token_counts import count_tokens
@@ -40,3 +42,17 @@ def test_rows_without_words_keep_their_other_columns(spark, name):
     docs = documents(spark, [(1, None), (2, "")]).selectExpr("*", *(f"{sql} AS {name}" for name, sql in OTHERS.items()))
     shown = ["doc_id", *(f"string({column})" for column in OTHERS)]
     assert_rows(OPERATORS[name](docs).selectExpr(*shown), docs.selectExpr(*shown))
+
+
+ON_EMPTY_TABLES = {
+    "passages": remove_repeated_passages,
+    "quality": apply_quality_rules,
+    "packing": lambda docs: pack_pieces(OPERATORS["pieces"](docs)),
+    "lines": lambda docs: remove_repeated_lines(docs, singles=SingleLines()),
+    "links": link_similar_documents,
+}
+
+
+@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
+def test_no_rows_give_no_rows(spark, name):
+    assert ON_EMPTY_TABLES[name](documents(spark, [])).collect() == []

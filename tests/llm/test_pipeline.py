@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, collected, documents, prose
+from tests.support import assert_rows, data_files, stop_before_commit
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.storage.workspace import shared_folder
 
@@ -48,3 +49,23 @@ def test_an_empty_table_passes_through_every_stage_and_no_steps_are_left(spark,
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert packed.isEmpty()
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("*-steps-*"))
+
+
+def test_near_copies_leave_no_fragment_and_a_stopped_run_resumes(spark, tmp_path):
+    random = Random(1)
+    lines, passage = [prose(random, 30) for _ in range(6)], prose(random, 60)
+    texts = [
+        "\n".join(lines),
+        "\n".join([f"Edited {lines[0]}", *lines[1:4], f"Edited {lines[4]}", lines[5]]),
+        f"{prose(random, 40)} {passage}",
+        f"Just four more words. {passage}",
+        f"Only a heading.\n{lines[2]}",
+        "\n".join([prose(random, 70), *lines[:2]]),
+    ]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    with stop_before_commit(2):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    first_stage = data_files(tmp_path / "out/quality_rules")
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(packed.select("doc_id").distinct(), [(0,), (2,), (5,)])
+    assert first_stage and first_stage < data_files(tmp_path / "out")

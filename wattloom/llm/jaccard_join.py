@@ -49,7 +49,7 @@ def link_similar_documents(
     A text with fewer words than a shingle is one shingle, and a long one is compared whole. A null or blank
     text is similar to nothing, and so is a row without an id, whose class is null. Repeated rows are one
     document and all get its result; different texts under one id are different documents. A similarity that
-    ties with the threshold is a link. An empty table gives an empty one.
+    ties with the threshold is a link. An empty table gives an empty one. An added column replaces any of its name.
     """
     classed = docs.select("*", document_key()).join(_classes(docs, similarity, block_texts), "document", "left")
     return classed.select(

@@ -59,6 +59,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 2, singles: SingleLine
     A null text stays null and has no lines, an empty one stays empty, and a long one is searched whole.
     Repeated rows are one document and all get its result. Different texts that tie in ``doc_id`` are ordered
     by their hash. A row without an id neither cuts nor is cut. An empty table gives an empty one.
+    An added column replaces any of its name.
     """
     if min_run < 1:
         raise ValueError("A run has at least one line.")

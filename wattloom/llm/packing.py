@@ -82,6 +82,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
 
     A null or empty text is one piece that holds only ``end_id``, and a long one is encoded whole. Every row
     is a document of its own, whether its id is null, tied or repeated. An empty table gives an empty one.
+    An added column replaces any of its name.
     """
     vocabulary = SharedVocabulary(docs.sparkSession, tokenizer_path, _Encoder)
 
@@ -115,6 +116,7 @@ def pack_pieces(
 
     Tied and repeated rows each get a place, also without an id. A ``length`` that is null or not between 1
     and ``capacity`` has none: both columns are null. An empty table gives an empty one.
+    An added column replaces any of its name.
     """
     if min(capacity, open_bins, stream_pieces, wave_pieces) < 1:
         raise ValueError("All sizes must be positive.")

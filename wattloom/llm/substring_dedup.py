@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null, empty or short text is left as it is, and a long one is searched whole. Repeats within one
     document stay. Rows that tie in ``doc_id``, repeated rows among them, do not cut each other. A row without
-    an id neither cuts nor is cut. An empty table gives an empty one.
+    an id neither cuts nor is cut. An empty table gives an empty one. An added column replaces any of its name.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

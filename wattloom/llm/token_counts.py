@@ -77,6 +77,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Words lie between ASCII white space and are not normalized. One that the pieces cannot spell is a single
     unknown token. A null or empty text counts zero, and long texts and words are counted whole. Every row is
     counted alone, so ids, ties and repeats do not matter. An empty table gives an empty one.
+    An added column replaces any of its name.
     """
     vocabulary = SharedVocabulary(docs.sparkSession, tokenizer_path, _word_counter)
 
