@@ -14,9 +14,10 @@ from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from wattloom.functions.columns import quoted
 from wattloom.schemas import TEXT, struct, types_of
-from wattloom.sources.csv_splits import read_records
+from wattloom.sources.csv_splits import is_reachable, read_records
 from wattloom.sources.file_origin import file_name
 from wattloom.sources.file_tree import bytes_per_task
+from wattloom.storage import files
 
 _DIALECT = {
     "header": True,
@@ -96,7 +97,7 @@ def _split_large_files(spark: SparkSession, path: str, written: list[str]) -> tu
     size, is_plain = F.col("_metadata.file_size"), F.col("_metadata.file_name").endswith(".csv")
     total_bytes, largest = listing.select(F.sum(size), F.max(F.when(is_plain, size))).first()
     split_bytes = bytes_per_task(spark, total_bytes or 0)
-    if (largest or 0) <= 2 * split_bytes:
+    if (largest or 0) <= 2 * split_bytes or not is_reachable(files.address(spark, path)):
         return rows.select("*", file_name()), None
     is_large = is_plain & (size > 2 * split_bytes)
     large = listing.where(is_large).select(F.col("_metadata.file_path").alias("address"), size.alias("size"))

@@ -26,6 +26,15 @@ _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 _SURVEY = "address string, size long, start long, first_line long, first_record long, toggles int, settles boolean"
 
 
+def is_reachable(address: str) -> bool:
+    """Whether Arrow has a file system for an address. Spark knows some that it does not."""
+    try:
+        FileSystem.from_uri(address)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def read_records(listing: DataFrame, header: Sequence[str], split_bytes: int, tasks: int) -> DataFrame:
     """``file_name`` and the text of each ``record`` of the uncompressed files with an ``address`` and a ``size``.
 
