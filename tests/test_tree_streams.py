@@ -87,18 +87,18 @@ def test_every_table_forgets_what_rewritten_files_held(spark, tree, tmp_path):
 
     def take(number):
         journal.poll()
-        folders = journal.read(spark.read.parquet(f"{tmp_path}/journal/{number:010d}"))
+        folders = journal.read(spark.read.parquet(f"{tmp_path}/journal/*").where(f"poll = {number}"))
         run_together(spark, *(lambda table=table: table.take_folders(folders, number) for table in tables))
 
     for channel in ("00_total", "01_TV"):
         add_meter_file(tree, sample(at(), 10, channel), sample(at(1), 90, channel), sample(at(9), 0, channel))
         add_meter_file(tree, sample(at(1, minutes=5), 5, channel), sample(at(hours=23), 70, channel))
     lost = add_meter_file(tree, sample(at(), house="07"))
-    take(0)
+    take(1)
     for channel in ("00_total", "01_TV"):
         add_meter_file(tree, sample(at(), 30, channel), sample(at(hours=23.5), 1, channel))
     cut_off(lost)
-    take(1)
+    take(2)
 
     read_meter_tree(spark, str(tree)).write.parquet(f"{tmp_path}/meter_samples.parquet")
     for table, statement in zip(tables, TABLES.values()):

@@ -6,6 +6,7 @@ with a journal. Each folder in which a file came, changed or went gets a new ent
 now holds. The journal is what Spark streams, and a folder's entry replaces whatever was taken from it before.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,15 +83,17 @@ class TreeJournal:
         newest = with_latest(entries.select(*_JOURNAL.names), ["folder"], "poll")
         return read_day_folders(with_modification_time(newest, self._tree.time_zone), self._tree.root)
 
-    def _polls(self) -> list[str]:
-        return [files.escape_glob(f"{self._path}/{name}") for name in files.list_names(self._spark, self._path)]
+    def _all_entries(self) -> DataFrame:
+        if not files.exists(self._spark, self._path):
+            return read_parquet(self._spark, _JOURNAL)
+        return self._spark.read.schema(_JOURNAL).parquet(files.escape_glob(self._path), recursiveFileLookup=True)
 
     def _current(self) -> DataFrame:
-        entries = read_parquet(self._spark, _JOURNAL, *self._polls())
-        return with_latest(entries, ["folder"], "poll").where("size_bytes IS NOT NULL")
+        return with_latest(self._all_entries(), ["folder"], "poll").where("size_bytes IS NOT NULL")
 
     def _enter(self, folders: DataFrame, listed: DataFrame) -> None:
-        number, inspected = len(self._polls()), inspect_meter_files(listed, self._tree.root)
+        number = (self._all_entries().select(F.max("poll")).first()[0] or 0) + 1
         own_rows = folders.withColumn("file_path", F.col("folder"))
-        entries = union_by_name(inspected, own_rows).withColumn("poll", F.lit(number)).to(_JOURNAL)
-        entries.repartition("folder").write.option("maxRecordsPerFile", 0).parquet(f"{self._path}/{number:010d}")
+        entries = union_by_name(inspect_meter_files(listed, self._tree.root), own_rows)
+        by_folder = entries.withColumn("poll", F.lit(number)).to(_JOURNAL).repartition("folder")
+        by_folder.write.option("maxRecordsPerFile", 0).parquet(f"{self._path}/{number:010d}-{uuid.uuid4().hex}")
