@@ -1,6 +1,6 @@
 """Frequent phrases by dynamic itemset counting (Brin, Motwani, Ullman and Tsur, 1997).
 
-The corpus is dealt into shards, which are scanned one after another, round and round. A phrase starts to be
+The corpus is dealt into shards, which are scanned one after another in a cycle. A phrase starts to be
 counted right after the scan in which both phrases that are one word shorter have reached the threshold, so
 phrases of all lengths are counted side by side. It stops when it has seen every shard once.
 
