@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
-from tests.builders import add_file, at, backdate, page, sample, table_markup
+from tests.builders import add_file, at, backdate, frame, observation, page, sample, table_markup
 from tests.support import assert_matches_sql, assert_rows, data_files, stop_before_commit
 from wattloom.queries import streams_sql
 from wattloom.sources.tables import DataFolder

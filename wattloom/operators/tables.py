@@ -44,7 +44,7 @@ def distinct_hours(hours: DataFrame) -> DataFrame:
     """Saved hourly rows with NaN as null and repeated rows once.
 
     Copies collapse before the shuffle. What remains of a house is bounded by the calendar, at 8,784
-    rows a year, which is what lets the hourly operators use one window per house.
+    rows a year.
     """
     return nan_to_null(hours).distinct()
 

@@ -1,6 +1,6 @@
 """The records of large CSV files, read by many tasks although a quoted field may hold line breaks.
 
-Whether a line starts inside quotes depends on all bytes before it. So each stretch of a file is first surveyed
+Whether a line starts inside quotes depends on all bytes before it. So each stretch of a file is first scouted
 for both cases. One small window for each file then chains the answers, which gives every stretch its first
 true record, and the pieces between those cuts are read independently.
 """
@@ -23,7 +23,7 @@ _BLOCK_BYTES = 4 << 20
 _PROBE_BYTES = 1 << 16
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
-_SURVEY = "address string, size long, start long, first_line long, first_record long, toggles int, settles boolean"
+_SCOUTED = "address string, size long, start long, first_line long, first_record long, toggles int, settles boolean"
 
 
 def is_reachable(address: str) -> bool:
@@ -43,16 +43,16 @@ def read_records(listing: DataFrame, header: Sequence[str], split_bytes: int, ta
     show_package_to_workers(listing.sparkSession)
     stretches = listing.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))))
     task = F.pmod(F.hash("address") + F.floor(F.col("start") / split_bytes), F.lit(tasks)).cast("int")
-    surveyed = stretches.repartitionById(tasks, task).mapInArrow(partial(_survey, split_bytes=split_bytes), _SURVEY)
-    pieces = _pieces(surveyed).repartitionById(tasks, task)
+    scouted = stretches.repartitionById(tasks, task).mapInArrow(partial(_scout, split_bytes=split_bytes), _SCOUTED)
+    pieces = _pieces(scouted).repartitionById(tasks, task)
     records = pieces.mapInArrow(partial(_read_pieces, header=header), "file_name string, record binary")
     return records.withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
 
 
-def _pieces(surveyed: DataFrame) -> DataFrame:
+def _pieces(scouted: DataFrame) -> DataFrame:
     """A stretch ends inside quotes if they were toggled an odd number of times since one last settled the matter."""
     file = Window.partitionBy("address").orderBy("start")
-    counted = surveyed.withColumn("toggled", F.sum("toggles").over(file))
+    counted = scouted.withColumn("toggled", F.sum("toggles").over(file))
     settled = F.max(F.when(F.col("settles"), F.col("toggled") - F.col("toggles")).otherwise(0)).over(file)
     chained = counted.withColumn("ends_inside", (F.col("toggled") - settled) % 2 == 1)
     cut = F.when(F.lag("ends_inside").over(file), F.col("first_record")).otherwise(F.col("first_line"))
@@ -60,7 +60,7 @@ def _pieces(surveyed: DataFrame) -> DataFrame:
     return cuts.select("address", "start", "cut", F.coalesce(F.lead("cut").over(file), F.col("size")).alias("end"))
 
 
-def _survey(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+def _scout(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
     """What the lines that start in each stretch do to the quoting, and the first record if they start inside."""
     for stretch in (row for batch in batches for row in batch.to_pylist()):
         with _open(stretch["address"]) as content:
