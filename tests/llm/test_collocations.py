@@ -9,6 +9,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, assert_same_as_sql
 from tests.support import assert_rows
 from wattloom.llm import queries, queries_sql
+from wattloom.llm.batches import sum_counts
 from wattloom.llm.collocations import mine_collocations, rank_collocations
 from wattloom.llm.frequent_phrases import count_frequent_phrases
 
@@ -74,3 +75,8 @@ def test_no_words_give_no_rows(spark, rows):
 
 def test_the_query_equals_its_sql(spark, sample_dir):
     assert_same_as_sql(queries.top_collocations(spark, sample_dir), queries_sql.TOP_COLLOCATIONS, sample_dir)
+
+
+def test_counts_are_added_up_across_the_batches_of_a_task(spark):
+    counts = spark.range(50_000).selectExpr("greatest(id % 3001, 2000) - 2500 AS key", "id AS count")
+    assert_rows(sum_counts(counts), counts.groupBy("key").sum("count"))

@@ -51,7 +51,7 @@ def test_an_empty_table_passes_through_every_stage_and_no_steps_are_left(spark,
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("*-steps-*"))
 
 
-def test_near_copies_leave_no_fragment_and_a_stopped_run_resumes(spark, tmp_path):
+def test_documents_that_are_mostly_cut_go_and_a_stopped_run_resumes(spark, tmp_path):
     random = Random(1)
     lines, passage = [prose(random, 30) for _ in range(6)], prose(random, 60)
     texts = [
