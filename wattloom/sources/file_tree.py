@@ -24,6 +24,7 @@ ENTRIES = struct(file_path=TEXT, size_bytes=LONG, modified_ns=LONG)
 
 # As many levels as a meter tree has, so that one without deeper folders is listed in a single job.
 _LEVELS_PER_JOB = 3
+_MIN_TASKS = 8
 _MIN_TASK_BYTES = 4 << 20
 
 
@@ -38,7 +39,7 @@ def list_files(
     if not files.exists(spark, root):
         raise FileNotFoundError(root)
     show_package_to_workers(spark)
-    tasks, workspace = int(spark.conf.get("spark.sql.shuffle.partitions")), workspace or new_folder(spark, "listing")
+    tasks, workspace = file_tasks(spark), workspace or new_folder(spark, "listing")
     open_folders = partial(_open_folders, address=files.address(spark, root))
     starts = F.lit([""] if folders is None else list(dict.fromkeys(filter(None, folders)))).cast("array<string>")
     unknown = F.lit(None).cast("long")
@@ -52,6 +53,11 @@ def list_files(
     return read_parquet(spark, ENTRIES, *saved).where("size_bytes IS NOT NULL")
 
 
+def file_tasks(spark: SparkSession) -> int:
+    """How many tasks list or open files: one for each core, as even an empty one costs a call of a Python worker."""
+    return max(spark.sparkContext.defaultParallelism, _MIN_TASKS)
+
+
 def bytes_per_task(spark: SparkSession, total_bytes: int) -> int:
     """How much of some files one task should read: a core's share, up to ``spark.sql.files.maxPartitionBytes``."""
     limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

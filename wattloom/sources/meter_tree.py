@@ -17,12 +17,13 @@ from wattloom.functions.times import local_time
 from wattloom.operators.listing import tree_files, with_file_status
 from wattloom.operators.readings import POWERS
 from wattloom.schemas import METER_FILE, struct, types_of
-from wattloom.sources.file_tree import bytes_per_task, list_files
+from wattloom.sources.file_tree import bytes_per_task, file_tasks, list_files
 from wattloom.sources.row_groups import SLICE_RECORDS, row_groups, slice_records
 from wattloom.storage import files
 from wattloom.workers import show_package_to_workers
 
 _FOLDER = ("house", "date_key")
+_FILES_PER_TASK = 2000
 
 
 class DayFolders(NamedTuple):
@@ -66,9 +67,9 @@ def read_meter_files(listing: DataFrame, root: str, powers: Sequence[str] = POWE
     spark = listing.sparkSession
     show_package_to_workers(spark)
     address, chosen = files.address(spark, root), tree_files(listing)
-    total_bytes = chosen.select(F.sum("size_bytes")).first()[0] or 0
+    count, total_bytes = chosen.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
     share = bytes_per_task(spark, total_bytes)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // share)
+    tasks = max(file_tasks(spark), total_bytes // share, count // _FILES_PER_TASK)
 
     size, path = F.col("size_bytes"), F.col("file_path")
     bytes_before = F.sum(size).over(Window.partitionBy(*_FOLDER).orderBy("file_name")) - size
@@ -88,7 +89,7 @@ def inspect_meter_files(listing: DataFrame, root: str) -> DataFrame:
     """Add each listed file's ``row_groups`` and ``records``, read from its footer, and its ``depth`` and ``status``."""
     spark = listing.sparkSession
     show_package_to_workers(spark)
-    dealt = listing.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+    dealt = listing.repartition(file_tasks(spark), "file_path")
     opened = dealt.withColumn("row_groups", evaluated_once(row_groups(files.address(spark, root), F.col("file_path"))))
     records = F.expr("reduce(row_groups.group_records, 0L, (total, size) -> total + size)")
     return with_file_status(opened.withColumn("records", records))
