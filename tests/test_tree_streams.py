@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, assert_rows, data_files, stop_befo
 from wattloom.concurrency import run_together
 from wattloom.plans.staging import StagingArea
 from wattloom.queries import streams_sql
+from wattloom.sources import tree_journal
 from wattloom.sources.meter_tree import read_meter_tree
 from wattloom.sources.tables import DataFolder
 from wattloom.sources.tree_journal import TreeJournal, TreeStream
@@ -81,6 +82,35 @@ def test_staging_follows_files_that_break_mend_change_and_go(spark, tree, tmp_pa
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("poll-*"))
 
 
+def test_polls_read_summaries_in_place_of_the_history_also_after_a_stop(spark, tree, tmp_path, monkeypatch):
+    monkeypatch.setattr(tree_journal, "_PARTS_PER_SUMMARY", 2)
+
+    def journal():
+        return TreeJournal(spark, TreeStream(str(tree)), f"{tmp_path}/job")
+
+    def assert_polled(tables, records):
+        journal().poll()
+        seen = journal().files()
+        assert_rows(seen.select("file_path", "records"), [(str(path.relative_to(tree)), n) for path, n in records])
+        assert len({Path(name).parent for name in seen.inputFiles()}) == tables
+
+    steady, removed = add_meter_file(tree, sample(at(), 1)), add_meter_file(tree, sample(at(1), 2))
+    journal().poll()
+    growing = add_meter_file(tree, sample(at(2), 3))
+    with stop_before_commit(1):
+        journal().poll()
+    add_meter_file(tree, *[sample(at(2), 3)] * 2)
+    assert_polled(3, [(steady, 1), (removed, 1), (growing, 2)])
+    add_meter_file(tree, *[sample(at(2), 3)] * 3)
+    assert_polled(1, [(steady, 1), (removed, 1), (growing, 3)])
+    shutil.rmtree(removed.parent)
+    assert_polled(2, [(steady, 1), (growing, 3)])
+    for records, tables in ((4, 2), (5, 3), (6, 1)):
+        add_meter_file(tree, *[sample(at(2), 3)] * records)
+        assert_polled(tables, [(steady, 1), (growing, records)])
+    assert len(list((tmp_path / "job/journal").iterdir())) == 8
+
+
 def test_every_table_forgets_what_rewritten_files_held(spark, tree, tmp_path):
     journal = TreeJournal(spark, TreeStream(str(tree)), str(tmp_path))
     tables = [table(spark, f"{tmp_path}/{table.__name__}") for table in TABLES]

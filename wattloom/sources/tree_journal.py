@@ -4,6 +4,9 @@ Spark's file source cannot follow one: it hides odd names, fails on a file that
 sees a file again and keeps every name in one process. Here the executors list the tree and join the listing
 with a journal. Each folder in which a file came, changed or went gets a new entry with all the files that it
 now holds. The journal is what Spark streams, and a folder's entry replaces whatever was taken from it before.
+
+A poll does not read the whole history. The newest entries of every 16 polls are gathered into a summary, those of
+every 16 summaries into one again, and so on. After a million polls, fewer than 80 tables tell what was seen last.
 """
 
 import uuid
@@ -20,10 +23,12 @@ from wattloom.sources.file_tree import ENTRIES, list_files
 from wattloom.sources.meter_tree import DayFolders, inspect_meter_files, read_day_folders, with_modification_time
 from wattloom.sources.parquet_files import ANY_FILE_AGE, read_parquet, save_parquet
 from wattloom.storage import files
+from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.workspace import temporary_folder
 
 # Besides its files, an entry has one row without a size, so that a folder which lost all its files has one too.
 _JOURNAL = struct(folder=TEXT, poll=LONG, **types_of(ENTRIES), records=LONG)
+_PARTS_PER_SUMMARY = 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,7 @@ class TreeJournal:
         self._tree = tree
         self._output = output
         self._path = f"{output}/journal"
+        self._summary_log = CommitLog(spark, f"{output}/journal_summaries")
 
     def poll(self) -> None:
         """Enter the folders that have changed, and save the files that give no samples as ``unread_files``.
@@ -83,17 +89,36 @@ class TreeJournal:
         newest = with_latest(entries.select(*_JOURNAL.names), ["folder"], "poll")
         return read_day_folders(with_modification_time(newest, self._tree.time_zone), self._tree.root)
 
-    def _all_entries(self) -> DataFrame:
-        if not files.exists(self._spark, self._path):
-            return read_parquet(self._spark, _JOURNAL)
-        return self._spark.read.schema(_JOURNAL).parquet(files.escape_glob(self._path), recursiveFileLookup=True)
+    def _summaries(self) -> dict[str, int]:
+        """The names of the summaries in use, each with the last poll that it covers."""
+        return self._summary_log.state()
+
+    def _entries_after(self, poll: int) -> DataFrame:
+        """Entries of later polls, each folder's newest among them, from the summaries as far as these reach."""
+        summaries, names = self._summaries(), files.list_names(self._spark, self._path)
+        covered = max(summaries.values(), default=0)
+        paths = [self._summary_log.data_path(name) for name, last in summaries.items() if last > poll]
+        paths += [f"{self._path}/{name}" for name in names if int(name.partition("-")[0]) > covered]
+        return read_parquet(self._spark, _JOURNAL, *map(files.escape_glob, paths))
 
     def _current(self) -> DataFrame:
-        return with_latest(self._all_entries(), ["folder"], "poll").where("size_bytes IS NOT NULL")
+        return with_latest(self._entries_after(0), ["folder"], "poll").where("size_bytes IS NOT NULL")
 
     def _enter(self, folders: DataFrame, listed: DataFrame) -> None:
-        number = (self._all_entries().select(F.max("poll")).first()[0] or 0) + 1
+        number = (self._entries_after(0).select(F.max("poll")).first()[0] or 0) + 1
         own_rows = folders.withColumn("file_path", F.col("folder"))
         entries = union_by_name(inspect_meter_files(listed, self._tree.root), own_rows)
         by_folder = entries.withColumn("poll", F.lit(number)).to(_JOURNAL).repartition("folder")
         by_folder.write.option("maxRecordsPerFile", 0).parquet(f"{self._path}/{number:010d}-{uuid.uuid4().hex}")
+        if number % _PARTS_PER_SUMMARY == 0:
+            self._summarise(number)
+
+    def _summarise(self, poll: int) -> None:
+        """If this is stopped, the parts stay in use, and the next summary takes them in."""
+        span = _PARTS_PER_SUMMARY
+        while poll % (span * _PARTS_PER_SUMMARY) == 0:
+            span *= _PARTS_PER_SUMMARY
+        older = {name: last for name, last in self._summaries().items() if last <= poll - span}
+        entries, name = self._entries_after(max(older.values(), default=0)), self._summary_log.new_data_name()
+        with_latest(entries, ["folder"], "poll").hint("rebalance").write.parquet(self._summary_log.data_path(name))
+        self._summary_log.commit(f"poll-{poll}", older | {name: poll})
