@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from wattloom.storage.workspace import new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session that is writing, how many writes are under way and what the setting was before the first.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = Lock()
+
 
 class Scratch:
     """A new folder for the tables between an operator's steps, removed when the ``with`` block ends.
@@ -61,10 +66,20 @@ def _write(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Let Spark free a write's shuffle files when it ends, and not at some later garbage collection.
+
+    The setting belongs to the session. Where writes of several threads overlap, the last to end restores it.
+    """
+    with _writing_lock:
+        writes, before = _writing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _writing[spark] = writes + 1, before
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _writing_lock:
+            writes, before = _writing.pop(spark)
+            if writes > 1:
+                _writing[spark] = writes - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
