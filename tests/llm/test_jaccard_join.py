@@ -5,10 +5,12 @@ from math import comb
 from random import Random
 
 import numpy as np
+import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_same_as_sql, collected, documents, prose, words_of
-from wattloom.llm import queries, queries_sql
-from wattloom.llm.jaccard_join import link_similar_documents
+from wattloom.llm import jaccard_join, queries, queries_sql
+from wattloom.llm.batches import map_groups
+from wattloom.llm.jaccard_join import drop_similar_documents, link_similar_documents
 from wattloom.llm.minhash import Similarity, exact_jaccard, prune, signatures
 
 
@@ -34,6 +36,25 @@ def pairs_of_sets(count, shared, own):
     return signatures(elements.ravel(), np.arange(2 * count) * (shared + own), Similarity().bands)
 
 
+def edited(random, words, edits):
+    """The words with so many of them replaced."""
+    places = random.sample(range(len(words)), edits)
+    return " ".join(prose(random, 1) if place in places else word for place, word in enumerate(words))
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows that each step has sent to its tiles."""
+    counts = []
+
+    def counted(tiles, *arguments):
+        counts.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counted)
+    return counts
+
+
 def test_pruning_drops_dissimilar_pairs_and_spares_those_at_the_threshold():
     pairs = np.arange(4000).reshape(-1, 2)
     at_threshold, dissimilar = pairs_of_sets(2000, 80, 10), pairs_of_sets(2000, 40, 30)
@@ -73,5 +94,34 @@ def test_classes_and_links_with_groups_larger_than_a_block(spark):
     assert [expected[row] for row in rows if row[0] in (2, 3)] == [(1, 1), (3, 0)]
 
 
+def test_crowds_that_overlap_and_have_members_on_both_sides_of_the_threshold(spark):
+    random = Random(1)
+    base, edge = prose(random, 200).split(), prose(random, 94).split()
+    sibling, cousin = ([*base[:-own], *prose(random, own).split()] for own in (14, 60))
+    texts = [edited(random, words, edits) for words in (base, sibling, cousin) for edits in [1] * 30 + [2, 3, 4, 5] * 6]
+    # With one edit each, two of these texts have a similarity of exactly 0.8.
+    texts += [edited(random, edge, edits) for edits in [1] * 30 + [2] * 5]
+    texts += [" ".join(base), *random.choices(texts, k=40)]
+    random.shuffle(texts)
+    docs, expected = documents(spark, enumerate(texts)), brute_force(list(enumerate(texts)))
+
+    found = collected(link_similar_documents(docs, block_texts=16))
+    assert {(row["doc_id"], row["text"]): (row["class_id"], row["n_links"]) for row in found} == expected
+    kept = collected(drop_similar_documents(docs, block_texts=64))
+    assert sorted(row["doc_id"] for row in kept) == sorted({class_id for class_id, _ in expected.values()})
+
+
+def test_the_work_on_near_copies_grows_in_proportion_to_their_number(spark, tile_rows):
+    random, work = Random(2), []
+    base = prose(random, 150).split()
+    for count in (2000, 20_000):
+        texts = [edited(random, base, 2), *(edited(random, base, 1) for _ in range(count))]
+        found = link_similar_documents(documents(spark, enumerate(texts))).groupBy("class_id", "n_links").count()
+        assert [tuple(row) for row in found.collect()] == [(0, count, count + 1)]
+        work.append(sum(tile_rows))
+        tile_rows.clear()
+    assert work[1] <= 12 * work[0]
+
+
 def test_the_generated_corpus_matches_sql(spark, sample_dir):
     assert_same_as_sql(queries.similar_documents(spark, sample_dir), queries_sql.SIMILAR_DOCUMENTS, sample_dir)

@@ -33,6 +33,13 @@ def with_group_stats(
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def with_group_facts(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join with one row of ``facts`` for each ``key``, salted like that of ``with_group_stats``."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(facts, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the least node that it is connected to, for a saved table of ``(node, other)``.
 

@@ -10,10 +10,14 @@
 Pairs never become rows. Buckets and neighbourhoods are cut into blocks of bounded size, a task compares two
 blocks (a *tile*) at a time, and it emits one row of bounded size for each member. A text goes only to the tiles
 in which it has a partner, so a long chain of similar texts costs no more than its links.
+
+Large buckets would still need a tile for every two of their blocks. So ``crowds`` first proves the links within
+the *core* of each large group of near copies, and only the pairs that reach outside a core take steps 2 and 3.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +26,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import Columns, map_groups, map_slices, offsets_of
-from wattloom.llm.columns import document_key, identified_texts, reads_only
+from wattloom.llm.columns import document_key, identified_texts, positions, reads_only
+from wattloom.llm.crowds import find_cores
 from wattloom.llm.groups import connected_components, with_group_stats
-from wattloom.llm.minhash import Similarity, exact_jaccard, prune, shingle, signatures
+from wattloom.llm.minhash import Similarity, exact_jaccard, prune, shingle, shingle_sets, signatures
 from wattloom.llm.scratch import Scratch, keep
 from wattloom.operators.tables import first_row
 
 BLOCK_TEXTS = 1024
 _BLOCK_SHINGLES = 1 << 20
+# The members of a bucket, or the partners of a text, are a crowd if they fill more than an eighth of a block.
+_CROWDS_PER_BLOCK = 8
+_LAYOUT = ("main_core", "blocks", "core_blocks")
 
 _KEY = "struct<doc_id: long, variant: long>"
 _SKETCHES = f"document {_KEY}, digest binary, shingles long, signature array<long>"
-_LIKELY = f"node {_KEY}, other {_KEY}, partners array<long>, is_crowded boolean"
+_LIKELY = f"node {_KEY}, other {_KEY}, partners array<struct<core: long, lot: long>>, is_crowded boolean"
 _VERIFIED = f"node {_KEY}, other {_KEY}, links long"
 
 
@@ -51,7 +59,8 @@ def link_similar_documents(
     document and all get its result; different texts under one id are different documents. A similarity that
     ties with the threshold is a link. An empty table gives an empty one. An added column replaces any of its name.
     """
-    classed = docs.select("*", document_key()).join(_classes(docs, similarity, block_texts), "document", "left")
+    classes = _classes(docs, similarity, block_texts, count_links=True)
+    classed = docs.select("*", document_key()).join(classes, "document", "left")
     return classed.select(
         *docs.columns,
         F.coalesce("root", "document")["doc_id"].alias("class_id"),
@@ -69,12 +78,12 @@ def drop_similar_documents(
     """
     others = [F.col(name).cast("string") for name in docs.columns if name != "text"]
     single = first_row(docs.select("*", document_key()), ["document"], [F.xxhash64(*others)])
-    followers = _classes(docs, similarity, block_texts).where(F.col("document") != F.col("root"))
+    followers = _classes(docs, similarity, block_texts, count_links=False).where(F.col("document") != F.col("root"))
     return single.join(followers, "document", "left_anti").drop("document")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """``document``, ``root`` and ``n_links`` of the documents that have a link."""
+def _classes(docs: DataFrame, similarity: Similarity, block_texts: int, count_links: bool) -> DataFrame:
+    """``document`` and ``root`` of the documents that have a link, and with ``count_links`` their ``n_links``."""
     texts = identified_texts(docs)
     with Scratch(docs.sparkSession, "similar") as scratch:
         sketches = scratch.save(map_slices(texts, partial(_sketch, similarity=similarity), _SKETCHES).distinct())
@@ -82,9 +91,15 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
             with_group_stats(sketches, ["digest"], "document", original=F.min("document"), copies=F.count("*"))
         )
         originals = members.where(F.col("document") == F.col("original"))
-        likely = scratch.save(_likely_links(originals, similarity, block_texts))
-        neighbours = scratch.save(originals.join(_neighbourhoods(likely, scratch), "document"))
-        links = scratch.save(_verified_links(neighbours, texts, similarity, block_texts))
+        buckets = scratch.save(_shared_buckets(originals))
+        crowded = buckets.where(F.col("size") > block_texts // _CROWDS_PER_BLOCK)
+        cores = find_cores(crowded, texts, similarity, scratch, all_linked=count_links)
+
+        candidates = buckets.drop("size").join(cores, "document", "left")
+        likely = scratch.save(_likely_links(candidates, originals, similarity, block_texts))
+        neighbours = originals.join(_neighbourhoods(likely, scratch), "document").join(cores, "document", "left")
+        verified = _verified_links(scratch.save(neighbours), texts, similarity, block_texts)
+        links = scratch.save(verified.union(_links_within(cores.join(originals, "document"))))
 
         linked = links.groupBy("node").agg(F.sum("links").alias("links"))
         linked = linked.join(connected_components(links, scratch), "node").toDF("document", "links", "least")
@@ -94,20 +109,30 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
             "n_links": F.count("*") - 1 + F.coalesce(F.sum("links"), F.lit(0)),
         }
         classes = with_group_stats(known, ["original"], "document", F.col("n_links") > 0, **stats)
-        return keep(classes.select("document", *stats), "similar")
+        return keep(classes.select("document", *(stats if count_links else ["root"])), "similar")
+
+
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """``document``, ``band``, ``bucket`` and its ``size``, for the buckets with more than one member."""
+    banded = originals.select("document", F.posexplode("signature").alias("band", "bucket"))
+    return with_group_stats(banded, ["band", "bucket"], "document", F.col("size") > 1, size=F.count("*"))
 
 
-def _likely_links(originals: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Links that span each core. The ``links`` of a node are the documents that the other members stand for."""
+    whole = with_group_stats(cores, ["core"], "document", other=F.min("document"), total=F.sum("copies"))
+    return whole.selectExpr("document AS node", "other", "total - copies AS links").where("links > 0")
+
+
+def _likely_links(candidates: DataFrame, originals: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Links that span the candidate pairs which survive pruning.
 
     A node also lists the tickets of its ``partners`` in a tile, unless they are so many that it ``is_crowded``.
     """
-    banded = originals.select("document", F.posexplode("signature").alias("band", "bucket"))
-    shared = with_group_stats(banded, ["band", "bucket"], "document", F.col("size") > 1, size=F.count("*"))
-    signed = shared.join(originals.select("document", "signature"), "document")
-    blocked = signed.withColumn("blocks", F.ceil(F.col("size") / block_texts)).drop("size")
-    compare = partial(_prune_tile, similarity=similarity, most_listed=block_texts // 8)
-    return _map_tiles(blocked.withColumn("to_meet", _every_block()), ["band", "bucket"], compare, _LIKELY)
+    blocked = _with_blocks(candidates, ["band", "bucket"], F.lit(1), block_texts)
+    signed = blocked.join(originals.select("document", "signature"), "document")
+    compare = partial(_prune_tile, similarity=similarity, most_listed=block_texts // _CROWDS_PER_BLOCK)
+    return _map_tiles(signed.withColumn("to_meet", _unsettled_blocks()), ["band", "bucket"], compare, _LIKELY)
 
 
 def _neighbourhoods(likely: DataFrame, scratch: Scratch) -> DataFrame:
@@ -118,29 +143,55 @@ def _neighbourhoods(likely: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _verified_links(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Links that span the similar pairs. The ``links`` of a node add up to the documents similar to it."""
-    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("shingles") / _BLOCK_SHINGLES))
-    sized = with_group_stats(neighbours, ["root"], "document", blocks=F.least(blocks, F.count("*")))
-    of_partners = F.array_distinct(F.transform("partners", lambda ticket: F.pmod(ticket, F.col("blocks"))))
-    to_meet = F.when(F.col("is_crowded"), _every_block()).otherwise(of_partners).alias("to_meet")
-    blocked = sized.select("root.*", "blocks", to_meet, "document", "copies", "signature")
+    """Links that span the similar pairs. The ``links`` of a node add up to the similar documents outside its core."""
+    load = F.greatest(F.lit(ceil(_BLOCK_SHINGLES / block_texts)), F.least("shingles", F.lit(_BLOCK_SHINGLES)))
+    sized = _with_blocks(neighbours, ["root"], load, _BLOCK_SHINGLES)
+    of_partners = F.array_distinct(F.transform("partners", _block_of))
+    to_meet = F.when(F.col("is_crowded"), _unsettled_blocks()).otherwise(of_partners).alias("to_meet")
+    blocked = sized.select("root.*", *_LAYOUT, to_meet, "document", "core", "copies", "signature")
     with_texts = blocked.join(first_row(texts, ["document"], ["document"]), "document")
     return _map_tiles(with_texts, ["doc_id", "variant"], partial(_verify_tile, similarity=similarity), _VERIFIED)
 
 
-def _every_block() -> Column:
-    return F.sequence(F.lit(0), F.col("blocks") - 1)
+def _with_blocks(members: DataFrame, keys: Sequence[str], load: Column, capacity: int) -> DataFrame:
+    """Add each group's largest core as ``main_core``, its ``core_blocks``, and the ``blocks`` of all other members.
+
+    A group that lies within one core has nothing to compare, and is left out.
+    """
+
+    def blocks_for(is_counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(is_counted, load).otherwise(0)) / capacity)
+
+    led = with_group_stats(members, keys, "document", main_core=F.mode("core", deterministic=True))
+    in_main_core = _is_main(F.col("core"))
+    sizes = {"blocks": blocks_for(~in_main_core), "core_blocks": blocks_for(in_main_core)}
+    return with_group_stats(led, keys, "document", F.col("blocks") > 0, **sizes)
+
+
+def _is_main(core: Column) -> Column:
+    return F.coalesce(core == F.col("main_core"), F.lit(False))
+
+
+def _block_of(ticket: Column) -> Column:
+    """The blocks of the main core are numbered after the others."""
+    in_core = F.col("blocks") + F.pmod(ticket["lot"], F.greatest("core_blocks", F.lit(1)))
+    return F.when(_is_main(ticket["core"]), in_core).otherwise(F.pmod(ticket["lot"], F.col("blocks")))
+
+
+def _unsettled_blocks() -> Column:
+    """All blocks of a member's group, except that those of the main core do not meet each other."""
+    return positions(F.col("blocks") + F.when(_is_main(F.col("core")), 0).otherwise(F.col("core_blocks")))
 
 
 def _map_tiles(
     members: DataFrame, keys: Sequence[str], compare: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str
 ) -> DataFrame:
-    """Deal each group into its number of ``blocks`` by ticket, and pair each member's with those it is ``to_meet``."""
-    dealt = members.withColumn("ticket", F.xxhash64("document")).withColumn("block", F.pmod("ticket", "blocks"))
-    paired = dealt.withColumn("facing", F.explode("to_meet"))
+    """Deal each group into its blocks by ticket, and pair each member's block with those it is ``to_meet``."""
+    ticketed = members.withColumn("ticket", F.struct("core", F.xxhash64("document").alias("lot")))
+    paired = ticketed.withColumn("block", _block_of(F.col("ticket"))).withColumn("facing", F.explode("to_meet"))
     tiles = paired.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
     return map_groups(
-        tiles.drop("blocks", "to_meet", "facing"),
+        tiles.drop(*_LAYOUT, "core", "to_meet", "facing"),
         [*keys, "low", "high"],
         ["document"],
         lambda parts: compare(pa.concat_batches(list(parts))),
@@ -188,8 +239,7 @@ def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[Colum
     pairs = prune(signed, np.argwhere(is_candidate), similarity)
     if not len(pairs):
         return
-    shingles, offsets = shingle(tile["text"], similarity.shingle_words)
-    sets = [np.unique(part) for part in np.split(shingles, offsets[1:-1])]
+    sets = shingle_sets(tile["text"], similarity.shingle_words)
     pairs = pairs[exact_jaccard(sets, pairs) >= similarity.threshold]
     partner_copies = tile["copies"].to_numpy()[pairs[:, ::-1]]
     links = np.bincount(pairs.ravel(), partner_copies.ravel(), tile.num_rows).astype(np.int64)
@@ -199,11 +249,15 @@ def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[Colum
 
 
 def _open_tile(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The members' signatures, and a mask of the pairs that belong to this tile and to no other."""
+    """The members' signatures, and a mask of the pairs that belong to this tile, and to no other tile or core."""
     places, blocks = np.arange(tile.num_rows), tile["block"].to_numpy()
     is_candidate = places[:, None] < places
     if tile["low"][0] != tile["high"][0]:
         is_candidate &= blocks[:, None] != blocks
+    cores = tile["ticket"].field("core")
+    if cores.null_count < len(cores):
+        numbers = cores.dictionary_encode().indices.fill_null(-1).to_numpy()
+        is_candidate &= (numbers[:, None] != numbers) | (numbers < 0)
     return tile["signature"].flatten().to_numpy().reshape(tile.num_rows, -1), is_candidate
 
 

@@ -60,6 +60,12 @@ def shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return name_windows(words, width)[expand_ranges(offsets_of(counts + padding)[:-1], shingles)], offsets_of(shingles)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    shingles, offsets = shingle(texts, width)
+    return [np.unique(part) for part in np.split(shingles, offsets[1:-1])]
+
+
 def signatures(shingles: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray:
     """One row of ``bands`` longs for each non-empty set of shingles that begins at one of ``starts``."""
     seeds = np.arange(1, bands * _VALUES_PER_BAND + 1, dtype=np.uint64)
