@@ -95,7 +95,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int, count_li
         crowded = buckets.where(F.col("size") > block_texts // _CROWDS_PER_BLOCK)
         cores = find_cores(crowded, texts, similarity, scratch, all_linked=count_links)
 
-        candidates = buckets.drop("size").join(cores, "document", "left")
+        by_document = buckets.groupBy("document").agg(F.collect_list(F.struct("band", "bucket")).alias("buckets"))
+        candidates = scratch.save(by_document.join(cores, "document", "left"))
         likely = scratch.save(_likely_links(candidates, originals, similarity, block_texts))
         neighbours = originals.join(_neighbourhoods(likely, scratch), "document").join(cores, "document", "left")
         verified = _verified_links(scratch.save(neighbours), texts, similarity, block_texts)
@@ -129,7 +130,8 @@ def _likely_links(candidates: DataFrame, originals: DataFrame, similarity: Simil
 
     A node also lists the tickets of its ``partners`` in a tile, unless they are so many that it ``is_crowded``.
     """
-    blocked = _with_blocks(candidates, ["band", "bucket"], F.lit(1), block_texts)
+    banded = candidates.select("document", "core", F.inline("buckets"))
+    blocked = _with_blocks(banded, ["band", "bucket"], F.lit(1), block_texts)
     signed = blocked.join(originals.select("document", "signature"), "document")
     compare = partial(_prune_tile, similarity=similarity, most_listed=block_texts // _CROWDS_PER_BLOCK)
     return _map_tiles(signed.withColumn("to_meet", _unsettled_blocks()), ["band", "bucket"], compare, _LIKELY)
