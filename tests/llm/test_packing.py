@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, collected, documents, prose
+from tests.support import task_sizes
 from wattloom.llm import queries
 from wattloom.llm.packing import OpenBins, assemble_sequences, cut_documents, pack_pieces
 from wattloom.llm.vocabularies import tokenizer_file
@@ -69,6 +70,12 @@ def test_a_length_that_fits_no_sequence_gets_no_place(spark):
     assert dict(pack_pieces(pieces, 8).select("length", "offset").collect()) == {None: None, 0: None, 9: None, 8: 0}
 
 
+def test_every_stream_has_a_task_of_its_own(spark):
+    pieces = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "id % 8 + 1 AS length")
+    sizes = task_sizes(pack_pieces(pieces, 8, stream_pieces=1000))
+    assert len(sizes) == 20 and max(sizes) < 1200
+
+
 def test_the_generated_corpus_is_packed_tightly(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").toArrow().to_pydict()
     ids = dict(zip(docs["doc_id"], ids_of(docs["text"])))

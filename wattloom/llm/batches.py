@@ -7,6 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,15 +49,20 @@ def map_groups(
     order: Sequence[Column | str],
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType | str,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The rows that ``compute`` makes of each group of integer ``keys``, streamed to it in the given order."""
+    """The rows that ``compute`` makes of each group of integer ``keys``, streamed to it in the given order.
+
+    Groups are placed by hash. A few large ones would collide, so with ``tasks`` the first key is a group's task.
+    """
 
     def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (part for batch in batches for part in _key_runs(batch, keys))
         for _, group in groupby(parts, key=itemgetter(0)):
             yield from compute(rows for _, rows in group)
 
-    return _map(frame.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, schema)
+    placed = frame.repartitionById(tasks, F.col(keys[0]).cast("int")) if tasks else frame.repartition(*keys)
+    return _map(placed.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
 def map_row_groups(

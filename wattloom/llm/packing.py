@@ -111,8 +111,8 @@ def pack_pieces(
 
     A hash of id, piece and length deals the pieces into streams of about ``stream_pieces``, so no source or
     group of copies can crowd one, and a task that is run again packs alike. A stream arrives in waves of about
-    ``wave_pieces``, the longest of each first. A task places every piece for good as it comes, and holds only
-    its ``open_bins``. Other columns travel with the pieces, so drop those that are not needed.
+    ``wave_pieces``, the longest of each first. Its own task places every piece for good as it comes, and holds only
+    the ``open_bins``. Other columns travel with the pieces, so drop those that are not needed.
 
     Tied and repeated rows each get a place, also without an id. A ``length`` that is null or not between 1
     and ``capacity`` has none: both columns are null. An empty table gives an empty one.
@@ -127,7 +127,7 @@ def pack_pieces(
     dealt = stored.withColumns({"wave": wave, "stream": wave % streams})
     schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id long, offset long")])
     pack = partial(_pack_stream, names=names, streams=streams, capacity=capacity, open_bins=open_bins)
-    return map_groups(dealt, ["stream"], ["wave", F.desc("length"), "doc_id", "piece"], pack, schema)
+    return map_groups(dealt, ["stream"], ["wave", F.desc("length"), "doc_id", "piece"], pack, schema, tasks=streams)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
