@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, wall_clock
-from wattloom.operators.features import lagged, with_hour_number
+from wattloom.operators.time_blocks import in_time_blocks, lagged, own_rows
 from wattloom.schemas import DOUBLE, INT, TEXT, struct
 
 HOUR_MEANS = struct(house=TEXT, hour=INT, hour_mean=DOUBLE)
@@ -24,8 +24,9 @@ def score_baselines(hours: DataFrame, split: date) -> DataFrame:
     """The errors of each naive method per house, over the hours from ``split`` on that it can predict."""
     error = F.col("predicted") - F.col("ap_total")
     return (
-        with_hour_number(hours)
+        in_time_blocks(hours, days_back=7)
         .withColumns({method: lagged("ap_total", lag) for method, lag in _LAGS.items()})
+        .transform(own_rows)
         .where(F.col("ts") >= wall_clock(split))
         .withColumn("hour", F.hour("ts"))
         .join(hour_means(hours, split), ["house", "hour"], "left")

@@ -4,11 +4,15 @@ The regression predicts an hour's ``deviation``, which is its distance from the
 that load. Large and small houses can therefore learn from each other. A horizon is a set of features,
 each an SQL expression; what they may look at decides what the model is good for. A missing input counts
 as no deviation, so a house with a profile always gets a prediction, and nothing is ever filled.
+
+A feature's window is partitioned by ``block``, a stretch of one house's hours, and may reach ``DAYS_BACK`` dates
+back and ``DAYS_AHEAD`` ahead. So no task holds a whole house, however long its span is.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -22,10 +26,11 @@ from wattloom.forecasting.preparation import feature_stages
 from wattloom.forecasting.profiles import known_load, read_profiles, save_profiles, slot, usual_load
 from wattloom.functions.columns import clipped
 from wattloom.functions.times import HOURS_PER_WEEK, wall_clock
-from wattloom.operators.features import with_hour_number
+from wattloom.operators.time_blocks import in_time_blocks, own_rows
 from wattloom.storage.workspace import materialize
 
 INPUT_COLUMNS = ("ap_total", "temp_int")
+DAYS_BACK, DAYS_AHEAD = 7, 1
 
 # Deviations are cut off here, so that least squares follows the typical hour and not the spikes.
 _MAX_DEVIATION = 0.4
@@ -34,17 +39,17 @@ _MAX_DEVIATION = 0.4
 def _mean_of_hours(column: str, hours: int, after: bool = False) -> str:
     """A column's mean over so many hours before the row, or after it, with missing hours as 0."""
     span = f"1 FOLLOWING AND {hours} FOLLOWING" if after else f"{hours} PRECEDING AND 1 PRECEDING"
-    return f"sum({column}) OVER (PARTITION BY house ORDER BY hour_number RANGE BETWEEN {span}) / {hours}"
+    return f"sum({column}) OVER (PARTITION BY block ORDER BY hour_number RANGE BETWEEN {span}) / {hours}"
 
 
 def earlier_days(days: int) -> str:
     """The window of the row's hour of day on so many days before it."""
-    return f"(PARTITION BY house, hour(ts) ORDER BY day_number RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+    return f"(PARTITION BY block, hour(ts) ORDER BY day_number RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
 
 
 def _as_of_midnight(column: str) -> str:
     """A column's value in the last row before the row's date, provided that row is of the day before."""
-    before = "(PARTITION BY house ORDER BY day_number RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = "(PARTITION BY block ORDER BY day_number RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return f"if(max(day_number) OVER {before} = day_number - 1, max_by({column}, ts) OVER {before}, NULL)"
 
 
@@ -83,6 +88,10 @@ class LoadModel:
     profiles: DataFrame
     pipeline: PipelineModel
 
+    def __post_init__(self) -> None:
+        if re.search(r"PARTITION\s+BY\s+house\b", self.pipeline.stages[0].getStatement(), re.IGNORECASE):
+            raise ValueError("A window by house would see some hours twice. Partition it by block, and fit again.")
+
     @classmethod
     def fit(
         cls, hours: DataFrame, features: Mapping[str, str], path: str, penalties: Sequence[float] = (0.01,)
@@ -93,7 +102,7 @@ class LoadModel:
         """
         profiles = save_profiles(hours, path)
         prepare, assemble = feature_stages(features)
-        prepared = prepare.transform(_against_profiles(hours, profiles)).dropna(subset="deviation")
+        prepared = own_rows(prepare.transform(_against_profiles(hours, profiles))).dropna(subset="deviation")
         examples = materialize(prepared.select("hour_number", "deviation", *features), "load-examples")
         regression = _regress(examples, assemble, _best_penalty(examples, assemble, penalties))
         return cls(profiles, PipelineModel([prepare, assemble, regression]))
@@ -115,28 +124,27 @@ class LoadModel:
 
     def transform(self, hours: DataFrame) -> DataFrame:
         """The rows of the houses with a profile, with their features and the ``predicted`` load."""
-        corrected = self.pipeline.transform(_against_profiles(hours, self.profiles))
+        corrected = own_rows(self.pipeline.transform(_against_profiles(hours, self.profiles)))
         return corrected.withColumn("predicted", F.col("usual_w") + F.col("scale_w") * F.col("prediction"))
 
     def predict(self, hours: DataFrame, since: date) -> DataFrame:
-        """``transform`` for the rows from a date on. Their features may look back as far as ``hours`` goes."""
-        return self.transform(hours).where(F.col("ts") >= wall_clock(since))
+        """``transform`` for the rows from a date on. Of earlier ones, only those that features can reach are read."""
+        in_reach = hours.where(F.col("ts") >= wall_clock(since - timedelta(days=DAYS_BACK)))
+        return self.transform(in_reach).where(F.col("ts") >= wall_clock(since))
 
 
 def _against_profiles(hours: DataFrame, profiles: DataFrame) -> DataFrame:
     """Set each row's load and cold against what is usual for its house at that time."""
     own_slot, usual, scale = slot(F.col("ts")), F.col("usual_w"), F.col("scale_w")
     compared = (
-        with_hour_number(hours)
-        .join(profiles, "house")
-        .withColumn("day_number", F.unix_date(F.to_date("ts")))
+        in_time_blocks(hours, DAYS_BACK, DAYS_AHEAD, facts=profiles)
         .withColumn("usual_w", usual_load(own_slot))
         .withColumn("scale_w", F.greatest(F.abs(usual), F.abs("level_w") / 10, F.lit(1.0)))
         .withColumn("deviation", clipped((known_load() - usual) / scale, _MAX_DEVIATION))
         .withColumn("extra_cold", degrees_of_cold(F.col("temp_int")) - F.try_element_at("slot_cold", own_slot))
         .withColumn("cold_effect", clipped(F.col("watts_per_degree") * F.col("extra_cold") / scale, _MAX_DEVIATION))
     )
-    return compared.drop("slot_w", "slot_cold", "watts_per_degree").repartition("house")
+    return compared.drop("slot_w", "slot_cold", "watts_per_degree")
 
 
 def _regress(examples: DataFrame, assemble: VectorAssembler, penalty: float) -> LinearRegressionModel:

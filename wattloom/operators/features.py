@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.channels import APPLIANCES, ON_THRESHOLD_W, TOTAL, Channel
 from wattloom.functions.columns import quoted
-from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number
+from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK
+from wattloom.operators.time_blocks import hours_away, in_time_blocks, lagged, own_rows
 
 
 def with_calendar(hours: DataFrame) -> DataFrame:
@@ -30,60 +31,34 @@ def with_on_flags(
     return hours.withColumns({c.flag: on_flag(F.col(quoted(c.active)), threshold) for c in flagged})
 
 
-def hours_away(first: int, last: int | None = None) -> WindowSpec:
-    """A house's rows from ``first`` to ``last`` hours after each row, measured in time and not in rows.
-
-    The table needs the column that ``with_hour_number`` adds.
-    """
-    house = Window.partitionBy("house").orderBy("hour_number")
-    return house.rangeBetween(first, first if last is None else last)
-
-
-def with_hour_number(hours: DataFrame) -> DataFrame:
-    """Add the ``hour_number`` by which ``hours_away`` and ``lagged`` order a house's rows."""
-    return hours.withColumn("hour_number", hour_number(F.col("ts")))
-
-
-def lagged(column: str, hours: int) -> Column:
-    """The house's value exactly so many hours earlier; null if that hour is absent."""
-    return F.max(column).over(hours_away(-hours))
-
-
 def same_hour_lookup(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each cell beside its values 24 hours earlier and later, in the columns where its house has any."""
-    whole_house = hours_away(Window.unboundedPreceding, Window.unboundedFollowing)
+    metered = hours.groupBy("house").agg(F.array(*(F.count(name) > 0 for name in columns)).alias("_metered"))
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).alias("power"),
             lagged(name, HOURS_PER_DAY).alias("day_before"),
             lagged(name, -HOURS_PER_DAY).alias("day_after"),
-            F.count(name).over(whole_house).alias("_known"),
+            F.col("_metered")[number].alias("_is_metered"),
         )
-        for name in columns
-    )
-    return (
-        with_hour_number(hours)
-        .select("house", "ts", F.array(*cells).alias("cells"))
-        .select("house", "ts", F.inline("cells"))
-        .where("_known > 0")
-        .drop("_known")
+        for number, name in enumerate(columns)
     )
+    blocks = in_time_blocks(hours, days_back=1, days_ahead=1, facts=metered).withColumn("_cells", F.array(*cells))
+    return own_rows(blocks).select("house", "ts", F.inline("_cells")).where("_is_metered").drop("_is_metered")
 
 
 def lag_features(hours: DataFrame, column: str = TOTAL.active) -> DataFrame:
     """Lagged and rolling values of a column, which never include a row's own or a later hour."""
     last_day, last_week = hours_away(-HOURS_PER_DAY, -1), hours_away(-HOURS_PER_WEEK, -1)
-    return with_hour_number(hours).select(
-        "house",
-        "ts",
-        column,
-        *(lagged(column, lag).alias(f"lag_{lag}h") for lag in (1, HOURS_PER_DAY, HOURS_PER_WEEK)),
-        F.count(column).over(last_day).cast("int").alias("known_24h"),
-        F.avg(column).over(last_day).alias("mean_24h"),
-        F.max(column).over(last_day).alias("max_24h"),
-        F.avg(column).over(last_week).alias("mean_168h"),
-        F.hour("ts").alias("hour"),
-        (F.weekday("ts") + 1).alias("weekday"),
-        F.month("ts").alias("month"),
-    )
+    features = {
+        **{f"lag_{lag}h": lagged(column, lag) for lag in (1, HOURS_PER_DAY, HOURS_PER_WEEK)},
+        "known_24h": F.count(column).over(last_day).cast("int"),
+        "mean_24h": F.avg(column).over(last_day),
+        "max_24h": F.max(column).over(last_day),
+        "mean_168h": F.avg(column).over(last_week),
+        "hour": F.hour("ts"),
+        "weekday": F.weekday("ts") + 1,
+        "month": F.month("ts"),
+    }
+    return own_rows(in_time_blocks(hours, days_back=7).withColumns(features)).select("house", "ts", column, *features)

@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.channels import DEFAULT_TIME_ZONE
@@ -79,14 +79,12 @@ def rolling_backtest(hours: DataFrame, origins: Sequence[date], output: str) ->
 def forecast_from_raw(data: DataFolder, output: str, split: date, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Raw samples and weather to a saved feature table, day-ahead model and predictions.
 
-    The table is left unfilled, because filling would carry later power into earlier hours. Past days without any
-    load tell the model nothing and are kept from it, so the years after a stray time never reach its windows.
+    The table is left unfilled, because filling would carry later power into earlier hours.
     """
     weather = CORRECTED.clean_weather(data.table("weather_raw"))
     joined = power_and_weather(to_readings(data.samples(), time_zone), weather, data.table("houses"), CORRECTED)
     features = save_parquet(with_calendar(joined), f"{output}/features.parquet")
-    counted = features.withColumn("loads", F.count("ap_total").over(Window.partitionBy("house", "date")))
-    hours = counted.where((F.col("loads") > 0) | (F.col("date") >= split)).select("house", "ts", *INPUT_COLUMNS)
+    hours = features.select("house", "ts", *INPUT_COLUMNS)
     return save_parquet(forecast(hours, DAY_AHEAD, split, output), f"{output}/predictions.parquet")
 
 

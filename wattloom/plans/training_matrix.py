@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wattloom.channels import TOTAL
-from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, wall_clock
+from wattloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, hour_number, wall_clock
 from wattloom.operators.encoding import encode_matrix, learn_dictionary
-from wattloom.operators.features import with_calendar, with_hour_number
+from wattloom.operators.features import with_calendar
 from wattloom.schemas import INT, TEXT, WEATHER_MEASURES, struct
 from wattloom.sources.parquet_files import read_parquet, save_parquet
 
@@ -60,4 +60,5 @@ def _with_inputs(hours: DataFrame) -> DataFrame:
         f"lag_{lag}h": F.max(TOTAL.active).over(same_hour.rangeBetween(-lag, -lag))
         for lag in (HOURS_PER_DAY, HOURS_PER_WEEK)
     }
-    return with_hour_number(with_calendar(hours)).withColumns({"weekday": F.weekday("ts") + 1, **lags})
+    numbered = with_calendar(hours).withColumn("hour_number", hour_number(F.col("ts")))
+    return numbered.withColumns({"weekday": F.weekday("ts") + 1, **lags})
