@@ -58,11 +58,13 @@ def test_an_update_reads_hardly_more_of_a_store_eight_times_as_large(spark, tmp_
     assert large < 0.08 * stored_bytes(tmp_path / "2400")
 
 
-def test_a_long_list_of_keys_skips_row_groups(spark, tmp_path):
+@pytest.mark.parametrize("limit", [key_skipping.MAX_LISTED_KEYS, 100], ids=["listed", "covered by ranges"])
+def test_a_long_list_of_keys_skips_row_groups(spark, tmp_path, limit):
     rows = spark.range(1_000_000, numPartitions=1).selectExpr("string(100000 + id DIV 20) AS house", "sin(id) AS power")
     sorted_writer(rows, "house").parquet(f"{tmp_path}/table")
     at_both_ends = spark.range(-1000, 1000).selectExpr("string(100000 + pmod(id, 50000)) AS house")
-    chosen = KeyFilter(at_both_ends)(spark.read.parquet(f"{tmp_path}/table")).select(F.count("power"))
+    with mock.patch.object(key_skipping, "MAX_LISTED_KEYS", limit):
+        chosen = KeyFilter(at_both_ends)(spark.read.parquet(f"{tmp_path}/table")).select(F.count("power"))
     assert bytes_read_by(spark, lambda: assert_rows(chosen, [(40_000,)])) < 0.3 * stored_bytes(tmp_path)
 
 
@@ -74,3 +76,9 @@ def test_listed_and_joined_keys_select_the_same_rows(spark, limit):
         chosen = KeyFilter(houses.where("house IS NULL OR house NOT IN ('other', 'its')"))(houses)
         assert KeyFilter(houses.limit(0))(houses).isEmpty()
     assert_rows(chosen, [(house,) for house in wanted])
+
+
+def test_the_other_keys_inside_a_covering_range_are_dropped(spark):
+    houses = spark.range(3 * key_skipping.MAX_LISTED_KEYS).selectExpr("string(id) AS house", "id % 2 AS is_odd")
+    chosen = KeyFilter(houses.where("is_odd = 1").select("house"))(houses)
+    assert_rows(chosen.groupBy("is_odd").count(), [(1, houses.count() // 2)])

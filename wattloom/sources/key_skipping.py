@@ -4,10 +4,14 @@ Both use only what Parquet itself records: the least and greatest key of every p
 dictionary of keys.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from wattloom.storage.workspace import materialize
 
 _PAGE_ROWS = 512
 _ROW_GROUP_ROWS = 1 << 17
@@ -16,6 +20,7 @@ _ROW_GROUP_ROWS = 1 << 17
 _SHORT_LIST = 10
 _MAX_PAGE_KEYS = 1000
 MAX_LISTED_KEYS = 50_000
+_MAX_RANGES = 128
 
 
 def sorted_writer(frame: DataFrame, key: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -33,22 +38,49 @@ def sorted_writer(frame: DataFrame, key: str, partition_by: Sequence[str] = ())
 class KeyFilter:
     """Selects the rows whose key is among the non-null values of a table with that one column.
 
-    Up to ``MAX_LISTED_KEYS`` are fetched and become a filter that Spark hands to the scan. More are joined.
+    Up to ``MAX_LISTED_KEYS`` are fetched and become a filter that Spark hands to the scan. Of more, the scan gets
+    a few ranges that cover them, and a join drops the other keys inside those ranges.
     """
 
     def __init__(self, keys: DataFrame):
         (self._key,) = keys.columns
-        self._keys = keys.dropna().distinct()
-        self._listed = sorted(row[0] for row in self._keys.limit(MAX_LISTED_KEYS + 1).collect())
+        distinct = keys.dropna().distinct()
+        listed = sorted(row[0] for row in distinct.limit(MAX_LISTED_KEYS + 1).collect())
+        if len(listed) <= MAX_LISTED_KEYS:
+            self._joined, self._tests = None, _list_tests(self._key, listed)
+        else:
+            self._joined = materialize(distinct, "keys")
+            self._tests = _range_tests(self._key, self._joined)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        if len(self._listed) > MAX_LISTED_KEYS:
-            return rows.join(self._keys, self._key, "left_semi")
-        size = _SHORT_LIST if len(self._listed) <= _MAX_PAGE_KEYS else len(self._listed)
-        tests = [f"{self._key} IN ({', '.join(keys)})" for keys in batched(map(_literal, self._listed), size)]
-        while len(tests) > 1:
-            tests = [f"({' OR '.join(pair)})" for pair in batched(tests, 2)]
-        return rows.where(tests[0] if tests else "false")
+        scanned = rows.where(_any_of(self._tests))
+        return scanned if self._joined is None else scanned.join(self._joined, self._key, "left_semi")
+
+
+def _list_tests(key: str, listed: Sequence[str]) -> list[str]:
+    size = _SHORT_LIST if len(listed) <= _MAX_PAGE_KEYS else len(listed)
+    return [f"{key} IN ({', '.join(keys)})" for keys in batched(map(_literal, listed), size)]
+
+
+def _range_tests(key: str, keys: DataFrame) -> list[str]:
+    """One range for the keys of each prefix, with prefixes as long as ``_MAX_RANGES`` allows.
+
+    Unlike ranges with equally many keys, these end where the keys have a wide gap, such as between two regions.
+    """
+
+    def ranges(length: int) -> DataFrame:
+        return keys.groupBy(F.substring(key, 1, length)).agg(F.min(key), F.max(key))
+
+    lengths = range(1, keys.select(F.max(F.length(key))).first()[0] + 1)
+    covering = ranges(bisect_right(lengths, _MAX_RANGES, key=lambda length: ranges(length).count())).collect()
+    return [f"({key} >= {_literal(least)} AND {key} <= {_literal(greatest)})" for _, least, greatest in covering]
+
+
+def _any_of(tests: Sequence[str]) -> str:
+    """The tests are nested evenly, as Spark and Parquet walk a condition by recursion."""
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(pair)})" for pair in batched(tests, 2)]
+    return tests[0] if tests else "false"
 
 
 def _literal(text: str) -> str:
