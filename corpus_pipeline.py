@@ -20,7 +20,7 @@ from wattloom.llm.substring_dedup import remove_repeated_passages
 from wattloom.sources.parquet_files import save_parquet
 from wattloom.storage.commit_log import CommitLog
 from wattloom.storage.settings import pin_settings
-from wattloom.storage.workspace import new_folder
+from wattloom.storage.workspace import new_folder, temporary_folder
 
 # Repeated lines with this many words are a copied text, and no longer a notice or a signature.
 _COPIED_WORDS = 50
@@ -67,16 +67,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written, to the shared folder by default, and read again.
 
-    Given the ``output`` of a run that was stopped, it goes on after the last stage that finished.
+    An ``output`` folder keeps every stage's result, and a run that was stopped goes on after the last that finished.
+    Without one, the copies of the corpus between the stages are removed at the end.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
     pin_settings(spark, folder, documents=sf_dir)
-    finished = CommitLog(spark, f"{folder}/progress")
-    for name, stage in STAGES:
-        if name not in finished:
-            save_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
-            finished.commit(name, {})
-        docs = spark.read.parquet(f"{folder}/{name}")
+    finished, (last, _) = CommitLog(spark, f"{folder}/progress"), STAGES[-1]
+    with temporary_folder(spark, "corpus-steps") as steps:
+        for name, stage in STAGES:
+            path = f"{folder if output or name == last else steps}/{name}"
+            if name not in finished:
+                save_parquet(stage(spark, docs, sf_dir), path)
+                finished.commit(name, {})
+            docs = spark.read.parquet(path)
     return docs
 
 
