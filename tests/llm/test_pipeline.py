@@ -48,7 +48,9 @@ def test_an_empty_table_passes_through_every_stage_and_no_steps_are_left(spark,
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert packed.isEmpty()
-    assert not list(Path(urlparse(shared_folder(spark)).path).glob("*-steps-*"))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    assert not list(shared.glob("*-steps-*"))
+    assert [name for name, _ in corpus_pipeline.STAGES if list(shared.glob(f"*/{name}"))] == ["best_fit_packing"]
 
 
 def test_documents_that_are_mostly_cut_go_and_a_stopped_run_resumes(spark, tmp_path):
