@@ -86,10 +86,22 @@ def test_the_sample_is_bounded_and_spares_a_rare_language(spark):
     random = Random(0)
     rows = [("common", "".join(random.choices("abcdefgh", k=10))) for _ in range(2000)]
     model = fit_language_model(labelled(spark, [*rows, *rows[:1] * 1000, ("rare", "xyz")]), 0, max_training_bytes=2000)
-    assert 90 < len(model.names) <= 101
+    assert 190 < len(model.names) <= 200
     assert model.owners.tolist().count(model.languages.index("rare")) == 1
 
 
+def test_stray_labels_starve_no_language(spark):
+    random = Random(0)
+
+    def text(letters):
+        return " ".join("".join(random.choices(letters, k=4)) for _ in range(40))
+
+    rows = [(letters, text(letters)) for letters in ("abc", "def") for _ in range(200)]
+    strays = [(f"stray {number}", "x") for number in range(300)]
+    model = fit_language_model(labelled(spark, [*rows, *strays]), max_training_bytes=20_000)
+    assert [lang for lang, _ in predictions(spark, model, [text("abc"), text("def")])] == ["abc", "def"]
+
+
 def test_held_out_documents_are_recognised_and_never_learned_from(spark, sample_dir, tmp_path):
     docs, predicted = queries.read_table(spark, sample_dir, "documents"), queries.predicted_languages(spark, sample_dir)
     judged = docs.join(predicted, "doc_id")

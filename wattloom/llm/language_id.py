@@ -85,16 +85,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows that have both. No other column is read.
 
-    The languages share ``max_training_bytes`` equally, which bounds the model. Each learns from as many whole
-    texts as fit into its share, drawn by a hash of the text, with copies counted once. Its prior is its share of
-    all labelled rows. More than ``MAX_LANGUAGES`` labels are an error; none give a model that knows no language.
+    ``max_training_bytes`` bounds the model. The languages share it equally, except that one with less text leaves
+    the rest to the others, so stray labels starve no language. Each learns from as many whole texts as fit into
+    its share, drawn by a hash of the text, with copies counted once. Its prior is its share of all labelled rows.
+    More than ``MAX_LANGUAGES`` labels are an error; none give a model that knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), _valid_text()).dropna()
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+    measured = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes"))
+    sizes = measured.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     languages, rows = [size["lang"] for size in sizes], np.array([size["count"] for size in sizes])
-    sample = _draw(labelled, max_training_bytes // max(len(languages), 1))
+    sample = _draw(labelled, _fair_share([size["bytes"] for size in sizes], max_training_bytes))
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     counts = _feature_counts(sample.select(number.cast("short").alias("owner"), "text"), longest_gram)
     table = counts.toArrow().sort_by([("name", "ascending"), ("owner", "ascending")])
@@ -128,6 +130,16 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
+def _fair_share(demands: list[int], budget: int) -> int:
+    """The highest limit under which the demands together stay within the budget."""
+    left = budget
+    for met, demand in enumerate(sorted(demands)):
+        if demand > (share := left // (len(demands) - met)):
+            return share
+        left -= demand
+    return budget
+
+
 def _draw(labelled: DataFrame, share: int) -> DataFrame:
     """The distinct texts of each language's rarest hash levels that together fit into ``share`` bytes.
 
