@@ -28,7 +28,9 @@ def in_time_blocks(hours: DataFrame, days_back: int, days_ahead: int = 0, facts:
     dealt = placed.repartition(int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
     if facts is None:
         return dealt
-    return dealt.join(placed.select("house", "block").distinct().join(facts, "house").drop("house"), "block")
+    # Hashing the facts within each task keeps the rows where they are. Spark might else broadcast the rows.
+    of_blocks = placed.select("house", "block").distinct().join(facts, "house").drop("house")
+    return dealt.join(of_blocks.hint("shuffle_hash"), "block")
 
 
 def own_rows(blocks: DataFrame) -> DataFrame:
