@@ -74,7 +74,7 @@ def hourly_input(
 
 
 def stage_input(data: DataFolder, output: str, time_zone: str, houses: Sequence[str] | None = None) -> DataFrame:
-    """Stage a data folder's samples in one scan, and return those that are no readings."""
+    """Stage a data folder's samples, and return those that are no readings."""
     area = StagingArea(data.spark, output, time_zone)
     if tree := data.meter_tree():
         area.stage_folders(open_tree(data.spark, tree, output, time_zone, houses))

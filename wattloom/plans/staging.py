@@ -45,13 +45,14 @@ class StagingArea:
         self._loads = CommitLog(spark, f"{root}/loads")
 
     def stage(self, samples: DataFrame) -> None:
-        """Replace the units that the samples belong to, in one scan. Those that are no readings are quarantined."""
+        """Replace the units that the samples belong to. Those that are no readings are quarantined."""
         reading_store.replace_units(self._labelled(samples), self._path)
 
     def stage_folders(self, folders: DayFolders) -> None:
-        """Replace the units of a tree's day folders, without a shuffle. A folder without samples empties its unit."""
+        """Replace the units of a tree's day folders. A folder without samples empties its unit."""
         emptied = folders.units.where("is_empty").withColumn("reason", F.lit(NO_SAMPLES))
-        reading_store.replace_units(union_by_name(self._labelled(folders.samples), emptied), self._path, grouped=True)
+        labelled = union_by_name(self._labelled(folders.samples), emptied)
+        reading_store.replace_units(labelled, self._path, folders.units, grouped=True)
 
     def append(self, samples: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch to the units. Offered again, after a stop at any point, it counts once."""

@@ -27,7 +27,10 @@ _FILES_PER_TASK = 2000
 
 
 class DayFolders(NamedTuple):
-    """Whole day folders: ``house``, ``date_key`` and ``is_empty`` of each as ``units``, and all their ``samples``."""
+    """Whole day folders as ``units``, and all their ``samples``.
+
+    A unit has ``house``, ``date_key``, ``is_empty`` and the number of ``samples`` that its files' footers state.
+    """
 
     units: DataFrame
     samples: DataFrame
@@ -98,5 +101,6 @@ def inspect_meter_files(listing: DataFrame, root: str) -> DataFrame:
 def read_day_folders(inspected: DataFrame, root: str) -> DayFolders:
     """The day folders of inspected files, which must be all the files that those folders hold."""
     has_records = F.col("records") > 0
-    units = tree_files(inspected).groupBy(*_FOLDER).agg((F.count_if(has_records) == 0).alias("is_empty"))
+    totals = (F.count_if(has_records) == 0).alias("is_empty"), F.sum(F.zeroifnull("records")).alias("samples")
+    units = tree_files(inspected).groupBy(*_FOLDER).agg(*totals)
     return DayFolders(units, read_meter_files(inspected.where(has_records), root))

@@ -28,6 +28,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def any_name(spark: SparkSession, folder: str) -> str | None:
+    """One of ``list_names``, without fetching the others; none if there is none."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.exists(location):
+        statuses = file_system.listStatusIterator(location)
+        while statuses.hasNext():
+            if not (name := statuses.next().getPath().getName()).startswith((".", "_")):
+                return name
+    return None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

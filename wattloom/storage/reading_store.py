@@ -3,19 +3,22 @@
 A unit holds its readings together with its quarantined samples, which alone have a ``reason``. Both are
 therefore replaced at once, also when a unit is left with only one kind. One that is left with neither holds a
 single row that says so.
+
+Small units go through ``unit_files``. Large ones, and all on storage that Arrow cannot reach, are left to Spark.
 """
 
-import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.schemas import LONG, STAGED_READINGS, STAGED_SAMPLES, require_schema, struct, types_of
+from wattloom.sources.csv_splits import is_reachable
 from wattloom.sources.parquet_files import read_parquet
-from wattloom.storage import files
-
-UNIT = ("house", "date_key")
+from wattloom.storage import files, unit_files
+from wattloom.storage.unit_files import UNIT
+from wattloom.storage.workspace import cached
 
 # The reason of the row that stands in an empty unit.
 NO_SAMPLES = "folder holds no samples"
@@ -23,19 +26,24 @@ NO_SAMPLES = "folder holds no samples"
 # Samples that a stream has appended also tell in which of its batches they came.
 _APPENDED_SAMPLES = struct(**types_of(STAGED_SAMPLES), stream_batch=LONG)
 
-# What Spark percent-encodes in the name of a partition folder, and how it names an empty value.
-_ENCODED_CHARACTERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# A small unit's file always has this name, so that one rename replaces the unit.
+_WHOLE_UNIT = "part-whole.snappy.parquet"
+
+_ROWS_PER_TASK = 1 << 20
+_BYTES_PER_TASK = 32 << 20
+_LARGE_FILE_BYTES = 1 << 20
 
+# Only so many of the largest units are split. Any other is less than a thousandth of its load.
+_MAX_SPLIT_UNITS = 1000
 
-def replace_units(labelled: DataFrame, path: str, grouped: bool = False) -> None:
+
+def replace_units(labelled: DataFrame, path: str, sizes: DataFrame | None = None, grouped: bool = False) -> None:
     """Replace the units that the labelled samples belong to, and leave all others.
 
-    Samples that are not ``grouped`` by unit already are shuffled, so that a unit has few files. One that is
-    too large for a task is split. A first load spares Spark the replacing of folders one by one.
+    ``sizes`` has the number of ``samples`` of each unit, if that is known without counting. A unit that is too
+    large for a task is split, and is not shuffled if its samples are ``grouped`` already.
     """
-    units = labelled.select(*STAGED_SAMPLES.names)
-    writer = (units if grouped else units.hint("rebalance", *UNIT)).write.partitionBy(*UNIT)
+    writer = _writer(labelled.select(*STAGED_SAMPLES.names), path, _WHOLE_UNIT, sizes, grouped)
     if files.exists(labelled.sparkSession, path):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -46,27 +54,25 @@ def append_samples(labelled: DataFrame, path: str, batch: int, replayed: bool) -
 
     def append(samples: DataFrame) -> None:
         tagged = samples.withColumn("stream_batch", F.lit(batch).cast("long"))
-        tagged.hint("rebalance", *UNIT).write.mode("append").partitionBy(*UNIT).parquet(path)
+        _writer(tagged, path, f"part-{uuid.uuid4().hex}.snappy.parquet").mode("append").parquet(path)
 
     missing = labelled.select(*STAGED_SAMPLES.names)
     if replayed:
         # The next write publishes the finished tasks of a killed one. That has to happen before they are counted.
         append(missing.limit(0))
-        stored = read_parquet(labelled.sparkSession, _APPENDED_SAMPLES, path).where(F.col("stream_batch") == batch)
+        stored = _read(labelled.sparkSession, path, _APPENDED_SAMPLES).where(F.col("stream_batch") == batch)
         missing = missing.exceptAll(_with_keys(stored))
     append(missing)
 
 
 def read_units(spark: SparkSession, path: str) -> DataFrame:
     """All staged samples; none before the first load."""
-    paths = [path] if files.exists(spark, path) else []
-    return _with_keys(read_parquet(spark, STAGED_SAMPLES, *paths))
+    return _with_keys(_read(spark, path, STAGED_SAMPLES))
 
 
 def read_house(spark: SparkSession, path: str, house: str) -> DataFrame:
     """The staged samples of one house. No other house's folder is read or even listed."""
-    name = _ENCODED_CHARACTERS.sub(lambda match: f"%{ord(match[0]):02X}", house) or _EMPTY_VALUE
-    folder = f"{path}/house={name}"
+    folder = f"{path}/{unit_files.folder_name('house', house)}"
     if not files.exists(spark, folder):
         return read_parquet(spark, STAGED_SAMPLES)
     reader = spark.read.schema(STAGED_SAMPLES).option("basePath", path)
@@ -80,11 +86,48 @@ def readings_of(staged: DataFrame) -> DataFrame:
 
 def check_units(spark: SparkSession, path: str) -> None:
     """Fail at once if the files were written with other columns."""
-    for folder in files.list_names(spark, path)[:1]:
+    if folder := files.any_name(spark, path):
         in_files = StructType([field for field in STAGED_SAMPLES if field.name not in UNIT])
         require_schema(spark.read.parquet(files.escape_glob(f"{path}/{folder}")).schema, in_files, path)
 
 
+def _writer(
+    samples: DataFrame, path: str, name: str, sizes: DataFrame | None = None, grouped: bool = False
+) -> DataFrameWriter:
+    """A writer whose tasks put each small unit in a file ``name``, and hand the other units on to Spark."""
+
+    def split(units: DataFrame) -> DataFrame:
+        return units if grouped else units.hint("rebalance", *UNIT)
+
+    spark = samples.sparkSession
+    if not is_reachable(files.address(spark, path)):
+        return split(samples).write.partitionBy(*UNIT)
+    if sizes is None:
+        sizes = samples.groupBy(*UNIT).agg(F.count("*").alias("samples"))
+    unit, size = F.xxhash64(*UNIT), F.col("samples")
+    with cached(unit_files.with_stored_keys(sizes).select(unit.alias("unit"), size)) as measured:
+        count, total, largest = measured.select(F.count("*"), F.sum(size), F.max(size)).fillna(0).first()
+        by_size = measured.where(size > _ROWS_PER_TASK).orderBy(size.desc())
+        large = by_size.take(_MAX_SPLIT_UNITS) if largest > _ROWS_PER_TASK else []
+    rows, is_large = unit_files.with_stored_keys(samples), unit.isin([row.unit for row in large])
+    small_rows = total - sum(row.samples for row in large)
+    tasks = unit_files.tasks_for_files(spark, count, small_rows // _ROWS_PER_TASK)
+    others = unit_files.write_files(rows.where(~is_large), path, name, tasks, alone=name == _WHOLE_UNIT)
+    return (others.unionByName(split(rows.where(is_large))) if large else others).write.partitionBy(*UNIT)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not files.exists(spark, path):
+        return read_parquet(spark, schema)
+    if is_reachable(files.address(spark, path)):
+        listing = unit_files.list_data_files(spark, path)
+        count, total_bytes = listing.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+        if total_bytes < count * _LARGE_FILE_BYTES:
+            tasks = unit_files.tasks_for_files(spark, count, total_bytes // _BYTES_PER_TASK)
+            return unit_files.read_files(listing, path, schema, tasks)
+    return read_parquet(spark, schema, path)
+
+
 def _with_keys(stored: DataFrame) -> DataFrame:
     """Spark reads an empty folder value as null; the keys of a unit never are."""
     samples = stored.where(~F.col("reason").eqNullSafe(NO_SAMPLES))
