@@ -34,3 +34,14 @@ def test_a_rebuild_gathers_no_list_of_its_units_in_one_process(spark, tmp_path):
     assert FullRebuild(two_days(spark, tmp_path / "in"), str(tmp_path)).run().count() == 25
     assert writers(tmp_path) == ["arrow"] * 2
     assert not [name for name in StagingArea(spark, str(tmp_path)).samples().inputFiles() if "/staged/" in name]
+
+
+def test_a_late_upload_replaces_its_unit_s_file_in_place_and_touches_no_other(spark, tmp_path):
+    samples = frame(spark, "meter_samples", [sample(at()), sample(at(1)), sample(at(1, 5), arrived_at=at(9))])
+    area = StagingArea(spark, str(tmp_path))
+    area.stage_arrivals(samples, until=at(5))
+    kept, rewritten = sorted(data_files(tmp_path / "staged"))
+    written_at = kept.stat().st_mtime_ns
+    area.stage_arrivals(samples)
+    assert data_files(tmp_path / "staged") == {kept, rewritten}
+    assert kept.stat().st_mtime_ns == written_at and pq.read_metadata(rewritten).num_rows == 2

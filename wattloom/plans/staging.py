@@ -71,8 +71,11 @@ class StagingArea:
 
         def restage(units: DataFrame, is_due: Column) -> None:
             first_day, last_day = units.select(F.min("date_key"), F.max("date_key")).first()
-            in_reach = samples.where(F.col("date_key").between(first_day, last_day) & is_due)
-            self.stage(in_reach.join(units, list(UNIT), "left_semi"))
+            touched = samples.where(F.col("date_key").between(first_day, last_day) & is_due)
+            # A first load takes every unit, and is spared the join.
+            if not self._uploads.read().isEmpty():
+                touched = touched.join(units.select(*UNIT), list(UNIT), "left_semi")
+            reading_store.replace_units(self._labelled(touched), self._path, units.withColumnRenamed("size", "samples"))
 
         uploads = samples.groupBy(*UNIT, "file_name", "arrived_at").agg(F.count("*").alias("size"))
         self._stage_new(uploads, restage, until)
@@ -100,7 +103,8 @@ class StagingArea:
         is_due = F.col("arrived_at") < wall_clock(max(until, reached)) if until else F.lit(True)
         due = materialize(uploads.where(is_due), "uploads")
         new = due.join(self._uploads.read(), _UPLOADS.names, "left_anti")
-        units = materialize(new.select(*UNIT).distinct(), "units")
+        sizes = due.groupBy(*UNIT).agg(F.sum("size").alias("size"))
+        units = materialize(sizes.join(new, list(UNIT), "left_semi"), "units")
         if not units.isEmpty():
             restage(units, is_due)
             self._uploads.put(due.join(units, list(UNIT), "left_semi"))
