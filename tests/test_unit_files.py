@@ -45,3 +45,12 @@ def test_a_late_upload_replaces_its_unit_s_file_in_place_and_touches_no_other(sp
     area.stage_arrivals(samples)
     assert data_files(tmp_path / "staged") == {kept, rewritten}
     assert kept.stat().st_mtime_ns == written_at and pq.read_metadata(rewritten).num_rows == 2
+
+
+def test_a_unit_that_grows_large_and_small_again_keeps_no_earlier_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reading_store, "_ROWS_PER_TASK", 2)
+    area = StagingArea(spark, str(tmp_path))
+    for copies, writer in ((1, "arrow"), (3, "spark"), (2, "spark")):
+        area.stage(frame(spark, "meter_samples", [sample(at(), copies)] * copies + [sample(at(1), 0)]))
+        assert writers(tmp_path) == [writer, "arrow"]
+        assert_rows(area.readings().select("active_power"), [(0,), *[(copies,)] * copies])
