@@ -54,3 +54,17 @@ def test_a_unit_that_grows_large_and_small_again_keeps_no_earlier_row(spark, tmp
         area.stage(frame(spark, "meter_samples", [sample(at(), copies)] * copies + [sample(at(1), 0)]))
         assert writers(tmp_path) == [writer, "arrow"]
         assert_rows(area.readings().select("active_power"), [(0,), *[(copies,)] * copies])
+
+
+def test_spark_reads_the_same_rows_whatever_the_names_and_however_many_batches_a_unit_fills(spark, tmp_path):
+    names = ["00", "0", "", "a/b=%41 [*]", "_x", "집"]
+    records = [sample(at(ms=7), house=name, date_key=name) for name in names] + [sample(at(), timestamp_ms=None)]
+    area = StagingArea(spark, str(tmp_path))
+    area.stage(frame(spark, "meter_samples", records + [sample(at(1), house="dense")] * 70_000))
+    # A made-up leftover of a killed task.
+    (tmp_path / "staged/house=00/date_key=00/.draft-0").write_bytes(b"half")
+    assert writers(tmp_path) == ["arrow"] * 8
+    by_spark = spark.read.schema(STAGED_SAMPLES).parquet(f"{tmp_path}/staged").fillna("", ["house", "date_key"])
+    assert_rows(*(rows.groupBy(*STAGED_SAMPLES.names).count() for rows in (area.samples(), by_spark)))
+    assert_rows(area.house("00").select("date_key", "ts"), [("00", at(ms=7))])
+    assert area.house("dense").count() == 70_000
