@@ -68,3 +68,8 @@ def test_spark_reads_the_same_rows_whatever_the_names_and_however_many_batches_a
     assert_rows(*(rows.groupBy(*STAGED_SAMPLES.names).count() for rows in (area.samples(), by_spark)))
     assert_rows(area.house("00").select("date_key", "ts"), [("00", at(ms=7))])
     assert area.house("dense").count() == 70_000
+
+
+def test_the_main_job_s_tasks_write_its_small_units(spark, tmp_path):
+    assert build_features(two_days(spark, tmp_path / "in"), str(tmp_path)).count() == 25
+    assert writers(tmp_path) == ["arrow"] * 2
