@@ -73,3 +73,13 @@ def test_spark_reads_the_same_rows_whatever_the_names_and_however_many_batches_a
 def test_the_main_job_s_tasks_write_its_small_units(spark, tmp_path):
     assert build_features(two_days(spark, tmp_path / "in"), str(tmp_path)).count() == 25
     assert writers(tmp_path) == ["arrow"] * 2
+
+
+def test_each_batch_adds_one_file_to_a_unit_and_a_load_replaces_them_all(spark, tmp_path):
+    area = StagingArea(spark, str(tmp_path))
+    for batch in range(2):
+        area.append(frame(spark, "meter_samples", [sample(at(), batch)] * 2).repartition(2), batch)
+    assert writers(tmp_path) == ["arrow"] * 2
+    assert_rows(area.readings().select("active_power"), [(0,), (0,), (1,), (1,)])
+    area.stage(frame(spark, "meter_samples", [sample(at(), 5)]))
+    assert_rows(area.house("00").select("active_power"), [(5,)])
