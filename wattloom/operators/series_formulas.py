@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import quoted
+from wattloom.functions.times import HOURS_PER_DAY
+from wattloom.operators.tables import deal
 from wattloom.storage.workspace import materialize
 
 BLOCK_DAYS = 1024
 
+# A task sorts its rows several times, with several results for each cell. Spark, going by their compressed bytes,
+# would give it gigabytes of that.
+_CELLS_PER_TASK = 1 << 20
+
 _CLOCK = ("unix_date(date(ts)) AS _day", "hour(ts) AS _hour")
 
 # Looking ahead is written as looking back in descending order: Spark evaluates a frame that reaches
@@ -48,6 +54,7 @@ class Formulas:
     keys: Sequence[str]
     output: Sequence[str]
     names: dict[str, dict[str, str]]
+    tasks: int
 
     def let(self, **formulas: str) -> Self:
         """Compute named intermediate results for every column, in one pass."""
@@ -113,7 +120,7 @@ class _BlockFormulas(Formulas):
         joined = rows.join(edges.selectExpr(*line, "_block", *scanned), [*line, "_block"])
         within = {name: f"last({{{name}_source}}, true) OVER {{{window}}}" for name in formulas}
         results = {name: f"coalesce({within[name]}, {{{name}_beyond}})" for name in formulas}
-        return replace(named, frame=_dealt(joined)).let(**results)
+        return replace(named, frame=_dealt(joined, self.tasks)).let(**results)
 
     def table(self, formula: str) -> DataFrame:
         return Formulas.table(replace(self, frame=self.frame.where("NOT _is_copy")), formula)
@@ -128,36 +135,43 @@ def apply_formulas(
 ) -> DataFrame:
     """The rows that a rule makes of every series. The spans of the series are measured at once.
 
-    A short series ends up whole in one partition, and a long one in consecutive ranges of time.
+    A short series ends up whole in one partition, and a long one in consecutive ranges of time. The number of
+    partitions follows the hours spanned, so a task's memory does not grow with the table.
     """
 
-    def formulas(kind: type[Formulas], frame: DataFrame, series: Sequence[str]) -> Formulas:
+    def formulas(kind: type[Formulas], frame: DataFrame, series: Sequence[str], tasks: int) -> Formulas:
         windows = {name: f"({window.format(series=', '.join(series))})" for name, window in _WINDOWS.items()}
-        return kind(frame, keys, hours.columns, {name: {"value": quoted(name), **windows} for name in columns})
+        return kind(frame, keys, hours.columns, {name: {"value": quoted(name), **windows} for name in columns}, tasks)
+
+    def tasks_for(days: int | None) -> int:
+        return (days or 0) * HOURS_PER_DAY * len(hours.columns) // _CELLS_PER_TASK + 1
 
-    def in_one_piece(rows: DataFrame) -> DataFrame:
-        return rule(formulas(Formulas, rows.repartition(*keys).selectExpr("*", *_CLOCK), list(map(quoted, keys))))
+    def in_one_piece(rows: DataFrame, tasks: int) -> DataFrame:
+        dealt = deal(rows, tasks, *keys).selectExpr("*", *_CLOCK)
+        return rule(formulas(Formulas, dealt, list(map(quoted, keys)), tasks))
 
     keyed = hours.withColumn("_series", F.struct(*keys))
     spans = keyed.groupBy(*keys).agg(F.date_diff(F.max("ts"), F.min("ts")).alias("_days"))
-    long = spans.where(F.col("_days") >= BLOCK_DAYS).select(F.struct(*keys).alias("_series"))
-    if long.isEmpty():
-        return in_one_piece(hours)
-    long = materialize(long, "long-series")
-    blocks = _in_blocks(keyed.join(long, "_series", "left_semi"))
-    of_blocks = rule(formulas(_BlockFormulas, blocks, ["_series", "_block"]))
-    in_ranges = of_blocks.repartitionByRange(_tasks(hours), *keys, "ts")
-    return in_one_piece(keyed.join(long, "_series", "left_anti")).unionByName(in_ranges)
-
-
-def _in_blocks(hours: DataFrame) -> DataFrame:
+    is_long, days = F.col("_days") >= BLOCK_DAYS, F.col("_days") + 1
+    short_days, long_days = spans.select(F.sum(F.when(~is_long, days)), F.sum(F.when(is_long, days))).first()
+    if not long_days:
+        return in_one_piece(hours, tasks_for(short_days))
+    long = materialize(spans.where(is_long).select(F.struct(*keys).alias("_series")), "long-series")
+    tasks = max(_tasks(hours), tasks_for(long_days))
+    blocks = _in_blocks(keyed.join(long, "_series", "left_semi"), tasks)
+    of_blocks = rule(formulas(_BlockFormulas, blocks, ["_series", "_block"], tasks))
+    in_ranges = of_blocks.repartitionByRange(tasks, *keys, "ts")
+    return in_one_piece(keyed.join(long, "_series", "left_anti"), tasks_for(short_days)).unionByName(in_ranges)
+
+
+def _in_blocks(hours: DataFrame, tasks: int) -> DataFrame:
     own, *beside = (F.floor((F.col("_day") + step) / BLOCK_DAYS) for step in (0, -1, 1))
     placed = hours.selectExpr("*", *_CLOCK).withColumn("_block", F.explode(F.array_distinct(F.array(own, *beside))))
-    return _dealt(placed.withColumn("_is_copy", F.col("_block") != own))
+    return _dealt(placed.withColumn("_is_copy", F.col("_block") != own), tasks)
 
 
-def _dealt(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition(_tasks(blocks), "_series", "_block")
+def _dealt(blocks: DataFrame, tasks: int) -> DataFrame:
+    return blocks.repartition(tasks, "_series", "_block")
 
 
 def _tasks(frame: DataFrame) -> int:

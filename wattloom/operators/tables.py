@@ -1,5 +1,6 @@
 """Operators that apply to any table."""
 
+import math
 from collections.abc import Collection, Sequence
 from functools import reduce
 
@@ -111,6 +112,12 @@ def sort_by_time(hours: DataFrame, keys: Sequence[str] = ("house",)) -> DataFram
     return hours.select(row_no.cast("long").alias("row_no"), "*").sortWithinPartitions(*keys, "ts")
 
 
+def deal(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle by key into at least so many tasks, the same number for every core. Work for one is left to Spark."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else frame.repartition(*keys)
+
+
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of costly work per row.
 
