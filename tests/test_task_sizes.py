@@ -40,6 +40,7 @@ def assert_spread(result, rows):
     ("name", "rows_per_house"),
     [
         ("fill_nearest_day", 6),
+        ("fill_provenance", 1),
     ],
 )
 def test_a_fill_s_tasks_follow_its_cells(spark, data_dir, name, rows_per_house):
