@@ -42,6 +42,7 @@ def assert_spread(result, rows):
         ("fill_nearest_day", 6),
         ("fill_provenance", 1),
         ("refresh_features", 6),
+        ("fill_missing_columns", 6),
     ],
 )
 def test_a_fill_s_tasks_follow_its_cells(spark, data_dir, name, rows_per_house):
