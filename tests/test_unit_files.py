@@ -83,3 +83,19 @@ def test_each_batch_adds_one_file_to_a_unit_and_a_load_replaces_them_all(spark,
     assert_rows(area.readings().select("active_power"), [(0,), (0,), (1,), (1,)])
     area.stage(frame(spark, "meter_samples", [sample(at(), 5)]))
     assert_rows(area.house("00").select("active_power"), [(5,)])
+
+
+def test_a_tree_s_small_and_large_folders_are_staged_side_by_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reading_store, "_ROWS_PER_TASK", 2)
+    add_meter_file(tmp_path / "tree", sample(at(), 1))
+    add_meter_file(tmp_path / "tree", *[sample(at(1), 2)] * 3)
+    stored = StreamingStage(spark, str(tmp_path)).run(TreeStream(f"{tmp_path}/tree"))
+    assert writers(tmp_path) == ["arrow", "spark"]
+    assert_rows(stored.select("readings", "power_sum"), [(1, 1.0), (3, 6.0)])
+
+
+def test_the_entries_of_many_folders_share_a_batch(tmp_path):
+    folders = [add_meter_file(tmp_path, sample(at(day))).parent.relative_to(tmp_path) for day in range(20)]
+    unknown = pa.nulls(len(folders), pa.int64())
+    given = pa.record_batch([list(map(str, folders)), unknown, unknown], file_tree.ENTRIES.names)
+    assert [len(batch) for batch in file_tree._open_folders([given], tmp_path.as_uri()) if len(batch)] == [20]

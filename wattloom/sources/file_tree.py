@@ -6,6 +6,7 @@ and it gathers its result in one process. Arrow's file systems reach local folde
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -24,6 +25,7 @@ ENTRIES = struct(file_path=TEXT, size_bytes=LONG, modified_ns=LONG)
 
 # As many levels as a meter tree has, so that one without deeper folders is listed in a single job.
 _LEVELS_PER_JOB = 3
+_ENTRIES_PER_BATCH = 4096
 _MIN_TASKS = 8
 _MIN_TASK_BYTES = 4 << 20
 
@@ -70,9 +72,11 @@ def _open_folders(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[p
     prefix, layout = f"{root.rstrip('/')}/", to_arrow_schema(ENTRIES)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid()).cast(layout)
-        for folder in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-            listed = file_system.get_file_info(FileSelector(f"{prefix}{folder}".rstrip("/"), allow_not_found=True))
-            found = [entry for entry in listed if entry.type in (FileType.File, FileType.Directory)]
+        folders = batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist()
+        selectors = (FileSelector(f"{prefix}{folder}".rstrip("/"), allow_not_found=True) for folder in folders)
+        listed = chain.from_iterable(map(file_system.get_file_info, selectors))
+        entries = (entry for entry in listed if entry.type in (FileType.File, FileType.Directory))
+        for found in batched(entries, _ENTRIES_PER_BATCH):
             paths = [entry.path.removeprefix(prefix) for entry in found]
             sizes = [entry.size if entry.is_file else None for entry in found]
             yield pa.record_batch([paths, sizes, [entry.mtime_ns or 0 for entry in found]], schema=layout)
