@@ -49,3 +49,11 @@ def assert_spread(result, rows):
 )
 def test_a_fill_s_tasks_follow_its_cells(spark, data_dir, name, rows_per_house):
     assert_spread(QUERIES[name](spark, data_dir), rows_per_house * len(HOUSES))
+
+
+def test_the_tasks_that_find_runs_follow_the_instants(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(sequences, "_INSTANTS_PER_TASK", 10)
+    frozen = QUERIES["frozen_meters"](spark, data_dir)
+    frozen.explain()
+    assert int(re.search(r"_date#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[1]) > 6 * len(HOUSES) / 10
+    assert_rows(frozen, [(house, at(9), at(9, 5), 100.0, 6) for house in HOUSES])

@@ -83,11 +83,8 @@ def appliance_runs(
     readings: DataFrame, threshold: float = ON_THRESHOLD_W, max_gap: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Each unbroken run of an appliance. An off instant or a gap over ``max_gap`` ends it; midnight does not."""
-    instants = (
-        with_known_power(single_appliances(readings))
-        .groupBy(*SERIES, "ts")
-        .agg(F.max("active_power").alias("active_power"))
-    )
-    runs = find_runs(instants, SERIES, F.col("active_power") > threshold, max_gap, wanted=F.col("state"))
+    known, is_on = with_known_power(single_appliances(readings)), F.col("active_power") > threshold
+    instants = known.groupBy(*SERIES, "ts").agg(F.max("active_power").alias("active_power"))
+    runs = find_runs(instants, SERIES, is_on, max_gap, wanted=F.col("state"), at_most=known.count())
     mean_w = (F.col("power_sum") / F.col("instants")).alias("mean_w")
     return runs.select(*SERIES, "start_ts", "end_ts", "instants", mean_w, "peak_w")

@@ -98,11 +98,8 @@ def shared_outages(timed_samples: DataFrame, houses: DataFrame, min_houses: int
 
 def frozen_meters(readings: DataFrame, min_length: timedelta = 2 * HOUR, max_gap: timedelta = HOUR) -> DataFrame:
     """The stretches in which a whole-house meter kept reporting exactly the same power."""
-    instants = (
-        with_known_power(whole_house(readings))
-        .groupBy("house", "ts")
-        .agg(F.max("active_power").alias("active_power"))
-    )
+    known = with_known_power(whole_house(readings))
+    instants = known.groupBy("house", "ts").agg(F.max("active_power").alias("active_power"))
     long_enough = F.col("end_ts") - F.col("start_ts") >= F.lit(min_length)
-    runs = find_runs(instants, ["house"], F.col("active_power"), max_gap, wanted=long_enough)
+    runs = find_runs(instants, ["house"], F.col("active_power"), max_gap, wanted=long_enough, at_most=known.count())
     return runs.select("house", "start_ts", "end_ts", F.col("state").alias("active_power"), "instants")

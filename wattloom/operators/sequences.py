@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.operators.resample import period_start
+from wattloom.operators.tables import deal
+
+# A task sorts its instants and keeps a group for each run, which takes many times their compressed bytes.
+_INSTANTS_PER_TASK = 1 << 18
 
 
 def link_within_days(instants: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -72,13 +76,14 @@ def merge_spans(
 
 
 def find_runs(
-    instants: DataFrame, keys: Sequence[str], state: Column, max_gap: timedelta, wanted: Column
+    instants: DataFrame, keys: Sequence[str], state: Column, max_gap: timedelta, wanted: Column, at_most: int = 0
 ) -> DataFrame:
     """The longest runs of consecutive instants that share a ``state`` and lie at most ``max_gap`` apart.
 
     A run has ``state``, ``start_ts``, ``end_ts``, ``instants``, and the ``power_sum`` and ``peak_w`` of
     their ``active_power``. Only runs for which ``wanted`` holds are returned. The others are dropped as
     soon as they are known to be whole, which for all but two a day is before the second shuffle.
+    ``at_most`` bounds the number of instants, so that each task gets a like share however many there are.
     """
 
     def same_state(ordered: WindowSpec) -> Column:
@@ -101,7 +106,8 @@ def find_runs(
         F.lit(1).alias("instants"),
         F.col("active_power").alias("power_sum"),
         F.col("active_power").alias("peak_w"),
-    ).withColumns(edges)
+    )
+    points = deal(points, at_most // _INSTANTS_PER_TASK + 1, *keys, "_date").withColumns(edges)
     daily_totals = [*totals, *(F.bool_or(edge).alias(edge) for edge in edges)]
     daily = merge_spans(points, [*keys, "_date"], max_gap, daily_totals, same_state)
 
