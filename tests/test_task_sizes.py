@@ -45,6 +45,7 @@ def assert_spread(result, rows):
         ("fill_missing_columns", 6),
         ("fill_partial_days", 6),
         ("fill_past_only", 6),
+        ("fill_empty_days", 6),
     ],
 )
 def test_a_fill_s_tasks_follow_its_cells(spark, data_dir, name, rows_per_house):
