@@ -58,3 +58,9 @@ def test_the_tasks_that_find_runs_follow_the_instants(spark, data_dir, monkeypat
     frozen.explain()
     assert int(re.search(r"_date#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[1]) > 6 * len(HOUSES) / 10
     assert_rows(frozen, [(house, at(9), at(9, 5), 100.0, 6) for house in HOUSES])
+
+
+def test_the_corrected_features_are_filled_by_many_tasks(spark, data_dir):
+    readings = to_readings(DataFolder(spark, data_dir).samples())
+    weather, houses = CORRECTED.clean_weather(frame(spark, "weather_raw", [])), frame(spark, "houses", [])
+    assert_spread(feature_table(readings, weather, houses, CORRECTED, channels=[TOTAL]), 6 * len(HOUSES))
