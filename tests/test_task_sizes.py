@@ -64,3 +64,9 @@ def test_the_corrected_features_are_filled_by_many_tasks(spark, data_dir):
     readings = to_readings(DataFolder(spark, data_dir).samples())
     weather, houses = CORRECTED.clean_weather(frame(spark, "weather_raw", [])), frame(spark, "houses", [])
     assert_spread(feature_table(readings, weather, houses, CORRECTED, channels=[TOTAL]), 6 * len(HOUSES))
+
+
+def test_a_backtest_s_narrow_rows_count_as_wider_ones(spark, data_dir, capsys):
+    QUERIES["fill_backtest"](spark, data_dir).explain()
+    tasks = re.findall(r"house#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert len(tasks) == 1 and int(tasks[0]) > len(HOUSES) * 24 * 16 / 4000

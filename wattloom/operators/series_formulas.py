@@ -23,6 +23,9 @@ BLOCK_DAYS = 1024
 # would give it gigabytes of that.
 _CELLS_PER_TASK = 1 << 20
 
+# Every sort also has a cost for each row, so a narrow table counts as this many columns.
+_MIN_WIDTH = 16
+
 _CLOCK = ("unix_date(date(ts)) AS _day", "hour(ts) AS _hour")
 
 # Looking ahead is written as looking back in descending order: Spark evaluates a frame that reaches
@@ -144,7 +147,7 @@ def apply_formulas(
         return kind(frame, keys, hours.columns, {name: {"value": quoted(name), **windows} for name in columns}, tasks)
 
     def tasks_for(days: int | None) -> int:
-        return (days or 0) * HOURS_PER_DAY * len(hours.columns) // _CELLS_PER_TASK + 1
+        return (days or 0) * HOURS_PER_DAY * max(len(hours.columns), _MIN_WIDTH) // _CELLS_PER_TASK + 1
 
     def in_one_piece(rows: DataFrame, tasks: int) -> DataFrame:
         dealt = deal(rows, tasks, *keys).selectExpr("*", *_CLOCK)
