@@ -1,5 +1,6 @@
 """Small units are written, listed and read by the tasks, and stay a table that Spark itself can read."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +24,12 @@ def writers(root: Path) -> list[str]:
     return ["arrow" if "arrow" in name else "spark" for name in made_by]
 
 
+def decoded_columns(result, capsys) -> list[str]:
+    """The columns that the reader of small units hands to Spark."""
+    result.explain()
+    return re.findall(r"(\w+)#", re.search(r"MapInArrow .*?, \[(.*?)\]", capsys.readouterr().out)[1])
+
+
 def two_days(spark, folder: Path) -> DataFolder:
     add_file(folder, "meter_samples", [sample(at(day)) for day in range(2)])
     for name in ("weather_raw", "weather_pages", "houses"):
@@ -99,3 +106,11 @@ def test_the_entries_of_many_folders_share_a_batch(tmp_path):
     unknown = pa.nulls(len(folders), pa.int64())
     given = pa.record_batch([list(map(str, folders)), unknown, unknown], file_tree.ENTRIES.names)
     assert [len(batch) for batch in file_tree._open_folders([given], tmp_path.as_uri()) if len(batch)] == [20]
+
+
+def test_a_summary_decodes_only_the_columns_that_it_counts(spark, tmp_path, capsys):
+    area = StagingArea(spark, str(tmp_path))
+    area.stage(frame(spark, "meter_samples", [sample(at()), sample(at(0, 1)), sample(at(), timestamp_ms=None)]))
+    summary = area.summary()
+    assert decoded_columns(summary, capsys) == ["house", "date_key", "appliance", "ts", "reason"]
+    assert_rows(summary, [("00", "20240311", 2, 1, 1, at(), at(0, 1))])

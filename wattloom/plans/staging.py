@@ -15,7 +15,7 @@ from wattloom.functions.times import wall_clock
 from wattloom.operators.listing import tree_files
 from wattloom.operators.readings import label_samples
 from wattloom.operators.tables import union_by_name
-from wattloom.schemas import LONG, METER_SAMPLES, TEXT, TIME, struct
+from wattloom.schemas import LONG, METER_SAMPLES, STAGED_SAMPLES, TEXT, TIME, struct
 from wattloom.sources.meter_tree import DayFolders, read_day_folders
 from wattloom.sources.tree_journal import TreeJournal, TreeStream
 from wattloom.storage import reading_store
@@ -118,9 +118,9 @@ class StagingArea:
         mark = self._loads.state().get("loaded_until")
         return datetime.fromisoformat(mark) if mark else None
 
-    def samples(self) -> DataFrame:
-        """All staged samples. The readings are those without a ``reason``."""
-        return reading_store.read_units(self._spark, self._path)
+    def samples(self, *columns: str) -> DataFrame:
+        """All staged samples, with the given columns or else all. The readings are those without a ``reason``."""
+        return reading_store.read_units(self._spark, self._path, columns or STAGED_SAMPLES.names)
 
     def samples_of(self, units: DataFrame) -> DataFrame:
         """The staged samples of some units. Where those are all that is stored, no sample has to be joined."""
@@ -146,7 +146,7 @@ class StagingArea:
         """One row per unit, counted from what is stored."""
         is_reading = F.col("reason").isNull()
         channels = (
-            self.samples()
+            self.samples(*UNIT, "appliance", "ts", "reason")
             .groupBy(*UNIT, F.when(is_reading, F.col("appliance")).alias("appliance"))
             .agg(
                 F.count_if(is_reading).alias("readings"),

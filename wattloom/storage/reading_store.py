@@ -8,6 +8,7 @@ Small units go through ``unit_files``. Large ones, and all on storage that Arrow
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,13 @@ def append_samples(labelled: DataFrame, path: str, batch: int, replayed: bool) -
     append(missing)
 
 
-def read_units(spark: SparkSession, path: str) -> DataFrame:
-    """All staged samples; none before the first load."""
-    return _with_keys(_read(spark, path, STAGED_SAMPLES))
+def read_units(spark: SparkSession, path: str, columns: Sequence[str] = STAGED_SAMPLES.names) -> DataFrame:
+    """All staged samples; none before the first load.
+
+    Spark cannot tell the reader of small units which ``columns`` a job uses, so the caller names them.
+    """
+    needed = StructType([field for field in STAGED_SAMPLES if field.name in (*UNIT, "reason", *columns)])
+    return _with_keys(_read(spark, path, needed), columns)
 
 
 def read_house(spark: SparkSession, path: str, house: str) -> DataFrame:
@@ -128,7 +133,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_parquet(spark, schema, path)
 
 
-def _with_keys(stored: DataFrame) -> DataFrame:
+def _with_keys(stored: DataFrame, columns: Sequence[str] = STAGED_SAMPLES.names) -> DataFrame:
     """Spark reads an empty folder value as null; the keys of a unit never are."""
     samples = stored.where(~F.col("reason").eqNullSafe(NO_SAMPLES))
-    return samples.fillna("", list(UNIT)).select(*STAGED_SAMPLES.names)
+    return samples.fillna("", list(UNIT)).select(*columns)

@@ -75,7 +75,10 @@ def list_data_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_files(listing: DataFrame, path: str, schema: StructType, tasks: int) -> DataFrame:
-    """The rows of the listed files, with the keys of their folders. A column that a file lacks is null."""
+    """The rows of the listed files, with the keys of their folders.
+
+    Only the columns of ``schema`` are decoded. One that a file lacks is null.
+    """
     spark = listing.sparkSession
     show_package_to_workers(spark)
     read = partial(_read, address=files.address(spark, path), layout=to_arrow_schema(schema))
@@ -135,7 +138,8 @@ def _read(batches: Iterator[pa.RecordBatch], address: str, layout: pa.Schema) ->
 
 def _decode(file: pa.NativeFile, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     source = ParquetFile(pa.BufferReader(file.read_buffer()) if file.size() <= _BUFFER_BYTES else file)
-    for piece in source.iter_batches(min(_BATCH_ROWS, source.metadata.num_rows + 1), use_threads=False):
+    batch_rows = min(_BATCH_ROWS, source.metadata.num_rows + 1)
+    for piece in source.iter_batches(batch_rows, columns=layout.names, use_threads=False):
         if piece.schema != layout:
             present = piece.schema.names
             columns = [piece[name] if name in present else pa.nulls(len(piece)) for name in layout.names]
