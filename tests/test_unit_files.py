@@ -2,9 +2,11 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.builders import add_file, add_meter_file, at, frame, sample
 from tests.support import assert_rows, data_files
@@ -14,7 +16,7 @@ from wattloom.schemas import STAGED_SAMPLES
 from wattloom.sources import file_tree
 from wattloom.sources.tables import DataFolder
 from wattloom.sources.tree_journal import TreeStream
-from wattloom.storage import reading_store
+from wattloom.storage import reading_store, unit_files
 from wattloom.streaming.staging import StreamingStage
 
 
@@ -114,3 +116,22 @@ def test_a_summary_decodes_only_the_columns_that_it_counts(spark, tmp_path, caps
     summary = area.summary()
     assert decoded_columns(summary, capsys) == ["house", "date_key", "appliance", "ts", "reason"]
     assert_rows(summary, [("00", "20240311", 2, 1, 1, at(), at(0, 1))])
+
+
+def test_a_first_load_compares_no_names_and_searches_no_folder(spark, tmp_path):
+    area = StagingArea(spark, str(tmp_path))
+    with mock.patch.object(unit_files, "write_files", wraps=unit_files.write_files) as write:
+        for power in (1, 2):
+            area.stage(frame(spark, "meter_samples", [sample(at(), power, house=house) for house in ("00", "0")]))
+            assert_rows(area.house("00").select("active_power"), [(power,)])
+    assert [call.args[4] for call in write.call_args_list] == [False, True]
+    assert all(call.kwargs["numbers_differ"] for call in write.call_args_list)
+
+
+def test_units_that_share_a_number_keep_all_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unit_files, "unit_number", lambda: F.length("house").cast("long"))
+    monkeypatch.setattr(unit_files, "tasks_for_files", lambda *_: 1)
+    records = [sample(at(), power, house=house) for power in range(3) for house in ("00", "01")]
+    area = StagingArea(spark, str(tmp_path))
+    area.stage(frame(spark, "meter_samples", records))
+    assert_rows(area.samples("house", "active_power"), [(row["house"], row["active_power"]) for row in records])

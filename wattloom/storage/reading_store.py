@@ -109,15 +109,19 @@ def _writer(
         return split(samples).write.partitionBy(*UNIT)
     if sizes is None:
         sizes = samples.groupBy(*UNIT).agg(F.count("*").alias("samples"))
-    unit, size = F.xxhash64(*UNIT), F.col("samples")
-    with cached(unit_files.with_stored_keys(sizes).select(unit.alias("unit"), size)) as measured:
-        count, total, largest = measured.select(F.count("*"), F.sum(size), F.max(size)).fillna(0).first()
+    unit, size = unit_files.unit_number(), F.col("samples")
+    by_number = unit_files.with_stored_keys(sizes).groupBy(unit.alias("unit"))
+    with cached(by_number.agg(F.count("*").alias("units"), F.sum(size).alias("samples"))) as measured:
+        totals = measured.select(F.sum("units"), F.count("*"), F.sum(size), F.max(size))
+        count, numbers, total, largest = totals.fillna(0).first()
         by_size = measured.where(size > _ROWS_PER_TASK).orderBy(size.desc())
         large = by_size.take(_MAX_SPLIT_UNITS) if largest > _ROWS_PER_TASK else []
     rows, is_large = unit_files.with_stored_keys(samples), unit.isin([row.unit for row in large])
     small_rows = total - sum(row.samples for row in large)
     tasks = unit_files.tasks_for_files(spark, count, small_rows // _ROWS_PER_TASK)
-    others = unit_files.write_files(rows.where(~is_large), path, name, tasks, alone=name == _WHOLE_UNIT)
+    # A new store has no earlier files, so no folder needs to be searched for them.
+    alone = name == _WHOLE_UNIT and files.exists(spark, path)
+    others = unit_files.write_files(rows.where(~is_large), path, name, tasks, alone, numbers_differ=numbers == count)
     return (others.unionByName(split(rows.where(is_large))) if large else others).write.partitionBy(*UNIT)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyarrow.parquet import ParquetFile, ParquetWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,17 +56,24 @@ def tasks_for_files(spark: SparkSession, count: int, at_least: int) -> int:
     return min(math.ceil(wanted / cores) * cores, max(count, 1))
 
 
-def write_files(rows: DataFrame, path: str, name: str, tasks: int, alone: bool) -> DataFrame:
+def unit_number() -> Column:
+    """A hash of a unit's keys."""
+    return F.xxhash64(*UNIT)
+
+
+def write_files(rows: DataFrame, path: str, name: str, tasks: int, alone: bool, numbers_differ: bool) -> DataFrame:
     """A frame that, when it is computed, gives each unit a file ``name`` with its rows, whole or not at all.
 
     If that file is to be ``alone`` in its folder, a unit that has others is not written. Its rows are the result.
+    ``numbers_differ`` says that no two units share a ``unit_number``.
     """
     spark = rows.sparkSession
     show_package_to_workers(spark)
     write = partial(_write, address=files.address(spark, path), name=name, alone=alone)
-    # Spark sorts much faster by a number than by names that begin alike.
-    dealt = rows.repartition(tasks, *UNIT).withColumn("_unit", F.xxhash64(*UNIT))
-    return dealt.sortWithinPartitions("_unit", *UNIT).drop("_unit").mapInArrow(write, rows.schema)
+    # Spark sorts much faster by a number than by names that begin alike, and fastest by a number alone.
+    order = ["_unit"] if numbers_differ else ["_unit", *UNIT]
+    dealt = rows.repartition(tasks, *UNIT).withColumn("_unit", unit_number())
+    return dealt.sortWithinPartitions(*order).drop("_unit").mapInArrow(write, rows.schema)
 
 
 def list_data_files(spark: SparkSession, path: str) -> DataFrame:
