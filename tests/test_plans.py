@@ -94,3 +94,8 @@ def test_few_categories_are_broadcast_and_never_a_shuffle_key(spark, awkward_dir
 
 def test_staging_labels_readings_and_rejects_in_one_scan(awkward, plan_of):
     assert steps(plan_of(label_samples(awkward.samples()))).count("Scan") == 1
+
+
+def test_the_days_beside_a_row_are_looked_up_once_for_all_columns(awkward, plan_of):
+    plan = plan_of(FILL_RULES["adjacent_day"](awkward.hours(), NUMERIC_COLUMNS[:3]))
+    assert (plan.count("lag(_day#"), plan.count("lead(_day#")) == (1, 1)

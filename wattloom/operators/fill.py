@@ -124,9 +124,12 @@ def _adjacent_day(cells: Formulas) -> Formulas:
     """The result of each stage. One forward pass serves stages 1 and 3, which need it on different days."""
     return (
         cells.let(
-            before="if(lag(_day) OVER {same_hour} = _day - 1, lag({value}) OVER {same_hour}, NULL)",
-            after="if(lead(_day) OVER {same_hour} = _day + 1, lead({value}) OVER {same_hour}, NULL)",
+            previous_day="lag(_day) OVER {same_hour}",
+            next_day="lead(_day) OVER {same_hour}",
+            previous="lag({value}) OVER {same_hour}",
+            next="lead({value}) OVER {same_hour}",
         )
+        .let(before="if({previous_day} = _day - 1, {previous}, NULL)", after="if({next_day} = _day + 1, {next}, NULL)")
         .let(
             nulls="count_if({value} IS NULL) OVER {whole_day}",
             first_gap_before="min(if({before} IS NULL, _hour, NULL)) OVER {whole_day}",

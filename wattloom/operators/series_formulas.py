@@ -60,13 +60,12 @@ class Formulas:
     tasks: int
 
     def let(self, **formulas: str) -> Self:
-        """Compute named intermediate results for every column, in one pass."""
-        named = self._naming(*formulas)
-        added = (
-            f"{formula.format_map(known)} AS {known[name]}"
-            for known in named.names.values()
-            for name, formula in formulas.items()
-        )
+        """Compute named intermediate results for every column, in one pass. One that is alike for all is shared."""
+        named, results = self._naming(*formulas), {}
+        for known in named.names.values():
+            for name, formula in formulas.items():
+                known[name] = results.setdefault((name, formula.format_map(known)), known[name])
+        added = (f"{text} AS {result}" for (_, text), result in results.items())
         return replace(named, frame=self.frame.selectExpr("*", *added))
 
     def nearest(self, window: str, **formulas: str) -> Self:
