@@ -135,3 +135,10 @@ def test_units_that_share_a_number_keep_all_their_rows(spark, tmp_path, monkeypa
     area = StagingArea(spark, str(tmp_path))
     area.stage(frame(spark, "meter_samples", records))
     assert_rows(area.samples("house", "active_power"), [(row["house"], row["active_power"]) for row in records])
+
+
+def test_a_stream_s_summary_decodes_only_the_columns_that_it_adds_up(spark, tmp_path, capsys):
+    add_file(tmp_path, "meter_samples", [sample(at(), 1), sample(at(0, 1), 2), sample(at(), 4, timestamp_ms=None)])
+    stored = StreamingStage(spark, f"{tmp_path}/job").run(DataFolder(spark, str(tmp_path)).stream("meter_samples"))
+    assert decoded_columns(stored, capsys) == ["house", "date_key", "appliance", "ts", "active_power", "reason"]
+    assert_rows(stored, [("00", "20240311", "total", 2, at(), at(0, 1), 3.0)])

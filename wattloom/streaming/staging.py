@@ -34,15 +34,19 @@ class StreamingStage(StreamingJob):
 
     def read(self) -> DataFrame:
         """What is stored for each house, day and appliance."""
-        return self.area.readings().groupBy(*UNIT, "appliance").agg(*_summary())
+        return self._readings("appliance").groupBy(*UNIT, "appliance").agg(*_summary())
 
     def read_by_file(self, tree: TreeStream) -> DataFrame:
         """Every file of the followed tree, at any depth, with its ``status`` and what is stored of it."""
         path = F.concat_ws("/", *UNIT, "file_name").alias("file_path")
-        stored = self.area.samples().where("reason IS NULL").groupBy(path).agg(*_summary())
+        stored = self._readings("file_name").groupBy(path).agg(*_summary())
         listed = without_name(TreeJournal(self.spark, tree, self.root).files()).select("file_path", "status")
         return listed.join(stored, "file_path", "left").fillna({"readings": 0})
 
+    def _readings(self, key: str) -> DataFrame:
+        """The stored readings with only the columns that a summary by ``key`` needs."""
+        return self.area.samples(*UNIT, key, "ts", "active_power", "reason").where("reason IS NULL")
+
 
 def _summary() -> list[Column]:
     return [
