@@ -32,6 +32,12 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+# A task that drops repeated rows holds all its others, at over twenty times their size in a Parquet file.
+_DISTINCT_CELLS_PER_TASK = 1 << 22
+
+# What it costs to hold a row besides its values, in cells.
+_ROW_OVERHEAD_CELLS = 8
+
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Make NaN a missing value. Left alone, it would spoil means and exceed every threshold."""
@@ -42,12 +48,15 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
 
 
 def distinct_hours(hours: DataFrame) -> DataFrame:
-    """Saved hourly rows with NaN as null and repeated rows once.
+    """Saved hourly rows with NaN as null and repeated rows once. The rows are counted at once.
 
-    Copies collapse before the shuffle. What remains of a house is bounded by the calendar, at 8,784
-    rows a year.
+    The copies in a small table collapse before the shuffle. A larger one is first dealt by house and hour over
+    as many tasks as its cells need, so a task's memory does not grow with the table. What remains of a house is
+    bounded by the calendar, at 8,784 rows a year.
     """
-    return nan_to_null(hours).distinct()
+    rows = nan_to_null(hours)
+    tasks = hours.count() * (len(hours.columns) + _ROW_OVERHEAD_CELLS) // _DISTINCT_CELLS_PER_TASK + 1
+    return (deal(rows, tasks, "house", "ts") if tasks > 1 else rows).distinct()
 
 
 def numeric_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
