@@ -35,6 +35,7 @@ def test_the_hours_of_one_house_are_shared_by_many_tasks(spark, data_dir, monkey
     ("name", "count"),
     [
         ("fill_provenance", len(GAPS)),
+        ("refresh_features", HOURS),
     ],
 )
 def test_a_large_table_is_dealt_before_any_task_holds_its_rows(spark, data_dir, monkeypatch, capsys, name, count):
