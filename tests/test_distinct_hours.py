@@ -39,6 +39,7 @@ def test_the_hours_of_one_house_are_shared_by_many_tasks(spark, data_dir, monkey
         ("fill_missing_columns", HOURS),
         ("fill_partial_days", HOURS),
         ("fill_past_only", HOURS),
+        ("fill_empty_days", HOURS),
     ],
 )
 def test_a_large_table_is_dealt_before_any_task_holds_its_rows(spark, data_dir, monkeypatch, capsys, name, count):
