@@ -51,12 +51,15 @@ def distinct_hours(hours: DataFrame) -> DataFrame:
     """Saved hourly rows with NaN as null and repeated rows once. The rows are counted at once.
 
     The copies in a small table collapse before the shuffle. A larger one is first dealt by house and hour over
-    as many tasks as its cells need, so a task's memory does not grow with the table. What remains of a house is
-    bounded by the calendar, at 8,784 rows a year.
+    as many tasks as its cells need, so their memory does not grow with the table; a very large one gets there
+    by a ``relay``. What remains of a house is bounded by the calendar, at 8,784 rows a year.
     """
     rows = nan_to_null(hours)
     tasks = hours.count() * (len(hours.columns) + _ROW_OVERHEAD_CELLS) // _DISTINCT_CELLS_PER_TASK + 1
-    return (deal(rows, tasks, "house", "ts") if tasks > 1 else rows).distinct()
+    if tasks == 1:
+        return rows.distinct()
+    relayed = relay(rows, _alike_for_all_cores(rows, tasks), "house", "ts")
+    return deal(relayed, tasks, "house", "ts").distinct()
 
 
 def numeric_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -123,8 +126,24 @@ def sort_by_time(hours: DataFrame, keys: Sequence[str] = ("house",)) -> DataFram
 
 def deal(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Shuffle by key into at least so many tasks, the same number for every core. Work for one is left to Spark."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else frame.repartition(*keys)
+    return frame.repartition(_alike_for_all_cores(frame, tasks), *keys) if tasks > 1 else frame.repartition(*keys)
+
+
+def relay(scan: DataFrame, targets: int, *keys: str) -> DataFrame:
+    """Break up the large splits of a scan by key, ahead of a shuffle into so many ``targets``.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` targets, a task writes each row at once. With more, it first
+    holds them all, and a Parquet split unpacks to gigabytes. The rows then go by way of that many tasks, if this at
+    least halves what one has to hold. To tell, the splits are counted at once.
+    """
+    lanes = int(scan.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if targets <= lanes:
+        return scan
+    rows, largest = scan.groupBy(F.spark_partition_id()).count().select(F.sum("count"), F.max("count")).first()
+    if not rows or largest * lanes < 2 * rows:
+        return scan
+    # Without a column of its own to drop, Spark would merge this shuffle into the next.
+    return scan.withColumn("_lane", F.hash(*keys)).repartition(lanes, "_lane").drop("_lane")
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
@@ -135,3 +154,8 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     is_narrow = not frame.isStreaming and frame.rdd.getNumPartitions() < cores / 2
     return frame.repartition(cores) if is_narrow else frame
+
+
+def _alike_for_all_cores(frame: DataFrame, tasks: int) -> int:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(tasks / cores) * cores
