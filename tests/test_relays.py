@@ -47,6 +47,7 @@ def targets_of(capsys):
         "fill_missing_columns",
         "fill_partial_days",
         "fill_past_only",
+        "fill_empty_days",
     ],
 )
 def test_the_scan_of_a_very_large_history_holds_no_rows(spark, data_dir, monkeypatch, targets_of, name):
