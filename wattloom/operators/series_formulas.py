@@ -44,6 +44,10 @@ _WINDOWS = {
     "same_hour_later": "PARTITION BY {series}, _hour ORDER BY _day DESC " + _SO_FAR,
 }
 
+# The hour is matched by a range. As a third key of the join, it would make Spark shuffle all rows anew.
+_IN_PLACE = """_series = _place._series AND _block = _place._block
+               AND _hour >= _place.first_hour AND _hour <= _place.last_hour"""
+
 
 @dataclass(frozen=True)
 class Formulas:
@@ -57,7 +61,6 @@ class Formulas:
     keys: Sequence[str]
     output: Sequence[str]
     names: dict[str, dict[str, str]]
-    tasks: int
 
     def let(self, **formulas: str) -> Self:
         """Compute named intermediate results for every column, in one pass. One that is alike for all is shared."""
@@ -105,7 +108,11 @@ class Formulas:
 
 
 class _BlockFormulas(Formulas):
-    """The same formulas on series that are cut into blocks, each with copies of the two days beside it."""
+    """The same formulas on series that are cut into blocks, each with copies of the two days beside it.
+
+    Only the values at the blocks' edges are saved and moved; the rows are computed anew for each such scan. With
+    their intermediate results they are many times as wide, and a task that shuffled them again would hold gigabytes.
+    """
 
     def nearest(self, window: str, **formulas: str) -> Self:
         sources = self.let(**{f"{name}_source": formula for name, formula in formulas.items()})
@@ -115,14 +122,16 @@ class _BlockFormulas(Formulas):
         pick, direction = ("min_by", "DESC") if window.endswith("later") else ("max_by", "ASC")
         other_blocks = f"(PARTITION BY {', '.join(line)} ORDER BY _block {direction} {_BEFORE})"
 
-        rows = materialize(sources.frame.where("NOT _is_copy"), "series-blocks")
+        rows = sources.frame.where("NOT _is_copy")
         at_edge = (f"{pick}({one}, ts) FILTER (WHERE {one} IS NOT NULL) AS {one}" for one, _ in pairs)
-        edges = rows.groupBy(*line, "_block").agg(F.count("*"), *map(F.expr, at_edge))
+        place = "struct(_series, _block, min(_hour) AS first_hour, max(_hour) AS last_hour) AS _place"
+        edges = rows.groupBy(*line, "_block").agg(F.expr(place), *map(F.expr, at_edge))
         scanned = (f"last({source}, true) OVER {other_blocks} AS {beyond}" for source, beyond in pairs)
-        joined = rows.join(edges.selectExpr(*line, "_block", *scanned), [*line, "_block"])
+        handed_on = materialize(edges.selectExpr("_place", *scanned), "series-edges")
+        joined = rows.join(handed_on, F.expr(_IN_PLACE), "left").drop("_place")
         within = {name: f"last({{{name}_source}}, true) OVER {{{window}}}" for name in formulas}
         results = {name: f"coalesce({within[name]}, {{{name}_beyond}})" for name in formulas}
-        return replace(named, frame=_dealt(joined, self.tasks)).let(**results)
+        return replace(named, frame=joined).let(**results)
 
     def table(self, formula: str) -> DataFrame:
         return Formulas.table(replace(self, frame=self.frame.where("NOT _is_copy")), formula)
@@ -141,16 +150,16 @@ def apply_formulas(
     partitions follows the hours spanned, so a task's memory does not grow with the table.
     """
 
-    def formulas(kind: type[Formulas], frame: DataFrame, series: Sequence[str], tasks: int) -> Formulas:
+    def formulas(kind: type[Formulas], frame: DataFrame, series: Sequence[str]) -> Formulas:
         windows = {name: f"({window.format(series=', '.join(series))})" for name, window in _WINDOWS.items()}
-        return kind(frame, keys, hours.columns, {name: {"value": quoted(name), **windows} for name in columns}, tasks)
+        return kind(frame, keys, hours.columns, {name: {"value": quoted(name), **windows} for name in columns})
 
     def tasks_for(days: int | None) -> int:
         return (days or 0) * HOURS_PER_DAY * max(len(hours.columns), _MIN_WIDTH) // _CELLS_PER_TASK + 1
 
     def in_one_piece(rows: DataFrame, tasks: int) -> DataFrame:
         dealt = deal(rows, tasks, *keys).selectExpr("*", *_CLOCK)
-        return rule(formulas(Formulas, dealt, list(map(quoted, keys)), tasks))
+        return rule(formulas(Formulas, dealt, list(map(quoted, keys))))
 
     keyed = hours.withColumn("_series", F.struct(*keys))
     spans = keyed.groupBy(*keys).agg(F.date_diff(F.max("ts"), F.min("ts")).alias("_days"))
@@ -161,7 +170,7 @@ def apply_formulas(
     long = materialize(spans.where(is_long).select(F.struct(*keys).alias("_series")), "long-series")
     tasks = max(_tasks(hours), tasks_for(long_days))
     blocks = _in_blocks(keyed.join(long, "_series", "left_semi"), tasks)
-    of_blocks = rule(formulas(_BlockFormulas, blocks, ["_series", "_block"], tasks))
+    of_blocks = rule(formulas(_BlockFormulas, blocks, ["_series", "_block"]))
     in_ranges = of_blocks.repartitionByRange(tasks, *keys, "ts")
     return in_one_piece(keyed.join(long, "_series", "left_anti"), tasks_for(short_days)).unionByName(in_ranges)
 
@@ -169,11 +178,7 @@ def apply_formulas(
 def _in_blocks(hours: DataFrame, tasks: int) -> DataFrame:
     own, *beside = (F.floor((F.col("_day") + step) / BLOCK_DAYS) for step in (0, -1, 1))
     placed = hours.selectExpr("*", *_CLOCK).withColumn("_block", F.explode(F.array_distinct(F.array(own, *beside))))
-    return _dealt(placed.withColumn("_is_copy", F.col("_block") != own), tasks)
-
-
-def _dealt(blocks: DataFrame, tasks: int) -> DataFrame:
-    return blocks.repartition(tasks, "_series", "_block")
+    return placed.withColumn("_is_copy", F.col("_block") != own).repartition(tasks, "_series", "_block")
 
 
 def _tasks(frame: DataFrame) -> int:
