@@ -30,6 +30,7 @@ def data_dir(tmp_path_factory) -> str:
     ("name", "scans"),
     [
         ("fill_missing_columns", 2),
+        ("fill_partial_days", 1),
     ],
 )
 def test_no_intermediate_results_are_shuffled(spark, data_dir, monkeypatch, capsys, name, scans):

@@ -45,7 +45,7 @@ def fill_adjacent_day(hours: DataFrame, columns: Sequence[str], keys: Sequence[s
 
 def fill_partial_days(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Stage 1 of ``fill_adjacent_day`` alone."""
-    return apply_formulas(lambda cells: _adjacent_day(cells).table("coalesce({value}, {stage1})"), hours, columns, keys)
+    return apply_formulas(lambda cells: _partial_days(cells).table("coalesce({value}, {stage1})"), hours, columns, keys)
 
 
 def fill_empty_days(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
@@ -122,6 +122,11 @@ FILL_RULES: dict[str, FillRule] = {
 
 def _adjacent_day(cells: Formulas) -> Formulas:
     """The result of each stage. One forward pass serves stages 1 and 3, which need it on different days."""
+    return _partial_days(cells).nearest("later", stage3="coalesce({carried}, {stage1})")
+
+
+def _partial_days(cells: Formulas) -> Formulas:
+    """The results of stages 1 and 2, and the value that is ``carried`` forward within the day."""
     return (
         cells.let(
             previous_day="lag(_day) OVER {same_hour}",
@@ -143,7 +148,6 @@ def _adjacent_day(cells: Formulas) -> Formulas:
         .let(carried="last(coalesce({value}, {stage2}), true) OVER {earlier_that_day}")
         .nearest("later", next_partial="if({partial}, {carried}, NULL)")
         .let(stage1="if({partial}, {next_partial}, NULL)")
-        .nearest("later", stage3="coalesce({carried}, {stage1})")
     )
 
 
