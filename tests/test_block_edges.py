@@ -32,6 +32,7 @@ def data_dir(tmp_path_factory) -> str:
         ("fill_missing_columns", 2),
         ("fill_partial_days", 1),
         ("fill_past_only", 2),
+        ("fill_empty_days", 0),
     ],
 )
 def test_no_intermediate_results_are_shuffled(spark, data_dir, monkeypatch, capsys, name, scans):

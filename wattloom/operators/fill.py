@@ -50,7 +50,7 @@ def fill_partial_days(hours: DataFrame, columns: Sequence[str], keys: Sequence[s
 
 def fill_empty_days(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
     """Stage 2 of ``fill_adjacent_day`` alone."""
-    return apply_formulas(lambda cells: _adjacent_day(cells).table("coalesce({value}, {stage2})"), hours, columns, keys)
+    return apply_formulas(lambda cells: _empty_days(cells).table("coalesce({value}, {stage2})"), hours, columns, keys)
 
 
 def fill_provenance(hours: DataFrame, columns: Sequence[str], keys: Sequence[str] = HOUSE) -> DataFrame:
@@ -127,6 +127,16 @@ def _adjacent_day(cells: Formulas) -> Formulas:
 
 def _partial_days(cells: Formulas) -> Formulas:
     """The results of stages 1 and 2, and the value that is ``carried`` forward within the day."""
+    return (
+        _empty_days(cells)
+        .let(carried="last(coalesce({value}, {stage2}), true) OVER {earlier_that_day}")
+        .nearest("later", next_partial="if({partial}, {carried}, NULL)")
+        .let(stage1="if({partial}, {next_partial}, NULL)")
+    )
+
+
+def _empty_days(cells: Formulas) -> Formulas:
+    """The result of stage 2 and whether a day is ``partial``. Neither looks further than the days beside it."""
     return (
         cells.let(
             previous_day="lag(_day) OVER {same_hour}",
@@ -145,9 +155,6 @@ def _partial_days(cells: Formulas) -> Formulas:
                            WHEN {before} IS NULL THEN {after}
                            WHEN _hour < {first_gap_before} THEN {before} END""",
         )
-        .let(carried="last(coalesce({value}, {stage2}), true) OVER {earlier_that_day}")
-        .nearest("later", next_partial="if({partial}, {carried}, NULL)")
-        .let(stage1="if({partial}, {next_partial}, NULL)")
     )
 
 
